@@ -1,7 +1,10 @@
-"""Folder look-ups on any file system that Spark itself can read."""
+"""Folders and small files on any file system that Spark itself can read."""
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -36,3 +39,18 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     if not filesystem.exists(path):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    filesystem, path = resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small new file, which appears under its name only when it is complete."""
+    filesystem, draft = resolve(spark, f"{location}.{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    filesystem.rename(draft, resolve(spark, location)[1])

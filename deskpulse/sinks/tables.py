@@ -3,6 +3,7 @@
 Parquet has no transactions, and overwriting a folder destroys the table if the job stops halfway. So every write
 goes to a new numbered subfolder, a commit, which counts only once Spark has left its success marker there::
 
+    tickets/_table.json                 schema and keys
     tickets/commit=00000001.snapshot/   the whole table
     tickets/commit=00000002.append/     rows with new keys
     tickets/commit=00000003.upsert/     rows that replace those with the same key when the table is read
@@ -12,6 +13,7 @@ A write costs as much as its own rows, not as much as the table. A table has one
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,6 +26,7 @@ from deskpulse import folders
 from deskpulse.operators.joins import restrict
 from deskpulse.operators.keyed import latest_per_key
 
+DEFINITION_FILE = "_table.json"
 COMMIT = "commit"
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
@@ -66,6 +69,11 @@ class Table:
     initial: DataFrame | None = None
     format: str = "parquet"
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """The table that some job has written to ``path``."""
+        return cls(spark, path, **json.loads(folders.read_text(spark, f"{path}/{DEFINITION_FILE}")))
+
     def read(self, keys_in: DataFrame | None = None) -> DataFrame:
         """The table as of now, unaffected by later writes; with ``keys_in``, only rows whose key occurs there."""
         commits = self.commits()
@@ -150,6 +158,9 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if label and self.has_label(label):
             return
+        if not folders.exists(self.spark, f"{self.path}/{DEFINITION_FILE}"):
+            definition = {name: getattr(self, name) for name in ("schema", "keys", "version", "format")}
+            folders.write_text(self.spark, f"{self.path}/{DEFINITION_FILE}", json.dumps(definition))
         number = 1 + max((commit.number for commit in self._begun()), default=0)
         location = f"{self.path}/{Commit(number, kind, label).folder}"
         self._conform(rows).write.format(self.format).options(**_WRITE_OPTIONS).save(location)
