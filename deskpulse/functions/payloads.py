@@ -11,9 +11,17 @@ from functools import cached_property
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The first three letters of the Spark types that a parsed JSON value can have.
-_NUMBER_TYPES = ("BIG", "DEC", "DOU")
-_OTHER_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
+# JSON's types, by the first three letters of the Spark types that a parsed value can have.
+_KINDS = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "ARR": "array",
+    "OBJ": "object",
+}
 
 
 def parse_object(text: Column) -> Column:
@@ -38,12 +46,8 @@ class Json:
         return F.try_variant_get(self._root, self._path, sql_type)
 
     @cached_property
-    def _value(self) -> Column:
-        return self._as("variant")
-
-    @cached_property
-    def _type(self) -> Column:
-        return F.coalesce(F.substring(F.schema_of_variant(self._value), 1, 3), F.lit(""))
+    def _value(self) -> Column | str:
+        return self._root if self._path == "$" else self._as("variant")
 
     def is_absent(self) -> Column:
         """Whether nothing is here, not even JSON null. At the root: whether the payload could not be parsed."""
@@ -55,16 +59,12 @@ class Json:
 
     def is_string(self) -> Column:
         """Whether the value is a string, empty or not."""
-        return self._type == "STR"
-
-    def is_number(self) -> Column:
-        """Whether the value is a number; a quoted number is a string."""
-        return self._type.isin(*_NUMBER_TYPES)
+        return F.schema_of_variant(self._value).eqNullSafe("STRING")
 
     def kind(self) -> Column:
         """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-        names = {**dict.fromkeys(_NUMBER_TYPES, "number"), **_OTHER_TYPES}
-        return F.try_element_at(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))), self._type)
+        kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+        return F.try_element_at(kinds, F.substring(F.schema_of_variant(self._value), 1, 3))
 
     def text(self, default: str | None = None) -> Column:
         """A string as it is, JSON null as null, any other value as compact JSON; ``default`` only if absent."""
@@ -80,8 +80,8 @@ class Json:
         return F.nullif(self.string(), F.lit(""))
 
     def number(self) -> Column:
-        """The value as a double if it is a number."""
-        return F.when(self.is_number(), F.to_json(self._value).try_cast("double"))
+        """The value as a double if it is a number. A quoted number keeps its quotes in JSON text, so it is not."""
+        return F.to_json(self._value).try_cast("double")
 
     def elements(self) -> Column:
         """The value as an array of variants if it is an array."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -35,6 +35,8 @@ CALIBRATION_LEVEL = 0.99
 ALERT_THRESHOLD = 2.0
 # Limits a forest, which every task holds, to half a million nodes of about 100 bytes.
 MAX_SAMPLED_POINTS = 2**18
+# Sensors report few distinct values, so a task remembers this many scores (about 50 MB) instead of recomputing them.
+MAX_REMEMBERED_POINTS = 2**18
 
 
 @dataclass(frozen=True)
@@ -118,12 +120,11 @@ def score_rows(rows: DataFrame, forest: Forest) -> DataFrame:
     trees, raw_threshold = context.broadcast(tuple(_flatten(forest))), forest.raw_threshold
 
     @F.arrow_udf("double")
-    def score(*features: pa.Array) -> pa.Array:
-        points = np.nan_to_num([feature.to_numpy(zero_copy_only=False) for feature in features])
-        with np.errstate(over="ignore"):
-            return pa.array(_raw_scores(_Trees(*trees.value), points) / raw_threshold * ALERT_THRESHOLD)
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for raw in _score_batches(_Trees(*trees.value), batches):
+            yield pa.array(raw / raw_threshold * ALERT_THRESHOLD)
 
-    return evaluate_once(rows, score=F.when(is_finite(*forest.features), score(*forest.features)))
+    return evaluate_once(rows, score=F.when(is_finite(*forest.features), score(F.struct(*forest.features))))
 
 
 class ForestStore:
@@ -159,6 +160,8 @@ class ForestStore:
 
 # Lengths are capped here so that sums of them stay finite whatever the sensors report.
 _LONGEST = 1e300
+# Points that have reached their leaf are set aside only every few levels, as that costs more than a step down.
+_LEVELS_PER_CHECK = 4
 
 
 def _grow_tree(counts: Counter, features: Sequence[str], rng: random.Random) -> list[tuple]:
@@ -168,7 +171,8 @@ def _grow_tree(counts: Counter, features: Sequence[str], rng: random.Random) ->
         bounds = [(min(values), max(values)) for values in zip(*points)]
         feature = cut = None
         if len(points) > 1:
-            (axis,) = rng.choices(range(len(features)), [min(high - low, _LONGEST) for low, high in bounds])
+            ranges = {axis: min(high - low, _LONGEST) for axis, (low, high) in enumerate(bounds) if low < high}
+            (axis,) = rng.choices(list(ranges), list(ranges.values()))
             (low, high), share = bounds[axis], rng.random()
             feature, cut = features[axis], max(low, min(low * (1 - share) + high * share, math.nextafter(high, low)))
             waiting.append((node_id, [point for point in points if point[axis] <= cut]))
@@ -178,7 +182,7 @@ def _grow_tree(counts: Counter, features: Sequence[str], rng: random.Random) ->
 
 
 class _Trees(NamedTuple):
-    """A forest as arrays indexed by node. A root is its own parent and a leaf its own child."""
+    """A forest as arrays indexed by node. A leaf is its own child, and a root has the parent -1."""
 
     roots: np.ndarray
     parent: np.ndarray
@@ -187,21 +191,50 @@ class _Trees(NamedTuple):
     cut: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    point_count: np.ndarray
+    span: np.ndarray
+    score_if_parted: np.ndarray
+    score_if_equal: np.ndarray
 
 
 def _flatten(forest: Forest) -> _Trees:
     def column(name: str, missing: object = 0) -> np.ndarray:
         return forest.nodes[name].fill_null(missing).to_numpy()
 
-    index = np.arange(len(forest.nodes))
-    parent = index - column("node_id") + column("parent_id")
-    first_child, is_first_child = index.copy(), column("node_id") % 2 == 1
-    first_child[parent[is_first_child]] = index[is_first_child]
-    axis = np.argmax([column("cut_feature", "") == name for name in forest.features], axis=0)
+    index, node_id = np.arange(len(forest.nodes)), column("node_id")
+    parent = np.where(node_id > 0, index - node_id + column("parent_id"), -1)
+    first_child = index.copy()
+    first_child[parent[node_id % 2 == 1]] = index[node_id % 2 == 1]
+    level, ancestor = np.zeros(len(index)), index
+    while (ancestor >= 0).any():
+        level, ancestor = level + (ancestor >= 0), np.where(ancestor >= 0, parent[ancestor], -1)
     low, high = (np.array([column(f"{name}_{end}") for name in forest.features]) for end in ("min", "max"))
-    cut = column("cut_value", math.inf)
-    return _Trees(index[parent == index], parent, first_child, axis, cut, low, high, column("point_count"))
+    with np.errstate(over="ignore"):
+        span = np.minimum((high - low).sum(axis=0), _LONGEST)
+    return _Trees(
+        roots=index[node_id == 0],
+        parent=parent,
+        first_child=first_child,
+        axis=np.argmax([column("cut_feature", "") == name for name in forest.features], axis=0),
+        cut=column("cut_value", math.inf),
+        low=low,
+        high=high,
+        span=span,
+        score_if_parted=1 / level,
+        # No cut parts equal points; they count as lying as deep as a balanced tree over them would put them.
+        score_if_equal=1 / (level + np.log2(1 + column("point_count"))),
+    )
+
+
+def _score_batches(trees: _Trees, batches: Iterator[pa.StructArray]) -> Iterator[np.ndarray]:
+    known: dict[tuple, float] = {}
+    for batch in batches:
+        points = list(zip(*np.nan_to_num([field.to_numpy(zero_copy_only=False) for field in batch.flatten()]).tolist()))
+        if len(known) > MAX_REMEMBERED_POINTS:
+            known.clear()
+        if fresh := list(set(points).difference(known)):
+            with np.errstate(over="ignore"):
+                known.update(zip(fresh, _raw_scores(trees, np.array(fresh).T.copy()).tolist()))
+        yield np.fromiter(map(known.get, points), float)
 
 
 def _raw_scores(trees: _Trees, points: np.ndarray) -> np.ndarray:
@@ -211,25 +244,25 @@ def _raw_scores(trees: _Trees, points: np.ndarray) -> np.ndarray:
     widened to hold the point, parts it from the rest with the chance: distance to the box / widened size.
     """
     size = points.shape[1]
-    span = np.minimum((trees.high - trees.low).sum(axis=0), _LONGEST)
-    offset, flat, total = trees.axis * size, points.ravel(), np.zeros(size)
+    offset, total = trees.axis * size, np.zeros(size)
     for root in trees.roots:
-        leaf, depth = np.empty(size, dtype=int), np.empty(size)
-        active, node, level = np.arange(size), np.full(size, root), 0
+        leaf, active = np.full(size, root), np.arange(size)
         while len(active):
-            child = trees.first_child[node] + (flat[offset[node] + active] > trees.cut[node])
-            moved = child != node
-            leaf[active], depth[active] = node, level
-            active, node, level = active[moved], child[moved], level + 1
+            node = leaf[active]
+            for _ in range(_LEVELS_PER_CHECK):
+                node = trees.first_child[node] + (points.take(offset[node] + active) > trees.cut[node])
+            leaf[active] = node
+            active = active[trees.first_child[node] != node]
 
-        score = 1 / (depth + 1 + np.log2(1 + trees.point_count[leaf]))
-        active, node, at = np.arange(size), leaf, points
+        score, node, active = trees.score_if_equal[leaf], leaf, np.arange(size)
         while len(active):
-            gaps = np.maximum(trees.low.take(node, axis=1) - at, at - trees.high.take(node, axis=1))
-            distance = gaps.clip(0, _LONGEST).sum(axis=0)
-            outside = np.flatnonzero((distance > 0) & (depth >= 0))
-            active, node, depth, distance = active[outside], node[outside], depth[outside], distance[outside]
-            score[active] += (1 / (depth + 1) - score[active]) * (distance / (distance + span[node]))
-            node, depth, at = trees.parent[node], depth - 1, at.take(outside, axis=1)
+            distance = sum(
+                np.maximum(low[node] - values[active], values[active] - high[node]).clip(0, _LONGEST)
+                for values, low, high in zip(points, trees.low, trees.high)
+            )
+            outside = np.flatnonzero((distance > 0) & (node >= 0))
+            active, node, distance = active[outside], node[outside], distance[outside]
+            score[active] += (trees.score_if_parted[node] - score[active]) * (distance / (distance + trees.span[node]))
+            node = trees.parent[node]
         total += score
     return total / max(len(trees.roots), 1)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import seconds, time_slot
 from deskpulse.operators.ordered import running
+from deskpulse.operators.rows import evaluate_once
 from deskpulse.session import shuffle_partitions
 from deskpulse.workspace import is_small, reusable
 
@@ -31,21 +33,27 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key_hash: math.ceil(count / piece_rows) for key_hash, count in candidates if count > piece_rows}
 
 
-def lookup_join(probes: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
-    """Fetch for each probe the row of ``table`` with its key; ``how`` is ``left`` or ``inner``.
+def lookup_join(
+    probes: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: Literal["left", "inner"] = "left"
+) -> DataFrame:
+    """Fetch for each probe the row of ``table`` with its key.
 
     Probes of a hot key, the null key included, are salted by their column ``spread_by``, and only the table rows of
     those keys are copied. Finding them reads large ``probes`` once more, so pass them through `reusable` if they
     are costly. Whether ``table`` is small enough to broadcast is left to Spark's own size check.
     """
+    if how == "inner":
+        # In a real inner join Spark may broadcast the probes, and the task with the hot table row then gets them all.
+        joined = lookup_join(probes, table.withColumn("_stored", F.lit(True)), keys, spread_by)
+        return evaluate_once(joined, _found=F.col("_stored")).where("_found").drop("_stored", "_found")
     hot = {} if is_small(probes) else hot_keys(probes, keys)
     if not hot:
-        return probes.join(table, list(keys), how)
+        return probes.join(table, list(keys), "left")
     pieces_by_hash = F.expr("map({})".format(", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in hot.items())))
     pieces = F.coalesce(F.try_element_at(pieces_by_hash, F.xxhash64(*keys)), F.lit(1))
     salted = probes.withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
 def restrict(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -56,18 +56,23 @@ def check_bodies(messages: DataFrame, queue: str) -> DataFrame:
     """Add the fields of each ``body``, or its ``error`` and the ``field_name`` at fault. Only refusals keep the body."""
     rows, body = with_json(messages, "body")
     fields = message_fields(body, queue)
-    error, field_name = F.when(body.is_absent(), "malformed"), F.when(body.is_absent(), None)
-    for column, name in _CHECKED_MEMBERS[queue].items():
-        member = body[name]
-        reason = F.when(member.is_absent(), "missing").when(member.is_null(), "null")
-        if name in _KEY_MEMBERS:
-            reason = reason.when(member.is_string(), "empty")
-        error = error.when(F.isnull(column), reason.otherwise("wrong_type"))
-        field_name = field_name.when(F.isnull(column), name)
+    checked = _CHECKED_MEMBERS[queue]
+    is_bad = F.greatest(body.is_absent(), *map(F.isnull, checked))
+    # The diagnosis is worked out for one member only, which keeps it out of the way of the accepted rows.
+    field_name = F.when(~body.is_absent(), F.coalesce(*(F.when(F.isnull(c), name) for c, name in checked.items())))
+    member = Json(F.try_element_at(body.members(), F.col("field_name")))
+    reason = (
+        F.when(body.is_absent(), "malformed")
+        .when(member.is_absent(), "missing")
+        .when(member.is_null(), "null")
+        .when(member.is_string() & F.col("field_name").isin(*_KEY_MEMBERS), "empty")
+        .otherwise("wrong_type")
+    )
     return (
         evaluate_once(rows, **fields)
-        .select(*messages.columns, *fields, error.alias("error"), field_name.alias("field_name"))
-        .withColumn("body", F.when(F.isnotnull("error"), F.col("body")))
+        .withColumn("field_name", field_name)
+        .withColumns({"error": F.when(is_bad, reason), "body": F.when(is_bad, F.col("body"))})
+        .select(*messages.columns, *fields, "error", "field_name")
     )
 
 

@@ -19,7 +19,7 @@ from deskpulse import folders
 
 # Input up to this size fits one task comfortably: no key in it can be hot, and reading it twice beats writing it.
 SMALL_INPUT_SETTING = "spark.deskpulse.smallInputBytes"
-SMALL_INPUT_BYTES = 16 * 2**20
+SMALL_INPUT_BYTES = 4 * 2**20
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -76,7 +76,8 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` to scratch space and read it back, which cuts its lineage and gives it a known size."""
     spark = frame.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(location, partitionBy=partition_by)
+    # Dictionary encoding adds half to the time of a write, which files that are read once or twice do not repay.
+    frame.write.option("parquet.enable.dictionary", False).parquet(location, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(location)
 
 

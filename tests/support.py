@@ -6,15 +6,19 @@ import json
 import math
 import os
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
+from functools import cache
 from html.parser import HTMLParser
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from deskpulse.sinks.tables import DEFINITION_FILE, Table
 from deskpulse.sources.tables import SCHEMAS
 
 START = datetime(2024, 1, 10)
@@ -52,9 +56,10 @@ def add_file(source: str | Path, name: str, rows: pa.Table | Iterable[tuple]) ->
     folder = Path(source) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number}.parquet"
-    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), path)
-    os.utime(path, (1.7e9 + number, 1.7e9 + number))
+    draft = folder / "_draft"
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), draft)
+    os.utime(draft, (1.7e9 + number, 1.7e9 + number))
+    draft.rename(folder / f"part-{number}.parquet")
 
 
 def make_source(folder: Path, **tables: pa.Table | Iterable[tuple]) -> str:
@@ -69,6 +74,31 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*(columns or frame.columns)).collect()), key=_sort_key)
 
 
+def stored(spark: SparkSession, output: str, table: str, *columns: str) -> list[tuple]:
+    """The rows of a table that a job has written."""
+    return tuples(Table.open(spark, f"{output}/{table}").read(), *columns)
+
+
+def all_tables(spark: SparkSession, output: str) -> dict[str, list[str]]:
+    """Every table below ``output``, with rows as text so that NaN equals NaN."""
+    names = [str(file.parent.relative_to(output)) for file in Path(output).rglob(DEFINITION_FILE)]
+    return {name: list(map(repr, stored(spark, output, name))) for name in names}
+
+
+def stop_at_write(table_name: str, written: bool = True) -> AbstractContextManager:
+    """Make a job fail just after, or just before, it writes to the table of that name."""
+    write = Table._write
+
+    def write_or_stop(table: Table, *arguments: object) -> None:
+        is_chosen = table.path.endswith(f"/{table_name}")
+        if written or not is_chosen:
+            write(table, *arguments)
+        if is_chosen:
+            raise InterruptedError
+
+    return patch.object(Table, "_write", write_or_stop)
+
+
 class _TreeBuilder(HTMLParser):
     """Finds headline elements with the standard library's parser, independently of the library's own scanner."""
 
@@ -101,6 +131,7 @@ def headline_elements(html: str | None) -> list[str]:
     return [" ".join("".join(pieces).split()) for pieces in parser.matches]
 
 
+@cache
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of ``source`` as views, and the pages' elements as ``page_elements``."""
     connection = duckdb.connect()
@@ -139,6 +170,8 @@ def _sort_key(row: tuple) -> list[tuple]:
     def key(value: object) -> tuple:
         if value is None or value != value:
             return (value is not None, 0)
-        return (2, float(f"{value:.6g}") if isinstance(value, float) else repr(value) if isinstance(value, list) else value)
+        if isinstance(value, float):
+            return (2, float(f"{value:.6g}"))
+        return (2, repr(value) if isinstance(value, list) else value)
 
     return list(map(key, row))
