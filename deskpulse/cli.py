@@ -13,6 +13,7 @@ from deskpulse.session import build_session
 from deskpulse.sinks.tables import Table
 from deskpulse.streaming.runner import Trigger
 
+_TABLE_COMMANDS = {"show": "Print the first rows of a table.", "compact": "Rewrite a table as one commit."}
 # How a job's keyword parameter is given on the command line, by the first type in its annotation.
 _OPTIONS_BY_TYPE = {
     "str": {},
@@ -28,7 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job, with the job's keyword parameters as options."""
     parser = argparse.ArgumentParser(prog="deskpulse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, summary in {"show": "Print the first rows of a table.", "compact": "Rewrite a table as one commit."}.items():
+    for name, summary in _TABLE_COMMANDS.items():
         commands.add_parser(name, help=summary, description=summary).add_argument("table", help="the table's folder")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
@@ -48,30 +49,21 @@ def main(argv: Sequence[str] | None = None) -> None:
         Table.open(spark, options["table"]).compact()
         return
 
-    job = all_jobs()[command]
     if "interval_seconds" in options:
         options["trigger"] = Trigger(options.pop("files_per_batch"), options.pop("interval_seconds"))
-    if _keeps_tables(job):
-        job(spark, **options)
-        return
-    output = options.pop("output")
-    result = job(spark, **options)
-    if output:
-        Table(spark, f"{output}/{command}", result.schema.toDDL()).replace(result)
-    else:
+    result_folder = options.pop("result")
+    result = all_jobs()[command](spark, **options)
+    if result_folder:
+        Table(spark, result_folder, result.schema.toNullable().toDDL()).replace(result)
+    elif "output" not in options:
         result.show()
 
 
-def _keeps_tables(job: Job) -> bool:
-    return "output" in inspect.signature(job).parameters
-
-
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--source", required=True, help="folder of the input")
-    if _keeps_tables(job):
+    if "output" in inspect.signature(job).parameters:
         parser.add_argument("--output", required=True, help="folder of the job's tables and checkpoints")
-    else:
-        parser.add_argument("--output", help="folder in which to save the result; without it, some rows are printed")
+    parser.add_argument("--result", help="folder in which to save the rows that the job returns")
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation == Trigger.__name__:
             parser.add_argument("--files-per-batch", type=int, help="default: all that have arrived")

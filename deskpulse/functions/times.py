@@ -15,6 +15,8 @@ from deskpulse.functions.numbers import floor_div
 
 MICROS = 1_000_000
 HOUR_SECONDS = 3_600
+DAY_SECONDS = 86_400
+WEEK_DAYS = 7
 EPOCH = datetime(1970, 1, 1)
 
 _HOUR_AND_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"

@@ -57,15 +57,11 @@ def fit_kmeans(rows: DataFrame, features: Sequence[str], clusters: int, seed: in
     if means[0] is None:
         return model
 
-    centres = _grid_centres(rows, model, [_settle(mean) for mean in means], clusters, seed)
+    centres = _grid_centres(rows, model, list(map(_settle, means)), clusters, seed)
+    mean, far = F.array(*map(F.avg, features)).alias("mean"), F.max(F.array("nearest.distance", *features)).alias("far")
     for _ in range(MAX_STEPS):
         model = replace(model, centres=tuple(sorted(centres)))
-        groups = (
-            rows.withColumn("nearest", model.nearest())
-            .groupBy("nearest.cluster")
-            .agg(F.array(*map(F.avg, features)).alias("mean"), F.max(F.array("nearest.distance", *features)).alias("far"))
-            .collect()
-        )
+        groups = rows.withColumn("nearest", model.nearest()).groupBy("nearest.cluster").agg(mean, far).collect()
         used = [model.centres[group.cluster - 1] for group in groups]
         distance, *farthest = max(group.far for group in groups)
         if len(used) < clusters and distance > 0:

@@ -83,8 +83,8 @@ def split_by_time(is_labelled: Column, is_early: Column) -> Column:
 
 def held_out_accuracy(predictions: DataFrame, label: str, predicted: str) -> DataFrame:
     """One row: accuracy on the test split, beside that of always guessing its commonest label."""
-    hits = F.count_if(F.col(label) == F.col(predicted))
-    per_label = predictions.where(F.col("split") == TEST).groupBy(label).agg(F.count("*").alias("n"), hits.alias("hits"))
+    counts = F.count("*").alias("n"), F.count_if(F.col(label) == F.col(predicted)).alias("hits")
+    per_label = predictions.where(F.col("split") == TEST).groupBy(label).agg(*counts)
     return per_label.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("test_rows"),
         (F.sum("hits") / F.sum("n")).alias("accuracy"),

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from deskpulse.functions.payloads import Json
 from deskpulse.operators.rows import evaluate_once, spread, with_json
 
+# What identifies a record, and orders records by arrival.
+RECORD_KEYS = ["envelope_id", "pos"]
 # The position given to the row that stands for a whole unreadable envelope.
 WHOLE_ENVELOPE = -1
 
 
 def with_records(envelopes: DataFrame) -> DataFrame:
     """Add ``records``, an array of variants, and ``envelope_error``, which says why it is null."""
-    rows, payload = with_json(spread(envelopes), "payload")
+    rows, payload = with_json(spread(envelopes, costly=True), "payload")
     rows = evaluate_once(rows, records=payload["Records"].elements())
     error = F.when(F.isnull("records"), F.when(payload.is_absent(), "malformed_batch").otherwise("no_records"))
     return rows.select(*envelopes.columns, "records", error.alias("envelope_error"))

@@ -13,22 +13,24 @@ from deskpulse.functions.times import seconds, time_slot
 from deskpulse.operators.ordered import running
 from deskpulse.operators.rows import evaluate_once
 from deskpulse.session import shuffle_partitions
-from deskpulse.workspace import is_small, reusable
+from deskpulse.workspace import is_small, reusable, sample_for_statistics
 
 # Any key outside the 500 commonest has at most 0.2% of the rows.
 HOT_KEY_CANDIDATES = 500
 # A hot key is cut into pieces of a quarter of an average shuffle partition, so that hashing spreads them evenly.
 PIECES_PER_PARTITION = 4
+# Key hashes take 8 bytes each, so broadcasting this many takes a few megabytes.
+MAX_BROADCAST_KEYS = 500_000
 ASOF_SLICE_SECONDS = 600
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key too common for one task, its hash and the number of pieces to cut it into.
 
-    One pass with a frequent-items sketch of fixed size; no rows are shuffled.
+    A frequent-items sketch of fixed size finds them, so no rows are shuffled.
     """
     top = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(HOT_KEY_CANDIDATES))
-    candidates, total = rows.agg(top, F.count("*")).first()
+    candidates, total = sample_for_statistics(rows).agg(top, F.count("*")).first()
     piece_rows = math.ceil(total / (shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION))
     return {key_hash: math.ceil(count / piece_rows) for key_hash, count in candidates if count > piece_rows}
 
@@ -57,10 +59,21 @@ def lookup_join(
 
 
 def restrict(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``wanted``, however often it does there."""
+    """The rows of ``table``, which has few per key, whose key occurs in ``wanted``, however often it does there."""
     return table.join(wanted.select(*keys).distinct(), list(keys), "left_semi").select(*table.columns)
 
 
+def prune(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, rows of a large ``table`` that cannot match a small ``wanted``, such as a micro-batch.
+
+    This only saves work for a later join: if ``wanted`` has too many rows to broadcast, all of ``table`` is returned.
+    """
+    if is_small(table) or wanted.count() > MAX_BROADCAST_KEYS:
+        return table
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def asof_join(
     probes: DataFrame,
     events: DataFrame,

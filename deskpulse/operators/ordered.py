@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.times import seconds, time_slot
 from deskpulse.session import shuffle_partitions
+from deskpulse.workspace import sample_for_statistics
 
 Aggregate = Callable[[str], Column]
 
@@ -24,7 +25,8 @@ def quantile_slices(rows: DataFrame, column: str) -> Column:
     """A ``slice_by`` for a sparse counter of unknown range, giving slices with about equally many of ``rows``."""
     slices = min(4 * shuffle_partitions(rows.sparkSession), MAX_QUANTILE_SLICES)
     levels = F.expr(f"array({', '.join(f'{index / slices}D' for index in range(1, slices))})")
-    bounds = sorted(set(rows.agg(F.percentile_approx(column, levels, 4 * slices)).first()[0] or ()))
+    quantiles = sample_for_statistics(rows).agg(F.percentile_approx(column, levels, 4 * slices)).first()[0]
+    bounds = sorted(set(quantiles or ()))
 
     def bisect(low: int, high: int) -> str:
         if low == high:
@@ -60,7 +62,12 @@ def over_previous(
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], slice_by: Column, order: Sequence[Column | str], column: str, aggregate: Aggregate
+    rows: DataFrame,
+    keys: Sequence[str],
+    slice_by: Column,
+    order: Sequence[Column | str],
+    column: str,
+    aggregate: Aggregate,
 ) -> DataFrame:
     """Replace ``column`` by its running sum, minimum or maximum within the key, the row itself included.
 

@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from deskpulse.functions.payloads import Json, parse_object
 from deskpulse.workspace import input_bytes
 
-# Spark does not cut a scan into splits below this size, however costly its rows are to process.
+# A scan is never cut finer than Spark's smallest split, and at worst only at Parquet's row groups.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+ROW_GROUP_BYTES = 128 * 2**20
 # Compressed input that is worth a task of its own when every row has to be parsed.
 PARSE_TASK_BYTES = 128 * 2**10
 
@@ -29,17 +30,18 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
 
 
-def spread(rows: DataFrame, by: str | None = None) -> DataFrame:
+def spread(rows: DataFrame, by: str | None = None, costly: bool = False) -> DataFrame:
     """Deal ``rows`` out by a column, the first by default, if they come in too few splits to keep every core busy.
 
-    Large inputs, which already have enough splits, are not shuffled.
+    Large inputs, which have enough splits anyway, are not shuffled. Those in between are shuffled only if rows are
+    so ``costly`` to process that a needless shuffle hardly counts.
     """
     if rows.isStreaming:
         return rows
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // PARSE_TASK_BYTES)
-    splits = 1 + size // SMALLEST_SPLIT_BYTES
-    return rows.repartition(tasks, by or rows.columns[0]) if tasks > 2 * splits else rows
+    splits = 1 + size // (ROW_GROUP_BYTES if costly else SMALLEST_SPLIT_BYTES)
+    return rows.repartition(tasks, by or rows.columns[0]) if tasks >= 2 * splits else rows
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -12,16 +12,16 @@ from deskpulse.operators.ordered import sessionize
 from deskpulse.operators.rows import accepted, if_accepted, with_error
 from deskpulse.plans.gateway.requests import (
     ALERT,
-    keep_refused,
     on_routes,
     once,
     parse_requests,
     refused_requests,
     status_code,
+    store_requests,
 )
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import read_table
-from deskpulse.workspace import reusable, scratch_folder, side_by_side
+from deskpulse.workspace import scratch_folder
 
 DEFAULT_TOPIC = "alerts"
 
@@ -30,7 +30,9 @@ DEFAULT_SUBJECT = "Automated System Alert"
 DEFAULT_MESSAGE = "A new critical event occurred in your serverless pipeline."
 MAX_SUBJECT_LENGTH = 100
 
-_SCHEMA = "request_id bigint, received_at timestamp_ntz, topic string, subject string, message string, message_id string"
+_SCHEMA = """
+    request_id bigint, received_at timestamp_ntz, topic string, subject string, message string, message_id string
+"""
 
 
 def outbox_table(spark: SparkSession, output: str, topic: str) -> Table:
@@ -57,9 +59,8 @@ def alert_publish(
 ) -> DataFrame:
     """Publish every alert request that the topic's outbox does not hold yet. Returns each request's outcome."""
     output = output or scratch_folder(spark)
-    checked = reusable(compose_alerts(read_table(spark, source, "api_requests"), topic))
     outbox = outbox_table(spark, output, topic)
-    side_by_side(spark, lambda: outbox.insert_new(once(accepted(checked))), lambda: keep_refused(checked, output))
+    store_requests(compose_alerts(read_table(spark, source, "api_requests"), topic), output, outbox.insert_new)
     refusals = on_routes(refused_requests(spark, output).read(), [ALERT])
     stored = outbox.read().unionByName(refusals, allowMissingColumns=True)
     return stored.select("request_id", status_code(), "topic", "subject", "message", "message_id")

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, received_at > lag(received_at) OVER (PARTITION BY subject ORDER BY received_at) + INTERVAL 300 SECOND AS gap
+    SELECT *, received_at > lag(received_at) OVER (PARTITION BY subject ORDER BY received_at)
+         + INTERVAL 300 SECOND AS gap
     FROM ${checked_alerts} WHERE error IS NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (gap) OVER (PARTITION BY subject ORDER BY received_at) AS burst FROM marked

@@ -1,6 +1,7 @@
 -- Each alert request once. The alert columns mean nothing where there is an error.
 SELECT request_id, route, received_at,
-       CASE WHEN doc IS NULL THEN 'malformed' WHEN json_type(doc, '$.subject') <> 'VARCHAR' THEN 'bad_subject' END AS error,
+       CASE WHEN doc IS NULL THEN 'malformed'
+            WHEN json_type(doc, '$.subject') <> 'VARCHAR' THEN 'bad_subject' END AS error,
        'alerts' AS topic,
        left(coalesce(doc ->> 'subject', 'Automated System Alert'), 100) AS subject,
        if(json_exists(doc, '$.message'), doc ->> 'message',

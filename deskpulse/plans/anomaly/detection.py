@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.models.forest import SAMPLE_SIZE, TREES, Forest, ForestStore, calibrate, fit_forest, score_rows
+from deskpulse.operators.envelopes import RECORD_KEYS
 from deskpulse.operators.keyed import first_writes
 from deskpulse.operators.rows import accepted, refused
 from deskpulse.plans.anomaly.alerts import with_alerts
 from deskpulse.plans.telemetry.changes import INSERT, SKIPPED_SCHEMA, change_features, change_records
-from deskpulse.plans.telemetry.history import READING_KEYS, READING_VALUES, store_checked, vitals_table, vitals_writes
+from deskpulse.plans.telemetry.history import READING_KEYS, READING_VALUES, vitals_table, vitals_writes
 from deskpulse.plans.telemetry.intake import VITALS, check_deliveries, quarantine_table
+from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import SCHEMAS, read_table
 from deskpulse.workspace import materialize, scratch_folder, side_by_side
@@ -33,6 +35,17 @@ def alert_log(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/reading_alerts", schema, keys=READING_KEYS)
 
 
+def insert_alert_log(spark: SparkSession, output: str) -> Table:
+    """One alert per anomalous insert of the change feed."""
+    schema = f"envelope_id bigint, pos int, {SCHEMAS['vitals_history']}, score double, alert_text string"
+    return Table(spark, f"{output}/insert_alerts", schema, RECORD_KEYS)
+
+
+def unscored_inserts(spark: SparkSession, output: str) -> Table:
+    """Inserts of the change feed without usable features, with the reason."""
+    return Table(spark, f"{output}/unscored_inserts", SKIPPED_SCHEMA, RECORD_KEYS)
+
+
 def train_forest(readings: DataFrame, trees: int = TREES, sample_size: int = SAMPLE_SIZE, seed: int = 0) -> Forest:
     """A forest on unscaled heart rate and pace, calibrated so that 1% of ``readings`` would raise an alert."""
     return calibrate(fit_forest(readings, READING_VALUES, READING_KEYS, trees, sample_size, seed), readings)
@@ -45,10 +58,20 @@ def current_forest(store: ForestStore, stored: DataFrame) -> Forest:
     return store.load()
 
 
-def score_new_readings(stored: DataFrame, writes: DataFrame, forest: Forest) -> DataFrame:
-    """The first write of each key that ``stored`` lacks, with its score and alert."""
-    new = first_writes(stored, writes.select(*READING_KEYS, "seq", "sent_at", *READING_VALUES), READING_KEYS, "seq")
-    return with_alerts(score_rows(new, forest)).withColumn("model_version", F.lit(forest.version))
+def new_readings(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """The first write of each key that ``stored`` lacks."""
+    return first_writes(stored, writes.select(*READING_KEYS, "seq", "sent_at", *READING_VALUES), READING_KEYS, "seq")
+
+
+def score_readings(readings: DataFrame, forest: Forest) -> DataFrame:
+    """Add ``score``, ``alert``, ``alert_text`` and ``model_version``."""
+    return with_alerts(score_rows(readings, forest)).withColumn("model_version", F.lit(forest.version))
+
+
+def score_inserts(batches: DataFrame, forest: Forest) -> DataFrame:
+    """Each insert in batches of the change feed, with either its score or its ``error``."""
+    inserts = change_records(batches).where(F.col("event_name") == INSERT)
+    return score_readings(change_features(inserts).drop("feature_line"), forest)
 
 
 def anomaly_forest_fit(
@@ -77,29 +100,26 @@ def anomaly_forest_score(
     if saved is None or forest.raw_threshold != saved.raw_threshold:
         store.save(forest)
     scores = Table(spark, f"{output}/scored_history", f"{SCHEMAS['vitals_history']}, score double, alert boolean")
-    scores.replace(with_alerts(score_rows(stored, forest)))
+    scores.replace(score_readings(stored, forest))
     return scores.read()
 
 
-def anomaly_scout(spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None) -> DataFrame:
+def anomaly_scout(
+    spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Score the inserts of the logged change feed. Returns their scores.
 
     Alerts go to ``insert_alerts``, and inserts without usable features to ``unscored_inserts``.
     """
     output = output or scratch_folder(spark)
     forest = current_forest(forest_store(spark, output, model), read_table(spark, source, "vitals_history"))
-    records = change_records(read_table(spark, source, "record_batches"))
-    inserts = change_features(records.where(F.col("event_name") == INSERT)).drop("feature_line")
-    scored = materialize(with_alerts(score_rows(inserts, forest)))
-
-    keys = ["envelope_id", "pos"]
-    schema = f"envelope_id bigint, pos int, {SCHEMAS['vitals_history']}, score double, alert_text string"
+    scored = materialize(score_inserts(read_table(spark, source, "record_batches"), forest))
     side_by_side(
         spark,
-        lambda: Table(spark, f"{output}/insert_alerts", schema, keys).insert_new(scored.where("alert")),
-        lambda: Table(spark, f"{output}/unscored_inserts", SKIPPED_SCHEMA, keys).insert_new(refused(scored)),
+        lambda: insert_alert_log(spark, output).insert_new(scored.where("alert")),
+        lambda: unscored_inserts(spark, output).insert_new(refused(scored)),
     )
-    return accepted(scored).select(*keys, *READING_VALUES, "score", "alert", "alert_text")
+    return accepted(scored).select(*RECORD_KEYS, *READING_VALUES, "score", "alert", "alert_text")
 
 
 def vitals_anomaly_detection(
@@ -116,11 +136,11 @@ def vitals_anomaly_detection(
 
     def detect() -> None:
         forest = current_forest(forest_store(spark, output, model), stored)
-        scores.insert_new(score_new_readings(stored, accepted(checked), forest))
+        scores.insert_new(score_readings(new_readings(stored, accepted(checked)), forest))
         alert_log(spark, output).insert_new(with_alerts(scores.read()).where("alert"))
 
     history, quarantine = vitals_table(spark, source, output), quarantine_table(spark, output)
-    side_by_side(spark, detect, lambda: store_checked(checked, history, quarantine))
+    side_by_side(spark, detect, lambda: write_checked(checked, history.upsert, quarantine.insert_new))
     return with_alerts(scores.read()).drop("alert_text", "model_version")
 
 
@@ -129,7 +149,7 @@ def athlete_alert_digest(spark: SparkSession, source: str, *, model: str | None
     stored = read_table(spark, source, "vitals_history")
     forest = current_forest(ForestStore(spark, model, READING_VALUES), stored) if model else train_forest(stored)
     return (
-        score_new_readings(stored, vitals_writes(read_table(spark, source, "telemetry_messages")), forest)
+        score_readings(new_readings(stored, vitals_writes(read_table(spark, source, "telemetry_messages"))), forest)
         .groupBy("athlete_id", F.to_date("sent_at").alias("sent_date"))
         .agg(
             F.count("*").alias("readings"),

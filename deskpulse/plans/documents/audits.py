@@ -20,7 +20,8 @@ def count_known_words(texts: DataFrame, documents: DataFrame, text: str, spread_
 
     Rows whose ``document_id`` is not stored are left out. ``known_words`` is null if the document has no text.
     """
-    vocabularies = spread(documents).select("document_id", F.array_distinct(words("extracted_text")).alias("_known"))
+    vocabulary = F.array_distinct(words("extracted_text"))
+    vocabularies = spread(documents, costly=True).select("document_id", vocabulary.alias("_known"))
     joined = lookup_join(reusable(texts), vocabularies, ["document_id"], spread_by, how="inner")
     return evaluate_once(joined, _used=F.array_distinct(words(text))).select(
         *texts.columns,

@@ -102,6 +102,14 @@ def document_parse(spark: SparkSession, source: str, output: str | None = None)
     return parsed.drop("bucket_name", "payload")
 
 
+def ocr_line_stitch(spark: SparkSession, source: str) -> DataFrame:
+    """Assemble the text of every scan and count its notifications. A scan with none has never become a document."""
+    scans = announced_scans(read_table(spark, source, "object_events"))
+    notifications = scans.groupBy(*FILE_KEYS).agg(F.count("*").alias("notifications"))
+    stitched = stitch_lines(read_table(spark, source, "ocr_blocks"))
+    return stitched.join(notifications, FILE_KEYS, "left").fillna({"notifications": 0})
+
+
 def ocr_quality_report(spark: SparkSession, source: str, *, doubtful_below: float = 80.0) -> DataFrame:
     """Count each scan's pages, words and missing, blank or doubtful lines, to catch bad scans before they are used."""
     kind, text = F.col("block_type"), F.col("block_text")

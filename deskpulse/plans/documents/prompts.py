@@ -26,18 +26,18 @@ class Assistant:
 # The assistants' fixed sentences and prompt layouts. White space is part of a layout.
 STAFF_FALLBACK = "I cannot find this in the provided document."
 STAFF_NOT_FOUND = "Document not found in database."
-STAFF_TEMPLATE = (
-    "\n        You are an internal corporate assistant. "
-    "Answer the user's question using ONLY the document text provided below. "
-    f'\n        If the answer is not contained in the text, say "{STAFF_FALLBACK}" Do not guess.'
-    "\n        "
-    "\n        ---DOCUMENT TEXT---"
-    "\n        {document}"
-    "\n        "
-    "\n        ---USER QUESTION---"
-    "\n        {question}"
-    "\n        "
+STAFF_PROMPT_LINES = (
+    "You are an internal corporate assistant. Answer the user's question using ONLY the document text provided below. ",
+    'If the answer is not contained in the text, say "I cannot find this in the provided document." Do not guess.',
+    "",
+    "---DOCUMENT TEXT---",
+    "{document}",
+    "",
+    "---USER QUESTION---",
+    "{question}",
+    "",
 )
+STAFF_TEMPLATE = "".join(f"\n        {line}" for line in STAFF_PROMPT_LINES)
 CUSTOMER_FALLBACK = (
     "I apologize, but for security reasons, I can only assist with information contained in the current document."
 )

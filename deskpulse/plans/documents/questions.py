@@ -125,7 +125,7 @@ def document_parse_and_ask(
     """Bring the document store up to date, then answer one question from every document into ``document_answers``."""
     output = output or scratch_folder(spark)
     document_parse(spark, source, output)
-    documents = spread(document_store(spark, source, output).read().where(F.isnotnull("extracted_text")))
+    documents = spread(document_store(spark, source, output).read().where(F.isnotnull("extracted_text")), costly=True)
     answered = quote_best_sentence(documents, "extracted_text", F.lit(question), F.lit(STAFF_FALLBACK))
     schema = "stored_id string, envelope_id bigint, filename string, shared_words int, answer string"
     answers = Table(spark, f"{output}/document_answers", schema)

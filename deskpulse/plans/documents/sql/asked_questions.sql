@@ -1,7 +1,8 @@
 -- Each question once, with its document's text or its error.
 WITH asked AS (
     SELECT request_id, route, received_at, coalesce(doc ->> 'question', 'None') AS question,
-           CASE WHEN json_type(doc, '$.document_id') = 'VARCHAR' THEN nullif(doc ->> 'document_id', '') END AS document_id
+           CASE WHEN json_type(doc, '$.document_id') = 'VARCHAR'
+                THEN nullif(doc ->> 'document_id', '') END AS document_id
     FROM ${parsed_requests} WHERE route IN ('copilot', 'bot')
 )
 SELECT asked.*, extracted_text,

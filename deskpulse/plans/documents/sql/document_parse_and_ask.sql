@@ -1,5 +1,6 @@
 WITH split AS (
-    SELECT *, string_split(regexp_replace(extracted_text, '([.!?])[\s\v\x85\p{Z}]+', '\1' || chr(1), 'g'), chr(1)) AS parts
+    SELECT *,
+         string_split(regexp_replace(extracted_text, '([.!?])[\s\v\x85\p{Z}]+', '\1' || chr(1), 'g'), chr(1)) AS parts
     FROM ${stored_documents} WHERE extracted_text IS NOT NULL
 ), counted AS (
     SELECT *, [len(list_intersect(regexp_extract_all(lower(part), '[\p{L}\p{N}]+'),

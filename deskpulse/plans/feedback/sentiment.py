@@ -77,7 +77,10 @@ def analyse_events(events: DataFrame, objects: DataFrame, classifier: Classifier
 def feedback_sentiment(
     spark: SparkSession, source: str, output: str | None = None, *, model: str | Classifier | None = None
 ) -> DataFrame:
-    """Label each announced feedback file, by the saved ``model`` or else the word rule. Returns each event's outcome."""
+    """Label each announced feedback file, by the saved ``model`` or else the word rule.
+
+    Keeps ``feedback_results`` and ``failed_feedback``. Returns each event's outcome.
+    """
     output = output or scratch_folder(spark)
     events, objects = read_table(spark, source, "object_events"), read_table(spark, source, "feedback_objects")
     analysed = materialize(analyse_events(events, objects, choose_classifier(spark, model)))

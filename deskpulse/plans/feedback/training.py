@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.text import strict_utf8
 from deskpulse.functions.times import at
 from deskpulse.models.text_classifier import ACCURACY_SCHEMA, TRAIN, TextClassifier, held_out_accuracy, split_by_time
+from deskpulse.operators.rows import spread
 from deskpulse.plans.feedback.classifiers import LABELS, trained_classifier
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import read_table
@@ -32,7 +33,7 @@ def feedback_sentiment_model(
     output = output or scratch_folder(spark)
     split = split_by_time(F.col("label").isin(*LABELS), F.col("created_at") < at(test_from))
     examples = (
-        read_table(spark, source, "feedback_objects")
+        spread(read_table(spark, source, "feedback_objects"), costly=True)
         .select("object_id", "label", split.alias("split"), strict_utf8(F.col("content")).alias("text"))
         .where(F.isnotnull("text"))
     )

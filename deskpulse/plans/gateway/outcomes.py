@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,18 +40,17 @@ def outcomes(requests: DataFrame, questions: DataFrame) -> DataFrame:
     def replying(checked: DataFrame, **members: Column) -> DataFrame:
         return checked.select("request_id", "route", "received_at", "error", _json_object(**members).alias("reply"))
 
+    tickets, alerts, searches = (once(check(requests)) for check in (check_tickets, compose_alerts, check_searches))
     parts = [
-        replying(once(check_tickets(requests)), message=F.lit(TICKET_CREATED), ticket_id=F.col("ticket_id")),
-        replying(
-            once(compose_alerts(requests)), success=F.lit(True), message=F.lit(ALERT_SENT), message_id=F.col("message_id")
-        ),
-        replying(once(check_searches(requests)), status=F.lit(SUCCESS), company=F.col("company")),
+        replying(tickets, message=F.lit(TICKET_CREATED), ticket_id=F.col("ticket_id")),
+        replying(alerts, success=F.lit(True), message=F.lit(ALERT_SENT), message_id=F.col("message_id")),
+        replying(searches, status=F.lit(SUCCESS), company=F.col("company")),
         replying(questions, answer=F.col("answer")),
     ]
     route, status = F.col("route"), F.col("status_code")
-    reason = F.when(route.isin(*PUBLIC_ROUTES), OPAQUE_ERROR).otherwise(F.col("error"))
-    not_found = per_assistant(lambda assistant: F.lit(f'"{assistant.not_found}"'))
-    body = F.when(status == OK, F.col("reply")).when(status == NOT_FOUND, not_found).otherwise(_json_object(error=reason))
+    failure = _json_object(error=F.when(route.isin(*PUBLIC_ROUTES), OPAQUE_ERROR).otherwise(F.col("error")))
+    not_found = per_assistant(lambda assistant: F.lit(json.dumps(assistant.not_found)))
+    body = F.when(status == OK, F.col("reply")).when(status == NOT_FOUND, not_found).otherwise(failure)
     gateway_code = F.when((route == PORTAL) & (status != OK), BAD_REQUEST).otherwise(status)
     return (
         reduce(DataFrame.unionByName, parts)

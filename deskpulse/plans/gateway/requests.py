@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.payloads import Json
-from deskpulse.operators.rows import refused, spread, with_json
+from deskpulse.operators.rows import spread, with_json
+from deskpulse.sinks.routing import Write, write_checked
 from deskpulse.sinks.tables import Table
 
 TICKET, PORTAL, ALERT, COPILOT, BOT, ANALYZE = "ticket", "portal", "alert", "copilot", "bot", "analyze"
@@ -44,6 +45,7 @@ def refused_requests(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/refused_requests", schema, keys=["request_id"])
 
 
-def keep_refused(checked: DataFrame, output: str) -> None:
-    """Add the refused ones among ``checked`` requests to `refused_requests`, unless they are there already."""
-    refused_requests(checked.sparkSession, output).insert_new(once(refused(checked)))
+def store_requests(checked: DataFrame, output: str, write_accepted: Write) -> None:
+    """Pass each accepted request to ``write_accepted`` once, and add the others to `refused_requests`."""
+    refusals = refused_requests(checked.sparkSession, output)
+    write_checked(checked, lambda rows: write_accepted(once(rows)), lambda rows: refusals.insert_new(once(rows)))

@@ -1,7 +1,8 @@
 WITH texts AS (SELECT DISTINCT headline FROM ${page_headlines}),
 word_counts AS (
     SELECT word, count(DISTINCT headline) AS hits
-    FROM (SELECT headline, unnest(regexp_extract_all(lower(headline), '[\p{L}\p{N}]+')) AS word FROM texts) GROUP BY word
+    FROM (SELECT headline, unnest(regexp_extract_all(lower(headline), '[\p{L}\p{N}]+')) AS word FROM texts)
+    GROUP BY word
 )
 SELECT term, polarity,
        (SELECT count(*) FROM texts WHERE contains(lower(headline), term)) AS substring_hits,

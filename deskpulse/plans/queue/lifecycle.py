@@ -22,11 +22,17 @@ REFUSED = "refused"
 DEFAULT_AS_OF = datetime(2024, 1, 31)
 
 _MESSAGE = "message_id bigint, sent_at timestamp_ntz, body string"
+_HELD_MESSAGE = f"{_MESSAGE}, expires_at timestamp_ntz"
 
 
-def expiry(retention_seconds: int) -> Column:
-    """When a message is deleted. Its age runs from sending, also in the dead-letter queue."""
-    return F.col("sent_at") + seconds(retention_seconds)
+def main_queue_expiry() -> Column:
+    """When a message that is still waiting is deleted."""
+    return F.col("sent_at") + seconds(MAIN_RETENTION_SECONDS)
+
+
+def dead_letter_expiry() -> Column:
+    """When a dead letter is deleted. Its age runs from sending, not from its last failure."""
+    return F.col("sent_at") + seconds(DEAD_RETENTION_SECONDS)
 
 
 def message_states(messages: DataFrame, attempts: DataFrame, keep_body: Column | None = None) -> DataFrame:
@@ -38,15 +44,13 @@ def message_states(messages: DataFrame, attempts: DataFrame, keep_body: Column |
     sized = sized.drop("body") if keep_body is None else sized.withColumn("body", F.when(keep_body, F.col("body")))
     decisions = decide(deciding_receives(attempts)).select("message_id", "state", "decided_at")
     fits, state = F.col("body_bytes") <= MAX_BODY_BYTES, F.col("state")
+    expires_at = F.when(state == PENDING, main_queue_expiry()).when(state == DEAD, dead_letter_expiry())
     return (
         sized.dropDuplicates(["message_id"])
         .join(decisions, "message_id", "left")
         .withColumn("state", F.when(fits, F.coalesce(state, F.lit(PENDING))).otherwise(REFUSED))
         .withColumn("decided_at", F.when(fits, F.col("decided_at")))
-        .withColumn(
-            "expires_at",
-            F.when(state == PENDING, expiry(MAIN_RETENTION_SECONDS)).when(state == DEAD, expiry(DEAD_RETENTION_SECONDS)),
-        )
+        .withColumn("expires_at", expires_at)
     )
 
 
@@ -59,7 +63,7 @@ def ticket_queue_lifecycle(
     ``as_of``. Returns each message's state.
     """
     output = output or scratch_folder(spark)
-    may_be_held = (expiry(DEAD_RETENTION_SECONDS) > at(as_of)) | (F.col("body_bytes") > MAX_BODY_BYTES)
+    may_be_held = (dead_letter_expiry() > at(as_of)) | (F.col("body_bytes") > MAX_BODY_BYTES)
     states = message_states(
         read_table(spark, source, "ticket_messages"), read_table(spark, source, "delivery_attempts"), may_be_held
     )
@@ -73,8 +77,8 @@ def ticket_queue_lifecycle(
         )
     )
     oversize = Table(spark, f"{output}/oversize_messages", f"{_MESSAGE}, body_bytes bigint")
-    main = Table(spark, f"{output}/main_queue", f"{_MESSAGE}, expires_at timestamp_ntz")
-    dead = Table(spark, f"{output}/dead_letter_queue", f"{_MESSAGE}, decided_at timestamp_ntz, expires_at timestamp_ntz")
+    main = Table(spark, f"{output}/main_queue", _HELD_MESSAGE)
+    dead = Table(spark, f"{output}/dead_letter_queue", f"{_HELD_MESSAGE}, decided_at timestamp_ntz")
     side_by_side(
         spark,
         lambda: oversize.replace(states.where(state == REFUSED)),

@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.numbers import floor_div
 from deskpulse.functions.times import HOUR_SECONDS, MICROS, at, micros_between, seconds
-from deskpulse.operators.rows import if_accepted, with_error, with_json
 from deskpulse.plans.queue.lifecycle import (
-    DEAD_RETENTION_SECONDS,
     DEFAULT_AS_OF,
-    MAIN_RETENTION_SECONDS,
     REFUSED,
-    expiry,
+    dead_letter_expiry,
+    main_queue_expiry,
     message_states,
 )
 from deskpulse.plans.queue.receives import DEAD, DELIVERED
-from deskpulse.plans.tickets.intake import portal_error, portal_fields
 from deskpulse.sources.tables import read_table
 
 
@@ -43,8 +40,8 @@ def hourly_backlog(states: DataFrame, start: datetime, end: datetime) -> DataFra
         ]
 
     sent, decided, is_dead = F.col("sent_at"), F.col("decided_at"), (F.col("state") == DEAD).cast("int")
-    in_main = stay(sent, F.least(decided, expiry(MAIN_RETENTION_SECONDS)), F.lit(1), F.lit(0))
-    in_dead = stay(F.greatest(sent, decided), expiry(DEAD_RETENTION_SECONDS), F.lit(0), is_dead)
+    in_main = stay(sent, F.least(decided, main_queue_expiry()), F.lit(1), F.lit(0))
+    in_dead = stay(F.greatest(sent, decided), dead_letter_expiry(), F.lit(0), is_dead)
     steps = states.where(F.col("state") != REFUSED).select(F.inline(F.array(*in_main, *in_dead)))
     every_hour = states.sparkSession.range(hours, numPartitions=1).select("id", F.lit(0), F.lit(0))
     so_far = Window.orderBy("hour")
@@ -69,22 +66,6 @@ def queue_backlog_hourly(
     return hourly_backlog(message_states(messages, attempts), start, end)
 
 
-def dead_letter_review(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """List the dead letters still held, and tell broken ones from valid tickets that can be sent again."""
-    held = read_table(spark, source, "ticket_messages").where(
-        F.col("sent_at") > at(as_of) - seconds(DEAD_RETENTION_SECONDS)
-    )
-    states = message_states(held, read_table(spark, source, "delivery_attempts"), keep_body=F.lit(True))
-    dead, body = with_json(states.where(F.col("state") == DEAD), "body")
-    return with_error(dead, portal_error(body)).select(
-        "message_id",
-        F.col("decided_at").alias("dead_at"),
-        "expires_at",
-        F.coalesce("error", F.lit("valid")).alias("diagnosis"),
-        *if_accepted(**portal_fields(body)),
-    )
-
-
 def approx_delivery_latency(spark: SparkSession, source: str) -> DataFrame:
     """Estimate per day the median, 95th and 99th percentile of the wait until delivery, within 0.1% in rank."""
     messages, attempts = read_table(spark, source, "ticket_messages"), read_table(spark, source, "delivery_attempts")

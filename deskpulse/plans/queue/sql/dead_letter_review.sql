@@ -9,5 +9,6 @@ SELECT message_id, dead_at, expires_at,
             ELSE 'missing_field' END AS diagnosis,
        CASE WHEN diagnosis = 'valid' THEN doc ->> 'customer_name' END AS customer_name,
        CASE WHEN diagnosis = 'valid' THEN doc ->> 'issue' END AS issue,
-       CASE WHEN diagnosis = 'valid' THEN if(json_exists(doc, '$.priority'), doc ->> 'priority', 'Normal') END AS priority
+       CASE WHEN diagnosis = 'valid'
+            THEN if(json_exists(doc, '$.priority'), doc ->> 'priority', 'Normal') END AS priority
 FROM held

@@ -17,5 +17,6 @@ WITH picked AS (
            try_cast(scored::VARCHAR AS DOUBLE) AS score
     FROM picked
 )
-SELECT response_id, kind, coalesce(answer, sentiment, score::VARCHAR) IS NOT NULL AS usable, * EXCLUDE (response_id, kind)
+SELECT response_id, kind, coalesce(answer, sentiment, score::VARCHAR) IS NOT NULL AS usable,
+     * EXCLUDE (response_id, kind)
 FROM typed

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.numbers import parse_decimal
-from deskpulse.operators.envelopes import unnest_records
+from deskpulse.operators.envelopes import RECORD_KEYS, unnest_records
 from deskpulse.operators.ordered import change_feed, quantile_slices
 from deskpulse.operators.rows import evaluate_once, if_accepted
-from deskpulse.plans.telemetry.history import READING_KEYS, READING_VALUES, store_checked, vitals_writes
+from deskpulse.plans.telemetry.history import READING_KEYS, READING_VALUES, vitals_writes
+from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import SCHEMAS, read_table
 from deskpulse.workspace import scratch_folder
@@ -31,7 +32,7 @@ def change_records(batches: DataFrame, keep_unreadable: bool = False) -> DataFra
         "hr_text": image["HR"]["N"].string(),
         "pace_text": image["Pace"]["N"].string(),
     }
-    unwrapped = evaluate_once(rows, **fields).select("envelope_id", "pos", "envelope_error", *fields)
+    unwrapped = evaluate_once(rows, **fields).select(*RECORD_KEYS, "envelope_error", *fields)
     return evaluate_once(unwrapped, hr=parse_decimal(F.col("hr_text")), pace=parse_decimal(F.col("pace_text")))
 
 
@@ -39,7 +40,7 @@ def change_features(records: DataFrame) -> DataFrame:
     """Each of the `change_records` with either both features and their CSV ``feature_line``, or its ``error``."""
     error = F.when(~F.col("has_image"), "no_image").when(F.isnull("hr") | F.isnull("pace"), "bad_feature")
     features = if_accepted(hr=F.col("hr"), pace=F.col("pace"), feature_line=F.concat_ws(",", "hr_text", "pace_text"))
-    return records.withColumn("error", error).select("envelope_id", "pos", "event_name", *READING_KEYS, *features, "error")
+    return records.withColumn("error", error).select(*RECORD_KEYS, "event_name", *READING_KEYS, *features, "error")
 
 
 def change_record_scan(spark: SparkSession, source: str) -> DataFrame:
@@ -71,8 +72,9 @@ def change_feed_replica(spark: SparkSession, source: str, output: str | None = N
         f"{output}/vitals_replica",
         f"{SCHEMAS['vitals_history']}, envelope_id bigint, pos int, removed boolean",
         keys=READING_KEYS,
-        version=["envelope_id", "pos"],
+        version=RECORD_KEYS,
         initial=read_table(spark, source, "vitals_history"),
     )
-    store_checked(checked, replica, Table(spark, f"{output}/skipped_changes", SKIPPED_SCHEMA, ["envelope_id", "pos"]))
+    skipped = Table(spark, f"{output}/skipped_changes", SKIPPED_SCHEMA, RECORD_KEYS)
+    write_checked(checked, replica.upsert, skipped.insert_new)
     return replica.read().where(~F.col("removed").eqNullSafe(True)).drop("pos", "removed")

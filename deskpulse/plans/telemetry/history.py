@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import parse_instant
+from deskpulse.operators.envelopes import RECORD_KEYS
 from deskpulse.operators.keyed import keyed_upsert, latest_per_key
-from deskpulse.operators.rows import accepted, evaluate_once, refused
+from deskpulse.operators.rows import accepted, evaluate_once
 from deskpulse.plans.telemetry.intake import (
     TRAINING,
     VITALS,
@@ -16,23 +17,25 @@ from deskpulse.plans.telemetry.intake import (
     quarantine_table,
     refused_records,
 )
+from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import SCHEMAS, read_table
-from deskpulse.workspace import reusable, scratch_folder, side_by_side
+from deskpulse.workspace import scratch_folder
 
 READING_KEYS = ["athlete_id", "reading_ts"]
 READING_VALUES = ["hr", "pace"]
 TRAINING_KEYS = ["athlete_id", "training_ts"]
 
 # Single deliveries and batches are separate traffic with separate orders, so each feeds tables of its own.
-_DELIVERY_ORDER, _BATCH_ORDER = ["seq"], ["envelope_id", "pos"]
+_DELIVERY_ORDER, _BATCH_ORDER = ["seq"], RECORD_KEYS
 _TRAINING = "athlete_id string, training_ts string, activity string, status string"
 
 
 def vitals_table(spark: SparkSession, source: str, output: str) -> Table:
     """The stored readings in ``source``, updated by single deliveries."""
     schema, stored = f"{SCHEMAS['vitals_history']}, seq bigint", read_table(spark, source, "vitals_history")
-    return Table(spark, f"{output}/vitals", schema, READING_KEYS, _DELIVERY_ORDER, initial=stored)
+    spelled_date = "left(reading_ts, 10)"
+    return Table(spark, f"{output}/vitals", schema, READING_KEYS, _DELIVERY_ORDER, stored, locality=spelled_date)
 
 
 def batched_vitals_table(spark: SparkSession, source: str, output: str) -> Table:
@@ -79,18 +82,12 @@ def with_training_time(entries: DataFrame) -> DataFrame:
     return evaluate_once(entries, training_time=parse_instant(F.col("training_ts")))
 
 
-def store_checked(checked: DataFrame, history: Table, refusals: Table) -> None:
-    """Upsert the accepted rows into ``history`` and add the others to ``refusals``. Repeating it changes nothing."""
-    checked = reusable(checked)
-    side_by_side(history.spark, lambda: history.upsert(accepted(checked)), lambda: refusals.insert_new(refused(checked)))
-
-
 def vitals_history_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge valid heart-rate and pace deliveries into the table ``vitals``. Returns the table."""
     output = output or scratch_folder(spark)
     history = vitals_table(spark, source, output)
     checked = check_deliveries(read_table(spark, source, "telemetry_messages"), VITALS)
-    store_checked(checked, history, quarantine_table(spark, output))
+    write_checked(checked, history.upsert, quarantine_table(spark, output).insert_new)
     readings = with_reading_time(history.read())
     return readings.select(*READING_KEYS, "reading_time", *READING_VALUES, F.col("seq").alias("last_seq"))
 
@@ -100,5 +97,5 @@ def training_history_load(spark: SparkSession, source: str, output: str | None =
     output = output or scratch_folder(spark)
     history = batched_training_table(spark, output)
     checked = check_batches(read_table(spark, source, "record_batches"), TRAINING)
-    store_checked(checked, history, refused_records(spark, output))
+    write_checked(checked, history.upsert, refused_records(spark, output).insert_new)
     return history.read().drop("pos")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.payloads import Json, parse_object
-from deskpulse.operators.envelopes import unnest_records, with_records
+from deskpulse.operators.envelopes import RECORD_KEYS, unnest_records, with_records
 from deskpulse.operators.rows import evaluate_once, refused, spread, with_json
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import read_table
@@ -53,7 +53,7 @@ def message_fields(body: Json, queue: str) -> dict[str, Column]:
 
 
 def check_bodies(messages: DataFrame, queue: str) -> DataFrame:
-    """Add the fields of each ``body``, or its ``error`` and the ``field_name`` at fault. Only refusals keep the body."""
+    """Add the fields of each ``body``, or its ``error`` and the ``field_name`` at fault. Only refusals keep it."""
     rows, body = with_json(messages, "body")
     fields = message_fields(body, queue)
     checked = _CHECKED_MEMBERS[queue]
@@ -111,7 +111,7 @@ def quarantine_table(spark: SparkSession, output: str) -> Table:
 def refused_records(spark: SparkSession, output: str) -> Table:
     """Refused records of batches. A batch that cannot be read at all has one row, with ``pos`` -1."""
     schema = "envelope_id bigint, pos int, feed string, error string, field_name string, body string"
-    return Table(spark, f"{output}/refused_records", schema, keys=["envelope_id", "pos"])
+    return Table(spark, f"{output}/refused_records", schema, keys=RECORD_KEYS)
 
 
 def telemetry_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -147,10 +147,11 @@ def batch_failure_report(spark: SparkSession, source: str) -> DataFrame:
     good = F.when(F.col("feed") == VITALS, are_good(VITALS)).otherwise(are_good(TRAINING))
     first_bad = F.nullif(F.array_position("good", False), F.lit(0)).cast("int") - 1
     written = F.coalesce(first_bad, F.array_size("good"))
+    outcome = F.when(F.isnull("good"), "unreadable").when(first_bad.isNull(), "complete").otherwise("stopped")
     return evaluate_once(batches, good=good).select(
         "envelope_id",
         "feed",
-        F.when(F.isnull("good"), "unreadable").when(first_bad.isNull(), "complete").otherwise("stopped").alias("outcome"),
+        outcome.alias("outcome"),
         F.array_size("good").alias("record_count"),
         first_bad.alias("first_bad_pos"),
         written.alias("written"),

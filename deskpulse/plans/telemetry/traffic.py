@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.times import HOUR_SECONDS, MICROS, micros_between
+from deskpulse.functions.times import HOUR_SECONDS, MICROS, WEEK_DAYS, micros_between
 from deskpulse.operators.keyed import earliest_per_key
 from deskpulse.operators.ordered import quantile_slices, running
 from deskpulse.operators.rows import evaluate_once, spread, with_json
@@ -17,7 +17,7 @@ from deskpulse.workspace import scratch_folder
 
 # Theta sketches of 2**14 entries: exact below that many athletes, and with a standard error of 0.8% above.
 SKETCH_SIZE_LOG2 = 14
-WEEK_DAYS = 7
+SKETCH_LANES = 32
 
 
 def lateness(messages: DataFrame) -> DataFrame:
@@ -73,16 +73,23 @@ def active_athletes(sketches: DataFrame) -> DataFrame:
 def heavy_senders(messages: DataFrame, share: float) -> DataFrame:
     """Every sender with at least ``share`` of its queue's deliveries, and none with less than 90% of that.
 
-    A frequent-items sketch per queue replaces a shuffle of all senders. It is off by less than 3.5 / size of the rows.
+    Frequent-items sketches replace a shuffle of all senders. One of size n is off by at most 3.5 / n of its rows.
+    Senders are hashed to lanes with a sketch each, so that no single task merges the sketches of a whole queue.
     """
-    size = math.ceil(100 / share)
-    top = F.call_function("approx_top_k", F.col("sender_id"), F.lit(math.ceil(2 / share)), F.lit(size))
+    size = F.lit(math.ceil(100 / share))
+    top = F.call_function("approx_top_k", F.col("sender_id"), size, size)
+
+    def is_heavy(count: Column) -> Column:
+        return count >= F.col("queue_deliveries") * (0.95 * share)
+
     return (
         messages.where(F.isnotnull("sender_id"))
-        .groupBy("queue_name")
+        .groupBy("queue_name", F.pmod(F.xxhash64("sender_id"), F.lit(SKETCH_LANES)))
         .agg(top.alias("top"), F.count("*").alias("queue_deliveries"))
+        .withColumn("top", F.filter("top", lambda sender: is_heavy(sender["count"])))
+        .withColumn("queue_deliveries", F.sum("queue_deliveries").over(Window.partitionBy("queue_name")))
         .select("queue_name", F.inline("top").alias("sender_id", "deliveries"), "queue_deliveries")
-        .where(F.col("deliveries") >= F.col("queue_deliveries") * (0.95 * share))
+        .where(is_heavy(F.col("deliveries")))
     )
 
 

@@ -17,15 +17,15 @@ from deskpulse.operators.rows import accepted, if_accepted, with_error
 from deskpulse.plans.gateway.requests import (
     PORTAL,
     TICKET,
-    keep_refused,
     on_routes,
     parse_requests,
     refused_requests,
     status_code,
+    store_requests,
 )
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import read_table
-from deskpulse.workspace import reusable, scratch_folder, side_by_side
+from deskpulse.workspace import scratch_folder
 
 TICKET_ROUTES = (TICKET, PORTAL)
 
@@ -89,8 +89,8 @@ def check_tickets(requests: DataFrame, routes: Collection[str] = TICKET_ROUTES)
 def load_tickets(requests: DataFrame, output: str, routes: Collection[str] = TICKET_ROUTES) -> DataFrame:
     """Upsert one load into ``tickets`` and ``refused_requests``. Returns what both then hold for ``routes``."""
     spark = requests.sparkSession
-    checked, tickets = reusable(check_tickets(requests, routes)), ticket_table(spark, output)
-    side_by_side(spark, lambda: tickets.upsert(accepted(checked)), lambda: keep_refused(checked, output))
+    tickets = ticket_table(spark, output)
+    store_requests(check_tickets(requests, routes), output, tickets.upsert)
     stored = tickets.read().unionByName(refused_requests(spark, output).read(), allowMissingColumns=True)
     return on_routes(stored, routes).drop("body")
 

@@ -25,9 +25,11 @@ def logged_tickets(requests: DataFrame) -> DataFrame:
 def double_submissions(tickets: DataFrame, within_seconds: int) -> DataFrame:
     """Tickets that repeat the route, customer and issue of a ticket at most ``within_seconds`` earlier."""
     time, previous = F.col("received_at"), F.col("previous")
+    # Issues can be whole pasted logs, so their digest is shuffled in their place.
+    content = F.unhex(F.sha2(F.to_json(F.array("route", "customer_name", "issue")), 256))
     paired = over_previous(
-        tickets.dropna(subset=["customer_name", "issue"]),
-        keys=["route", "customer_name", "issue"],
+        tickets.dropna(subset=["customer_name", "issue"]).select("request_id", time, content.alias("content")),
+        keys=["content"],
         slice_by=time_slot(time, 60),
         order=["received_at", "request_id"],
         count=1,

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -21,16 +23,25 @@ APPEND_ATTEMPTS = 3
 _log = logging.getLogger(__name__)
 
 
-def default_database(spark: SparkSession) -> str:
-    """The address in the session's settings. Without one, a local session gets a throw-away embedded database."""
-    configured = spark.conf.get(DATABASE_SETTING, None)
-    if configured:
-        return configured
+@contextmanager
+def database_address(spark: SparkSession, url: str | None = None) -> Iterator[str]:
+    """``url``, or else the session's setting. Without either, a local session gets an in-process trial database."""
+    url = url or spark.conf.get(DATABASE_SETTING, None)
+    if url:
+        yield url
+        return
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Pass a JDBC address that every executor can reach, or set {DATABASE_SETTING}.")
+    _log.warning("No JDBC address is given; rows go to an embedded database that is dropped afterwards.")
     # Derby would otherwise leave its log in the working directory.
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    embedded = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    try:
+        yield f"{embedded};create=true"
+    finally:
+        # Derby reports a successful drop with an exception.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{embedded};drop=true")
 
 
 @dataclass(frozen=True)

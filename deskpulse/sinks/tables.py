@@ -3,10 +3,10 @@
 Parquet has no transactions, and overwriting a folder destroys the table if the job stops halfway. So every write
 goes to a new numbered subfolder, a commit, which counts only once Spark has left its success marker there::
 
-    tickets/_table.json                 schema and keys
-    tickets/commit=00000001.snapshot/   the whole table
-    tickets/commit=00000002.append/     rows with new keys
-    tickets/commit=00000003.upsert/     rows that replace those with the same key when the table is read
+    tickets/_table.json               schema and keys
+    tickets/commit=00000001.whole/    the whole table
+    tickets/commit=00000002.append/   rows with new keys
+    tickets/commit=00000003.upsert/   rows that replace those with the same key when the table is read
 
 A write costs as much as its own rows, not as much as the table. A table has one writer at a time.
 """
@@ -14,21 +14,26 @@ A write costs as much as its own rows, not as much as the table. A table has one
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskpulse import folders
-from deskpulse.operators.joins import restrict
+from deskpulse.operators.joins import prune
 from deskpulse.operators.keyed import latest_per_key
+from deskpulse.workspace import is_small
 
 DEFINITION_FILE = "_table.json"
 COMMIT = "commit"
-SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
+# In this order, so that a compaction sorts after the commit whose number it shares.
+APPEND, UPSERT, WHOLE = "append", "upsert", "whole"
+MAX_LISTED_VALUES = 500
+
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
 
 
@@ -56,9 +61,14 @@ class Commit:
 class Table:
     """A table in the folder ``path``.
 
-    Among rows with equal ``keys``, the highest ``version`` wins and then the latest commit. ``initial`` is what the
-    table holds before its first write; columns that it lacks are null. A write with a ``label`` is skipped if that
-    label has been committed, which makes a replayed micro-batch harmless.
+    A write with a ``label`` is skipped if that label has been committed, which makes a replayed micro-batch harmless.
+
+    Attributes:
+        keys: The columns that identify a row.
+        version: Among rows with equal keys, the highest version wins, and then the latest commit.
+        initial: What the table holds before its first write. Columns that it lacks are null.
+        locality: An SQL expression of the keys that changes slowly as rows arrive, such as a day. It is stored with
+            the rows, and lets `read_around` skip most files by their Parquet statistics.
     """
 
     spark: SparkSession
@@ -67,6 +77,7 @@ class Table:
     keys: Sequence[str] = ()
     version: Sequence[str] = ()
     initial: DataFrame | None = None
+    locality: str | None = None
     format: str = "parquet"
 
     @classmethod
@@ -74,23 +85,26 @@ class Table:
         """The table that some job has written to ``path``."""
         return cls(spark, path, **json.loads(folders.read_text(spark, f"{path}/{DEFINITION_FILE}")))
 
-    def read(self, keys_in: DataFrame | None = None) -> DataFrame:
-        """The table as of now, unaffected by later writes; with ``keys_in``, only rows whose key occurs there."""
+    def read(self) -> DataFrame:
+        """The table as of now, unaffected by later writes."""
+        commits = self.commits()
+        return self._current(self._stored(commits), commits)
+
+    def read_around(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """Like `read`, but free to leave out rows whose ``keys``, by default all keys, do not occur in ``wanted``."""
         commits = self.commits()
         rows = self._stored(commits)
-        if keys_in is not None:
-            rows = restrict(rows, keys_in, self.keys)
-        if any(commit.kind == UPSERT for commit in commits):
-            rows = latest_per_key(rows, self.keys, [*self.version, COMMIT])
-        return rows.drop(COMMIT)
+        if commits and self.locality and not is_small(rows):
+            rows = rows.where(self._same_locality(wanted))
+        return self._current(prune(rows, wanted, keys or self.keys), commits)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, SNAPSHOT, label)
+        self._write(rows, WHOLE, label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``, whose keys the caller knows to be new."""
-        if self.initial is not None and not self.commits():
+        if self.initial is not None and not self.is_written():
             rows = self._conform(rows).unionByName(self.read())
         self._write(rows, APPEND, label)
 
@@ -100,40 +114,47 @@ class Table:
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold."""
-        commits = self.commits()
-        if not commits and self.initial is None:
+        if self.initial is None and not self.is_written():
             return rows
-        return rows.join(self._stored(commits).select(*self.keys), list(self.keys), "left_anti")
+        return rows.join(self._stored(self.commits()).select(*self.keys), list(self.keys), "left_anti")
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows``, each replacing the stored row of its key unless that has a higher version."""
-        rows = self._conform(rows)
-        is_first = not self.commits()
-        order = list(self.version)
+        """Add ``rows``, each replacing the stored row of its key unless that has a higher version.
+
+        If the table has no version columns to choose by, ``rows`` must hold one row per key.
+        """
+        rows, is_first = self._conform(rows), not self.is_written()
         if is_first and self.initial is not None:
-            if not order:
-                rows, order = rows.withColumn(COMMIT, F.lit(1)), [COMMIT]
-            rows = rows.unionByName(self.read(), allowMissingColumns=True)
-        rows = latest_per_key(rows, self.keys, order) if order else rows.dropDuplicates(list(self.keys))
-        self._write(rows, SNAPSHOT if is_first else UPSERT, label)
+            earlier = self.read()
+            rows = rows.unionByName(earlier if self.version else earlier.join(rows, list(self.keys), "left_anti"))
+        if self.version:
+            rows = latest_per_key(rows, self.keys, self.version)
+        self._write(rows, WHOLE if is_first else UPSERT, label)
 
     def compact(self) -> None:
-        """Rewrite the table as one commit, so that reads need no merge. Older commits stay but are not read."""
-        if len(self.commits()) > 1:
-            self.replace(self.read())
+        """Rewrite the table as one commit, so that reads need no merge. Older commits stay but are not read.
+
+        The new commit takes the number of the last one it covers, so the table's writer can carry on meanwhile.
+        """
+        commits = self.commits()
+        if len(commits) > 1:
+            rows = self._current(self._stored(commits), commits)
+            if self.locality:
+                rows = rows.repartitionByRange(F.expr(self.locality), *self.keys)
+            self._save(rows, Commit(commits[-1].number, WHOLE, uuid.uuid4().hex))
 
     def commits(self) -> list[Commit]:
-        """The finished commits that make up the table, oldest first: the last snapshot and what followed it."""
+        """The finished commits that make up the table, oldest first: the last whole one and what followed it."""
         live = []
         for commit in filter(self._is_finished, reversed(self._begun())):
             live.append(commit)
-            if commit.kind == SNAPSHOT:
+            if commit.kind == WHOLE:
                 break
         return live[::-1]
 
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(commit.label == label and self._is_finished(commit) for commit in self._begun())
+    def is_written(self, label: str | None = None) -> bool:
+        """Whether any write has finished or, given a ``label``, that one."""
+        return any(label in (None, commit.label) and self._is_finished(commit) for commit in self._begun())
 
     @cached_property
     def _fields(self) -> StructType:
@@ -142,6 +163,16 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._fields.names).to(self._fields)
 
+    def _with_locality(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("locality", F.expr(self.locality)) if self.locality else rows
+
+    def _same_locality(self, wanted: DataFrame) -> Column:
+        localities = wanted.select(F.expr(self.locality).alias("locality"))
+        listed = [value for (value,) in localities.distinct().take(MAX_LISTED_VALUES + 1)]
+        if len(listed) <= MAX_LISTED_VALUES:
+            return F.col("locality").isin(listed)
+        return F.col("locality").between(*localities.agg(F.min("locality"), F.max("locality")).first())
+
     def _begun(self) -> list[Commit]:
         names = folders.child_names(self.spark, self.path)
         return [Commit.from_folder(name) for name in names if name.startswith(f"{COMMIT}=")]
@@ -150,17 +181,26 @@ class Table:
         return folders.exists(self.spark, f"{self.path}/{commit.folder}/_SUCCESS")
 
     def _stored(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.format(self.format).schema(f"{self.schema}, {COMMIT} string")
-        if commits:
-            return reader.load([f"{self.path}/{commit.folder}" for commit in commits], basePath=self.path)
-        return (self.spark.range(0) if self.initial is None else self.initial).to(self._fields)
+        if not commits:
+            return (self.spark.range(0) if self.initial is None else self.initial).to(self._fields)
+        schema = self._with_locality(self._stored([])).schema.toDDL() if self.locality else self.schema
+        reader = self.spark.read.format(self.format).schema(f"{schema}, {COMMIT} string")
+        return reader.load([f"{self.path}/{commit.folder}" for commit in commits], basePath=self.path)
+
+    def _current(self, stored: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        if any(commit.kind == UPSERT for commit in commits):
+            stored = latest_per_key(stored, self.keys, [*self.version, COMMIT])
+        return stored.select(*self._fields.names)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if label and self.has_label(label):
+        if label and self.is_written(label):
             return
         if not folders.exists(self.spark, f"{self.path}/{DEFINITION_FILE}"):
-            definition = {name: getattr(self, name) for name in ("schema", "keys", "version", "format")}
+            definition = {name: getattr(self, name) for name in ("schema", "keys", "version", "locality", "format")}
             folders.write_text(self.spark, f"{self.path}/{DEFINITION_FILE}", json.dumps(definition))
         number = 1 + max((commit.number for commit in self._begun()), default=0)
-        location = f"{self.path}/{Commit(number, kind, label).folder}"
-        self._conform(rows).write.format(self.format).options(**_WRITE_OPTIONS).save(location)
+        self._save(rows, Commit(number, kind, label))
+
+    def _save(self, rows: DataFrame, commit: Commit) -> None:
+        writer = self._with_locality(self._conform(rows)).write.format(self.format).options(**_WRITE_OPTIONS)
+        writer.save(f"{self.path}/{commit.folder}")

@@ -1,15 +1,17 @@
-"""Anomaly alerts as readings arrive. Files must arrive in ``seq`` order.
+"""Anomaly alerts as readings arrive.
 
 Each micro-batch is scored by the newest saved forest, so a version published by any job takes over without a stop.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.times import EPOCH, at, seconds
-from deskpulse.models.forest import SAMPLE_SIZE, ForestStore
+from deskpulse.functions.times import DAY_SECONDS, EPOCH, at, time_slot
+from deskpulse.models.forest import SAMPLE_SIZE
 from deskpulse.operators.rows import accepted, refused
 from deskpulse.plans.anomaly.alerts import with_alerts
 from deskpulse.plans.anomaly.detection import (
@@ -17,9 +19,14 @@ from deskpulse.plans.anomaly.detection import (
     alert_log,
     current_forest,
     forest_store,
-    score_new_readings,
+    insert_alert_log,
+    new_readings,
+    score_inserts,
+    score_readings,
     train_forest,
+    unscored_inserts,
 )
+from deskpulse.plans.telemetry.changes import CHANGES
 from deskpulse.plans.telemetry.history import vitals_table
 from deskpulse.plans.telemetry.intake import VITALS, check_deliveries, quarantine_table
 from deskpulse.sinks.tables import Table
@@ -27,7 +34,32 @@ from deskpulse.sources.tables import read_table
 from deskpulse.streaming.runner import BatchHandler, Trigger, run_stream
 from deskpulse.workspace import materialize, scratch_folder, side_by_side
 
-DAY_SECONDS = 86_400
+
+def stream_anomaly_scout(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    trigger: Trigger = Trigger(),
+) -> DataFrame:
+    """Follow the change feed and append an alert to ``insert_alerts`` for each anomalous insert."""
+    output = output or scratch_folder(spark)
+    store, alerts = forest_store(spark, output, model), insert_alert_log(spark, output)
+    current_forest(store, read_table(spark, source, "vitals_history"))
+
+    def raise_alerts(batches: DataFrame, label: str) -> None:
+        scored = score_inserts(batches, store.load())
+        notable = materialize(scored.where(F.col("alert") | F.isnotnull("error")))
+        side_by_side(
+            spark,
+            lambda: alerts.append(accepted(notable), label),
+            lambda: unscored_inserts(spark, output).append(refused(notable), label),
+        )
+
+    changes = trigger.follow(spark, source, "record_batches").where(F.col("feed") == CHANGES)
+    run_stream(changes, "anomaly_scout", output, raise_alerts, trigger)
+    return alerts.read()
 
 
 def stream_vitals_anomaly_alerts(
@@ -38,14 +70,18 @@ def stream_vitals_anomaly_alerts(
     model: str | None = None,
     trigger: Trigger = Trigger(),
 ) -> DataFrame:
-    """Append an alert to ``reading_alerts`` for each anomalous new reading, while keeping ``vitals`` current."""
+    """Append an alert to ``reading_alerts`` for each anomalous new reading, while keeping ``vitals`` current.
+
+    Files must arrive in ``seq`` order.
+    """
     output = output or scratch_folder(spark)
-    alerts = alert_log(spark, output)
+    store, alerts = forest_store(spark, output, model), alert_log(spark, output)
+    current_forest(store, read_table(spark, source, "vitals_history"))
 
-    def raise_alerts(scored: DataFrame, label: str) -> None:
-        alerts.append(scored.where("alert"), label)
+    def raise_alerts(readings: DataFrame, label: str) -> None:
+        alerts.append(score_readings(readings, store.load()).where("alert"), label)
 
-    _score_arrivals(spark, source, output, forest_store(spark, output, model), raise_alerts, trigger)
+    _follow_new_readings(spark, source, output, raise_alerts, trigger)
     return alerts.read().drop("model_version")
 
 
@@ -55,48 +91,56 @@ def stream_forest_refresh(
     output: str | None = None,
     *,
     model: str | None = None,
-    refresh_days: int = 7,
-    window_days: int = 14,
+    refresh_days: int = 14,
     min_readings: int = SAMPLE_SIZE,
     trigger: Trigger = Trigger(),
 ) -> DataFrame:
-    """Run the alert stream, retraining its forest every ``refresh_days`` on the new readings of ``window_days``.
+    """Run the alert stream with a forest that is retrained every ``refresh_days`` on the readings of that period.
 
-    Time is that of the messages, so a backfill refreshes as the live stream would. A window with fewer than
-    ``min_readings`` leaves the forest as it is. Returns ``recent_scores``: each reading with its ``model_version``.
+    The first reading sent in a new period brings the change, also in the middle of a micro-batch, so a backfill gives
+    the scores that the live stream would. A period with fewer than ``min_readings`` leaves the forest as it is.
+    Returns ``recent_scores``: each new reading with its score and ``model_version``.
     """
     output = output or scratch_folder(spark)
     store, alerts = forest_store(spark, output, model), alert_log(spark, output)
     scores = Table(spark, f"{output}/recent_scores", f"{SCORED_READING}, sent_at timestamp_ntz, model_version int")
+    current_forest(store, read_table(spark, source, "vitals_history"))
+    seq, sent_at = F.col("seq"), F.col("sent_at")
 
-    def alert_and_refresh(scored: DataFrame, label: str) -> None:
-        scored = materialize(scored)
+    def score(readings: DataFrame, label: str) -> None:
+        scored = materialize(score_readings(readings, store.load()))
         side_by_side(spark, lambda: alerts.append(scored.where("alert"), label), lambda: scores.append(scored, label))
-        now = scored.agg(F.max("sent_at")).first()[0]
-        if now is None:
-            return
-        period = f"period-{(now - EPOCH).days // refresh_days}-of-{refresh_days}-days"
-        recent = scores.read().where(F.col("sent_at") > at(now) - seconds(window_days * DAY_SECONDS))
-        if not store.table.has_label(period) and recent.count() >= min_readings:
-            store.save(train_forest(recent), period)
-
-    _score_arrivals(spark, source, output, store, alert_and_refresh, trigger)
+
+    def score_and_refresh(readings: DataFrame, label: str) -> None:
+        waiting = readings = materialize(readings)
+        periods = readings.groupBy(time_slot(sent_at, refresh_days * DAY_SECONDS).alias("period"))
+        openings = sorted(periods.agg(F.min(seq).alias("first")).select("first", "period").collect())
+        for first_seq, period in openings:
+            start = EPOCH + timedelta(days=period * refresh_days)
+            earlier_batches = scores.read().where(seq < openings[0].first).select(*readings.columns)
+            before = earlier_batches.union(readings.where(seq < first_seq))
+            recent = before.where(sent_at >= at(start - timedelta(days=refresh_days)))
+            count, latest = recent.agg(F.count("*"), F.max(sent_at)).first()
+            if count and count >= min_readings and latest < start:
+                score(waiting.where(seq < first_seq), f"{label}-until-{start:%Y-%m-%d}")
+                store.save(train_forest(recent), f"from-{start:%Y-%m-%d}")
+                waiting = readings.where(seq >= first_seq)
+        score(waiting, label)
+
+    _follow_new_readings(spark, source, output, score_and_refresh, trigger)
     return with_alerts(scores.read())
 
 
-def _score_arrivals(
-    spark: SparkSession, source: str, output: str, store: ForestStore, handle_scored: BatchHandler, trigger: Trigger
-) -> None:
+def _follow_new_readings(spark: SparkSession, source: str, output: str, handle: BatchHandler, trigger: Trigger) -> None:
     history, quarantine = vitals_table(spark, source, output), quarantine_table(spark, output)
-    current_forest(store, read_table(spark, source, "vitals_history"))
 
-    def handle(batch: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, label: str) -> None:
         checked = materialize(check_deliveries(batch, VITALS))
         writes = accepted(checked)
-        scored = score_new_readings(history.read(keys_in=writes), writes, store.load())
-        side_by_side(spark, lambda: handle_scored(scored, label), lambda: quarantine.upsert(refused(checked), label))
+        new = new_readings(history.read_around(writes), writes)
+        side_by_side(spark, lambda: handle(new, label), lambda: quarantine.upsert(refused(checked), label))
         # Last, so that a batch that is replayed before its alerts are written still finds its readings new.
         history.upsert(writes, label)
 
     messages = trigger.follow(spark, source, "telemetry_messages").where(F.col("queue_name") == VITALS)
-    run_stream(messages, "anomaly_alerts", output, handle, trigger)
+    run_stream(messages, "anomaly_alerts", output, store, trigger)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import restrict
-from deskpulse.plans.queue.lifecycle import DEAD_RETENTION_SECONDS, expiry
+from deskpulse.operators.joins import prune, restrict
+from deskpulse.plans.queue.lifecycle import dead_letter_expiry
 from deskpulse.plans.queue.receives import DEAD, MAX_RECEIVES, decide, deciding_receives
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import SCHEMAS, read_table
 from deskpulse.streaming.runner import Trigger, run_stream
-from deskpulse.workspace import materialize, reusable, scratch_folder
+from deskpulse.workspace import materialize, scratch_folder
 
 _SCHEMA = """
     message_id bigint, dead_seq bigint, dead_at timestamp_ntz, sent_at timestamp_ntz, expires_at timestamp_ntz,
@@ -34,20 +34,21 @@ def stream_dead_letter_route(
     """
     output = output or scratch_folder(spark)
     letters = Table(spark, f"{output}/dead_letters", _SCHEMA, keys=["message_id"])
-    counted = Table(spark, f"{output}/counted_receives", SCHEMAS["delivery_attempts"], keys=["seq"])
+    counted = Table(spark, f"{output}/counted_receives", SCHEMAS["delivery_attempts"], locality="message_id")
 
     def route(attempts: DataFrame, label: str) -> None:
-        earlier = reusable(restrict(counted.read(), attempts, ["message_id"]))
-        receives = deciding_receives(attempts.unionByName(earlier), max_receives)
-        receives = materialize(receives.join(earlier.select("seq", F.lit(True).alias("known")), "seq", "left"))
-        new = receives.where(F.isnull("known"))
-        just_completed = new.where(F.col("rank") == max_receives)
-        dead = decide(restrict(receives, just_completed, ["message_id"]), max_receives).where(F.col("state") == DEAD)
-        messages = restrict(read_table(spark, source, "ticket_messages"), just_completed, ["message_id"])
+        earlier = counted.read_around(attempts, ["message_id"])
+        logged = attempts.withColumn("known", F.lit(False)).unionByName(earlier.withColumn("known", F.lit(True)))
+        distinct = logged.groupBy(*attempts.columns).agg(F.bool_or("known").alias("known"))
+        receives = materialize(deciding_receives(distinct, max_receives))
+        new = receives.where(~F.col("known"))
+        completed = new.where(F.col("rank") == max_receives)
+        dead = decide(restrict(receives, completed, ["message_id"]), max_receives).where(F.col("state") == DEAD)
+        messages = prune(read_table(spark, source, "ticket_messages"), completed, ["message_id"])
         letters.append(
             dead.join(messages.dropDuplicates(["message_id"]), "message_id", "left")
             .withColumnsRenamed({"decided_seq": "dead_seq", "decided_at": "dead_at"})
-            .withColumn("expires_at", expiry(DEAD_RETENTION_SECONDS)),
+            .withColumn("expires_at", dead_letter_expiry()),
             label,
         )
         # Last, so that a batch that is replayed before its letters are written finds the same earlier receives.

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.models.language import ModelLoader
-from deskpulse.operators.joins import restrict
-from deskpulse.operators.rows import accepted, refused
+from deskpulse.operators.joins import prune
 from deskpulse.plans.alerts.outbox import DEFAULT_TOPIC, compose_alerts, outbox_table
 from deskpulse.plans.documents.prompts import ASSISTANTS
 from deskpulse.plans.documents.questions import answer_questions, answer_table, parse_questions
@@ -17,11 +16,12 @@ from deskpulse.plans.gateway.requests import ALERT, ANALYZE, on_routes, once, re
 from deskpulse.plans.headlines.searches import SEARCH_URL, check_searches, search_url
 from deskpulse.plans.headlines.sentiment import headline_reports
 from deskpulse.plans.tickets.intake import TICKET_ROUTES, check_tickets, ticket_table
+from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import read_table
-from deskpulse.streaming.runner import BatchHandler, Trigger, run_stream
+from deskpulse.streaming.runner import BatchHandler, Trigger, run_stateful
 from deskpulse.streaming.totals import add_to_totals
-from deskpulse.workspace import materialize, scratch_folder, side_by_side
+from deskpulse.workspace import scratch_folder
 
 _TOTALS_SCHEMA = "company string, requests bigint, headlines bigint, score_sum bigint, last_request_at timestamp_ntz"
 
@@ -66,11 +66,11 @@ def stream_question_answers(
     answers = answer_table(spark, output)
 
     def answer(batch: DataFrame, label: str) -> None:
-        answered = answer_questions(materialize(batch), read_table(spark, source, "parsed_documents"), model)
-        answers.append(answered.select("*", status_code()), label)
+        documents = prune(read_table(spark, source, "parsed_documents"), batch, ["document_id"])
+        answers.append(answer_questions(batch, documents, model).select("*", status_code()), label)
 
     questions = parse_questions(_new_requests(spark, source, ASSISTANTS, trigger))
-    run_stream(questions, "question_answers", output, answer, trigger)
+    run_stateful(questions, "question_answers", output, answer, trigger)
     return answers.read().drop("document_id", "error")
 
 
@@ -88,7 +88,7 @@ def stream_company_sentiment(
 
     def count(searches: DataFrame, label: str) -> None:
         searches = searches.where(F.isnotnull("company"))
-        pages = restrict(read_table(spark, source, "news_pages"), searches.select(search_url(url_template)), ["url"])
+        pages = prune(read_table(spark, source, "news_pages"), searches.select(search_url(url_template)), ["url"])
         measures = {
             "requests": (F.count("*"), F.sum),
             "headlines": (F.sum("headline_count"), F.sum),
@@ -111,11 +111,6 @@ def _run_checked(checked: DataFrame, name: str, output: str, handle_accepted: Ba
     refusals = refused_requests(checked.sparkSession, output)
 
     def handle(batch: DataFrame, label: str) -> None:
-        batch = materialize(batch)
-        side_by_side(
-            refusals.spark,
-            lambda: handle_accepted(accepted(batch), label),
-            lambda: refusals.upsert(refused(batch), label),
-        )
-
-    run_stream(checked, name, output, handle, trigger)
+        write_checked(batch, lambda rows: handle_accepted(rows, label), lambda rows: refusals.upsert(rows, label))
+
+    run_stateful(checked, name, output, handle, trigger)

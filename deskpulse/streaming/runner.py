@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.session import default_settings
+from deskpulse.operators.joins import lookup_join
+from deskpulse.session import default_settings, runs_in_one_process
 from deskpulse.sources.tables import stream_table
 from deskpulse.workspace import materialize, scratch_scope
 
@@ -38,13 +39,11 @@ class Trigger:
 
 
 def run_stream(stream: DataFrame, name: str, output: str, handle: BatchHandler, trigger: Trigger) -> None:
-    """Pass each micro-batch of ``stream`` to ``handle``, and return when the stream ends.
-
-    A batch of a stateful stream must be read exactly once, since reading it is what updates the state.
-    """
+    """Pass each micro-batch of a stateless ``stream`` to ``handle``, and return when the stream ends."""
     spark = stream.sparkSession
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        # The query's id belongs to its checkpoint, so a fresh checkpoint never takes old commits for its own.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(spark):
             handle(batch, f"{query_id or name}-{batch_id}")
@@ -54,7 +53,11 @@ def run_stream(stream: DataFrame, name: str, output: str, handle: BatchHandler,
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{trigger.interval_seconds} seconds")
-    with default_settings(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Every shuffle partition is a state store of its own, and Spark's default of 200 is meant for clusters.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         query = writer.start(checkpointLocation=f"{output}/checkpoints/{name}")
     try:
         query.awaitTermination()
@@ -62,19 +65,33 @@ def run_stream(stream: DataFrame, name: str, output: str, handle: BatchHandler,
         query.stop()
 
 
+def run_stateful(stream: DataFrame, name: str, output: str, handle: BatchHandler, trigger: Trigger) -> None:
+    """Like `run_stream`, for a stream that keeps state.
+
+    Reading a batch is what updates the state, so it is written out exactly once, whatever ``handle`` does. It is read
+    back in the job's own session, because the stream's session has adaptive execution switched off.
+    """
+
+    def handle_written(batch: DataFrame, label: str) -> None:
+        handle(materialize(batch, read_in=stream.sparkSession), label)
+
+    run_stream(stream, name, output, handle_written, trigger)
+
+
 def run_first_arrivals(
     stream: DataFrame, key: str, seq: str, name: str, output: str, handle: BatchHandler, trigger: Trigger
 ) -> None:
     """Like `run_stream`, passing on only the row with the lowest unique ``seq`` of each key. Batches come in order.
 
-    Streaming ``dropDuplicates`` keeps any one of a key's rows within a batch. So the state store tracks just the
-    lowest ``seq`` per key, each batch carries that minimum for the keys it touches, and rows that match it are first.
+    Streaming ``dropDuplicates`` keeps any one of a key's rows within a batch. So the state store aggregates each key's
+    lowest ``seq`` instead, and a batch carries that beside its rows for the few keys that have been repeated.
     """
-    lowest = stream.groupBy(key).agg(F.min(seq).alias("_lowest")).drop(key)
+    seen = stream.groupBy(key).agg(F.min(seq).alias("_lowest"), F.max(seq).alias("_highest"))
+    repeated = seen.where("_lowest < _highest").drop("_highest")
 
     def keep_first(batch: DataFrame, label: str) -> None:
-        batch = materialize(batch)
-        firsts = batch.where(F.isnotnull("_lowest")).select(F.col("_lowest").alias(seq))
-        handle(batch.where(F.isnotnull(seq)).join(firsts, seq, "left_semi").select(*stream.columns), label)
+        rows, lowest = batch.where(F.isnotnull(seq)).drop("_lowest"), batch.where(F.isnull(seq)).select(key, "_lowest")
+        marked = lookup_join(rows, materialize(lowest), [key], spread_by=seq)
+        handle(marked.where(F.col(seq) == F.coalesce("_lowest", seq)).select(*stream.columns), label)
 
-    run_stream(stream.unionByName(lowest, allowMissingColumns=True), name, output, keep_first, trigger)
+    run_stateful(stream.unionByName(repeated, allowMissingColumns=True), name, output, keep_first, trigger)

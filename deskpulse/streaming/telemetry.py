@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import at, start_of_hour
 from deskpulse.operators.ordered import change_feed, quantile_slices
-from deskpulse.operators.rows import accepted, refused
 from deskpulse.plans.telemetry.history import (
     READING_KEYS,
     READING_VALUES,
@@ -29,11 +29,12 @@ from deskpulse.plans.telemetry.intake import (
     quarantine_table,
     refused_records,
 )
+from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import SCHEMAS, read_table
 from deskpulse.streaming.runner import BatchHandler, Trigger, run_first_arrivals, run_stream
 from deskpulse.streaming.totals import add_to_totals
-from deskpulse.workspace import materialize, reusable, scratch_folder, side_by_side
+from deskpulse.workspace import materialize, scratch_folder
 
 _HOURLY_SCHEMA = """
     athlete_id string, hour_start timestamp_ntz, messages bigint, hr_sum double, max_hr double, pace_sum double
@@ -82,7 +83,7 @@ def stream_vitals_change_feed(
     feed = Table(spark, f"{output}/vitals_changes", f"seq bigint, event_name string, {SCHEMAS['vitals_history']}")
     values = vitals_table(spark, source, f"{output}/change_feed_state")
     position = Table(spark, f"{output}/change_feed_state/position", "seq bigint")
-    if not position.commits():
+    if not position.is_written():
         missed = read_table(spark, source, "telemetry_messages").where(F.col("sent_at") < at(joins_at))
         position.replace(missed.agg(F.max("seq").alias("seq")))
     start_after = position.read().first().seq
@@ -90,7 +91,7 @@ def stream_vitals_change_feed(
     def capture(batch: DataFrame, label: str) -> None:
         writes = materialize(vitals_writes(batch))
         slice_by = quantile_slices(writes, "seq")
-        events = change_feed(values.read(keys_in=writes), writes, READING_KEYS, READING_VALUES, "seq", slice_by)
+        events = change_feed(values.read_around(writes), writes, READING_KEYS, READING_VALUES, "seq", slice_by)
         feed.append(events if start_after is None else events.where(F.col("seq") > start_after), label)
         # Last, so that a batch that is replayed before its events are written is compared with the same values.
         values.upsert(writes, label)
@@ -116,7 +117,8 @@ def stream_vitals_hourly(
 ) -> DataFrame:
     """Keep heart-rate and pace figures per athlete and hour in ``hourly_vitals``; late messages update their hour."""
     output = output or scratch_folder(spark)
-    hours = Table(spark, f"{output}/hourly_vitals", _HOURLY_SCHEMA, keys=["athlete_id", "hour_start"])
+    keys = ["athlete_id", "hour_start"]
+    hours = Table(spark, f"{output}/hourly_vitals", _HOURLY_SCHEMA, keys, locality="date(hour_start)")
     measures = {
         "messages": (F.count("*"), F.sum),
         "hr_sum": (F.sum("hr"), F.sum),
@@ -131,16 +133,11 @@ def stream_vitals_hourly(
     messages = trigger.follow(spark, source, "telemetry_messages").drop("sender_id")
     run_first_arrivals(messages, "message_id", "seq", "vitals_hourly", output, count, trigger)
     mean_hr, mean_pace = ((F.col(f"{name}_sum") / F.col("messages")).alias(f"mean_{name}") for name in READING_VALUES)
-    return hours.read().select(*hours.keys, "messages", mean_hr, "max_hr", mean_pace)
+    return hours.read().select(*keys, "messages", mean_hr, "max_hr", mean_pace)
 
 
 def _storing(check: Callable[[DataFrame], DataFrame], history: Table, refusals: Table) -> BatchHandler:
     def store(batch: DataFrame, label: str) -> None:
-        checked = reusable(check(batch))
-        side_by_side(
-            history.spark,
-            lambda: history.upsert(accepted(checked), label),
-            lambda: refusals.upsert(refused(checked), label),
-        )
+        write_checked(check(batch), partial(history.upsert, label=label), partial(refusals.upsert, label=label))
 
     return store

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 
+from deskpulse.operators.joins import restrict
 from deskpulse.operators.ordered import Aggregate
 from deskpulse.sinks.tables import Table
 from deskpulse.workspace import materialize
@@ -17,8 +18,8 @@ def add_to_totals(totals: Table, rows: DataFrame, measures: Mapping[str, tuple[C
     A measure is an aggregate over rows and the function that combines it with the stored value.
     """
     changed = rows.groupBy(*totals.keys).agg(*(partial.alias(name) for name, (partial, _) in measures.items()))
-    if totals.commits():
+    if totals.is_written():
         added = materialize(changed)
-        both = added.unionByName(totals.read(keys_in=added))
-        changed = both.groupBy(*totals.keys).agg(*(combine(name).alias(name) for name, (_, combine) in measures.items()))
+        both = added.unionByName(restrict(totals.read_around(added), added, totals.keys)).groupBy(*totals.keys)
+        changed = both.agg(*(combine(name).alias(name) for name, (_, combine) in measures.items()))
     totals.upsert(changed, label)

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import restrict
+from deskpulse.operators.joins import prune
 from deskpulse.plans.documents.parsing import FILE_KEYS, announced_scans, document_store, store_uploads, stored_id
 from deskpulse.plans.feedback.classifiers import Classifier, choose_classifier, classify_files
 from deskpulse.plans.feedback.sentiment import RESULT_SCHEMA, result_key, with_nested_scores
@@ -28,7 +28,7 @@ def stream_document_parse(
 
     def parse(scans: DataFrame, label: str) -> None:
         scans = reusable(scans)
-        store_uploads(scans, restrict(read_table(spark, source, "ocr_blocks"), scans, FILE_KEYS), source, output, label)
+        store_uploads(scans, prune(read_table(spark, source, "ocr_blocks"), scans, FILE_KEYS), source, output, label)
 
     scans = announced_scans(trigger.follow(spark, source, "object_events"))
     run_stream(scans, "document_parse", output, parse, trigger)

@@ -20,6 +20,7 @@ from deskpulse import folders
 # Input up to this size fits one task comfortably: no key in it can be hot, and reading it twice beats writing it.
 SMALL_INPUT_SETTING = "spark.deskpulse.smallInputBytes"
 SMALL_INPUT_BYTES = 4 * 2**20
+STATISTICS_BYTES = 16 * 2**20
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -72,9 +73,14 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+def sample_for_statistics(frame: DataFrame) -> DataFrame:
+    """Enough of ``frame`` to judge how its values are distributed. For choosing partitions only, never for results."""
+    return frame.sample(min(STATISTICS_BYTES / max(input_bytes(frame), 1), 1.0), seed=0)
+
+
+def materialize(frame: DataFrame, partition_by: str | None = None, read_in: SparkSession | None = None) -> DataFrame:
     """Write ``frame`` to scratch space and read it back, which cuts its lineage and gives it a known size."""
-    spark = frame.sparkSession
+    spark = read_in or frame.sparkSession
     location = f"{scratch_folder(spark)}/rows"
     # Dictionary encoding adds half to the time of a write, which files that are read once or twice do not repay.
     frame.write.option("parquet.enable.dictionary", False).parquet(location, partitionBy=partition_by)

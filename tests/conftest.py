@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from deskpulse.session import build_session, default_settings
+from deskpulse.sinks.jdbc import database_address
 from deskpulse.workspace import SMALL_INPUT_SETTING
 from tests.edge_tables import EDGE_TABLES
 from tests.support import make_source
@@ -37,6 +38,12 @@ def edge_source(tmp_path_factory) -> str:
     return make_source(tmp_path_factory.mktemp("edge"), **EDGE_TABLES)
 
 
+@pytest.fixture
+def jdbc_url(spark) -> Iterator[str]:
+    with database_address(spark) as url:
+        yield url
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -62,10 +62,11 @@ def _requests() -> list[tuple]:
         for document in documents
         for question in questions
     ]
-    days = (-1, 0, 10, 15, 25, 86_400, 6 * 86_400, 7 * 86_400)
-    sent += [("analyze", second, body(company=company)) for company in ("A & B", "Cee", "Dee", "cee") for second in days]
+    companies, moments = ("A & B", "Cee", "Dee", "cee"), (-1, 0, 10, 15, 25, 86_400, 6 * 86_400, 7 * 86_400)
+    sent += [("analyze", second, body(company=company)) for company in companies for second in moments]
     rows = [(10 * number - 500, route, after(second), text) for number, (route, second, text) in enumerate(sent)]
-    rows += [(9_001, "bot", after(9), body(document_id="terms")), (9_002, "bot", after(9), body(document_id="textless"))]
+    rows += [(9_001, "bot", after(9), body(document_id="terms"))]
+    rows += [(9_002, "bot", after(9), body(document_id="textless"))]
     rows += [(9_003, "alert", SKIPPED_HOUR, None), (9_004, "ticket", datetime(1969, 12, 31, 23, 30), "{}")]
     return rows + rows[::3]
 
@@ -139,7 +140,7 @@ def _telemetry_bodies() -> list[tuple[str, str | None]]:
     for queue in ("vitals", "training", "other"):
         sent += [(queue, text) for text in [*BROKEN_JSON, "{}", body(athlete="ann", timestamp="t", hr=1e2, Pace=3)]]
         for value in ODD_VALUES:
-            sent += [(queue, vitals(value, "t")), (queue, vitals("dee", value)), (queue, vitals("dee", "t", value, "6"))]
+            sent += [(queue, vitals(*members)) for members in [(value, "t"), ("dee", value), ("dee", "t", value, "6")]]
     sent += [("training", body(activity=activity, status=activity)) for activity in ("run", [1], None)]
     entries = ["2024-01-05T08:00:00Z", "2024-01-05T09:00:00+01:00", "2024-01-05T23:50:00Z", "05/01/2024 10:00:00"]
     return sent + [("training", body(athlete="ann", timestamp=entry, activity=entry)) for entry in entries]
@@ -179,7 +180,7 @@ def _batches() -> list[tuple]:
 
 
 def _events() -> list[tuple]:
-    keys = ["a+b%2Bc%C3%a9", "100%", "100%25", "pages", "null-line", "long", "long", "gone", "x%2520y", "empty", "bytes"]
+    keys = "a+b%2Bc%C3%a9 100% 100%25 pages null-line long long gone x%2520y empty bytes".split()
     payloads = [*BROKEN_JSON, "{}", records(), records(upload(3)), records(upload("long", None), upload("second"))]
     payloads += [records(upload(key)) for key in keys] + [records(upload("long", "other"), upload("100%"))]
     rows = [(consumer, payload) for consumer in ("documents", "feedback") for payload in payloads]
@@ -188,8 +189,8 @@ def _events() -> list[tuple]:
 
 def _blocks() -> list[tuple]:
     files = {
-        "a b+cé": [("PAGE", None), ("LINE", " \ta"), ("WORD", "a"), ("LINE", ""), ("LINE", "b  ")],
-        "100%": [("LINE", "The refund."), ("LINE", "The refund."), ("line", "skipped"), ("LINE", " ")],
+        "a b+cé": [("PAGE", None), ("LINE", "\u00a0\ta"), ("WORD", "a"), ("LINE", ""), ("LINE", "b \u2003")],
+        "100%": [("LINE", "The refund."), ("LINE", "The refund."), ("line", "skipped"), ("LINE", "\u00a0")],
         "pages": [("PAGE", None)],
         "null-line": [("LINE", "a"), ("LINE", None)],
         "long": [("WORD", "w") if 5 < number < 12 else ("LINE", f"Line {number}!") for number in range(20)],
@@ -206,7 +207,7 @@ def _blocks() -> list[tuple]:
 def _feedback() -> list[tuple]:
     files = [
         ("main", "a b+cé", "NEWS of Growth".encode(), "POSITIVE"),
-        ("main", "100%", "﻿profit, loss and a layoff\r\n".encode(), "MIXED"),
+        ("main", "100%", "\ufeffprofit, loss and a layoff\r\n".encode(), "MIXED"),
         ("main", "long", b"plain " * 20_000 + b"failure", "POSITIVE"),
         ("other", "long", b"said again", "positive"),
         ("main", "second", b"nothing", None),
@@ -244,15 +245,16 @@ def _responses() -> list[tuple]:
     def blocks(*texts: object) -> str:
         return body(Blocks=[None, {"BlockType": "PAGE"}, *({"BlockType": "LINE", "Text": text} for text in texts)])
 
-    replies = [(kind, None, text) for kind in ("answer", "sentiment", "anomaly", "ocr") for text in [*BROKEN_JSON, "{}"]]
-    replies += [("answer", 9_001, answer(*texts)) for texts in (["Refund REFUND of zebras"], ["", "b"], [], [3], ["?!"])]
+    kinds = ("answer", "sentiment", "anomaly", "ocr")
+    replies = [(kind, None, text) for kind in kinds for text in [*BROKEN_JSON, "{}"]]
+    replies += [("answer", 9_001, answer(*texts)) for texts in (["Refund REFUND zebras"], ["", "b"], [], [3], ["?!"])]
     replies += [("answer", request, answer("refund")) for request in (9_002, 9_003, 404, None)]
     replies += [("anomaly", None, scores(*values)) for values in ([2.0], [2.0001], [3], ["NaN"], ["3"], [1, 9], [])]
     replies += [
         ("sentiment", None, body(Sentiment=value, SentimentScore={"Positive": 1, "Negative": "0", "Mixed": 1e-9}))
         for value in ("MIXED", None)
     ]
-    replies += [("ocr", None, blocks(*texts)) for texts in ([" a", "", "b "], [], ["a", None], [5])]
+    replies += [("ocr", None, blocks(*texts)) for texts in ([" a", "", "b\u00a0"], [], ["a", None], [5])]
     replies += [("ocr", None, json.dumps({"Blocks": "[]"})), ("other", None, scores(9))]
     rows = [(number, kind, after(number), request, text) for number, (kind, request, text) in enumerate(replies)]
     return rows + rows[::2]
@@ -266,7 +268,7 @@ EDGE_TABLES = {
     "feedback_objects": _feedback(),
     "ocr_blocks": _blocks(),
     "parsed_documents": [
-        ("terms", "terms.pdf", " Is it 3.5 days? The refund period is long!\tNone. A Café menu. The days. ", None),
+        ("terms", "terms.pdf", " Is it 3.5 days?\u00a0The refund period is long!\tNone. A Café menu. The days. ", None),
         ("empty", None, "", "Processed"),
         ("textless", "textless.pdf", None, "Processed"),
         ("unasked", "terms.pdf", "No ending", "Processed"),

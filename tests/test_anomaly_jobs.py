@@ -11,7 +11,7 @@ from deskpulse.plans.anomaly.detection import (
     athlete_alert_digest,
     vitals_anomaly_detection,
 )
-from deskpulse.streaming.anomaly import stream_forest_refresh, stream_vitals_anomaly_alerts
+from deskpulse.streaming.anomaly import stream_anomaly_scout, stream_forest_refresh, stream_vitals_anomaly_alerts
 from deskpulse.streaming.runner import Trigger
 from tests.edge_tables import vitals
 from tests.support import (
@@ -131,10 +131,21 @@ def test_a_refreshed_forest_takes_over_and_accepts_the_new_normal(spark, tmp_pat
 
     history = pq.read_table(f"{source}/vitals_history.parquet")
     arriving = make_source(tmp_path / "source", telemetry_messages=sprints(1), vitals_history=history)
-    for day in (2, 30, 31):
-        add_file(arriving, "telemetry_messages", sprints(day))
-    scored = stream_forest_refresh(spark, arriving, output, trigger=Trigger(files_per_batch=1)).toPandas()
+    add_file(arriving, "telemetry_messages", sprints(10) + sprints(11))
+    live = stream_forest_refresh(spark, arriving, output, trigger=Trigger(files_per_batch=1))
+    scored = live.toPandas()
     days = scored.groupby(scored.seq // 1_000)
-    assert list(days.size()) == [400] * 4 and list(map(list, days.model_version.unique())) == [[1], [2], [2], [3]]
-    assert days.alert.mean()[1] == 1 and days.alert.mean()[[2, 30, 31]].max() < 0.05
+    assert list(days.size()) == [400] * 3 and list(map(list, days.model_version.unique())) == [[1], [2], [2]]
+    assert days.alert.mean()[1] == 1 and days.alert.mean()[[10, 11]].max() < 0.05
     assert len(stored(spark, output, "reading_alerts")) == scored.alert.sum()
+
+    backfill = str(tmp_path / "backfill")
+    anomaly_forest_fit(spark, arriving, backfill)
+    with stop_at_write("forest"), pytest.raises(StreamingQueryException, match="InterruptedError"):
+        stream_forest_refresh(spark, arriving, backfill)
+    assert tuples(stream_forest_refresh(spark, arriving, backfill)) == tuples(live)
+
+
+def test_the_streaming_scout_logs_the_alerts_of_the_batch_scout(spark, source, model):
+    alerts = anomaly_scout(spark, source, model=model).where("alert").drop("alert")
+    assert tuples(stream_anomaly_scout(spark, source, model=model), *alerts.columns) == tuples(alerts) != []

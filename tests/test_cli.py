@@ -1,3 +1,4 @@
+import inspect
 from datetime import datetime
 
 import pytest
@@ -12,8 +13,9 @@ from tests.support import START, add_file, body, make_source, stored
 def test_every_job_is_a_command_with_help():
     parser = build_parser()
     assert all(name in parser.format_help() for name in all_jobs())
-    for name in all_jobs():
-        assert parser.parse_args([name, "--source", "in", "--output", "out"]).command == name
+    for name, job in all_jobs().items():
+        output = ["--output", "out"] if "output" in inspect.signature(job).parameters else []
+        assert parser.parse_args([name, "--source", "in", *output]).command == name
 
 
 def test_options_get_the_types_of_the_parameters():
@@ -29,10 +31,11 @@ def test_a_job_that_keeps_tables_needs_an_output():
         build_parser().parse_args(["ticket_table_load", "--source", "in"])
 
 
-def test_a_report_is_saved_under_its_name(spark, tmp_path, output):
+def test_a_result_can_be_saved(spark, tmp_path, output):
     source = make_source(tmp_path / "source", api_requests=[(1, "ticket", START, body(issue="Up and running"))])
-    main(["ticket_lexicon_sentiment", "--source", source, "--output", output, "--positive", "up", "run", "--negative"])
-    assert stored(spark, output, "ticket_lexicon_sentiment") == [(1, "ticket", 2, 0, 2)]
+    terms = ["--positive", "up", "run", "--negative"]
+    main(["ticket_lexicon_sentiment", "--source", source, "--result", f"{output}/scores", *terms])
+    assert stored(spark, output, "scores") == [(1, "ticket", 2, 0, 2)]
 
 
 def test_a_streamed_table_can_be_compacted_and_shown(spark, tmp_path, output, capsys):

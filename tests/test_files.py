@@ -21,7 +21,7 @@ def put(root, files):
 
 
 def test_every_file_is_scanned_under_its_own_name(spark, tmp_path):
-    texts = {**{key: f"﻿ {key}\r\n" for key in ODD_KEYS}, "12:30.gz": "not packed", "empty": ""}
+    texts = {**{key: f"\ufeff {key}\r\n" for key in ODD_KEYS}, "12:30.gz": "not packed", "empty": ""}
     files = {f"web/{key}": text.encode() for key, text in texts.items()}
     root = put(tmp_path / "in box 100%", {**files, "mail/bad": b"a\xff", "mail/.bad.crc": b"sidecar", "loose": b"x"})
     expected = [("web", key, len(text.encode()), text, None) for key, text in texts.items()]
@@ -33,7 +33,8 @@ def test_a_file_that_vanishes_after_listing_is_reported(spark, tmp_path):
     root = put(tmp_path / "in", {"web/stays": b"a", "web/goes": b"b"})
     listed = materialize(list_files(spark, root))
     Path(root, "web/goes").unlink()
-    assert tuples(decode_files(read_files(listed, root)), "object_key", "error") == [("goes", "unreadable"), ("stays", None)]
+    scanned = decode_files(read_files(listed, root))
+    assert tuples(scanned, "object_key", "error") == [("goes", "unreadable"), ("stays", None)]
 
 
 def test_the_watcher_writes_one_result_per_file_across_restarts(spark, tmp_path, output):
@@ -44,7 +45,8 @@ def test_the_watcher_writes_one_result_per_file_across_restarts(spark, tmp_path,
     os.utime(inbox / "mail/old", (1e9, 1e9))
     results = stream_feedback_folder(spark, root, output)
 
-    expected = [("mail", "_first", "NEGATIVE"), ("mail", "old", "MIXED"), *(("web", key, "POSITIVE") for key in ODD_KEYS)]
+    expected = [("mail", "_first", "NEGATIVE"), ("mail", "old", "MIXED")]
+    expected += [("web", key, "POSITIVE") for key in ODD_KEYS]
     assert tuples(results, "bucket_name", "original_file", "sentiment") == sorted(expected)
     assert stored(spark, output, "unreadable_files") == [("web", "_bad"), ("web", "bad")]
     lines = [json.loads(line) for file in Path(output, "folder_results").rglob("part-*.json") for line in file.open()]

@@ -12,7 +12,8 @@ FEATURES = ["hr", "pace"]
 
 
 def readings(spark, points):
-    return literal_rows(spark, [(number, *point) for number, point in enumerate(points)], "id int, hr double, pace double")
+    numbered = [(number, *point) for number, point in enumerate(points)]
+    return literal_rows(spark, numbered, "id int, hr double, pace double")
 
 
 def scores(spark, forest, points):

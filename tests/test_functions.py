@@ -86,11 +86,11 @@ def test_words_are_split_before_they_are_lower_cased(apply):
 
 
 def test_sentences_end_only_at_white_space_after_a_mark(apply):
-    check(apply, sentences, {" A 3.5? \tB!C. ": [" A 3.5?", "B!C.", ""], "": [""]})
+    check(apply, sentences, {" A 3.5?\u00a0\tB!C. ": [" A 3.5?", "B!C.", ""], "": [""]})
 
 
 def test_strict_utf8_never_replaces_bytes(apply):
-    cases = {b"\xef\xbb\xbf a\r\n": "﻿ a\r\n", b"": "", b"\xff": None, b"\xc3": None, b"\xed\xa0\x80": None}
+    cases = {b"\xef\xbb\xbf a\r\n": "\ufeff a\r\n", b"": "", b"\xff": None, b"\xc3": None, b"\xed\xa0\x80": None}
     check(apply, strict_utf8, cases, "binary")
 
 

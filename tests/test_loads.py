@@ -15,14 +15,13 @@ from deskpulse.plans.telemetry.changes import change_feed_replica
 from deskpulse.plans.telemetry.history import training_history_load, vitals_history_merge
 from deskpulse.plans.telemetry.intake import TRAINING, VITALS, check_deliveries, telemetry_quarantine
 from deskpulse.plans.tickets.intake import ticket_intake_lenient, ticket_intake_strict, ticket_table_load
-from deskpulse.sinks.jdbc import default_database
 from deskpulse.sources.tables import read_table
 from tests.edge_tables import URL, change, page, records, upload, vitals
 from tests.support import START, all_tables, body, make_source, stored, tuples
 
 RERUN_JOBS = """
     ticket_table_load alert_publish ticket_queue_lifecycle document_parse_and_ask feedback_sentiment
-    training_history_load vitals_history_merge change_feed_replica anomaly_threshold_alerts
+    training_history_load vitals_history_merge change_feed_replica anomaly_threshold_alerts dead_letter_redrive
 """.split()
 
 
@@ -127,13 +126,13 @@ def test_short_and_repeated_headlines_take_no_slot(spark, tmp_path, output):
     assert stored(spark, output, "refused_requests", "request_id", "error") == [(3, "malformed")]
 
 
-def test_overlapping_loads_append_each_headline_of_a_request_once(spark, tmp_path):
-    url, pages = default_database(spark), [(1, URL + "None", START, page("Profit surge despite lawsuit"))]
+def test_overlapping_loads_append_each_headline_of_a_request_once(spark, tmp_path, jdbc_url):
+    pages = [(1, URL + "None", START, page("Profit surge despite lawsuit"))]
     for load in ([1], [1, 2, 2]):
         requests = [(number, "analyze", START, body(company=None)) for number in load]
         source = make_source(tmp_path / str(len(load)), api_requests=requests, news_pages=pages)
-        headline_results_append(spark, source, jdbc_url=url)
-    table = spark.read.jdbc(url, "sentiment_results")
+        headline_results_append(spark, source, jdbc_url=jdbc_url)
+    table = spark.read.jdbc(jdbc_url, "sentiment_results")
     assert table.columns == ["id", "company", "headline", "sentiment_score"]
     assert tuples(table) == [(number, None, "Profit surge despite lawsuit", 1.0) for number in (6, 11)]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators.rows import literal_rows
 from deskpulse.sinks import jdbc
-from deskpulse.sinks.jdbc import JdbcTable, default_database
+from deskpulse.sinks.jdbc import JdbcTable
 from deskpulse.sinks.tables import Table
 from tests.support import tuples
 
@@ -25,7 +25,33 @@ def test_highest_version_wins_in_any_order_of_loads(spark, output, rows, file_fo
     table.upsert(rows(("a", "new", 5), ("a", "old", 1), ("b", "old", 2)))
     table.upsert(rows(("a", "late", 3), ("b", None, 4), ("c", "new", 6)))
     assert tuples(table.read()) == [("a", "new", 5), ("b", None, 4), ("c", "new", 6)]
-    assert tuples(table.read(keys_in=rows(("b", "", 0), ("b", "", 0), ("d", "", 0)))) == [("b", None, 4)]
+
+
+@pytest.mark.parametrize(("wanted", "pushed"), [(range(1_200, 1_203), "In"), (range(900, 1_700), "LessThanOrEqual")])
+def test_reading_around_keys_skips_files_by_locality(spark, as_if_large, output, capsys, wanted, pushed):
+    table = Table(spark, output, "id bigint, load int", ["id"], locality="id * 2")
+    for load in range(3):
+        table.upsert(spark.range(1_000 * load, 1_000 * load + 1_500).withColumn("load", F.lit(load)))
+    around = table.read_around(spark.range(wanted.start, wanted.stop))
+    around.explain("formatted")
+    assert f"{pushed}(locality" in capsys.readouterr().out
+    assert tuples(around) == [(key, key // 1_000) for key in wanted]
+
+
+def test_a_write_during_compaction_is_not_lost(spark, output, rows, monkeypatch):
+    table, save = Table(spark, output, SCHEMA, ["key"], locality="key"), Table._save
+    for value in ("first", "second"):
+        table.upsert(rows(("a", value, 1), ("b", value, 1)))
+
+    def save_after_another_write(self, compacted, commit):
+        monkeypatch.undo()
+        table.upsert(rows(("a", "meanwhile", 1)))
+        save(self, compacted, commit)
+
+    monkeypatch.setattr(Table, "_save", save_after_another_write)
+    table.compact()
+    assert [commit.kind for commit in table.commits()] == ["whole", "upsert"]
+    assert tuples(table.read(), "value") == [("meanwhile",), ("second",)]
 
 
 def test_without_versions_the_latest_load_wins_over_earlier_loads_and_initial_rows(spark, output, rows):
@@ -77,8 +103,8 @@ def test_a_reader_keeps_its_view_while_the_table_is_replaced(spark, output, rows
 
 
 @pytest.fixture
-def database(spark):
-    return JdbcTable(spark, default_database(spark), "results", "key string, value string, seq bigint not null", "seq")
+def database(spark, jdbc_url):
+    return JdbcTable(spark, jdbc_url, "results", "key string, value string, seq bigint not null", "seq")
 
 
 def test_database_table_is_created_and_only_gains_missing_rows(database, rows):
