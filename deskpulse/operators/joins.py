@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import seconds, time_slot
@@ -92,17 +92,31 @@ def asof_join(
     marks = events.where(F.isnotnull(event_time)).select(
         *keys, F.col(event_time).alias(probe_time), F.struct(*event_columns).alias("_event")
     )
-    timeline = reusable(probes.unionByName(marks, allowMissingColumns=True).withColumn("_probe", F.isnull("_event")))
-    timed = running(
-        timeline.where(F.isnotnull(probe_time)),
-        keys,
-        slice_by=time_slot(F.col(probe_time), ASOF_SLICE_SECONDS),
-        order=[probe_time, "_probe"],
-        column="_event",
-        aggregate=F.max,
-    )
+    timeline = probes.unionByName(marks, allowMissingColumns=True).withColumn("_probe", F.isnull("_event"))
     match = F.col("_event")
-    if max_age_seconds is not None:
+    if max_age_seconds is None:
+        matched = _latest_event(reusable(timeline), keys, probe_time)
+    else:
+        matched = _latest_recent_event(timeline, keys, probe_time, max_age_seconds)
         match = F.when(match[event_time] >= F.col(probe_time) - seconds(max_age_seconds), match)
-    matched = timed.where("_probe").unionByName(timeline.where(F.isnull(probe_time)))
-    return matched.select(*probes.columns, *(match[name].alias(name) for name in event_columns))
+    return matched.where("_probe").select(*probes.columns, *(match[name].alias(name) for name in event_columns))
+
+
+def _latest_event(timeline: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    slice_by = time_slot(F.col(time), ASOF_SLICE_SECONDS)
+    timed = running(timeline.where(F.isnotnull(time)), keys, slice_by, [time, "_probe"], "_event", F.max)
+    return timed.unionByName(timeline.where(F.isnull(time)))
+
+
+def _latest_recent_event(timeline: DataFrame, keys: Sequence[str], time: str, max_age_seconds: int) -> DataFrame:
+    """An event is copied into the three slices it can reach, so nothing is carried and one shuffle is enough."""
+    width = max(ASOF_SLICE_SECONDS, math.ceil(max_age_seconds / 2))
+    # Probes without a time match nothing. They are scattered, since a hot key may have no other kind.
+    first = F.coalesce(time_slot(F.col(time), width), F.hash(*timeline.columns))
+    reach = F.when(F.col("_probe"), 0).otherwise(math.ceil(max_age_seconds / width))
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(time, "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        timeline.withColumn("_later", F.explode(F.sequence(F.lit(0), reach)))
+        .withColumn("_slice", first + F.col("_later"))
+        .withColumn("_event", F.max("_event").over(so_far))
+    )

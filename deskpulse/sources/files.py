@@ -62,6 +62,19 @@ def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = N
     return files.select(*_location(F.substr("path", F.length(prefix) + 1)), "content")
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for `stream_files`. By default, Spark starts a task per file to list it and per 32 files to read."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
+def arrow_uri(spark: SparkSession, root: str) -> str:
+    """A Spark location as Arrow's file systems spell it."""
+    return quote(re.sub("^s3[an]:", "s3:", folders.qualified(spark, root)), safe=":/@")
+
+
 def _location(path: Column) -> list[Column]:
     return [
         F.regexp_extract(path, "^([^/]*)/", 1).alias("bucket_name"),
@@ -69,10 +82,6 @@ def _location(path: Column) -> list[Column]:
     ]
 
 
-def arrow_uri(spark: SparkSession, root: str) -> str:
-    return quote(re.sub("^s3[an]:", "s3:", folders.qualified(spark, root)), safe=":/@")
-
-
 def _expand_folders(uri: str, to_any_depth: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = fs.FileSystem.from_uri(uri)
     for batch in batches:

@@ -14,7 +14,7 @@ from deskpulse.plans.feedback.classifiers import Classifier, choose_classifier,
 from deskpulse.plans.feedback.sentiment import RESULT_SCHEMA, result_key, with_nested_scores
 from deskpulse.session import default_settings
 from deskpulse.sinks.tables import Table
-from deskpulse.sources.files import HIDDEN_FROM_SPARK, list_files, read_files, stream_files
+from deskpulse.sources.files import HIDDEN_FROM_SPARK, list_files, read_files, small_file_settings, stream_files
 from deskpulse.sources.tables import read_table
 from deskpulse.streaming.runner import Trigger, run_stream
 from deskpulse.workspace import materialize, reusable, scratch_folder, scratch_scope, side_by_side
@@ -71,11 +71,9 @@ def stream_feedback_folder(
         waiting = unreadable.missing(results.missing(hidden.withColumnRenamed("object_key", "original_file")))
         classify(read_files(waiting, source), "")
 
-    # Unless told otherwise, Spark starts one task for each new file just to look up its size.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     one_pass = replace(trigger, interval_seconds=None)
     while True:
-        with default_settings(spark, listing), scratch_scope(spark):
+        with default_settings(spark, small_file_settings(spark)), scratch_scope(spark):
             run_stream(stream_files(spark, source, trigger.files_per_batch), "feedback", output, classify, one_pass)
             classify_hidden()
         if trigger.interval_seconds is None:

@@ -88,9 +88,11 @@ def materialize(frame: DataFrame, partition_by: str | None = None, read_in: Spar
 
 
 def reusable(frame: DataFrame) -> DataFrame:
-    """Prepare ``frame`` for being read several times: `materialize` it, unless it is small or a plain scan."""
-    is_scan = frame._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
-    return frame if is_scan or is_small(frame) else materialize(frame)
+    """Prepare ``frame`` for being read several times: `materialize` it, unless it is small or just a filtered scan."""
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "RepartitionByExpression"):
+        plan = plan.child()
+    return frame if plan.nodeName() == "LogicalRelation" or is_small(frame) else materialize(frame)
 
 
 @contextmanager

@@ -120,7 +120,7 @@ def test_change_feed_matches_a_replay(frame, log):
     assert tuples(feed) == expected
 
 
-@pytest.mark.parametrize("max_age", [None, 900])
+@pytest.mark.parametrize("max_age", [None, 0, 900, 2_700])
 def test_asof_join_finds_the_latest_event(frame, rng, max_age):
     def moment():
         return None if rng.random() < 0.1 else after(300 * rng.randrange(60))
@@ -130,7 +130,7 @@ def test_asof_join_finds_the_latest_event(frame, rng, max_age):
     expected = []
     for number, key, time in probes:
         earlier = [event[1:] for event in events if event[0] == key and time and event[1] and event[1] <= time]
-        recent = [event for event in earlier if (time - event[0]).total_seconds() <= (max_age or math.inf)]
+        recent = [event for event in earlier if max_age is None or (time - event[0]).total_seconds() <= max_age]
         expected.append((number, key, time, *max(recent, default=(None, None))))
     joined = asof_join(
         frame(probes, "probe bigint, key string, time timestamp_ntz"),
