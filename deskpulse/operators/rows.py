@@ -5,7 +5,7 @@ A validated frame has a column ``error``: null for an accepted row and a short r
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +30,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
 
 
-def spread(rows: DataFrame, by: str | None = None, costly: bool = False) -> DataFrame:
-    """Deal ``rows`` out by a column, the first by default, if they come in too few splits to keep every core busy.
+def spread(rows: DataFrame, by: Sequence[str] = (), costly: bool = False) -> DataFrame:
+    """Deal ``rows`` out, by default by their first column, if they come in too few splits to keep every core busy.
 
     Large inputs, which have enough splits anyway, are not shuffled. Those in between are shuffled only if rows are
     so ``costly`` to process that a needless shuffle hardly counts.
@@ -41,7 +41,7 @@ def spread(rows: DataFrame, by: str | None = None, costly: bool = False) -> Data
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // PARSE_TASK_BYTES)
     splits = 1 + size // (ROW_GROUP_BYTES if costly else SMALLEST_SPLIT_BYTES)
-    return rows.repartition(tasks, by or rows.columns[0]) if tasks >= 2 * splits else rows
+    return rows.repartition(tasks, *(by or rows.columns[:1])) if tasks >= 2 * splits else rows
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -35,9 +35,14 @@ _SCHEMA = """
 """
 
 
+def topic_folder(topic: str) -> str:
+    """A folder name for ``topic``, whatever characters that has."""
+    return f"topic-{quote(topic, safe='')}"
+
+
 def outbox_table(spark: SparkSession, output: str, topic: str) -> Table:
     """The alerts published to ``topic``. Rows are only ever added."""
-    return Table(spark, f"{output}/outbox/topic-{quote(topic, safe='')}", _SCHEMA, keys=["request_id"])
+    return Table(spark, f"{output}/outbox/{topic_folder(topic)}", _SCHEMA, keys=["request_id"])
 
 
 def compose_alerts(requests: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -50,10 +50,10 @@ def generate_missing(
     Outcomes are committed in parts of about ``calls_per_commit``, which is the most that a stop can lose.
     """
     finished = calls.read().where(F.isnull("failure"))
-    pending = questions.select(*PROMPT_KEYS).distinct().join(finished, PROMPT_KEYS, "left_anti")
-    pending = materialize(with_documents(pending, documents, spread_by="question"))
-    parts = math.ceil(pending.count() / calls_per_commit)
-    pending = pending.withColumn("part", F.pmod(F.xxhash64(*PROMPT_KEYS), F.lit(max(parts, 1))))
+    unanswered = materialize(questions.select(*PROMPT_KEYS).distinct().join(finished, PROMPT_KEYS, "left_anti"))
+    parts = max(math.ceil(unanswered.count() / calls_per_commit), 1)
+    pending = with_documents(unanswered, documents, spread_by="question")
+    pending = pending.withColumn("part", F.pmod(F.xxhash64(*PROMPT_KEYS), F.lit(parts)))
     if parts > 1:
         pending = materialize(pending.hint("rebalance", "part"), partition_by="part")
     tasks = questions.sparkSession.sparkContext.defaultParallelism

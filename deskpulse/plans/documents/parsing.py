@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.ids import stable_uuid
 from deskpulse.functions.numbers import floor_div, is_finite
 from deskpulse.functions.text import form_decode, strip
-from deskpulse.operators.joins import lookup_join
+from deskpulse.operators.joins import lookup_join, prune
 from deskpulse.operators.rows import accepted, if_accepted, refused
 from deskpulse.plans.uploads.events import announced_files
 from deskpulse.sinks.tables import Table
@@ -76,8 +76,9 @@ def parse_uploads(scans: DataFrame, blocks: DataFrame) -> DataFrame:
         status=F.lit(PROCESSED),
         document_id=stable_uuid("document", "envelope_id"),
     )
+    scans = reusable(scans)
     return (
-        lookup_join(reusable(scans), stitch_lines(blocks), FILE_KEYS, spread_by="envelope_id")
+        lookup_join(scans, stitch_lines(prune(blocks, scans, FILE_KEYS)), FILE_KEYS, spread_by="envelope_id")
         .withColumn("error", error)
         .select("envelope_id", *FILE_KEYS, "payload", "error", *document)
     )

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.models.language import ModelLoader, call_model, quote_best_sentence
-from deskpulse.operators.joins import lookup_join
-from deskpulse.operators.rows import spread
+from deskpulse.operators.joins import lookup_join, prune
+from deskpulse.operators.rows import accepted, spread
 from deskpulse.plans.documents.parsing import document_parse, document_store, stored_id
 from deskpulse.plans.documents.prompts import (
     ASSISTANTS,
@@ -67,8 +67,13 @@ def with_documents(questions: DataFrame, documents: DataFrame, spread_by: str =
 def check_questions(questions: DataFrame, documents: DataFrame) -> DataFrame:
     """Add the ``error`` that keeps a question from being answered, without moving any text."""
     known = documents.select("document_id", F.isnotnull("extracted_text").alias("has_text"))
+    error = (
+        F.when(F.isnull("document_id"), "no_document_id")
+        .when(F.isnull("has_text"), "not_found")
+        .when(~F.col("has_text"), "no_text")
+    )
     checked = lookup_join(reusable(questions), known, ["document_id"], spread_by="request_id")
-    return checked.select(*questions.columns, _lookup_error().alias("error"))
+    return checked.select(*questions.columns, error.alias("error"))
 
 
 def answer_questions(questions: DataFrame, documents: DataFrame, model: ModelLoader | None = None) -> DataFrame:
@@ -77,19 +82,17 @@ def answer_questions(questions: DataFrame, documents: DataFrame, model: ModelLoa
     Each distinct question about a document is answered once, however many people ask it.
     """
     questions = reusable(questions)
-    asked = reusable(questions.select(*PROMPT_KEYS).where(F.isnotnull("document_id")).distinct())
-    prompts = with_prompts(with_documents(spread(asked, "question"), documents, spread_by="question"))
+    documents = prune(documents, questions, ["document_id"])
+    checked = reusable(check_questions(questions, documents))
+    asked = reusable(accepted(checked).select(*PROMPT_KEYS).distinct())
+    prompts = with_prompts(with_documents(spread(asked, PROMPT_KEYS, costly=True), documents, spread_by="question"))
     if model is None:
         fallback = per_assistant(lambda assistant: F.lit(assistant.fallback))
         answered = quote_best_sentence(prompts, "extracted_text", F.col("question"), fallback)
     else:
         answered = call_model(prompts, model)
-    textless = documents.where(F.isnull("extracted_text")).select("document_id", F.lit(False).alias("has_text"))
-    replies = answered.select(*PROMPT_KEYS, F.lit(True).alias("has_text"), "answer").unionByName(
-        lookup_join(asked, textless, ["document_id"], spread_by="question", how="inner"), allowMissingColumns=True
-    )
-    error = _lookup_error().when(F.isnull("answer"), "model_failed")
-    replied = lookup_join(questions, replies, PROMPT_KEYS, spread_by="request_id")
+    replied = lookup_join(checked, answered.select(*PROMPT_KEYS, "answer"), PROMPT_KEYS, spread_by="request_id")
+    error = F.coalesce("error", F.when(F.isnull("answer"), "model_failed"))
     return replied.select(*questions.columns, error.alias("error"), "answer")
 
 
@@ -133,14 +136,6 @@ def document_parse_and_ask(
     return answers.read()
 
 
-def _lookup_error() -> Column:
-    return (
-        F.when(F.isnull("document_id"), "no_document_id")
-        .when(F.isnull("has_text"), "not_found")
-        .when(~F.col("has_text"), "no_text")
-    )
-
-
 def _prompts(spark: SparkSession, source: str, route: str) -> DataFrame:
     questions = read_questions(read_table(spark, source, "api_requests"), [route])
     prompts = with_prompts(with_documents(questions, read_table(spark, source, "parsed_documents")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.text import fill_template
-from deskpulse.operators.joins import lookup_join
+from deskpulse.operators.joins import lookup_join, prune
 from deskpulse.operators.keyed import latest_per_key
 from deskpulse.operators.rows import accepted, if_accepted, refused
 from deskpulse.plans.feedback.classifiers import CONFIDENCES, Classifier, choose_classifier, classify_files
@@ -51,16 +51,16 @@ def analyse_events(events: DataFrame, objects: DataFrame, classifier: Classifier
 
     Keys are looked up as sent, without decoding. Files are classified where they lie, so no content is shuffled.
     """
-    classified = classify_files(objects.drop("label"), classifier)
+    announced = reusable(announced_files(events, CONSUMER).withColumnRenamed("raw_key", "object_key"))
+    classified = classify_files(prune(objects.drop("label"), announced, OBJECT_KEYS), classifier)
     newest = latest_per_key(classified, OBJECT_KEYS, ["created_at", "object_id"])
-    announced = announced_files(events, CONSUMER).withColumnRenamed("raw_key", "object_key")
     error = (
         F.when(F.isnull("object_key"), "bad_event")
         .when(F.isnull("object_id"), "not_found")
         .when(F.isnull("sentiment"), "unreadable")
     )
     return (
-        lookup_join(reusable(announced), newest, OBJECT_KEYS, spread_by="envelope_id")
+        lookup_join(announced, newest, OBJECT_KEYS, spread_by="envelope_id")
         .withColumn("error", error)
         .select(
             "envelope_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.models.language import ModelLoader
 from deskpulse.operators.joins import prune
-from deskpulse.plans.alerts.outbox import DEFAULT_TOPIC, compose_alerts, outbox_table
+from deskpulse.plans.alerts.outbox import DEFAULT_TOPIC, compose_alerts, outbox_table, topic_folder
 from deskpulse.plans.documents.prompts import ASSISTANTS
 from deskpulse.plans.documents.questions import answer_questions, answer_table, parse_questions
 from deskpulse.plans.gateway.requests import ALERT, ANALYZE, on_routes, once, refused_requests, status_code
@@ -49,7 +49,7 @@ def stream_alert_outbox(
     output = output or scratch_folder(spark)
     outbox = outbox_table(spark, output, topic)
     checked = compose_alerts(_new_requests(spark, source, [ALERT], trigger), topic)
-    _run_checked(checked, outbox.path.rpartition("/")[2], output, outbox.append, trigger)
+    _run_checked(checked, topic_folder(topic), output, outbox.append, trigger)
     return outbox.read()
 
 
@@ -66,8 +66,8 @@ def stream_question_answers(
     answers = answer_table(spark, output)
 
     def answer(batch: DataFrame, label: str) -> None:
-        documents = prune(read_table(spark, source, "parsed_documents"), batch, ["document_id"])
-        answers.append(answer_questions(batch, documents, model).select("*", status_code()), label)
+        answered = answer_questions(batch, read_table(spark, source, "parsed_documents"), model)
+        answers.append(answered.select("*", status_code()), label)
 
     questions = parse_questions(_new_requests(spark, source, ASSISTANTS, trigger))
     run_stateful(questions, "question_answers", output, answer, trigger)

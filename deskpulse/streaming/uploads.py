@@ -8,8 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import prune
-from deskpulse.plans.documents.parsing import FILE_KEYS, announced_scans, document_store, store_uploads, stored_id
+from deskpulse.plans.documents.parsing import announced_scans, document_store, store_uploads, stored_id
 from deskpulse.plans.feedback.classifiers import Classifier, choose_classifier, classify_files
 from deskpulse.plans.feedback.sentiment import RESULT_SCHEMA, result_key, with_nested_scores
 from deskpulse.session import default_settings
@@ -17,7 +16,7 @@ from deskpulse.sinks.tables import Table
 from deskpulse.sources.files import HIDDEN_FROM_SPARK, list_files, read_files, small_file_settings, stream_files
 from deskpulse.sources.tables import read_table
 from deskpulse.streaming.runner import Trigger, run_stream
-from deskpulse.workspace import materialize, reusable, scratch_folder, scratch_scope, side_by_side
+from deskpulse.workspace import materialize, scratch_folder, scratch_scope, side_by_side
 
 
 def stream_document_parse(
@@ -27,8 +26,7 @@ def stream_document_parse(
     output = output or scratch_folder(spark)
 
     def parse(scans: DataFrame, label: str) -> None:
-        scans = reusable(scans)
-        store_uploads(scans, prune(read_table(spark, source, "ocr_blocks"), scans, FILE_KEYS), source, output, label)
+        store_uploads(scans, read_table(spark, source, "ocr_blocks"), source, output, label)
 
     scans = announced_scans(trigger.follow(spark, source, "object_events"))
     run_stream(scans, "document_parse", output, parse, trigger)
