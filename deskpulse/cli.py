@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Sequence
 from datetime import datetime
@@ -32,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, summary in _TABLE_COMMANDS.items():
         commands.add_parser(name, help=summary, description=summary).add_argument("table", help="the table's folder")
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "'")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_job_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
@@ -41,6 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("deskpulse").setLevel(logging.INFO)
     command, spark = options.pop("command"), build_session()
     if command == "show":
         Table.open(spark, options["table"]).read().show()

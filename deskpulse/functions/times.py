@@ -40,9 +40,14 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970."""
+    return micros_between(at(EPOCH), time)
+
+
 def time_slot(time: Column, width_seconds: int) -> Column:
     """The number of the slot that holds ``time``, counting slots of equal width from 1970."""
-    return floor_div(micros_between(at(EPOCH), time), max(width_seconds * MICROS, 1))
+    return floor_div(epoch_micros(time), max(width_seconds * MICROS, 1))
 
 
 def start_of_hour(time: Column) -> Column:

@@ -13,10 +13,12 @@ import random
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -51,6 +53,11 @@ class Forest:
     raw_threshold: float = 1.0
     version: int = 0
 
+    @cached_property
+    def shipped(self) -> Broadcast:
+        """The trees as plain arrays, sent to the executors once however many micro-batches use them."""
+        return SparkContext.getOrCreate().broadcast(tuple(_flatten(self)))
+
 
 def node_schema(features: Sequence[str]) -> str:
     """The columns of a forest's nodes. A leaf has no cut, and the root no parent."""
@@ -114,10 +121,9 @@ def calibrate(forest: Forest, rows: DataFrame, level: float = CALIBRATION_LEVEL)
 
 def score_rows(rows: DataFrame, forest: Forest) -> DataFrame:
     """Add ``score``, null where a feature is null or not finite. A forest that saw no rows scores everything 0."""
-    context = rows.sparkSession.sparkContext
     if not rows.isStreaming and is_small(rows):
-        rows = rows.repartition(context.defaultParallelism, *forest.features)
-    trees, raw_threshold = context.broadcast(tuple(_flatten(forest))), forest.raw_threshold
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *forest.features)
+    trees, raw_threshold = forest.shipped, forest.raw_threshold
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -141,7 +147,7 @@ class ForestStore:
     def save(self, forest: Forest, label: str = "") -> None:
         """Publish ``forest`` as the newest version."""
         parameters = {name: F.lit(getattr(forest, name)) for name in self._PARAMETERS}
-        self.table.replace(self.table.spark.createDataFrame(forest.nodes).withColumns(parameters).coalesce(1), label)
+        self.table.replace(self.table.spark.createDataFrame(forest.nodes).coalesce(1).withColumns(parameters), label)
 
     def nodes(self) -> DataFrame:
         """The nodes of the newest version."""

@@ -9,11 +9,11 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.times import seconds, time_slot
-from deskpulse.operators.ordered import running
+from deskpulse.functions.times import epoch_micros, seconds, time_slot
+from deskpulse.operators.ordered import quantile_slices, running
 from deskpulse.operators.rows import evaluate_once
 from deskpulse.session import shuffle_partitions
-from deskpulse.workspace import is_small, reusable, sample_for_statistics
+from deskpulse.workspace import is_small, materialize, sample_for_statistics
 
 # Any key outside the 500 commonest has at most 0.2% of the rows.
 HOT_KEY_CANDIDATES = 500
@@ -21,7 +21,7 @@ HOT_KEY_CANDIDATES = 500
 PIECES_PER_PARTITION = 4
 # Key hashes take 8 bytes each, so broadcasting this many takes a few megabytes.
 MAX_BROADCAST_KEYS = 500_000
-ASOF_SLICE_SECONDS = 600
+MIN_SLICE_SECONDS = 600
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -95,7 +95,7 @@ def asof_join(
     timeline = probes.unionByName(marks, allowMissingColumns=True).withColumn("_probe", F.isnull("_event"))
     match = F.col("_event")
     if max_age_seconds is None:
-        matched = _latest_event(reusable(timeline), keys, probe_time)
+        matched = _latest_event(materialize(timeline), keys, probe_time)
     else:
         matched = _latest_recent_event(timeline, keys, probe_time, max_age_seconds)
         match = F.when(match[event_time] >= F.col(probe_time) - seconds(max_age_seconds), match)
@@ -103,14 +103,17 @@ def asof_join(
 
 
 def _latest_event(timeline: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    slice_by = time_slot(F.col(time), ASOF_SLICE_SECONDS)
-    timed = running(timeline.where(F.isnotnull(time)), keys, slice_by, [time, "_probe"], "_event", F.max)
-    return timed.unionByName(timeline.where(F.isnull(time)))
+    # The hash lets a slice end among rows of the very same time.
+    position = {"_micros": epoch_micros(F.col(time)), "_hash": F.xxhash64(*timeline.columns)}
+    timed = evaluate_once(timeline.where(F.isnotnull(time)), **position)
+    slice_by = quantile_slices(timed, "_micros", F.col("_probe").cast("int"), "_hash")
+    matched = running(timed, keys, slice_by, [time, "_probe"], "_event", F.max).drop(*position)
+    return matched.unionByName(timeline.where(F.isnull(time)))
 
 
 def _latest_recent_event(timeline: DataFrame, keys: Sequence[str], time: str, max_age_seconds: int) -> DataFrame:
     """An event is copied into the three slices it can reach, so nothing is carried and one shuffle is enough."""
-    width = max(ASOF_SLICE_SECONDS, math.ceil(max_age_seconds / 2))
+    width = max(MIN_SLICE_SECONDS, math.ceil(max_age_seconds / 2))
     # Probes without a time match nothing. They are scattered, since a hot key may have no other kind.
     first = F.coalesce(time_slot(F.col(time), width), F.hash(*timeline.columns))
     reach = F.when(F.col("_probe"), 0).otherwise(math.ceil(max_age_seconds / width))

@@ -7,6 +7,7 @@ slices along its order, work inside the slices in parallel, and let only a few r
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,23 +19,28 @@ from deskpulse.workspace import sample_for_statistics
 
 Aggregate = Callable[[str], Column]
 
-MAX_QUANTILE_SLICES = 1_024
+MAX_QUANTILE_SLICES = 4_096
+SAMPLED_ROWS_PER_SLICE = 16
 
 
-def quantile_slices(rows: DataFrame, column: str) -> Column:
-    """A ``slice_by`` for a sparse counter of unknown range, giving slices with about equally many of ``rows``."""
-    slices = min(4 * shuffle_partitions(rows.sparkSession), MAX_QUANTILE_SLICES)
-    levels = F.expr(f"array({', '.join(f'{index / slices}D' for index in range(1, slices))})")
-    quantiles = sample_for_statistics(rows).agg(F.percentile_approx(column, levels, 4 * slices)).first()[0]
-    bounds = sorted(set(quantiles or ()))
-
-    def bisect(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"if(`{column}` > {bounds[middle]}, {bisect(middle + 1, high)}, {bisect(low, middle)})"
+def quantile_slices(rows: DataFrame, *order: Column | str) -> Column:
+    """A ``slice_by`` along integer ``order`` columns whose slices hold about equally many of ``rows``.
 
-    return F.expr(bisect(0, len(bounds)))
+    It needs no knowledge of the values: they may be sparse, and all but the last may be equal in most rows.
+    """
+    slices = min(4 * shuffle_partitions(rows.sparkSession), MAX_QUANTILE_SLICES)
+    position = F.array(*order).cast("array<bigint>")
+    candidates = sample_for_statistics(rows).select(position.alias("position"))
+    drawn = candidates.orderBy(F.xxhash64("position")).take(slices * SAMPLED_ROWS_PER_SLICE)
+    quantiles = sorted(row.position for row in drawn)[::SAMPLED_ROWS_PER_SLICE]
+    bounds = F.parse_json(F.lit(json.dumps(quantiles))).cast("array<array<bigint>>")
+
+    def step_if_above(passed: Column, step: Column) -> Column:
+        return F.when(position > F.try_element_at(bounds, passed + step), passed + step).otherwise(passed)
+
+    # A binary search for the number of bounds below the position.
+    steps = [2**power for power in reversed(range(slices.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), step_if_above)
 
 
 def over_previous(

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.lexicon import NEGATIVE_TERMS, POSITIVE_TERMS, term_count
-from deskpulse.functions.times import MICROS, micros_between, time_slot
-from deskpulse.operators.ordered import over_previous
+from deskpulse.functions.times import MICROS, epoch_micros
+from deskpulse.operators.ordered import over_previous, quantile_slices
 from deskpulse.operators.rows import accepted
 from deskpulse.plans.gateway.requests import PORTAL, TICKET, once
 from deskpulse.plans.tickets.intake import check_tickets, validate_tickets
 from deskpulse.sources.tables import read_table
+from deskpulse.workspace import materialize
 
 
 def logged_tickets(requests: DataFrame) -> DataFrame:
@@ -24,22 +25,26 @@ def logged_tickets(requests: DataFrame) -> DataFrame:
 
 def double_submissions(tickets: DataFrame, within_seconds: int) -> DataFrame:
     """Tickets that repeat the route, customer and issue of a ticket at most ``within_seconds`` earlier."""
-    time, previous = F.col("received_at"), F.col("previous")
     # Issues can be whole pasted logs, so their digest is shuffled in their place.
     content = F.unhex(F.sha2(F.to_json(F.array("route", "customer_name", "issue")), 256))
+    submissions = materialize(
+        tickets.dropna(subset=["customer_name", "issue"]).select(
+            "request_id", epoch_micros(F.col("received_at")).alias("micros"), content.alias("content")
+        )
+    )
+    order = ["micros", "request_id"]
     paired = over_previous(
-        tickets.dropna(subset=["customer_name", "issue"]).select("request_id", time, content.alias("content")),
+        submissions,
         keys=["content"],
-        slice_by=time_slot(time, 60),
-        order=["received_at", "request_id"],
+        slice_by=quantile_slices(submissions, *order),
+        order=order,
         count=1,
-        previous=F.last(F.struct("request_id", "received_at")),
+        previous_request_id=F.last("request_id"),
+        previous_micros=F.last("micros"),
     )
-    return paired.select(
-        "request_id",
-        previous["request_id"].alias("previous_request_id"),
-        micros_between(previous["received_at"], time).alias("gap_micros"),
-    ).where(F.col("gap_micros") <= within_seconds * MICROS)
+    gap = F.col("micros") - F.col("previous_micros")
+    repeats = paired.where(gap <= within_seconds * MICROS)
+    return repeats.select("request_id", "previous_request_id", gap.alias("gap_micros"))
 
 
 def ticket_daily_volume(spark: SparkSession, source: str) -> DataFrame:

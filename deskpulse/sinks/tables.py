@@ -14,6 +14,7 @@ A write costs as much as its own rows, not as much as the table. A table has one
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -36,6 +37,8 @@ MAX_LISTED_VALUES = 500
 
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -204,3 +207,4 @@ class Table:
     def _save(self, rows: DataFrame, commit: Commit) -> None:
         writer = self._with_locality(self._conform(rows)).write.format(self.format).options(**_WRITE_OPTIONS)
         writer.save(f"{self.path}/{commit.folder}")
+        _log.info("Wrote %s/%s", self.path, commit.folder)

@@ -1,3 +1,5 @@
+"""Column expressions against fixed cases and plain Python. The broken JSON, keys and bytes are made up."""
+
 import json
 import random
 import uuid

@@ -1,4 +1,4 @@
-"""What the batch jobs keep in their output folder, load after load."""
+"""What the batch jobs keep in their output folder, load after load. All requests and messages are made up."""
 
 import json
 from pathlib import Path

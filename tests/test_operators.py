@@ -95,6 +95,13 @@ def test_quantile_slices_are_ordered_and_balanced_however_sparse_the_counter(fra
     assert max(Counter(slices).values()) < len(slices) / 16
 
 
+def test_quantile_slices_split_rows_that_agree_in_the_first_column(spark):
+    rows = spark.range(3_000).withColumn("time", F.greatest(F.col("id"), F.lit(2_000)))
+    slices = [row[-1] for row in tuples(rows.select("time", "id", quantile_slices(rows, "time", "id").alias("piece")))]
+    assert slices == sorted(slices)
+    assert max(Counter(slices).values()) < len(slices) / 16
+
+
 def test_sessions_break_only_at_longer_gaps(frame, rng):
     events = [(skewed_key(rng), rng.randrange(1_500)) for _ in range(400)]
     expected = []
