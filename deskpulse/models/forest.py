@@ -1,10 +1,4 @@
-"""Random Cut Forest anomaly scores.
-
-Trees follow Guha, Mishra, Roy and Schrijvers, "Robust Random Cut Forest Based Anomaly Detection on Streams" (2016):
-a cut falls on a feature in proportion to its range, and uniformly within that range. A point's raw score is the
-expected value of 1 / (depth + 1), where depth is the level at which a cut would part it from a tree's sample. Unlike
-a score that counts displaced points, it does not rise next to a value that is repeated very often.
-"""
+"""A Random Cut Forest on Spark: sampling, growing trees in parallel, calibrating, scoring and versioned storage."""
 
 from __future__ import annotations
 
@@ -14,17 +8,17 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, SparkContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from deskpulse.functions.numbers import is_finite
+from deskpulse.models.cut_trees import FlatTrees, flatten, grow_tree, score_batches
+from deskpulse.operators.keyed import top_per_key
 from deskpulse.operators.quantiles import weighted_quantile
 from deskpulse.operators.rows import evaluate_once
 from deskpulse.sinks.tables import Table
@@ -37,8 +31,8 @@ CALIBRATION_LEVEL = 0.99
 ALERT_THRESHOLD = 2.0
 # Limits a forest, which every task holds, to half a million nodes of about 100 bytes.
 MAX_SAMPLED_POINTS = 2**18
-# Sensors report few distinct values, so a task remembers this many scores (about 50 MB) instead of recomputing them.
-MAX_REMEMBERED_POINTS = 2**18
+
+_NODE_ORDER = [("tree_id", "ascending"), ("node_id", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -56,7 +50,7 @@ class Forest:
     @cached_property
     def shipped(self) -> Broadcast:
         """The trees as plain arrays, sent to the executors once however many micro-batches use them."""
-        return SparkContext.getOrCreate().broadcast(tuple(_flatten(self)))
+        return SparkContext.getOrCreate().broadcast(tuple(flatten(self.nodes, self.features)))
 
 
 def node_schema(features: Sequence[str]) -> str:
@@ -78,35 +72,19 @@ def fit_forest(
 
     Rows are drawn by a hash of their ``identity`` columns, so neither row order nor partitioning has any effect.
     """
-    pool_limit = trees * sample_size
-    if min(trees, sample_size) < 1 or pool_limit > MAX_SAMPLED_POINTS:
+    if min(trees, sample_size) < 1 or trees * sample_size > MAX_SAMPLED_POINTS:
         raise ValueError(f"trees * sample_size must lie between 1 and {MAX_SAMPLED_POINTS}.")
-    points = rows.where(is_finite(*features))
-    total = points.count()
-    pool_size = max(min(total, pool_limit), 1)
-
-    # The lowest draws form the pool. Discarding those that cannot be among them keeps the sort's input bounded.
-    draw = F.xxhash64(F.lit(seed).cast("bigint"), *identity) / 2.0**64 + 0.5
-    candidates = points.select(draw.alias("draw"), *features).where(F.col("draw") * total <= 2 * pool_limit + 100)
-    pool = candidates.orderBy("draw", *features).limit(pool_limit)
-    place = F.row_number().over(Window.orderBy("draw", *features))
-    # Trees take evenly spaced stretches of the pool, read as a ring; they overlap only if there are too few rows.
-    takes = f"tree -> pmod(place - tree * {pool_size}L div {trees}, {pool_size}) < {sample_size}"
-    tree_id = F.explode(F.expr(f"filter(sequence(0, {trees - 1}), {takes})"))
-    samples = pool.withColumn("place", place).select(tree_id.alias("tree_id"), *features)
-
     schema = StructType.fromDDL(node_schema(features))
     arrow_schema = to_arrow_schema(schema)
 
     def grow(sample: pa.Table) -> pa.Table:
         tree = sample["tree_id"][0].as_py()
         counts = Counter(zip(*(sample[name].to_pylist() for name in features)))
-        nodes = _grow_tree(counts, features, random.Random(f"{seed}/{tree}"))
+        nodes = grow_tree(counts, features, random.Random(f"{seed}/{tree}"))
         return pa.table([[tree] * len(nodes), *zip(*nodes)], schema=arrow_schema)
 
-    tasks = min(trees, rows.sparkSession.sparkContext.defaultParallelism)
-    nodes = samples.repartition(tasks, "tree_id").groupBy("tree_id").applyInArrow(grow, schema).toArrow()
-    nodes = nodes.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
+    samples = _draw_samples(rows.where(is_finite(*features)), features, identity, trees, sample_size, seed)
+    nodes = samples.groupBy("tree_id").applyInArrow(grow, schema).toArrow().sort_by(_NODE_ORDER)
     return Forest(nodes, tuple(features), trees, sample_size, seed)
 
 
@@ -127,7 +105,7 @@ def score_rows(rows: DataFrame, forest: Forest) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for raw in _score_batches(_Trees(*trees.value), batches):
+        for raw in score_batches(FlatTrees(*trees.value), batches):
             yield pa.array(raw / raw_threshold * ALERT_THRESHOLD)
 
     return evaluate_once(rows, score=F.when(is_finite(*forest.features), score(F.struct(*forest.features))))
@@ -157,118 +135,29 @@ class ForestStore:
         """The newest version, or None if there is none. It is read from storage only when it has changed."""
         commits = self.table.commits()
         if commits and (self._loaded is None or self._loaded.version != commits[-1].number):
-            saved = self.table.read().toArrow().sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
+            saved = self.table.read().toArrow().sort_by(_NODE_ORDER)
             parameters = [saved[name][0].as_py() for name in self._PARAMETERS] if len(saved) else [0, 0, 0, 1.0]
             nodes = saved.drop_columns(list(self._PARAMETERS))
             self._loaded = Forest(nodes, self._features, *parameters, version=commits[-1].number)
         return self._loaded
 
 
-# Lengths are capped here so that sums of them stay finite whatever the sensors report.
-_LONGEST = 1e300
-# Points that have reached their leaf are set aside only every few levels, as that costs more than a step down.
-_LEVELS_PER_CHECK = 4
-
-
-def _grow_tree(counts: Counter, features: Sequence[str], rng: random.Random) -> list[tuple]:
-    """Nodes in breadth-first order, so the two children of a node are neighbours."""
-    nodes, waiting = [], [(None, list(counts))]
-    for node_id, (parent_id, points) in enumerate(waiting):
-        bounds = [(min(values), max(values)) for values in zip(*points)]
-        feature = cut = None
-        if len(points) > 1:
-            ranges = {axis: min(high - low, _LONGEST) for axis, (low, high) in enumerate(bounds) if low < high}
-            (axis,) = rng.choices(list(ranges), list(ranges.values()))
-            (low, high), share = bounds[axis], rng.random()
-            feature, cut = features[axis], max(low, min(low * (1 - share) + high * share, math.nextafter(high, low)))
-            waiting.append((node_id, [point for point in points if point[axis] <= cut]))
-            waiting.append((node_id, [point for point in points if point[axis] > cut]))
-        nodes.append((node_id, parent_id, sum(map(counts.get, points)), *sum(bounds, ()), feature, cut))
-    return nodes
-
-
-class _Trees(NamedTuple):
-    """A forest as arrays indexed by node. A leaf is its own child, and a root has the parent -1."""
-
-    roots: np.ndarray
-    parent: np.ndarray
-    first_child: np.ndarray
-    axis: np.ndarray
-    cut: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    span: np.ndarray
-    score_if_parted: np.ndarray
-    score_if_equal: np.ndarray
-
-
-def _flatten(forest: Forest) -> _Trees:
-    def column(name: str, missing: object = 0) -> np.ndarray:
-        return forest.nodes[name].fill_null(missing).to_numpy()
-
-    index, node_id = np.arange(len(forest.nodes)), column("node_id")
-    parent = np.where(node_id > 0, index - node_id + column("parent_id"), -1)
-    first_child = index.copy()
-    first_child[parent[node_id % 2 == 1]] = index[node_id % 2 == 1]
-    level, ancestor = np.zeros(len(index)), index
-    while (ancestor >= 0).any():
-        level, ancestor = level + (ancestor >= 0), np.where(ancestor >= 0, parent[ancestor], -1)
-    low, high = (np.array([column(f"{name}_{end}") for name in forest.features]) for end in ("min", "max"))
-    with np.errstate(over="ignore"):
-        span = np.minimum((high - low).sum(axis=0), _LONGEST)
-    return _Trees(
-        roots=index[node_id == 0],
-        parent=parent,
-        first_child=first_child,
-        axis=np.argmax([column("cut_feature", "") == name for name in forest.features], axis=0),
-        cut=column("cut_value", math.inf),
-        low=low,
-        high=high,
-        span=span,
-        score_if_parted=1 / level,
-        # No cut parts equal points; they count as lying as deep as a balanced tree over them would put them.
-        score_if_equal=1 / (level + np.log2(1 + column("point_count"))),
-    )
-
+def _draw_samples(
+    rows: DataFrame, features: Sequence[str], identity: Sequence[str], trees: int, sample_size: int, seed: int
+) -> DataFrame:
+    """Rows are hashed onto a ring with a mark for each tree, and a tree takes the rows that follow its mark.
 
-def _score_batches(trees: _Trees, batches: Iterator[pa.StructArray]) -> Iterator[np.ndarray]:
-    known: dict[tuple, float] = {}
-    for batch in batches:
-        points = list(zip(*np.nan_to_num([field.to_numpy(zero_copy_only=False) for field in batch.flatten()]).tolist()))
-        if len(known) > MAX_REMEMBERED_POINTS:
-            known.clear()
-        if fresh := list(set(points).difference(known)):
-            with np.errstate(over="ignore"):
-                known.update(zip(fresh, _raw_scores(trees, np.array(fresh).T.copy()).tolist()))
-        yield np.fromiter(map(known.get, points), float)
-
-
-def _raw_scores(trees: _Trees, points: np.ndarray) -> np.ndarray:
-    """Scores for the columns of ``points``.
-
-    Each point descends to its leaf, then climbs for as long as it lies outside the node's box. A cut of that box,
-    widened to hold the point, parts it from the rest with the chance: distance to the box / widened size.
+    Only rows within reach of a mark, about twice as many as needed, are shuffled. Samples overlap only if there are
+    too few rows for all trees.
     """
-    size = points.shape[1]
-    offset, total = trees.axis * size, np.zeros(size)
-    for root in trees.roots:
-        leaf, active = np.full(size, root), np.arange(size)
-        while len(active):
-            node = leaf[active]
-            for _ in range(_LEVELS_PER_CHECK):
-                node = trees.first_child[node] + (points.take(offset[node] + active) > trees.cut[node])
-            leaf[active] = node
-            active = active[trees.first_child[node] != node]
-
-        score, node, active = trees.score_if_equal[leaf], leaf, np.arange(size)
-        while len(active):
-            distance = sum(
-                np.maximum(low[node] - values[active], values[active] - high[node]).clip(0, _LONGEST)
-                for values, low, high in zip(points, trees.low, trees.high)
-            )
-            outside = np.flatnonzero((distance > 0) & (node >= 0))
-            active, node, distance = active[outside], node[outside], distance[outside]
-            score[active] += (trees.score_if_parted[node] - score[active]) * (distance / (distance + trees.span[node]))
-            node = trees.parent[node]
-        total += score
-    return total / max(len(trees.roots), 1)
+    reach = trees * min(1.0, (2 * sample_size + 100) / max(rows.count(), 1))
+    place = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), *identity) / 2.0**64 * trees, F.lit(trees))
+    mark = F.floor("place") - F.col("marks_passed")
+    candidates = (
+        rows.select(*features, place.alias("place"))
+        .withColumn("marks_passed", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(reach) - 1))))
+        .withColumns({"tree_id": F.pmod(mark, F.lit(trees)).cast("int"), "distance": F.col("place") - mark})
+        .where(F.col("distance") <= reach)
+        .repartition(min(trees, rows.sparkSession.sparkContext.defaultParallelism), "tree_id")
+    )
+    return top_per_key(candidates, ["tree_id"], ["distance", *features], sample_size).select("tree_id", *features)

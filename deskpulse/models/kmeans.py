@@ -58,18 +58,20 @@ def fit_kmeans(rows: DataFrame, features: Sequence[str], clusters: int, seed: in
         return model
 
     centres = _grid_centres(rows, model, list(map(_settle, means)), clusters, seed)
-    mean, far = F.array(*map(F.avg, features)).alias("mean"), F.max(F.array("nearest.distance", *features)).alias("far")
+    mean = F.array(*map(F.avg, features)).alias("mean")
+    farthest = F.max(F.array("nearest.distance", *features)).alias("farthest")
     for _ in range(MAX_STEPS):
         model = replace(model, centres=tuple(sorted(centres)))
-        groups = rows.withColumn("nearest", model.nearest()).groupBy("nearest.cluster").agg(mean, far).collect()
-        used = [model.centres[group.cluster - 1] for group in groups]
-        distance, *farthest = max(group.far for group in groups)
-        if len(used) < clusters and distance > 0:
-            centres = [*used, tuple(farthest)]
+        groups = rows.withColumn("nearest", model.nearest()).groupBy("nearest.cluster").agg(mean, farthest).collect()
+        in_use = [model.centres[group.cluster - 1] for group in groups]
+        distance, *worst_served = max(group.farthest for group in groups)
+        if len(in_use) < clusters and distance > 0:
+            # A cluster is missing or has run empty, so the row farthest from every centre starts a new one.
+            centres = [*in_use, tuple(worst_served)]
             continue
         centres = [tuple(map(_settle, group.mean)) for group in groups]
-        if np.linalg.norm(np.subtract(centres, used) / scales, axis=1).max() <= TOLERANCE:
-            return replace(model, centres=tuple(sorted(used)))
+        if np.linalg.norm(np.subtract(centres, in_use) / scales, axis=1).max() <= TOLERANCE:
+            return replace(model, centres=tuple(sorted(in_use)))
     raise RuntimeError(f"K-means did not converge in {MAX_STEPS} steps.")
 
 
@@ -79,6 +81,7 @@ def _settle(value: float) -> float:
 
 
 def _grid_centres(rows: DataFrame, model: Clustering, means: list[float], clusters: int, seed: int) -> list[tuple]:
+    """Starting centres, from the count and mean of the rows in each cell of the grid."""
     inner_cells = max(int(MAX_GRID_CELLS ** (1 / len(means))) - 2, 1)
     cell = [
         F.width_bucket((F.col(name) - mean) / scale, F.lit(-GRID_REACH), F.lit(GRID_REACH), inner_cells)

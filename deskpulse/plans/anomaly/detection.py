@@ -131,11 +131,13 @@ def vitals_anomaly_detection(
     """
     output = output or scratch_folder(spark)
     stored = read_table(spark, source, "vitals_history")
-    checked = materialize(check_deliveries(read_table(spark, source, "telemetry_messages"), VITALS))
+    deliveries = check_deliveries(read_table(spark, source, "telemetry_messages"), VITALS)
+    checked, forest = side_by_side(
+        spark, lambda: materialize(deliveries), lambda: current_forest(forest_store(spark, output, model), stored)
+    )
     scores = Table(spark, f"{output}/reading_scores", f"{SCORED_READING}, model_version int", keys=READING_KEYS)
 
     def detect() -> None:
-        forest = current_forest(forest_store(spark, output, model), stored)
         scores.insert_new(score_readings(new_readings(stored, accepted(checked)), forest))
         alert_log(spark, output).insert_new(with_alerts(scores.read()).where("alert"))
 

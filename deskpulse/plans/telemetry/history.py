@@ -34,7 +34,7 @@ _TRAINING = "athlete_id string, training_ts string, activity string, status stri
 def vitals_table(spark: SparkSession, source: str, output: str) -> Table:
     """The stored readings in ``source``, updated by single deliveries."""
     schema, stored = f"{SCHEMAS['vitals_history']}, seq bigint", read_table(spark, source, "vitals_history")
-    spelled_date = "left(reading_ts, 10)"
+    spelled_date = "hash(left(reading_ts, 10))"
     return Table(spark, f"{output}/vitals", schema, READING_KEYS, _DELIVERY_ORDER, stored, locality=spelled_date)
 
 

@@ -18,7 +18,8 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ DEFINITION_FILE = "_table.json"
 COMMIT = "commit"
 # In this order, so that a compaction sorts after the commit whose number it shares.
 APPEND, UPSERT, WHOLE = "append", "upsert", "whole"
-MAX_LISTED_VALUES = 500
+MAX_LISTED_VALUES = 64
+SKIPPABLE_PAGE_ROWS = 2_000
 
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
 
@@ -70,8 +72,8 @@ class Table:
         keys: The columns that identify a row.
         version: Among rows with equal keys, the highest version wins, and then the latest commit.
         initial: What the table holds before its first write. Columns that it lacks are null.
-        locality: An SQL expression of the keys that changes slowly as rows arrive, such as a day. It is stored with
-            the rows, and lets `read_around` skip most files by their Parquet statistics.
+        locality: An SQL expression of the keys that changes slowly as rows arrive, such as a day. Files are sorted
+            by it, which lets `read_around` skip most of their pages by the Parquet statistics.
     """
 
     spark: SparkSession
@@ -167,13 +169,14 @@ class Table:
         return rows.select(*self._fields.names).to(self._fields)
 
     def _with_locality(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("locality", F.expr(self.locality)) if self.locality else rows
+        return rows.withColumn("locality", F.expr(self.locality))
 
     def _same_locality(self, wanted: DataFrame) -> Column:
         localities = wanted.select(F.expr(self.locality).alias("locality"))
         listed = [value for (value,) in localities.distinct().take(MAX_LISTED_VALUES + 1)]
         if len(listed) <= MAX_LISTED_VALUES:
-            return F.col("locality").isin(listed)
+            # For a long IN list, Parquet would compare pages only with the list's least and greatest value.
+            return reduce(or_, (F.col("locality") == value for value in listed), F.lit(False))
         return F.col("locality").between(*localities.agg(F.min("locality"), F.max("locality")).first())
 
     def _begun(self) -> list[Commit]:
@@ -205,6 +208,9 @@ class Table:
         self._save(rows, Commit(number, kind, label))
 
     def _save(self, rows: DataFrame, commit: Commit) -> None:
-        writer = self._with_locality(self._conform(rows)).write.format(self.format).options(**_WRITE_OPTIONS)
-        writer.save(f"{self.path}/{commit.folder}")
+        rows, options = self._conform(rows), _WRITE_OPTIONS
+        if self.locality:
+            rows = self._with_locality(rows).sortWithinPartitions("locality")
+            options = {**options, "parquet.page.row.count.limit": SKIPPABLE_PAGE_ROWS}
+        rows.write.format(self.format).options(**options).save(f"{self.path}/{commit.folder}")
         _log.info("Wrote %s/%s", self.path, commit.folder)

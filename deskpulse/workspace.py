@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -105,9 +106,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at the same time and wait for all of them; the first failure is raised."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results. A failure is raised once all end."""
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-        for future in started:
-            future.result()
+        return [future.result() for future in started]

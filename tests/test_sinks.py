@@ -27,8 +27,10 @@ def test_highest_version_wins_in_any_order_of_loads(spark, output, rows, file_fo
     assert tuples(table.read()) == [("a", "new", 5), ("b", None, 4), ("c", "new", 6)]
 
 
-@pytest.mark.parametrize(("wanted", "pushed"), [(range(1_200, 1_203), "In"), (range(900, 1_700), "LessThanOrEqual")])
-def test_reading_around_keys_skips_files_by_locality(spark, as_if_large, output, capsys, wanted, pushed):
+@pytest.mark.parametrize(
+    ("wanted", "pushed"), [(range(1_200, 1_203), "EqualTo"), (range(900, 1_700), "LessThanOrEqual")]
+)
+def test_reading_around_keys_pushes_their_locality_to_the_scan(spark, as_if_large, output, capsys, wanted, pushed):
     table = Table(spark, output, "id bigint, load int", ["id"], locality="id * 2")
     for load in range(3):
         table.upsert(spark.range(1_000 * load, 1_000 * load + 1_500).withColumn("load", F.lit(load)))
