@@ -26,7 +26,7 @@ _KINDS = {
 
 def parse_object(text: Column) -> Column:
     """``text`` as a variant if it is a strict JSON object, else null."""
-    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(text))
+    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(text))
 
 
 class Json:

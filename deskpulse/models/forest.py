@@ -125,7 +125,7 @@ class ForestStore:
     def save(self, forest: Forest, label: str = "") -> None:
         """Publish ``forest`` as the newest version."""
         parameters = {name: F.lit(getattr(forest, name)) for name in self._PARAMETERS}
-        self.table.replace(self.table.spark.createDataFrame(forest.nodes).coalesce(1).withColumns(parameters), label)
+        self.table.replace(self.table.spark.createDataFrame(forest.nodes).withColumns(parameters), label)
 
     def nodes(self) -> DataFrame:
         """The nodes of the newest version."""

@@ -62,7 +62,11 @@ def compose_alerts(requests: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame
 def alert_publish(
     spark: SparkSession, source: str, output: str | None = None, *, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Publish every alert request that the topic's outbox does not hold yet. Returns each request's outcome."""
+    """Publish every alert request that the topic's outbox does not hold yet.
+
+    A subject that is not text refuses the request. Keeps ``outbox/topic-<topic>`` and ``refused_requests``. Returns
+    each request's outcome.
+    """
     output = output or scratch_folder(spark)
     outbox = outbox_table(spark, output, topic)
     store_requests(compose_alerts(read_table(spark, source, "api_requests"), topic), output, outbox.insert_new)
@@ -72,7 +76,10 @@ def alert_publish(
 
 
 def alert_bursts(spark: SparkSession, source: str, *, gap_seconds: int = 300) -> DataFrame:
-    """Fold alerts with one subject that follow each other within ``gap_seconds`` into one incident."""
+    """Fold alerts with one subject that follow each other within ``gap_seconds`` into one incident.
+
+    One row per incident, single alerts included, with its span, size and first request.
+    """
     alerts = accepted(compose_alerts(read_table(spark, source, "api_requests")))
     measures = {"alerts": (F.count("*"), F.sum), "first_request_id": (F.min("request_id"), F.min)}
     return sessionize(once(alerts), ["subject"], "received_at", gap_seconds, measures)

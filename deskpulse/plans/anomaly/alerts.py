@@ -28,7 +28,10 @@ def with_alerts(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFr
 def anomaly_threshold_alerts(
     spark: SparkSession, source: str, output: str | None = None, *, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
-    """Add an alert to ``score_alerts`` for each logged score above ``threshold``. Returns the alert log."""
+    """Add an alert to ``score_alerts`` for each logged score above ``threshold``.
+
+    A score of exactly ``threshold`` raises none, and neither does a string such as ``"NaN"``. Returns the alert log.
+    """
     schema = "response_id bigint, responded_at timestamp_ntz, score double, alert_text string"
     log = Table(spark, f"{output or scratch_folder(spark)}/score_alerts", schema, keys=["response_id"])
     log.insert_new(with_alerts(_logged_scores(spark, source), threshold).where("alert"))

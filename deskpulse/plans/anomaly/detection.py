@@ -83,7 +83,10 @@ def anomaly_forest_fit(
     sample_size: int = SAMPLE_SIZE,
     seed: int = 0,
 ) -> DataFrame:
-    """Train a forest on the stored readings and save it as the newest version in ``forest``. Returns its nodes."""
+    """Train a forest on the stored readings and save it as the newest version in ``forest``.
+
+    The same seed and readings, in any order, give the same forest. Returns its nodes.
+    """
     store = forest_store(spark, output or scratch_folder(spark))
     store.save(train_forest(read_table(spark, source, "vitals_history"), trees, sample_size, seed))
     return store.nodes()
@@ -92,7 +95,10 @@ def anomaly_forest_fit(
 def anomaly_forest_score(
     spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None
 ) -> DataFrame:
-    """Calibrate the saved forest on the stored readings, save its scale and score them all into ``scored_history``."""
+    """Calibrate the saved forest on the stored readings, save its scale and score them all into ``scored_history``.
+
+    Without a saved forest, one is trained first. Readings without finite features get no score.
+    """
     output = output or scratch_folder(spark)
     stored, store = read_table(spark, source, "vitals_history"), forest_store(spark, output, model)
     saved = store.load()
@@ -147,7 +153,10 @@ def vitals_anomaly_detection(
 
 
 def athlete_alert_digest(spark: SparkSession, source: str, *, model: str | None = None) -> DataFrame:
-    """Tell coaches per athlete and day how many new readings were anomalous, and which one was the worst."""
+    """Tell coaches per athlete and day how many new readings were anomalous, and which one was the worst.
+
+    Days are those of sending. Uses the forest saved in ``model``, or else trains one on the stored readings.
+    """
     stored = read_table(spark, source, "vitals_history")
     forest = current_forest(ForestStore(spark, model, READING_VALUES), stored) if model else train_forest(stored)
     return (

@@ -31,7 +31,10 @@ def count_known_words(texts: DataFrame, documents: DataFrame, text: str, spread_
 
 
 def question_missing_documents(spark: SparkSession, source: str) -> DataFrame:
-    """List the document ids that people ask about although the store does not hold them."""
+    """List the document ids that people ask about although the store does not hold them.
+
+    One row per id, exactly as it was sent. The counts add up to the 404 outcomes of both assistants.
+    """
     return (
         read_questions(read_table(spark, source, "api_requests"))
         .where(F.isnotnull("document_id"))
@@ -47,7 +50,10 @@ def question_missing_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_question_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Show for each document how often it is asked about, and how often it shares no word with the question."""
+    """Show for each document how often it is asked about, and how often it shares no word with the question.
+
+    One row per stored document, asked about or not. A high ``fallback_rate`` marks one that misses its readers' needs.
+    """
     documents = read_table(spark, source, "parsed_documents")
     asked = (
         read_questions(read_table(spark, source, "api_requests"))
@@ -75,7 +81,10 @@ def document_question_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def answer_grounding_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Measure for each logged model answer the share of its words that occur in the document it had to keep to."""
+    """Measure for each logged model answer the share of its words that occur in the document it had to keep to.
+
+    One row per reply, counting distinct words. A low ``grounded_share`` suggests that the model made something up.
+    """
     answers = extract_replies(read_table(spark, source, "model_responses"), [ANSWER])
     answers = reusable(answers.where("usable").select("response_id", "request_id", "answer"))
     questions = read_questions(read_table(spark, source, "api_requests")).select("request_id", "document_id")

@@ -97,7 +97,12 @@ def store_uploads(scans: DataFrame, blocks: DataFrame, source: str, output: str,
 
 
 def document_parse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Add a document to the store for each announced scan. Returns each notification's outcome."""
+    """Add a document to the store for each announced scan.
+
+    A notification fails as ``bad_event`` if it names no file, ``not_found`` if the file has no blocks, and
+    ``bad_block`` if a line has no text. Keeps ``documents`` and ``failed_uploads``. Returns each notification's
+    outcome.
+    """
     scans = announced_scans(read_table(spark, source, "object_events"))
     parsed = store_uploads(scans, read_table(spark, source, "ocr_blocks"), source, output or scratch_folder(spark))
     return parsed.drop("bucket_name", "payload")
@@ -112,7 +117,10 @@ def ocr_line_stitch(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ocr_quality_report(spark: SparkSession, source: str, *, doubtful_below: float = 80.0) -> DataFrame:
-    """Count each scan's pages, words and missing, blank or doubtful lines, to catch bad scans before they are used."""
+    """Count each scan's pages, words and missing, blank or doubtful lines, to catch bad scans before they are used.
+
+    One row per file. A line is doubtful if its confidence is below ``doubtful_below``.
+    """
     kind, text = F.col("block_type"), F.col("block_text")
     is_line = kind == LINE
     blocks = read_table(spark, source, "ocr_blocks").select(

@@ -99,33 +99,50 @@ def answer_questions(questions: DataFrame, documents: DataFrame, model: ModelLoa
 def copilot_answers(
     spark: SparkSession, source: str, output: str | None = None, *, model: ModelLoader | None = None
 ) -> DataFrame:
-    """Answer staff questions into ``answers``, by a supplied ``model`` or else by quoting the document."""
+    """Answer staff questions into ``answers``, by a supplied ``model`` or else by quoting the document.
+
+    One row per question: 200 with an answer, 404 for an unknown document, and 500 if the request names no document, the
+    document has no text or the model fails.
+    """
     return _store_answers(spark, source, output, COPILOT, model).drop("route", "error")
 
 
 def customer_bot_answers(
     spark: SparkSession, source: str, output: str | None = None, *, model: ModelLoader | None = None
 ) -> DataFrame:
-    """Answer customer questions into ``answers``. Returns what customers see, which never includes a reason."""
+    """Answer customer questions into ``answers``.
+
+    Statuses are as for staff questions. Where the document has no answer, the reply is a fixed refusal. Returns what
+    customers see, which never includes a reason.
+    """
     status = F.col("status_code")
     reply = F.when(status == OK, F.col("answer")).when(status == NOT_FOUND, CUSTOMER_NOT_FOUND).otherwise(OPAQUE_ERROR)
     return _store_answers(spark, source, output, BOT, model).select("request_id", status, reply.alias("reply"))
 
 
 def copilot_prompt_build(spark: SparkSession, source: str) -> DataFrame:
-    """Build the prompt of every staff question that has a document, for inference in bulk."""
+    """Build the prompt of every staff question that has a document, for inference in bulk.
+
+    The prompt holds the instruction, the whole document and the question; nothing is cut or escaped.
+    """
     return _prompts(spark, source, COPILOT).drop("system_prompt")
 
 
 def guarded_prompt_build(spark: SparkSession, source: str) -> DataFrame:
-    """Build the prompt and the separate system rules of every customer question that has a document."""
+    """Build the prompt and the separate system rules of every customer question that has a document.
+
+    The rules limit answers to the document, forbid commitments and reject changes of role.
+    """
     return _prompts(spark, source, BOT)
 
 
 def document_parse_and_ask(
     spark: SparkSession, source: str, output: str | None = None, *, question: str = "How long is the refund period?"
 ) -> DataFrame:
-    """Bring the document store up to date, then answer one question from every document into ``document_answers``."""
+    """Bring the document store up to date, then answer one question from every document into ``document_answers``.
+
+    One row per document with text: earlier ones by ``stored_id``, newly parsed ones by ``envelope_id``.
+    """
     output = output or scratch_folder(spark)
     document_parse(spark, source, output)
     documents = spread(document_store(spark, source, output).read().where(F.isnotnull("extracted_text")), costly=True)

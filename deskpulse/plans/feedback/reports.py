@@ -16,7 +16,10 @@ from deskpulse.sources.tables import read_table
 
 
 def feedback_daily_sentiment(spark: SparkSession, source: str) -> DataFrame:
-    """Count feedback files by sentiment per bucket and day, with the balance of positive over negative."""
+    """Count feedback files by sentiment per bucket and day, with the balance of positive over negative.
+
+    All stored files are classified by the word rule. ``net_sentiment`` is relative to the readable ones.
+    """
     readable = F.col("files") - F.col("unreadable")
     return (
         classify_files(read_table(spark, source, "feedback_objects"))
@@ -31,7 +34,10 @@ def feedback_daily_sentiment(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feedback_label_confusion(spark: SparkSession, source: str) -> DataFrame:
-    """Tabulate the word rule against hand labels. On the diagonal, the two shares are recall and precision."""
+    """Tabulate the word rule against hand labels.
+
+    On the diagonal, the two shares are recall and precision. Always 16 rows, one per pair of label and verdict.
+    """
     labelled = read_table(spark, source, "feedback_objects").where(F.col("label").isin(*LABELS))
     every_pair = literal_rows(spark, product(LABELS, LABELS, [0]), "label string, sentiment string, files bigint")
     shares = {
@@ -50,7 +56,11 @@ def feedback_label_confusion(spark: SparkSession, source: str) -> DataFrame:
 
 
 def object_event_reconcile(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for each feedback file whether an event reached it and, if not, why, so that it can be backfilled."""
+    """Tell for each feedback file whether an event reached it and, if not, why, so that it can be backfilled.
+
+    ``state`` is ``reached``, ``missed_encoding`` (its key needed decoding), ``missed_position`` (it was not an event's
+    first record) or ``no_event``.
+    """
     records = named_files(read_table(spark, source, "object_events").where(F.col("consumer") == CONSUMER))
     state = (
         F.when(F.bool_or(F.col("handled") & (F.col("object_key") == F.col("raw_key"))), "reached")

@@ -61,14 +61,20 @@ def outcomes(requests: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def request_outcomes(spark: SparkSession, source: str) -> DataFrame:
-    """Give each logged request its status, the status after the gateway's own validation, and its JSON reply."""
+    """Give each logged request its status, the status after the gateway's own validation, and its JSON reply.
+
+    One row per request of a known route. The gateway answers 400 where the portal would refuse; nothing is stored.
+    """
     requests = read_table(spark, source, "api_requests")
     answered = answer_questions(read_questions(requests), read_table(spark, source, "parsed_documents"))
     return outcomes(requests, answered).drop("received_at")
 
 
 def request_error_rates(spark: SparkSession, source: str) -> DataFrame:
-    """Count successes, unknown documents and failures per route and hour."""
+    """Count successes, unknown documents and failures per route and hour.
+
+    A retry under a new id counts again; a row that was logged twice does not.
+    """
     requests = read_table(spark, source, "api_requests")
     checked = check_questions(read_questions(requests), read_table(spark, source, "parsed_documents"))
     status = F.col("status_code")

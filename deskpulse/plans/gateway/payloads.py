@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.payloads import Json
 from deskpulse.operators.rows import spread, with_json
 from deskpulse.plans.gateway.requests import ALERT, ANALYZE, BOT, COPILOT, PORTAL, TICKET, on_routes, once
 from deskpulse.sources.tables import read_table
@@ -25,21 +26,19 @@ EXPECTED_FIELDS = {
 def scan_fields(requests: DataFrame, expected: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per request and field that its route expects, with the field's ``state`` and ``field_value``."""
     rows, body = with_json(once(spread(on_routes(requests, expected))), "body")
-
-    def describe(name: str) -> Column:
-        member = body[name]
-        state = (
-            F.when(member.is_string(), "string")
-            .when(F.isnull("body"), "no_body")
-            .when(body.is_absent(), "malformed")
-            .when(member.is_absent(), "absent")
-            .when(member.is_null(), "null")
-            .otherwise("other")
-        )
-        return F.struct(F.lit(name).alias("field_name"), state.alias("state"), member.text().alias("field_value"))
-
-    fields = [F.when(F.col("route") == route, F.array(*map(describe, names))) for route, names in expected.items()]
-    return rows.select("request_id", F.inline(F.coalesce(*fields)))
+    names = F.coalesce(*(F.when(F.col("route") == route, F.lit(list(fields))) for route, fields in expected.items()))
+    fields = rows.select("request_id", F.isnull("body").alias("no_body"), body.members().alias("members"), "route")
+    fields = fields.withColumn("field_name", F.explode(names))
+    member = Json(F.try_element_at("members", "field_name"))
+    state = (
+        F.when(F.col("no_body"), "no_body")
+        .when(F.isnull("members"), "malformed")
+        .when(member.is_absent(), "absent")
+        .when(member.is_null(), "null")
+        .when(member.is_string(), "string")
+        .otherwise("other")
+    )
+    return fields.select("request_id", "field_name", state.alias("state"), member.text().alias("field_value"))
 
 
 def profile_members(requests: DataFrame) -> DataFrame:
@@ -67,10 +66,16 @@ def profile_members(requests: DataFrame) -> DataFrame:
 
 
 def json_body_scan(spark: SparkSession, source: str) -> DataFrame:
-    """List each request's expected fields as string, other, null, absent, malformed or without a body."""
+    """List each request's expected fields as string, other, null, absent, malformed or without a body.
+
+    One row per request and expected field. No defaults are applied, so it shows what a client really sent.
+    """
     return scan_fields(read_table(spark, source, "api_requests"), EXPECTED_FIELDS)
 
 
 def payload_field_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Count the members and types sent to each route, which shows when clients drift from the expected payloads."""
+    """Count the members and types sent to each route, which shows when clients drift from the expected payloads.
+
+    One row per route, top-level member and JSON type. ``share`` is relative to the route's object bodies.
+    """
     return profile_members(read_table(spark, source, "api_requests"))

@@ -55,7 +55,10 @@ def audit_terms(headlines: DataFrame) -> DataFrame:
 
 
 def company_headline_catalog(spark: SparkSession, source: str) -> DataFrame:
-    """List every headline ever shown for each search URL, with its score and how long it stayed."""
+    """List every headline ever shown for each search URL, with its score and how long it stayed.
+
+    One row per URL and headline, from all snapshots and not just their first five headlines.
+    """
     return (
         all_headlines(read_table(spark, source, "news_pages"))
         .groupBy("url", "headline")
@@ -69,11 +72,17 @@ def company_headline_catalog(spark: SparkSession, source: str) -> DataFrame:
 
 
 def company_story_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group search URLs that share headlines, directly or through others: their scores are not independent."""
+    """Group search URLs that share headlines, directly or through others: their scores are not independent.
+
+    One row per URL, with the least URL of its group and the group's size.
+    """
     pages = read_table(spark, source, "news_pages")
     return story_groups(pages.select("url").distinct(), all_headlines(pages))
 
 
 def lexicon_term_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Show how often each lexicon term matches a headline, and how often only inside a longer word."""
+    """Show how often each lexicon term matches a headline, and how often only inside a longer word.
+
+    One row per term. ``top_host_word`` is the longer word that causes most matches, such as "said" for "ai".
+    """
     return audit_terms(all_headlines(read_table(spark, source, "news_pages")))

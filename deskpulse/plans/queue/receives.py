@@ -33,7 +33,10 @@ def decide(receives: DataFrame, max_receives: int = MAX_RECEIVES) -> DataFrame:
 
 
 def dead_letter_route(spark: SparkSession, source: str, *, max_receives: int = MAX_RECEIVES) -> DataFrame:
-    """Tell from the receive log alone whether each message is delivered, dead or pending."""
+    """Tell from the receive log alone whether each message is delivered, dead or pending.
+
+    One row per message. ``extra_receives`` came after the deciding one and point to a faulty consumer.
+    """
     attempts = read_table(spark, source, "delivery_attempts")
     counts = attempts.distinct().groupBy("message_id").agg(F.count("*").alias("receives"))
     extra = F.coalesce(F.col("receives") - F.col("decided_rank"), F.lit(0))

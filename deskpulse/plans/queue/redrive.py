@@ -37,7 +37,10 @@ def held_dead_letters(messages: DataFrame, attempts: DataFrame, as_of: datetime)
 
 
 def dead_letter_review(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """List the dead letters still held, and tell broken ones from valid tickets that can be sent again."""
+    """List the dead letters still held, and tell broken ones from valid tickets that can be sent again.
+
+    ``diagnosis`` applies the portal's rules to the body: ``malformed``, ``missing_field`` or ``valid``.
+    """
     messages, attempts = read_table(spark, source, "ticket_messages"), read_table(spark, source, "delivery_attempts")
     return held_dead_letters(messages, attempts, as_of).drop("sent_at")
 

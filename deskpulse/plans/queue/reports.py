@@ -61,13 +61,19 @@ def hourly_backlog(states: DataFrame, start: datetime, end: datetime) -> DataFra
 def queue_backlog_hourly(
     spark: SparkSession, source: str, *, start: datetime = datetime(2024, 1, 1), end: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Reconstruct how many messages waited in the main and the dead-letter queue at each hour."""
+    """Reconstruct how many messages waited in the main and the dead-letter queue at each hour.
+
+    One row per hour from ``start`` to ``end``, with zeros where nothing waited. Oversize messages never enter.
+    """
     messages, attempts = read_table(spark, source, "ticket_messages"), read_table(spark, source, "delivery_attempts")
     return hourly_backlog(message_states(messages, attempts), start, end)
 
 
 def approx_delivery_latency(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate per day the median, 95th and 99th percentile of the wait until delivery, within 0.1% in rank."""
+    """Estimate per day the median, 95th and 99th percentile of the wait until delivery, within 0.1% in rank.
+
+    Counts and maxima are exact. Waits are in microseconds, and negative where a consumer's clock is slow.
+    """
     messages, attempts = read_table(spark, source, "ticket_messages"), read_table(spark, source, "delivery_attempts")
     wait = micros_between(F.col("sent_at"), F.col("decided_at"))
     percentiles = F.percentile_approx(wait, [0.5, 0.95, 0.99], 1_000)

@@ -52,10 +52,16 @@ def stitch_replies(responses: DataFrame) -> DataFrame:
 
 
 def model_response_extract(spark: SparkSession, source: str) -> DataFrame:
-    """Turn logged answer, sentiment and anomaly replies into typed columns, marking those that cannot be used."""
+    """Turn logged answer, sentiment and anomaly replies into typed columns, marking those that cannot be used.
+
+    One row per reply. A value of the wrong JSON type is null, and only a list's first element counts.
+    """
     return extract_replies(read_table(spark, source, "model_responses")).drop("responded_at", "request_id")
 
 
 def ocr_response_stitch(spark: SparkSession, source: str) -> DataFrame:
-    """Assemble the text of each logged text-recognition reply."""
+    """Assemble the text of each logged text-recognition reply.
+
+    One row per reply. It fails as ``malformed`` without a list of blocks, and as ``bad_block`` if a line has no text.
+    """
     return stitch_replies(read_table(spark, source, "model_responses"))

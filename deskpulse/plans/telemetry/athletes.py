@@ -57,7 +57,10 @@ def rolling_deviation(readings: DataFrame, baseline_size: int) -> DataFrame:
 
 
 def athlete_daily_vitals(spark: SparkSession, source: str) -> DataFrame:
-    """Sum up each athlete's heart rate and pace per UTC day of measurement."""
+    """Sum up each athlete's heart rate and pace per UTC day of measurement.
+
+    Readings whose time cannot be parsed are left out; sensor faults are not.
+    """
     return (
         _timed_readings(spark, source)
         .where(is_finite(*READING_VALUES))
@@ -73,23 +76,35 @@ def athlete_daily_vitals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def athlete_recent_history(spark: SparkSession, source: str, *, count: int = 5) -> DataFrame:
-    """List each athlete's last readings in the order of the table's key, which compares times as text."""
+    """List each athlete's last readings in the order of the table's key, which compares times as text.
+
+    Up to ``count`` rows per athlete, with ``recency`` 1 for the greatest key.
+    """
     recent = top_per_key(_readings(spark, source), ["athlete_id"], [F.desc("reading_ts")], count)
     return recent.select("athlete_id", F.col("rank").alias("recency"), "reading_ts", *READING_VALUES)
 
 
 def workout_sessions(spark: SparkSession, source: str, *, gap_seconds: int = 1_800) -> DataFrame:
-    """Cut each athlete's readings into workouts at pauses longer than ``gap_seconds``, and sum up each."""
+    """Cut each athlete's readings into workouts at pauses longer than ``gap_seconds``, and sum up each.
+
+    One row per workout, single readings included. Midnight does not end a workout.
+    """
     return workouts(_timed_readings(spark, source).where(is_finite(*READING_VALUES)), gap_seconds)
 
 
 def vitals_rolling_deviation(spark: SparkSession, source: str, *, baseline_size: int = 10) -> DataFrame:
-    """Compare each heart rate with the same athlete's previous readings, which the shared forest cannot do."""
+    """Compare each heart rate with the same athlete's previous readings, which the shared forest cannot do.
+
+    One row per timed reading. Its baseline is the mean of the ``baseline_size`` readings before it, however old.
+    """
     return rolling_deviation(_timed_readings(spark, source).where(is_finite("hr")), baseline_size)
 
 
 def vitals_with_activity(spark: SparkSession, source: str, *, max_age_seconds: int = 7_200) -> DataFrame:
-    """Attach to each reading the training entry that its athlete logged last, if that is recent enough."""
+    """Attach to each reading the training entry that its athlete logged last, if that is recent enough.
+
+    One row per reading, with nulls if no entry lies within ``max_age_seconds`` before it.
+    """
     readings = with_reading_time(_readings(spark, source)).drop("seq")
     entries = with_training_time(merged_training(read_table(spark, source, "telemetry_messages")))
     joined = asof_join(readings, entries, ["athlete_id"], "reading_time", "training_time", "seq", max_age_seconds)
@@ -97,7 +112,10 @@ def vitals_with_activity(spark: SparkSession, source: str, *, max_age_seconds: i
 
 
 def timestamp_key_collisions(spark: SparkSession, source: str) -> DataFrame:
-    """Find readings that are stored several times because devices spelled one instant in different ways."""
+    """Find readings that are stored several times because devices spelled one instant in different ways.
+
+    One row per athlete and instant. ``values_differ`` tells conflicts from harmless duplicates.
+    """
     values = F.struct(*READING_VALUES)
     return (
         _timed_readings(spark, source)
@@ -128,14 +146,20 @@ def approx_vitals_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def vitals_robust_baseline(spark: SparkSession, source: str, *, deviations: float = 3.0) -> DataFrame:
-    """Find each athlete's normal heart-rate range by dropping outliers again and again until none is left."""
+    """Find each athlete's normal heart-rate range by dropping outliers again and again until none is left.
+
+    An outlier lies more than ``deviations`` standard deviations from the mean of what is still kept.
+    """
     return sigma_clip(_readings(spark, source).where(is_finite("hr")), "athlete_id", "hr", deviations).toDF(
         "athlete_id", "readings", "kept", "rounds", "mean_hr", "stddev_hr", "min_hr", "max_hr"
     )
 
 
 def athlete_pace_hr_fit(spark: SparkSession, source: str) -> DataFrame:
-    """Fit a least-squares line of heart rate on pace to each athlete's stored readings."""
+    """Fit a least-squares line of heart rate on pace to each athlete's stored readings.
+
+    The line is a personal baseline for effort. It is null unless the athlete has two distinct paces.
+    """
     hr_varies, pace_varies = (F.min(name) < F.max(name) for name in READING_VALUES)
     covariance = F.covar_pop("hr", "pace")
     slope = F.when(pace_varies, F.try_divide(covariance, F.var_pop("pace")))
@@ -155,7 +179,11 @@ def athlete_pace_hr_fit(spark: SparkSession, source: str) -> DataFrame:
 def vitals_effort_zones(
     spark: SparkSession, source: str, output: str | None = None, *, zones: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Cluster the stored readings into zones of rising heart rate. Centres and scales are kept in ``effort_zones``."""
+    """Cluster the stored readings into zones of rising heart rate.
+
+    Centres and scales are kept in ``effort_zones``. One row per reading with finite values. Both features are measured
+    in standard deviations, so neither dominates.
+    """
     readings = read_table(spark, source, "vitals_history").where(is_finite(*READING_VALUES))
     model = fit_kmeans(readings, READING_VALUES, zones, seed)
     saved = [(zone, *centre, *model.scales) for zone, centre in enumerate(model.centres, 1)]

@@ -44,12 +44,18 @@ def change_features(records: DataFrame) -> DataFrame:
 
 
 def change_record_scan(spark: SparkSession, source: str) -> DataFrame:
-    """Unwrap logged change records into typed columns and the line of features that an anomaly model takes."""
+    """Unwrap logged change records into typed columns and the line of features that an anomaly model takes.
+
+    One row per record of any event type; ``error`` is ``no_image`` or ``bad_feature`` where it has no features.
+    """
     return change_features(change_records(read_table(spark, source, "record_batches")))
 
 
 def vitals_change_feed(spark: SparkSession, source: str) -> DataFrame:
-    """Derive the inserts and modifications that the deliveries make to the stored readings."""
+    """Derive the inserts and modifications that the deliveries make to the stored readings.
+
+    One row per write that changes a value, with the new values. Replaying them gives the merged history.
+    """
     messages, stored = read_table(spark, source, "telemetry_messages"), read_table(spark, source, "vitals_history")
     slice_by = quantile_slices(messages, "seq")
     return change_feed(stored, vitals_writes(messages), READING_KEYS, READING_VALUES, "seq", slice_by)

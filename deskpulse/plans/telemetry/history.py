@@ -83,7 +83,11 @@ def with_training_time(entries: DataFrame) -> DataFrame:
 
 
 def vitals_history_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge valid heart-rate and pace deliveries into the table ``vitals``. Returns the table."""
+    """Merge valid heart-rate and pace deliveries into the table ``vitals``.
+
+    The table starts as the stored readings, and the highest ``seq`` of a key wins. Invalid deliveries go to
+    ``refused_deliveries``. Returns the table.
+    """
     output = output or scratch_folder(spark)
     history = vitals_table(spark, source, output)
     checked = check_deliveries(read_table(spark, source, "telemetry_messages"), VITALS)
@@ -93,7 +97,11 @@ def vitals_history_merge(spark: SparkSession, source: str, output: str | None =
 
 
 def training_history_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge batches of training logs, with defaults filled in, into ``training_from_batches``. Returns the table."""
+    """Merge batches of training logs, with defaults filled in, into ``training_from_batches``.
+
+    The last record of the last batch wins. Bad records and unreadable batches go to ``refused_records``. Returns the
+    table.
+    """
     output = output or scratch_folder(spark)
     history = batched_training_table(spark, output)
     checked = check_batches(read_table(spark, source, "record_batches"), TRAINING)

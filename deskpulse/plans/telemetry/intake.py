@@ -115,7 +115,10 @@ def refused_records(spark: SparkSession, output: str) -> Table:
 
 
 def telemetry_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep every delivery that intake refuses in ``refused_deliveries``, with the reason and the member at fault."""
+    """Keep every delivery that intake refuses in ``refused_deliveries``, with the reason and the member at fault.
+
+    ``reason`` is ``malformed``, or for the first bad member ``missing``, ``null``, ``wrong_type`` or ``empty``.
+    """
     messages = read_table(spark, source, "telemetry_messages")
     checked = check_deliveries(messages, VITALS).unionByName(
         check_deliveries(messages, TRAINING), allowMissingColumns=True
@@ -126,7 +129,11 @@ def telemetry_quarantine(spark: SparkSession, source: str, output: str | None =
 
 
 def record_batch_unnest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Flatten queue batches into one row per message, in order. Unreadable batches go to ``refused_records``."""
+    """Flatten queue batches into one row per message, in order.
+
+    Unreadable batches go to ``refused_records``. Bodies are passed on unparsed, and a retried batch appears again under
+    its own id.
+    """
     records = reusable(queue_records(read_table(spark, source, "record_batches"), [TRAINING, VITALS]))
     unchecked = records.withColumns(dict.fromkeys(["error", "field_name"], F.lit(None).cast("string")))
     refused_records(spark, output or scratch_folder(spark)).insert_new(refused(_blame_unreadable_batches(unchecked)))
@@ -134,7 +141,10 @@ def record_batch_unnest(spark: SparkSession, source: str, output: str | None = N
 
 
 def batch_failure_report(spark: SparkSession, source: str) -> DataFrame:
-    """Show per batch what a consumer that stops at its first bad record writes, and how many good records it loses."""
+    """Show per batch what a consumer that stops at its first bad record writes, and how many good records it loses.
+
+    One row per training or vitals batch, which is ``complete``, ``stopped`` or ``unreadable``.
+    """
 
     def are_good(queue: str) -> Column:
         def is_good(parsed: Column) -> Column:

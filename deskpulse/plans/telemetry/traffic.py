@@ -94,7 +94,10 @@ def heavy_senders(messages: DataFrame, share: float) -> DataFrame:
 
 
 def telemetry_lateness(spark: SparkSession, source: str) -> DataFrame:
-    """Measure per queue and day how often deliveries are repeated, and how far they arrive out of order."""
+    """Measure per queue and day how often deliveries are repeated, and how far they arrive out of order.
+
+    A delivery's lag is how long before the newest message delivered so far in its queue it was sent.
+    """
     return lateness(read_table(spark, source, "telemetry_messages"))
 
 
@@ -110,5 +113,8 @@ def approx_active_athletes(spark: SparkSession, source: str, output: str | None
 
 
 def approx_heavy_senders(spark: SparkSession, source: str, *, share: float = 0.01) -> DataFrame:
-    """Find the devices that send at least ``share`` of a queue's deliveries."""
+    """Find the devices that send at least ``share`` of a queue's deliveries.
+
+    One row per queue and device, with its estimated deliveries and the queue's exact total.
+    """
     return heavy_senders(read_table(spark, source, "telemetry_messages"), share)

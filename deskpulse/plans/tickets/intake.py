@@ -96,18 +96,30 @@ def load_tickets(requests: DataFrame, output: str, routes: Collection[str] = TIC
 
 
 def ticket_intake_lenient(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store API requests as open tickets, with defaults for what they leave out. Returns each request's outcome."""
+    """Store API requests as open tickets, with defaults for what they leave out.
+
+    Only a body that is no JSON object is refused. Keeps ``tickets`` and ``refused_requests``. Returns each request's
+    outcome.
+    """
     stored = load_tickets(read_table(spark, source, "api_requests"), output or scratch_folder(spark), [TICKET])
     return stored.select("request_id", status_code(), "ticket_id", "customer_name", "issue_description", "status")
 
 
 def ticket_intake_strict(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store portal submissions that name a customer and an issue as tickets. Returns each request's outcome."""
+    """Store portal submissions that name a customer and an issue as tickets.
+
+    Values are neither trimmed nor checked against a list. Keeps ``tickets`` and ``refused_requests``. Returns each
+    request's outcome.
+    """
     stored = load_tickets(read_table(spark, source, "api_requests"), output or scratch_folder(spark), [PORTAL])
     return stored.select("request_id", status_code(), "error", "ticket_id", "customer_name", "issue", "priority")
 
 
 def ticket_table_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge the requests of both routes into the ticket table. Loads may overlap. Returns the table."""
+    """Merge the requests of both routes into the ticket table.
+
+    Loads may overlap. A ticket's id follows from its request, so equal bodies make separate tickets and a repeated
+    request makes none. Returns the table.
+    """
     stored = load_tickets(read_table(spark, source, "api_requests"), output or scratch_folder(spark))
     return accepted(stored).drop("error")

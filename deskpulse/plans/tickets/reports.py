@@ -48,7 +48,10 @@ def double_submissions(tickets: DataFrame, within_seconds: int) -> DataFrame:
 
 
 def ticket_daily_volume(spark: SparkSession, source: str) -> DataFrame:
-    """Count tickets and distinct customers per day, route and priority."""
+    """Count tickets and distinct customers per day, route and priority.
+
+    API tickets have no priority and form a group of their own. Names and priorities compare as exact text.
+    """
     return (
         logged_tickets(read_table(spark, source, "api_requests"))
         .groupBy(F.to_date("received_at").alias("ticket_date"), "route", "priority")
@@ -57,7 +60,10 @@ def ticket_daily_volume(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ticket_customer_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Sum up each customer's tickets on both routes: how many, from when to when, and the latest issue."""
+    """Sum up each customer's tickets on both routes: how many, from when to when, and the latest issue.
+
+    One row per name as it was spelled; tickets with a null name are left out.
+    """
     return (
         logged_tickets(read_table(spark, source, "api_requests"))
         .where(F.isnotnull("customer_name"))
@@ -73,7 +79,11 @@ def ticket_customer_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ticket_double_submissions(spark: SparkSession, source: str, *, within_seconds: int = 600) -> DataFrame:
-    """Pair each ticket made by a double click or retry with the ticket just before it."""
+    """Pair each ticket made by a double click or retry with the ticket just before it.
+
+    Intake stores these as separate tickets. A repeat has the same route, customer and issue as a ticket at most
+    ``within_seconds`` earlier.
+    """
     return double_submissions(logged_tickets(read_table(spark, source, "api_requests")), within_seconds)
 
 
@@ -84,7 +94,10 @@ def ticket_lexicon_sentiment(
     positive: Sequence[str] = POSITIVE_TERMS,
     negative: Sequence[str] = NEGATIVE_TERMS,
 ) -> DataFrame:
-    """Count the positive and negative terms in each ticket's issue; null where the client sent no text."""
+    """Count the positive and negative terms in each ticket's issue; null where the client sent no text.
+
+    ``score`` is their difference, which helps to find the angriest customers first.
+    """
     rows, body = validate_tickets(read_table(spark, source, "api_requests"))
     counted = (
         accepted(rows)

@@ -39,7 +39,10 @@ def named_files(events: DataFrame) -> DataFrame:
 
 
 def object_event_scan(spark: SparkSession, source: str) -> DataFrame:
-    """List every file named in a creation event, including those in records that consumers pass over."""
+    """List every file named in a creation event, including those in records that consumers pass over.
+
+    One row per record, with its key as sent and decoded. Only an event's first record is ``handled``.
+    """
     return named_files(read_table(spark, source, "object_events"))
 
 

@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.models.language import ModelLoader
 from deskpulse.operators.joins import prune
+from deskpulse.operators.rows import accepted, refused
 from deskpulse.plans.alerts.outbox import DEFAULT_TOPIC, compose_alerts, outbox_table, topic_folder
 from deskpulse.plans.documents.prompts import ASSISTANTS
 from deskpulse.plans.documents.questions import answer_questions, answer_table, parse_questions
-from deskpulse.plans.gateway.requests import ALERT, ANALYZE, on_routes, once, refused_requests, status_code
+from deskpulse.plans.gateway.requests import ALERT, ANALYZE, on_routes, refused_requests, status_code
 from deskpulse.plans.headlines.searches import SEARCH_URL, check_searches, search_url
 from deskpulse.plans.headlines.sentiment import headline_reports
 from deskpulse.plans.tickets.intake import TICKET_ROUTES, check_tickets, ticket_table
-from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import read_table
-from deskpulse.streaming.runner import BatchHandler, Trigger, run_stateful
+from deskpulse.streaming.runner import BatchHandler, Trigger, run_first_arrivals
 from deskpulse.streaming.totals import add_to_totals
-from deskpulse.workspace import scratch_folder
+from deskpulse.workspace import materialize, scratch_folder, side_by_side
 
 _TOTALS_SCHEMA = "company string, requests bigint, headlines bigint, score_sum bigint, last_request_at timestamp_ntz"
 
@@ -29,11 +30,15 @@ _TOTALS_SCHEMA = "company string, requests bigint, headlines bigint, score_sum b
 def stream_ticket_intake(
     spark: SparkSession, source: str, output: str | None = None, *, trigger: Trigger = Trigger()
 ) -> DataFrame:
-    """Keep the ticket table current as API and portal requests arrive."""
+    """Keep the ticket table current as API and portal requests arrive.
+
+    Tickets get the ids that the batch load gives them. Keeps ``tickets`` and ``refused_requests``.
+    """
     output = output or scratch_folder(spark)
     tickets = ticket_table(spark, output)
-    checked = check_tickets(_new_requests(spark, source, TICKET_ROUTES, trigger))
-    _run_checked(checked, "ticket_intake", output, tickets.upsert, trigger)
+    requests = _follow(spark, source, TICKET_ROUTES, trigger)
+    store = _keeping_refusals(spark, output, tickets.upsert)
+    run_first_arrivals(requests, "ticket_intake", output, store, trigger, key="request_id", parse=check_tickets)
     return tickets.read().drop("route", "received_at")
 
 
@@ -45,11 +50,15 @@ def stream_alert_outbox(
     topic: str = DEFAULT_TOPIC,
     trigger: Trigger = Trigger(),
 ) -> DataFrame:
-    """Publish each arriving alert request to the topic's outbox exactly once."""
+    """Publish each arriving alert request to the topic's outbox exactly once.
+
+    Published rows never change. Refused requests go to ``refused_requests``.
+    """
     output = output or scratch_folder(spark)
     outbox = outbox_table(spark, output, topic)
-    checked = compose_alerts(_new_requests(spark, source, [ALERT], trigger), topic)
-    _run_checked(checked, topic_folder(topic), output, outbox.append, trigger)
+    requests, compose = _follow(spark, source, [ALERT], trigger), partial(compose_alerts, topic=topic)
+    publish = _keeping_refusals(spark, output, outbox.append)
+    run_first_arrivals(requests, topic_folder(topic), output, publish, trigger, key="request_id", parse=compose)
     return outbox.read()
 
 
@@ -61,16 +70,19 @@ def stream_question_answers(
     model: ModelLoader | None = None,
     trigger: Trigger = Trigger(),
 ) -> DataFrame:
-    """Answer staff and customer questions as they arrive, from the documents stored at that moment."""
+    """Answer staff and customer questions as they arrive, from the documents stored at that moment.
+
+    Appends one outcome per question to ``answers``.
+    """
     output = output or scratch_folder(spark)
     answers = answer_table(spark, output)
 
     def answer(batch: DataFrame, label: str) -> None:
-        answered = answer_questions(batch, read_table(spark, source, "parsed_documents"), model)
+        answered = answer_questions(materialize(batch), read_table(spark, source, "parsed_documents"), model)
         answers.append(answered.select("*", status_code()), label)
 
-    questions = parse_questions(_new_requests(spark, source, ASSISTANTS, trigger))
-    run_stateful(questions, "question_answers", output, answer, trigger)
+    requests = _follow(spark, source, ASSISTANTS, trigger)
+    run_first_arrivals(requests, "question_answers", output, answer, trigger, key="request_id", parse=parse_questions)
     return answers.read().drop("document_id", "error")
 
 
@@ -87,7 +99,7 @@ def stream_company_sentiment(
     totals = Table(spark, f"{output}/company_totals", _TOTALS_SCHEMA, keys=["company"])
 
     def count(searches: DataFrame, label: str) -> None:
-        searches = searches.where(F.isnotnull("company"))
+        searches = materialize(searches.where(F.isnotnull("company")))
         pages = prune(read_table(spark, source, "news_pages"), searches.select(search_url(url_template)), ["url"])
         measures = {
             "requests": (F.count("*"), F.sum),
@@ -97,20 +109,22 @@ def stream_company_sentiment(
         }
         add_to_totals(totals, headline_reports(searches, pages, url_template), measures, label)
 
-    checked = check_searches(_new_requests(spark, source, [ANALYZE], trigger))
-    _run_checked(checked, "company_sentiment", output, count, trigger)
+    requests, store = _follow(spark, source, [ANALYZE], trigger), _keeping_refusals(spark, output, count)
+    run_first_arrivals(requests, "company_sentiment", output, store, trigger, key="request_id", parse=check_searches)
     mean_score = F.try_divide("score_sum", "headlines").alias("mean_score")
     return totals.read().select("company", "requests", "headlines", "score_sum", mean_score, "last_request_at")
 
 
-def _new_requests(spark: SparkSession, source: str, routes: Collection[str], trigger: Trigger) -> DataFrame:
-    return once(on_routes(trigger.follow(spark, source, "api_requests"), routes))
-
+def _follow(spark: SparkSession, source: str, routes: Collection[str], trigger: Trigger) -> DataFrame:
+    return on_routes(trigger.follow(spark, source, "api_requests"), routes)
 
-def _run_checked(checked: DataFrame, name: str, output: str, handle_accepted: BatchHandler, trigger: Trigger) -> None:
-    refusals = refused_requests(checked.sparkSession, output)
 
-    def handle(batch: DataFrame, label: str) -> None:
-        write_checked(batch, lambda rows: handle_accepted(rows, label), lambda rows: refusals.upsert(rows, label))
+def _keeping_refusals(spark: SparkSession, output: str, handle_accepted: BatchHandler) -> BatchHandler:
+    def handle(checked: DataFrame, label: str) -> None:
+        side_by_side(
+            spark,
+            lambda: handle_accepted(accepted(checked), label),
+            lambda: refused_requests(spark, output).upsert(refused(checked), label),
+        )
 
-    run_stateful(checked, name, output, handle, trigger)
+    return handle

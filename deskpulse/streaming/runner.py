@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deskpulse.operators.joins import lookup_join
 from deskpulse.session import default_settings, runs_in_one_process
 from deskpulse.sources.tables import stream_table
-from deskpulse.workspace import materialize, scratch_scope
+from deskpulse.workspace import is_small, materialize, scratch_scope
 
 # Takes a micro-batch and the label to give its writes. A batch that is replayed after a stop has the same label.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -39,7 +39,7 @@ class Trigger:
 
 
 def run_stream(stream: DataFrame, name: str, output: str, handle: BatchHandler, trigger: Trigger) -> None:
-    """Pass each micro-batch of a stateless ``stream`` to ``handle``, and return when the stream ends."""
+    """Pass each micro-batch of ``stream`` to ``handle``, and return when the stream ends."""
     spark = stream.sparkSession
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -65,33 +65,44 @@ def run_stream(stream: DataFrame, name: str, output: str, handle: BatchHandler,
         query.stop()
 
 
-def run_stateful(stream: DataFrame, name: str, output: str, handle: BatchHandler, trigger: Trigger) -> None:
-    """Like `run_stream`, for a stream that keeps state.
-
-    Reading a batch is what updates the state, so it is written out exactly once, whatever ``handle`` does. It is read
-    back in the job's own session, because the stream's session has adaptive execution switched off.
-    """
-
-    def handle_written(batch: DataFrame, label: str) -> None:
-        handle(materialize(batch, read_in=stream.sparkSession), label)
-
-    run_stream(stream, name, output, handle_written, trigger)
-
-
 def run_first_arrivals(
-    stream: DataFrame, key: str, seq: str, name: str, output: str, handle: BatchHandler, trigger: Trigger
+    stream: DataFrame,
+    name: str,
+    output: str,
+    handle: BatchHandler,
+    trigger: Trigger,
+    *,
+    key: str,
+    seq: str | None = None,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Like `run_stream`, passing on only the row with the lowest unique ``seq`` of each key. Batches come in order.
+    """Like `run_stream`, passing on one row per key, from the first batch that has the key.
 
-    Streaming ``dropDuplicates`` keeps any one of a key's rows within a batch. So the state store aggregates each key's
-    lowest ``seq`` instead, and a batch carries that beside its rows for the few keys that have been repeated.
+    It is the row with the lowest ``seq``; without ``seq``, the rows of a key must be copies. Streaming
+    ``dropDuplicates`` cannot choose a row, and shuffles all rows of a hot key to one task. So the state store only
+    counts rows per key, and each batch carries the counts above one beside its rows. ``parse`` maps each row to
+    one with the same key, and is applied apart from the counting.
     """
-    seen = stream.groupBy(key).agg(F.min(seq).alias("_lowest"), F.max(seq).alias("_highest"))
-    repeated = seen.where("_lowest < _highest").drop("_highest")
+    repeats = stream.groupBy(key).agg(F.count("*").alias("_ever")).where("_ever > 1")
+    parsed = parse(stream) if parse else stream
+    rows = parsed.withColumn("_order", F.col(seq) if seq else F.rand())
 
     def keep_first(batch: DataFrame, label: str) -> None:
-        rows, lowest = batch.where(F.isnotnull(seq)).drop("_lowest"), batch.where(F.isnull(seq)).select(key, "_lowest")
-        marked = lookup_join(rows, materialize(lowest), [key], spread_by=seq)
-        handle(marked.where(F.col(seq) == F.coalesce("_lowest", seq)).select(*stream.columns), label)
-
-    run_stateful(stream.unionByName(repeated, allowMissingColumns=True), name, output, keep_first, trigger)
+        # Reading the batch is what updates the state, so it is written out exactly once, whatever `handle` does.
+        # It is read back in the job's own session, because the stream's has adaptive execution switched off.
+        batch = materialize(batch, read_in=stream.sparkSession)
+        counts = batch.where(F.isnotnull("_ever")).select(key, "_ever")
+        if not is_small(batch):
+            # On their own the few counts have a known size, and Spark can join them without shuffling the rows.
+            counts = materialize(counts)
+        counted = lookup_join(batch.where(F.isnull("_ever")).drop("_ever"), counts, [key], spread_by="_order")
+        repeated_but_new = (
+            counted.where(F.isnotnull("_ever"))
+            .groupBy(key, "_ever")
+            .agg(F.count("*").alias("_now"), F.min_by(F.struct(*parsed.columns), "_order").alias("first"))
+            .where("_now = _ever")
+        )
+        single = counted.where(F.isnull("_ever")).select(*parsed.columns)
+        handle(single.union(repeated_but_new.select("first.*")), label)
+
+    run_stream(rows.unionByName(repeats, allowMissingColumns=True), name, output, keep_first, trigger)

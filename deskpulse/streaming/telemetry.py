@@ -108,14 +108,17 @@ def stream_message_dedup(
     output = output or scratch_folder(spark)
     log = Table(spark, f"{output}/message_log", SCHEMAS["telemetry_messages"], keys=["message_id"])
     messages = trigger.follow(spark, source, "telemetry_messages")
-    run_first_arrivals(messages, "message_id", "seq", "message_dedup", output, log.append, trigger)
+    run_first_arrivals(messages, "message_dedup", output, log.append, trigger, key="message_id", seq="seq")
     return log.read().select("message_id", "seq", "queue_name", "sender_id", "sent_at", "body")
 
 
 def stream_vitals_hourly(
     spark: SparkSession, source: str, output: str | None = None, *, trigger: Trigger = Trigger()
 ) -> DataFrame:
-    """Keep heart-rate and pace figures per athlete and hour in ``hourly_vitals``; late messages update their hour."""
+    """Keep heart-rate and pace figures per athlete and hour in ``hourly_vitals``; late messages update their hour.
+
+    Only the first delivery of a message counts, so files must arrive in ``seq`` order.
+    """
     output = output or scratch_folder(spark)
     keys = ["athlete_id", "hour_start"]
     hours = Table(spark, f"{output}/hourly_vitals", _HOURLY_SCHEMA, keys, locality="date(hour_start)")
@@ -131,7 +134,7 @@ def stream_vitals_hourly(
         add_to_totals(hours, writes, measures, label)
 
     messages = trigger.follow(spark, source, "telemetry_messages").drop("sender_id")
-    run_first_arrivals(messages, "message_id", "seq", "vitals_hourly", output, count, trigger)
+    run_first_arrivals(messages, "vitals_hourly", output, count, trigger, key="message_id", seq="seq")
     mean_hr, mean_pace = ((F.col(f"{name}_sum") / F.col("messages")).alias(f"mean_{name}") for name in READING_VALUES)
     return hours.read().select(*keys, "messages", mean_hr, "max_hr", mean_pace)
 

@@ -22,7 +22,10 @@ from deskpulse.workspace import materialize, scratch_folder, scratch_scope, side
 def stream_document_parse(
     spark: SparkSession, source: str, output: str | None = None, *, trigger: Trigger = Trigger()
 ) -> DataFrame:
-    """Add a document to the store for each upload notification as it arrives."""
+    """Add a document to the store for each upload notification as it arrives.
+
+    Keeps ``documents``, which starts as the stored documents, and ``failed_uploads``.
+    """
     output = output or scratch_folder(spark)
 
     def parse(scans: DataFrame, label: str) -> None:

@@ -45,7 +45,9 @@ def test_stream_survives_a_restart_and_a_stop_between_write_and_checkpoint(spark
     first, second = cut_into_files(table, any_order)
     source = make_source(tmp_path / "source", **{**EDGE_TABLES, table: first})
     job(spark, source, output)
-    add_file(source, table, second)
+    # Two files, so that the batches differ in their number of tasks.
+    add_file(source, table, second[:5])
+    add_file(source, table, second[5:])
     with stop_at_write(stopped_table), pytest.raises(StreamingQueryException, match="InterruptedError"):
         job(spark, source, output)
     assert_matches_sql(job(spark, source, output), connect(edge_source), equivalent_sql(name))
