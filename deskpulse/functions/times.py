@@ -15,7 +15,6 @@ from deskpulse.functions.numbers import floor_div
 
 MICROS = 1_000_000
 HOUR_SECONDS = 3_600
-DAY_SECONDS = 86_400
 WEEK_DAYS = 7
 EPOCH = datetime(1970, 1, 1)
 

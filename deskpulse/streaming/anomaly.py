@@ -5,12 +5,12 @@ Each micro-batch is scored by the newest saved forest, so a version published by
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.times import DAY_SECONDS, EPOCH, at, time_slot
+from deskpulse.functions.times import EPOCH, at, time_slot
 from deskpulse.models.forest import SAMPLE_SIZE
 from deskpulse.operators.rows import accepted, refused
 from deskpulse.plans.anomaly.alerts import with_alerts
@@ -105,7 +105,7 @@ def stream_forest_refresh(
     store, alerts = forest_store(spark, output, model), alert_log(spark, output)
     scores = Table(spark, f"{output}/recent_scores", f"{SCORED_READING}, sent_at timestamp_ntz, model_version int")
     current_forest(store, read_table(spark, source, "vitals_history"))
-    seq, sent_at = F.col("seq"), F.col("sent_at")
+    seq, sent_at, period = F.col("seq"), F.col("sent_at"), timedelta(days=refresh_days)
 
     def score(readings: DataFrame, label: str) -> None:
         scored = materialize(score_readings(readings, store.load()))
@@ -113,15 +113,14 @@ def stream_forest_refresh(
 
     def score_and_refresh(readings: DataFrame, label: str) -> None:
         waiting = readings = materialize(readings)
-        periods = readings.groupBy(time_slot(sent_at, refresh_days * DAY_SECONDS).alias("period"))
-        openings = sorted(periods.agg(F.min(seq).alias("first")).select("first", "period").collect())
-        for first_seq, period in openings:
-            start = EPOCH + timedelta(days=period * refresh_days)
-            earlier_batches = scores.read().where(seq < openings[0].first).select(*readings.columns)
-            before = earlier_batches.union(readings.where(seq < first_seq))
-            recent = before.where(sent_at >= at(start - timedelta(days=refresh_days)))
-            count, latest = recent.agg(F.count("*"), F.max(sent_at)).first()
-            if count and count >= min_readings and latest < start:
+        openings = _period_openings(readings, period)
+        for first_seq, start in openings:
+            earlier_batches = scores.read().where(seq < openings[0][0]).select(*readings.columns)
+            arrived_before = earlier_batches.union(readings.where(seq < first_seq))
+            recent = arrived_before.where((sent_at >= at(start - period)) & (sent_at < at(start + period)))
+            count, in_period = recent.agg(F.count("*"), F.count_if(sent_at >= at(start))).first()
+            # If the period has readings already, an earlier batch has opened it.
+            if in_period == 0 and count >= max(min_readings, 1):
                 score(waiting.where(seq < first_seq), f"{label}-until-{start:%Y-%m-%d}")
                 store.save(train_forest(recent), f"from-{start:%Y-%m-%d}")
                 waiting = readings.where(seq >= first_seq)
@@ -131,6 +130,12 @@ def stream_forest_refresh(
     return with_alerts(scores.read())
 
 
+def _period_openings(readings: DataFrame, period: timedelta) -> list[tuple[int, datetime]]:
+    """For each period in which ``readings`` were sent, its first ``seq`` and its start, in order of arrival."""
+    firsts = readings.groupBy(time_slot(F.col("sent_at"), int(period.total_seconds()))).agg(F.min("seq")).collect()
+    return sorted((first_seq, EPOCH + number * period) for number, first_seq in firsts)
+
+
 def _follow_new_readings(spark: SparkSession, source: str, output: str, handle: BatchHandler, trigger: Trigger) -> None:
     history, quarantine = vitals_table(spark, source, output), quarantine_table(spark, output)
 
