@@ -1,13 +1,16 @@
 """A text classifier: MLlib's naive Bayes on hashed words and word pairs.
 
-Training is one pass of integer counts, so it needs no vocabulary and gives the same model on every run.
+Training only counts, so it needs no vocabulary and gives the same model on every run. Naive Bayes is nearly always
+certain, also when it is wrong, so its verdicts are tempered by how they turned out on the training rows.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import mul
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, NGram
@@ -16,34 +19,52 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.text import words
-from deskpulse.operators.rows import evaluate_once
+from deskpulse.operators.rows import evaluate_once, literal_rows
 from deskpulse.sinks.tables import Table
+from deskpulse.workspace import cached
 
 HASHED_TERMS = 2**15
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 ACCURACY_SCHEMA = "test_rows bigint, accuracy double, commonest_share double"
 
+_VERSION_SCHEMA = "labels array<string>, weights string, outcomes array<array<double>>"
+_MODEL_COLUMNS = {
+    "featuresCol": "_features",
+    "rawPredictionCol": "_evidence",
+    "probabilityCol": "_chances",
+    "predictionCol": "_class",
+}
+
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Tells ``labels`` apart. ``learned`` are those that occurred in training; without any, there is no ``model``."""
+    """Tells ``labels`` apart. Without training rows there is no ``model``, and all labels are equally likely.
+
+    ``outcomes`` has a row for each class of the model: the share of each label among the texts it put in that class.
+    """
 
-    labels: tuple[str, ...]
-    learned: tuple[str, ...]
+    labels: list[str]
     model: NaiveBayesModel | None
+    outcomes: list[list[float]]
 
     @classmethod
     def fit(cls, rows: DataFrame, text: str, label: str, labels: Sequence[str]) -> TextClassifier:
-        """Learn from all ``rows`` whose ``label`` is one of ``labels``. They are read twice."""
+        """Learn from all ``rows`` whose ``label`` is one of ``labels``."""
         rows = rows.where(F.col(label).isin(*labels))
         present = rows.agg(F.collect_set(label)).first()[0]
-        learned = [name for name in labels if name in present]
-        if not learned:
-            return cls(tuple(labels), (), None)
-        index = F.array_position(F.lit(learned), F.col(label)) - 1
-        training = _with_features(rows, text, HASHED_TERMS).select("_features", index.alias("label"))
-        estimator = NaiveBayes(featuresCol="_features", probabilityCol="_chances", smoothing=0.1)
-        return cls(tuple(labels), tuple(learned), estimator.fit(training).setPredictionCol("").setRawPredictionCol(""))
+        classes = [name for name in labels if name in present]
+        if not classes:
+            return cls(list(labels), None, [])
+
+        number = F.array_position(F.lit(classes), F.col(label)) - 1
+        with cached(_with_features(rows, text, HASHED_TERMS).select("_features", number.alias("label"))) as training:
+            model = NaiveBayes(smoothing=0.1, **_MODEL_COLUMNS).fit(training)
+            verdicts = model.transform(training).groupBy("_class", "label").count().collect()
+        # Starting from one right verdict each gives shares also to a class that was never predicted.
+        counts = [Counter([name]) for name in classes]
+        for predicted, actual, count in verdicts:
+            counts[int(predicted)][classes[actual]] += count
+        return cls(list(labels), model, [[seen[name] / seen.total() for name in labels] for seen in counts])
 
     def predict(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``confidences``, one per label and summing to 1, and ``predicted``; the earlier label wins ties."""
@@ -51,29 +72,29 @@ class TextClassifier:
             scored = rows.withColumn("confidences", F.lit([1 / len(self.labels)] * len(self.labels)))
         else:
             scored = self.model.transform(_with_features(rows, text, self.model.numFeatures))
-            chances = {name: F.col("_learned")[index] for index, name in enumerate(self.learned)}
-            confidences = F.array(*(chances.get(name, F.lit(0.0)) for name in self.labels))
-            scored = evaluate_once(scored, _learned=vector_to_array("_chances")).withColumn("confidences", confidences)
+            chances = [F.col("_by_class")[number] for number in range(len(self.outcomes))]
+            tempered = (F.least(sum(map(mul, chances, shares)), F.lit(1.0)) for shares in zip(*self.outcomes))
+            scored = evaluate_once(scored, _by_class=vector_to_array("_chances"))
+            scored = scored.withColumn("confidences", F.array(*tempered))
         best = F.array_position("confidences", F.array_max("confidences")).cast("int")
-        predicted = F.element_at(F.lit(list(self.labels)), best)
-        return scored.select(*rows.columns, "confidences", predicted.alias("predicted"))
+        return scored.select(*rows.columns, "confidences", F.element_at(F.lit(self.labels), best).alias("predicted"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish this classifier as the newest version in ``path``. Its weights are complete before it is listed."""
         weights = f"weights-{uuid.uuid4().hex}" if self.model else None
         if self.model:
             self.model.write().session(spark).save(f"{path}/{weights}")
-        entry = {"labels": F.lit(list(self.labels)), "learned": F.lit(list(self.learned)), "weights": F.lit(weights)}
-        _versions(spark, path).replace(spark.range(1, numPartitions=1).withColumns(entry))
+        entry = literal_rows(spark, [(self.labels, weights, self.outcomes)], _VERSION_SCHEMA)
+        Table(spark, path, _VERSION_SCHEMA).replace(entry)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextClassifier:
         """The newest version saved in ``path``."""
-        entry = _versions(spark, path).read().first()
+        entry = Table(spark, path, _VERSION_SCHEMA).read().first()
         if entry is None:
             raise FileNotFoundError(f"No classifier is saved in {path}.")
         model = NaiveBayesModel.read().session(spark).load(f"{path}/{entry.weights}") if entry.weights else None
-        return cls(tuple(entry.labels), tuple(entry.learned), model)
+        return cls(entry.labels, model, entry.outcomes)
 
 
 def split_by_time(is_labelled: Column, is_early: Column) -> Column:
@@ -92,10 +113,6 @@ def held_out_accuracy(predictions: DataFrame, label: str, predicted: str) -> Dat
     )
 
 
-def _versions(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, "labels array<string>, learned array<string>, weights string")
-
-
 def _with_features(rows: DataFrame, text: str, size: int) -> DataFrame:
     rows = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(rows.withColumn("_words", words(text)))
     hashing = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=size, binary=True)

@@ -21,11 +21,13 @@ LATE = datetime(2024, 1, 24)
     ("job", "report", "margin"),
     [(feedback_sentiment_model, "sentiment_accuracy", 0.3), (ticket_priority_model, "priority_accuracy", 0.2)],
 )
-def test_held_out_accuracy_beats_the_commonest_label(spark, output, job, report, margin):
+def test_held_out_accuracy_beats_the_commonest_label_and_matches_the_confidence(spark, output, job, report, margin):
     predictions = job(spark, data_folder("sf0.1"), output)
     [(test_rows, accuracy, commonest_share)] = stored(spark, output, report)
     assert test_rows == predictions.where("split = 'test'").count()
     assert accuracy >= commonest_share + margin
+    confidence = "confidence" if "confidence" in predictions.columns else F.greatest(*CONFIDENCES)
+    assert predictions.where("split = 'test'").agg(F.avg(confidence)).first()[0] == pytest.approx(accuracy, abs=0.05)
 
 
 @pytest.mark.parametrize("learned", [[], ["c"], ["b", "d"]])
