@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,12 +17,16 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, grouped by business area."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in vars(import_module(found.name)).items():
-                is_own = inspect.isfunction(function) and function.__module__ == found.name and name[0] != "_"
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
-                    if inspect.signature(function).return_annotation == "DataFrame":
-                        jobs[name] = function
-    return jobs
+    modules = [
+        import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return {name: member for module in modules for name, member in vars(module).items() if _is_job_of(module, member)}
+
+
+def _is_job_of(module: ModuleType, member: object) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module.__name__ or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation == "DataFrame"

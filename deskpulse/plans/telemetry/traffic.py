@@ -104,7 +104,8 @@ def telemetry_lateness(spark: SparkSession, source: str) -> DataFrame:
 def approx_active_athletes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Estimate daily and weekly active athletes.
 
-    Each day in ``source`` replaces its summary in ``athlete_sketches``, so earlier days need not be read again.
+    Each day in ``source`` replaces its summary in ``athlete_sketches``. So a load must hold whole days, but need not
+    hold the earlier ones again.
     """
     schema = "sent_date date, deliveries bigint, sketch binary"
     sketches = Table(spark, f"{output or scratch_folder(spark)}/athlete_sketches", schema, keys=["sent_date"])

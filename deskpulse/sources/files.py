@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from deskpulse import folders
 from deskpulse.session import shuffle_partitions
+from deskpulse.sources.tables import file_stream_reader
 
 # Folders are dealt out to tasks afresh at each of the top levels; below them, a task walks its whole subtree.
 SPREAD_LEVELS = 3
 # Checksum sidecars and unfinished uploads of Hadoop clients.
 BOOKKEEPING_FILE = r"(^|/)\.[^/]+\.crc$|\._COPYING_$"
-HIDDEN_FROM_SPARK = r"(^|/)[_.]"
+# Spark skips names that start with "_" or ".", and Hadoop cannot open a file with a colon in its name.
+HIDDEN_FROM_SPARK = r"(^|/)[_.]|:[^/]*\z"
 
 _ENTRIES = pa.schema([("path", pa.string()), ("is_folder", pa.bool_())])
 _STREAM_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -53,11 +55,10 @@ def read_files(listed: DataFrame, root: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_files`, for each non-empty file as it appears. Paths `HIDDEN_FROM_SPARK` never do."""
-    reader = spark.readStream.format("binaryFile").schema(_STREAM_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default, a file moved in with a modification time a week older than the newest one would be ignored.
-    files = reader.load(root, recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge="36500d")
+    reader = file_stream_reader(spark, _STREAM_SCHEMA, files_per_batch)
+    files = reader.load(root, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+    # A filter on metadata is applied before a file is opened.
+    files = files.where(~F.col("_metadata.file_name").contains(":"))
     prefix = F.lit(f"{folders.qualified(spark, root)}/")
     return files.select(*_location(F.substr("path", F.length(prefix) + 1)), "content")
 

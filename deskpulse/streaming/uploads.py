@@ -47,8 +47,8 @@ def stream_feedback_folder(
 ) -> DataFrame:
     """Watch ``source``, whose subfolders are buckets, and write a JSON sentiment result for each new file.
 
-    Keeps ``folder_results`` and, for files that are not UTF-8, ``unreadable_files``. Spark's file stream does not
-    see names that start with ``_`` or ``.``, so each pass over the folder ends by fetching those that are not done.
+    Keeps ``folder_results`` and, for files that are not UTF-8, ``unreadable_files``. Spark's file stream cannot
+    read names such as ``_note`` or ``12:30``, so each pass over the folder ends by fetching those that are not done.
     """
     output = output or scratch_folder(spark)
     classifier, keys = choose_classifier(spark, model), ["bucket_name", "original_file"]

@@ -75,7 +75,7 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def sample_for_statistics(frame: DataFrame) -> DataFrame:
-    """Enough of ``frame`` to judge how its values are distributed. For choosing partitions only, never for results."""
+    """Enough of ``frame`` to see how its values are distributed. For choosing partitions only, never for results."""
     return frame.sample(min(STATISTICS_BYTES / max(input_bytes(frame), 1), 1.0), seed=0)
 
 

@@ -11,6 +11,7 @@ from deskpulse.workspace import materialize
 from tests.support import stored, tuples
 
 ODD_KEYS = ["a b+c.txt", "100%", "x%20y.TXT", "é/控え.md", "_first", "_dir/.dot", "a/b/c/d/e/f", "[a]{b}*", "k=v/_k=v"]
+ODD_KEYS += ["12:30.gz", "12:30/note", "_metadata", "two\nlines"]
 
 
 def put(root, files):
@@ -21,7 +22,7 @@ def put(root, files):
 
 
 def test_every_file_is_scanned_under_its_own_name(spark, tmp_path):
-    texts = {**{key: f"\ufeff {key}\r\n" for key in ODD_KEYS}, "12:30.gz": "not packed", "empty": ""}
+    texts = {**{key: f"\ufeff {key}\r\n" for key in ODD_KEYS}, "empty": ""}
     files = {f"web/{key}": text.encode() for key, text in texts.items()}
     root = put(tmp_path / "in box 100%", {**files, "mail/bad": b"a\xff", "mail/.bad.crc": b"sidecar", "loose": b"x"})
     expected = [("web", key, len(text.encode()), text, None) for key, text in texts.items()]
