@@ -7,15 +7,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskpulse.functions.logic import all_of
+
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 
 def is_finite(*values: Column | str) -> Column:
     """True if none of ``values`` is null, NaN or infinite. Spark orders NaN above infinity."""
-    first, *others = (F.abs(value) < math.inf for value in values)
-    for other in others:
-        first = first & other
-    return first
+    return all_of(F.abs(value) < math.inf for value in values)
 
 
 def parse_decimal(text: Column) -> Column:

@@ -32,29 +32,29 @@ def hourly_backlog(states: DataFrame, start: datetime, end: datetime) -> DataFra
         hour = -floor_div(micros_between(time, at(start)), HOUR_SECONDS * MICROS)
         return F.least(F.greatest(hour, F.lit(0)), F.lit(hours))
 
-    def stay(enters: Column, leaves: Column, main: Column, dead: Column) -> list[Column]:
-        steps = {1: enters, -1: F.greatest(enters, leaves)}
+    def stay(queue: str, enters: Column, leaves: Column) -> list[Column]:
+        times = {1: enters, -1: F.greatest(enters, leaves)}
         return [
-            F.struct(first_hour_from(time).alias("hour"), (main * sign).alias("main"), (dead * sign).alias("dead"))
-            for sign, time in steps.items()
+            F.struct(first_hour_from(time).alias("hour"), F.lit(queue).alias("queue"), F.lit(step).alias("step"))
+            for step, time in times.items()
         ]
 
-    sent, decided, is_dead = F.col("sent_at"), F.col("decided_at"), (F.col("state") == DEAD).cast("int")
-    in_main = stay(sent, F.least(decided, main_queue_expiry()), F.lit(1), F.lit(0))
-    in_dead = stay(F.greatest(sent, decided), dead_letter_expiry(), F.lit(0), is_dead)
-    steps = states.where(F.col("state") != REFUSED).select(F.inline(F.array(*in_main, *in_dead)))
-    every_hour = states.sparkSession.range(hours, numPartitions=1).select("id", F.lit(0), F.lit(0))
-    so_far = Window.orderBy("hour")
+    def depth(queue: str) -> Column:
+        change = F.sum(F.when(F.col("queue") == queue, F.col("step")).otherwise(0))
+        return F.sum(change).over(Window.orderBy("hour")).alias(f"{queue}_depth")
+
+    in_main = stay("main", F.col("sent_at"), F.least("decided_at", main_queue_expiry()))
+    in_dead = stay("dead", F.greatest("sent_at", "decided_at"), dead_letter_expiry())
+    stays = F.when(F.col("state") == DEAD, F.array(*in_main, *in_dead)).otherwise(F.array(*in_main))
+    every_hour = states.sparkSession.range(hours, numPartitions=1).toDF("hour")
     return (
-        steps.union(every_hour)
+        states.where(F.col("state") != REFUSED)
+        .select(F.inline(stays))
         .where(F.col("hour") < hours)
+        .unionByName(every_hour, allowMissingColumns=True)
         .groupBy("hour")
-        .agg(F.sum("main").alias("main"), F.sum("dead").alias("dead"))
-        .select(
-            (at(start) + seconds(HOUR_SECONDS) * F.col("hour")).alias("at_hour"),
-            F.sum("main").over(so_far).alias("main_depth"),
-            F.sum("dead").over(so_far).alias("dead_depth"),
-        )
+        .agg(depth("main"), depth("dead"))
+        .select((at(start) + seconds(HOUR_SECONDS) * F.col("hour")).alias("at_hour"), "main_depth", "dead_depth")
     )
 
 

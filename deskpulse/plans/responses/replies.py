@@ -7,16 +7,18 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.logic import any_of
 from deskpulse.functions.payloads import Json
 from deskpulse.functions.text import strip
 from deskpulse.operators.rows import evaluate_once, if_accepted, spread, with_error, with_json
 from deskpulse.sources.tables import read_table
 
 ANSWER, SENTIMENT, ANOMALY, OCR = "answer", "sentiment", "anomaly", "ocr"
+_MAIN_COLUMNS = {ANSWER: "answer", SENTIMENT: "sentiment", ANOMALY: "score"}
 
 
 def extract_replies(responses: DataFrame, kinds: Collection[str] = (ANSWER, SENTIMENT, ANOMALY)) -> DataFrame:
-    """One row per reply with the typed columns of ``kinds``; it is ``usable`` if its kind's first column is there."""
+    """One row per reply with the typed columns of ``kinds``; it is ``usable`` if its kind's main column is there."""
     rows, body = with_json(spread(responses.where(F.col("kind").isin(*kinds))), "body")
     confidences = ("Positive", "Negative", "Neutral", "Mixed")
     fields = {
@@ -28,11 +30,11 @@ def extract_replies(responses: DataFrame, kinds: Collection[str] = (ANSWER, SENT
         ANOMALY: {"score": body["scores"][0]["score"].number()},
     }
     values = {name: F.when(F.col("kind") == kind, value) for kind in kinds for name, value in fields[kind].items()}
-    main_value = F.coalesce(*(F.when(F.isnotnull(next(iter(fields[kind]))), True) for kind in kinds), F.lit(False))
+    usable = any_of(F.isnotnull(_MAIN_COLUMNS[kind]) for kind in kinds)
     return (
-        rows.select("response_id", "kind", "responded_at", "request_id", *(v.alias(k) for k, v in values.items()))
+        rows.withColumns(values)
         .dropDuplicates(["response_id"])
-        .select("response_id", "kind", "responded_at", "request_id", main_value.alias("usable"), *values)
+        .select("response_id", "kind", "responded_at", "request_id", usable.alias("usable"), *values)
     )
 
 

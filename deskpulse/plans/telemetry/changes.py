@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.logic import any_of
 from deskpulse.functions.numbers import parse_decimal
 from deskpulse.operators.envelopes import RECORD_KEYS, unnest_records
 from deskpulse.operators.ordered import change_feed, quantile_slices
@@ -67,9 +68,12 @@ def change_feed_replica(spark: SparkSession, source: str, output: str | None = N
     A removed key stays behind as a marker, so that an older change that is applied again cannot bring it back.
     """
     output = output or scratch_folder(spark)
-    event, has_key = F.col("event_name"), (F.col("athlete_id") != "") & (F.col("reading_ts") != "")
-    by_event = F.when(event.isin(INSERT, MODIFY), F.when(~F.col("has_image"), "no_image"))
-    error = F.when(has_key, by_event.when(event == REMOVE, None).otherwise("unknown_event")).otherwise("bad_key")
+    event = F.coalesce("event_name", F.lit(""))
+    error = (
+        F.when(any_of(F.coalesce(key, F.lit("")) == "" for key in READING_KEYS), "bad_key")
+        .when(~event.isin(INSERT, MODIFY, REMOVE), "unknown_event")
+        .when((event != REMOVE) & ~F.col("has_image"), "no_image")
+    )
     checked = change_records(read_table(spark, source, "record_batches"), keep_unreadable=True).withColumns(
         {"error": F.coalesce("envelope_error", error), "removed": event == REMOVE}
     )

@@ -11,12 +11,14 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.logic import all_of, any_of
 from deskpulse.functions.payloads import Json, parse_object
 from deskpulse.operators.envelopes import RECORD_KEYS, unnest_records, with_records
 from deskpulse.operators.rows import evaluate_once, refused, spread, with_json
+from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import read_table
-from deskpulse.workspace import reusable, scratch_folder
+from deskpulse.workspace import scratch_folder
 
 VITALS, TRAINING = "vitals", "training"
 
@@ -53,13 +55,17 @@ def message_fields(body: Json, queue: str) -> dict[str, Column]:
 
 
 def check_bodies(messages: DataFrame, queue: str) -> DataFrame:
-    """Add the fields of each ``body``, or its ``error`` and the ``field_name`` at fault. Only refusals keep it."""
+    """Add the fields of each ``body``, or its ``error`` and the ``field_name`` at fault.
+
+    Only refused rows keep their ``body``.
+    """
     rows, body = with_json(messages, "body")
     fields = message_fields(body, queue)
     checked = _CHECKED_MEMBERS[queue]
-    is_bad = F.greatest(body.is_absent(), *map(F.isnull, checked))
-    # The diagnosis is worked out for one member only, which keeps it out of the way of the accepted rows.
-    field_name = F.when(~body.is_absent(), F.coalesce(*(F.when(F.isnull(c), name) for c, name in checked.items())))
+    is_bad = body.is_absent() | any_of(map(F.isnull, checked))
+    # The reason is worked out for the first bad member only, which keeps the code that accepted rows run short.
+    first_bad = F.coalesce(*(F.when(F.isnull(column), name) for column, name in checked.items()))
+    field_name = F.when(~body.is_absent(), first_bad)
     member = Json(F.try_element_at(body.members(), F.col("field_name")))
     reason = (
         F.when(body.is_absent(), "malformed")
@@ -129,15 +135,18 @@ def telemetry_quarantine(spark: SparkSession, source: str, output: str | None =
 
 
 def record_batch_unnest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Flatten queue batches into one row per message, in order.
+    """Flatten queue batches into the table ``batch_messages``, one row per message and with its position.
 
-    Unreadable batches go to ``refused_records``. Bodies are passed on unparsed, and a retried batch appears again under
-    its own id.
+    Bodies are passed on unparsed, and a retried batch appears again under its own id. Unreadable batches go to
+    ``refused_records``.
     """
-    records = reusable(queue_records(read_table(spark, source, "record_batches"), [TRAINING, VITALS]))
+    output = output or scratch_folder(spark)
+    schema = "envelope_id bigint, pos int, feed string, message_ref string, sender_id string, body string"
+    messages = Table(spark, f"{output}/batch_messages", schema, keys=RECORD_KEYS)
+    records = queue_records(read_table(spark, source, "record_batches"), [TRAINING, VITALS])
     unchecked = records.withColumns(dict.fromkeys(["error", "field_name"], F.lit(None).cast("string")))
-    refused_records(spark, output or scratch_folder(spark)).insert_new(refused(_blame_unreadable_batches(unchecked)))
-    return records.where(F.isnull("envelope_error")).drop("envelope_error", "payload")
+    write_checked(_blame_unreadable_batches(unchecked), messages.insert_new, refused_records(spark, output).insert_new)
+    return messages.read()
 
 
 def batch_failure_report(spark: SparkSession, source: str) -> DataFrame:
@@ -149,7 +158,7 @@ def batch_failure_report(spark: SparkSession, source: str) -> DataFrame:
     def are_good(queue: str) -> Column:
         def is_good(parsed: Column) -> Column:
             fields = message_fields(Json(parsed), queue)
-            return F.least(*(value.isNotNull() for value in [parsed, *map(fields.get, _CHECKED_MEMBERS[queue])]))
+            return parsed.isNotNull() & all_of(fields[column].isNotNull() for column in _CHECKED_MEMBERS[queue])
 
         return F.transform(F.transform("records", lambda record: parse_object(Json(record)["body"].string())), is_good)
 

@@ -18,14 +18,14 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskpulse import folders
+from deskpulse.functions.logic import any_of
 from deskpulse.operators.joins import prune
 from deskpulse.operators.keyed import latest_per_key
 from deskpulse.workspace import is_small
@@ -176,7 +176,7 @@ class Table:
         listed = [value for (value,) in localities.distinct().take(MAX_LISTED_VALUES + 1)]
         if len(listed) <= MAX_LISTED_VALUES:
             # For a long IN list, Parquet would compare pages only with the list's least and greatest value.
-            return reduce(or_, (F.col("locality") == value for value in listed), F.lit(False))
+            return any_of(F.col("locality") == value for value in listed)
         return F.col("locality").between(*localities.agg(F.min("locality"), F.max("locality")).first())
 
     def _begun(self) -> list[Commit]:
