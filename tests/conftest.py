@@ -7,9 +7,8 @@ from pyspark.sql import SparkSession
 
 from deskpulse.session import build_session, default_settings
 from deskpulse.sinks.jdbc import database_address
-from deskpulse.workspace import SMALL_INPUT_SETTING
 from tests.edge_tables import EDGE_TABLES
-from tests.support import make_source
+from tests.support import LARGE_INPUT_SETTINGS, make_source
 
 
 @pytest.fixture(scope="session")
@@ -30,8 +29,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Take the paths meant for large inputs: salted joins, written intermediate results and no broadcasts."""
-    with default_settings(spark, {SMALL_INPUT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with default_settings(spark, LARGE_INPUT_SETTINGS):
         yield
 
 

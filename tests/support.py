@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.sinks.tables import DEFINITION_FILE, Table
 from deskpulse.sources.tables import SCHEMAS
+from deskpulse.workspace import SMALL_INPUT_SETTING
 
 START = datetime(2024, 1, 10)
+# Makes jobs take the paths meant for large inputs: salted joins, written intermediate results, no automatic broadcasts.
+LARGE_INPUT_SETTINGS = {SMALL_INPUT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -147,9 +150,10 @@ def connect(source: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
     """Same columns, types and rows, in any order and up to floating-point error."""
-    actual, expected = connection.from_arrow(frame.toArrow()), connection.sql(statement)
+    rows = result.toArrow() if isinstance(result, DataFrame) else result
+    actual, expected = connection.from_arrow(rows), connection.sql(statement)
     assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
     assert_same_rows(actual.fetchall(), expected.fetchall())
 

@@ -1,21 +1,42 @@
 """Every job whose result SQL can state is compared with DuckDB, on the sample tables and on the edge cases."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from deskpulse.catalog import all_jobs
 from deskpulse.crosscheck import equivalent_sql, has_sql
-from tests.support import assert_matches_sql, connect, data_folder
+from deskpulse.session import default_settings
+from tests.support import LARGE_INPUT_SETTINGS, assert_matches_sql, connect, data_folder
 
 JOBS = {name: job for name, job in all_jobs().items() if has_sql(name)}
+# The streams meet the edge cases in test_streams.py, cut into several batches.
 BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
 
 
+def run_selected_jobs(request, spark, source):
+    """The future result of each job that a selected test needs. Tiny jobs leave cores idle, so four run at once."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, source).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark):
+    return run_selected_jobs(request, spark, data_folder("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def edge_results(request, spark, edge_source):
+    with default_settings(spark, LARGE_INPUT_SETTINGS):
+        return run_selected_jobs(request, spark, edge_source)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_sql_on_sample_tables(spark, name):
-    source = data_folder("sf0.01")
-    assert_matches_sql(JOBS[name](spark, source), connect(source), equivalent_sql(name))
+def test_job_matches_sql_on_sample_tables(sample_results, name):
+    assert_matches_sql(sample_results[name].result(), connect(data_folder("sf0.01")), equivalent_sql(name))
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_sql_on_edge_cases_when_run_as_for_large_input(spark, as_if_large, edge_source, name):
-    assert_matches_sql(JOBS[name](spark, edge_source), connect(edge_source), equivalent_sql(name))
+def test_job_matches_sql_on_edge_cases_when_run_as_for_large_input(edge_results, edge_source, name):
+    assert_matches_sql(edge_results[name].result(), connect(edge_source), equivalent_sql(name))
