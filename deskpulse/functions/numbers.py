@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +27,12 @@ def parse_decimal(text: Column) -> Column:
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact for all 64-bit values."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+
+
+def percentiles(value: Column | str, levels: Sequence[int], rank_error: float, name: str) -> list[Column]:
+    """Aggregates, from one sketch, that estimate each of ``levels`` (in percent). ``name`` has a ``{}`` for the level.
+
+    Merged sketches were measured at up to twice the error that Spark states, so four times the accuracy is asked for.
+    """
+    estimates = F.percentile_approx(value, [level / 100 for level in levels], math.ceil(4 / rank_error))
+    return [estimates[index].alias(name.format(level)) for index, level in enumerate(levels)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.numbers import percentiles
 from deskpulse.functions.text import fill_template
 from deskpulse.models.forest import ALERT_THRESHOLD
 from deskpulse.plans.responses.replies import ANOMALY, extract_replies
@@ -40,14 +41,13 @@ def anomaly_threshold_alerts(
 
 def approx_score_quantiles(spark: SparkSession, source: str, *, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Estimate the daily percentiles of logged scores, within 0.01% in rank, to see if ``threshold`` still fits."""
-    percentiles = F.percentile_approx("score", [0.5, 0.9, 0.99], 10_000)
     return (
         with_alerts(_logged_scores(spark, source), threshold)
         .groupBy(F.to_date("responded_at").alias("response_date"))
         .agg(
             F.count("*").alias("scores"),
             F.count_if("alert").alias("alerts"),
-            *(percentiles[index].alias(f"p{level}") for index, level in enumerate([50, 90, 99])),
+            *percentiles("score", [50, 90, 99], rank_error=0.0001, name="p{}"),
         )
     )
 

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.numbers import floor_div
+from deskpulse.functions.numbers import floor_div, percentiles
 from deskpulse.functions.times import HOUR_SECONDS, MICROS, at, micros_between, seconds
 from deskpulse.plans.queue.lifecycle import (
     DEFAULT_AS_OF,
@@ -76,7 +76,6 @@ def approx_delivery_latency(spark: SparkSession, source: str) -> DataFrame:
     """
     messages, attempts = read_table(spark, source, "ticket_messages"), read_table(spark, source, "delivery_attempts")
     wait = micros_between(F.col("sent_at"), F.col("decided_at"))
-    percentiles = F.percentile_approx(wait, [0.5, 0.95, 0.99], 1_000)
     return (
         message_states(messages, attempts)
         .where(F.col("state") == DELIVERED)
@@ -84,6 +83,6 @@ def approx_delivery_latency(spark: SparkSession, source: str) -> DataFrame:
         .agg(
             F.count("*").alias("delivered"),
             F.max(wait).alias("max_micros"),
-            *(percentiles[index].alias(f"p{level}_micros") for index, level in enumerate([50, 95, 99])),
+            *percentiles(wait, [50, 95, 99], rank_error=0.001, name="p{}_micros"),
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.numbers import is_finite
+from deskpulse.functions.numbers import is_finite, percentiles
 from deskpulse.functions.times import time_slot
 from deskpulse.models.kmeans import fit_kmeans
 from deskpulse.operators.clipping import sigma_clip
@@ -132,15 +132,14 @@ def timestamp_key_collisions(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_vitals_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each athlete's median, 95th and 99th percentile heart rate and median pace, within 0.1% in rank."""
-    heart_rates = F.percentile_approx("hr", [0.5, 0.95, 0.99], 1_000)
     return (
         _readings(spark, source)
         .where(is_finite(*READING_VALUES))
         .groupBy("athlete_id")
         .agg(
             F.count("*").alias("readings"),
-            *(heart_rates[index].alias(f"hr_p{level}") for index, level in enumerate([50, 95, 99])),
-            F.percentile_approx("pace", 0.5, 1_000).alias("pace_p50"),
+            *percentiles("hr", [50, 95, 99], rank_error=0.001, name="hr_p{}"),
+            *percentiles("pace", [50], rank_error=0.001, name="pace_p{}"),
         )
     )
 

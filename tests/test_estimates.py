@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.crosscheck import equivalent_sql
+from deskpulse.functions.numbers import percentiles
 from deskpulse.plans.anomaly.alerts import approx_score_quantiles
 from deskpulse.plans.queue.reports import approx_delivery_latency
 from deskpulse.plans.telemetry.athletes import approx_vitals_quantiles
@@ -36,9 +37,15 @@ def assert_quantiles(estimates, values, levels, rank_error):
         assert bisect_right(values, estimate) >= (level - rank_error) * len(values)
 
 
+def test_percentiles_keep_their_rank_error_for_groups_of_any_size(spark):
+    groups = spark.range(1, 9_000, 37).selectExpr("id AS size", "explode(sequence(1, id)) AS value").repartition(7)
+    for size, *estimates in groups.groupBy("size").agg(*percentiles("value", [50, 99], 0.001, "p{}")).collect():
+        assert_quantiles(estimates, range(1, size + 1), [0.5, 0.99], 0.001)
+
+
 def test_delivery_latency(spark, source):
-    waits, report = exact_values(source, "delivery_waits", "sent_date", "wait_micros"), approx_delivery_latency
-    for day, delivered, longest, *estimates in tuples(report(spark, source)):
+    waits = exact_values(source, "delivery_waits", "sent_date", "wait_micros")
+    for day, delivered, longest, *estimates in tuples(approx_delivery_latency(spark, source)):
         values = waits.pop(day)
         assert (delivered, longest) == (len(values), values[-1])
         assert_quantiles(estimates, values, [0.5, 0.95, 0.99], 0.001)
