@@ -1,8 +1,8 @@
-"""Conditions over any number of columns."""
+"""Conditions over any number of columns, and values bound inside an expression."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 
@@ -18,3 +18,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR; false if there are none."""
     return reduce(or_, conditions, F.lit(False))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once. Spark would compute it anew for each element of any array that ``use`` goes through."""
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)

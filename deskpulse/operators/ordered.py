@@ -19,7 +19,7 @@ from deskpulse.workspace import sample_for_statistics
 
 Aggregate = Callable[[str], Column]
 
-MAX_QUANTILE_SLICES = 4_096
+SLICES_PER_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 16
 
 
@@ -28,7 +28,7 @@ def quantile_slices(rows: DataFrame, *order: Column | str) -> Column:
 
     It needs no knowledge of the values: they may be sparse, and all but the last may be equal in most rows.
     """
-    slices = min(4 * shuffle_partitions(rows.sparkSession), MAX_QUANTILE_SLICES)
+    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     position = F.array(*order).cast("array<bigint>")
     candidates = sample_for_statistics(rows).select(position.alias("position"))
     drawn = candidates.orderBy(F.xxhash64("position")).take(slices * SAMPLED_ROWS_PER_SLICE)

@@ -17,11 +17,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse import folders
+from deskpulse.session import shuffle_partitions
 
 # Input up to this size fits one task comfortably: no key in it can be hot, and reading it twice beats writing it.
 SMALL_INPUT_SETTING = "spark.deskpulse.smallInputBytes"
 SMALL_INPUT_BYTES = 4 * 2**20
-STATISTICS_BYTES = 16 * 2**20
+# The finer a cluster cuts its data, the more of it is sampled to choose the cuts.
+MIN_STATISTICS_BYTES = 16 * 2**20
+STATISTICS_BYTES_PER_PARTITION = 2**20
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -76,7 +79,8 @@ def is_small(frame: DataFrame) -> bool:
 
 def sample_for_statistics(frame: DataFrame) -> DataFrame:
     """Enough of ``frame`` to see how its values are distributed. For choosing partitions only, never for results."""
-    return frame.sample(min(STATISTICS_BYTES / max(input_bytes(frame), 1), 1.0), seed=0)
+    wanted = max(MIN_STATISTICS_BYTES, STATISTICS_BYTES_PER_PARTITION * shuffle_partitions(frame.sparkSession))
+    return frame.sample(min(wanted / max(input_bytes(frame), 1), 1.0), seed=0)
 
 
 def materialize(frame: DataFrame, partition_by: str | None = None, read_in: SparkSession | None = None) -> DataFrame:
