@@ -32,6 +32,10 @@ CONFIDENCE = {
 
 # Lower-cases A-Z and turns all other ASCII but letters and digits into spaces.
 _TO_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+# Parts of a pattern. The first two leave their neighbours whole words: "(?:some words )?" and "(?: some words)?".
+_OPTIONAL_WORDS = re.compile(r"(?<![^ ])(?:\(\?:(?:[^()|]* \|)*[^()|]* \)\?)+")
+_OPTIONAL_ENDING = re.compile(r"\(\?: [^()|]*\)\?(?![^ ])")
+_VARIABLE_PART = re.compile(r"\\.|\[[^\]\\]*\]|\([^()\[\\]*\)| [?*{]")
 _DETECTION = pa.struct(
     {"label": pa.string(), "first_word": pa.int64(), "n_words": pa.int64(), "score": pa.float64(), "pinned": pa.bool_()}
 )
@@ -77,7 +81,8 @@ def keywords(pattern: str) -> frozenset[bytes]:
     """Words that every match holds: the plain ones outside the pattern's groups and classes."""
     replaced = 1
     while replaced:
-        pattern, replaced = re.subn(r"\\.|\[[^\]\\]*\]|\([^()\[\\]*\)| [?*{]", "?", pattern)
+        pattern = _OPTIONAL_ENDING.sub(" .", _OPTIONAL_WORDS.sub(". ", pattern))
+        pattern, replaced = _VARIABLE_PART.subn(".", pattern)
     words = [] if "|" in pattern else pattern.split(" ")
     return frozenset(word.encode() for word in words if word.isalnum())
 
