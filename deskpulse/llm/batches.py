@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2**20
+SLICE_ELEMENTS = 2**20
 GROUP_ROWS = 2**17
 
 
@@ -21,13 +22,20 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(columns: Iterable[pa.Array]) -> Iterator[list]:
-    """The values of text or binary columns without nulls, in lists of about a megabyte."""
+def text_slices(columns: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[list]:
+    """The values of text or binary columns without nulls, in lists of about ``limit`` bytes."""
     for column in columns:
-        for span in spans(pc.binary_length(column).to_numpy(), SLICE_BYTES):
+        for span in spans(pc.binary_length(column).to_numpy(), limit):
             yield column[span].to_pylist()
 
 
+def list_slices(lists: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of rows with about a million elements, each with the offsets of its lists. Null lists count as empty."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    for span in spans(lengths, SLICE_ELEMENTS):
+        yield span, offsets_of(lengths[span])
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], find_starts: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -53,7 +61,7 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def concatenate_groups(values: pa.Array, starts: np.ndarray) -> pa.Array:
-    """Join the binary ``values`` of each group into one."""
-    groups = pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
-    return pc.binary_join(groups, pa.scalar(b"", values.type))
+def concatenated(values: pa.Array, offsets: np.ndarray) -> list[bytes]:
+    """The binary ``values`` from each of the ``offsets`` to the next, joined into one."""
+    groups = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return pc.binary_join(groups, pa.scalar(b"", values.type)).to_pylist()

@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from deskpulse.llm.batches import concatenate_groups, text_slices, whole_groups
+from deskpulse.llm.batches import concatenated, list_slices, text_slices
 from deskpulse.llm.corpus import new_folder, or_empty, written
 from deskpulse.llm.vocabulary import Encoder, Vocabulary, word_pattern
 from deskpulse.workspace import scratch_scope
@@ -57,43 +55,27 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, common_words: int
         rare = written(_rare_ids(texts, common, table.where(~is_common)), rare_folder)
 
     same_row = texts.doc_id.eqNullSafe(rare.doc_id) & (texts.text_hash == rare.text_hash)
-    words = texts.join(rare, same_row, "left").select(texts.doc_id, "rare", _with_positions(_words(texts.text), "word"))
-    joined = words.join(F.broadcast(common), "word", "left")
+    ids = _join_by_position(_words(texts.text), rare.rare, common, vocabulary)
+    return texts.join(rare, same_row, "left").select(texts.doc_id, ids.alias("ids"))
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, starts in whole_groups(batches, _document_starts):
-            packed = batch["packed"]
-            is_rare = pc.and_(packed.is_null(), batch["position"].is_valid())
-            packed = pc.replace_with_mask(packed, is_rare, batch["rare"].take(starts).flatten()).fill_null(b"")
-            ids = vocabulary.id_lists(concatenate_groups(packed, starts).to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(starts), "ids": ids})
 
-    in_order = joined.select("position", "packed", _at_start("doc_id"), _at_start("rare"))
-    return in_order.mapInArrow(assemble, "doc_id bigint, ids array<int>")
+def decoded_text(ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """The text of an array of ids, each joined to its piece in the broadcast vocabulary.
 
-
-def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the column ``ids`` by ``decoded``, their text with special tokens spelled out. Other columns stay.
-
-    Null or empty ids give the empty text, unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
+    Special tokens are spelled out. Null or empty ids give the empty text, unknown ids are skipped, and bytes that are
+    no UTF-8 become U+FFFD.
     """
-    spelled = vocabulary.pieces()
-    pieces = encoded.sparkSession.createDataFrame(
-        pa.table({"id": np.arange(len(spelled), dtype=np.int32), "piece": pa.array(spelled, pa.binary())})
-    )
-    others = encoded.drop("ids", "decoded").schema.fields
-    carried = {f"carried_{number}": encoded[f"`{field.name}`"] for number, field in enumerate(others)}
-    tokens = encoded.select(*(value.alias(name) for name, value in carried.items()), _with_positions(encoded.ids, "id"))
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, starts in whole_groups(batches, _document_starts):
-            texts = concatenate_groups(batch["piece"].fill_null(b""), starts).to_pylist()
-            decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-            yield pa.record_batch([*(column.take(starts) for column in batch.columns[2:]), decoded], schema.names)
+    @F.arrow_udf("string")
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = pa.array(vocabulary.pieces(), pa.binary())
+        known_ids = pa.array(range(len(pieces)), pa.int32())
+        for column in columns:
+            for span, offsets in list_slices(column):
+                joined = pieces.take(pc.index_in(column[span].flatten(), known_ids)).fill_null(b"")
+                yield pa.array([text.decode(errors="replace") for text in concatenated(joined, offsets)], pa.string())
 
-    schema = StructType([*others, StructField("decoded", StringType())])
-    joined = tokens.join(F.broadcast(pieces), "id", "left")
-    return joined.select("position", "piece", *map(_at_start, carried)).mapInArrow(assemble, schema)
+    return decode(ids)
 
 
 def _words(text: Column) -> Column:
@@ -127,17 +109,20 @@ def _rare_ids(texts: DataFrame, common: DataFrame, rare_words: DataFrame) -> Dat
     )
 
 
-def _with_positions(values: Column, name: str) -> Column:
-    """A row per value. A broadcast join keeps these rows together and in order, so no shuffle has to regroup them."""
-    return F.posexplode_outer(values).alias("position", name)
-
+def _join_by_position(words: Column, rare: Column, common: DataFrame, vocabulary: Vocabulary) -> Column:
+    """Join an array of words to the ``common`` ones, and fill the positions left open with the ``rare`` ids in turn.
 
-def _at_start(column: str) -> Column:
-    return F.when(F.coalesce("position", F.lit(0)) == 0, F.col(column)).alias(column)
-
-
-def _document_starts(batch: pa.RecordBatch) -> np.ndarray:
-    positions = batch["position"].fill_null(0).to_numpy()
-    if positions[0] != 0 or np.any((np.diff(positions) != 1) & (positions[1:] != 0)):
-        raise RuntimeError("The parts of a document did not arrive in order.")
-    return np.flatnonzero(positions == 0)
+    The join runs on whole arrays, so a text is never taken apart into rows that a shuffle would have to regroup.
+    """
+    shipped = common.sparkSession.sparkContext.broadcast(common.toArrow())
+
+    @F.arrow_udf("array<int>")
+    def join(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known_words, known_ids = (column.combine_chunks() for column in shipped.value.columns)
+        for word_lists, rare_lists in batches:
+            for span, offsets in list_slices(word_lists):
+                packed = known_ids.take(pc.index_in(word_lists[span].flatten(), known_words))
+                filled = pc.replace_with_mask(packed, packed.is_null(), rare_lists[span].flatten())
+                yield vocabulary.id_lists(concatenated(filled, offsets))
+
+    return join(words, rare)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm.archive import archive_pages, page_index, restore_records
-from deskpulse.llm.bpe import decode_documents, encode_documents
+from deskpulse.llm.bpe import decoded_text, encode_documents
 from deskpulse.llm.corpus import new_folder, read_corpus
 from deskpulse.llm.exact_dedup import exact_duplicates
 from deskpulse.llm.language import document_evidence, identify_languages, page_evidence
@@ -108,18 +108,15 @@ def web_archive_report(spark: SparkSession, source: str) -> DataFrame:
 
 def bpe_round_trip_report(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the number of its tokens and digests of both results."""
-    return bpe_round_trip(read_corpus(spark, source, "documents"), Vocabulary.load(spark, tokenizer))
-
-
-def bpe_round_trip(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, and on request its ``token_ids``."""
-    kept = ["token_ids"] if keep_ids else []
-    encoded = encode_documents(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-            **{name: F.col("ids") for name in kept},
-        }
+    return bpe_round_trip(read_corpus(spark, source, "documents"), Vocabulary.load(spark, tokenizer)).drop("ids")
+
+
+def bpe_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each row's ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``ids``."""
+    return encode_documents(docs, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decoded_text("ids", vocabulary), 256).alias("decoded_sha256"),
+        "ids",
     )
-    decoded = decode_documents(encoded, vocabulary)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), *kept)
