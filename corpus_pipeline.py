@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its ``token_ids``, with digests of these and of the text that they decode to."""
-    return bpe_round_trip(docs, Vocabulary.load(spark), keep_ids=True)
+    """Give each row its token ``ids``, with digests of these and of the text that they decode to."""
+    return bpe_round_trip(docs, Vocabulary.load(spark))
 
 
 STAGES = [
