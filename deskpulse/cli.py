@@ -7,6 +7,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from deskpulse.catalog import Job, all_jobs
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     if "interval_seconds" in options:
-        options["trigger"] = Trigger(options.pop("files_per_batch"), options.pop("interval_seconds"))
+        options["trigger"] = Trigger(*(options.pop(field.name) for field in fields(Trigger)))
     result_folder = options.pop("result")
     result = all_jobs()[command](spark, **options)
     if result_folder:
@@ -71,6 +72,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         if parameter.annotation == Trigger.__name__:
             parser.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
             parser.add_argument("--interval-seconds", type=int, help="default: stop when the input is worked off")
+            parser.add_argument("--max-commits", type=int, default=Trigger.max_commits, help="compact tables at this")
         elif parameter.kind is parameter.KEYWORD_ONLY:
             settings = _OPTIONS_BY_TYPE[parameter.annotation.split(" | ")[0]]
             flag = f"--{name.replace('_', '-')}"

@@ -10,13 +10,3 @@ def stable_uuid(namespace: str, identity: Column | str) -> Column:
     """A name-based UUID. ``identity`` names the request or event, never its content: equal payloads stay apart."""
     digest = F.sha1(F.concat_ws(":", F.lit(namespace), identity))
     return F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "$1-$2-5$3-8$4-$5")
-
-
-def child_id(parent_id: Column, slot: Column, slots: int) -> Column:
-    """A 64-bit id for child ``slot`` (1 to ``slots``) of a parent.
-
-    It wraps instead of overflowing, and is distinct for all parents less than 2**64 / ``slots`` apart.
-    """
-    half = F.expr(f"{2**63}BD")
-    unbounded = parent_id.cast("decimal(20,0)") * slots + slot
-    return (F.pmod(unbounded + half, half * 2) - half).cast("bigint")

@@ -11,6 +11,8 @@ from functools import cached_property
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's JSON parser gives up on a string of more characters than this.
+MAX_STRING_CHARS = 20_000_000
 # JSON's types, by the first three letters of the Spark types that a parsed value can have.
 _KINDS = {
     "STR": "string",
@@ -29,6 +31,16 @@ def parse_object(text: Column) -> Column:
     return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(text))
 
 
+def unparsed_reason(text: Column | str, malformed: str = "malformed") -> Column:
+    """Why `parse_object` gave null. A text that may be valid, but too much for the parser, is told apart."""
+    return F.when(F.length(text) > MAX_STRING_CHARS, "too_large").otherwise(malformed)
+
+
+def json_object(**members: Column) -> Column:
+    """JSON text of an object with these members, null ones included."""
+    return F.to_json(F.struct(*(value.alias(name) for name, value in members.items())), {"ignoreNullFields": "false"})
+
+
 class Json:
     """A place in a variant column, such as ``Json("parsed")["scores"][0]``. Member names are case-sensitive.
 

@@ -20,9 +20,9 @@ from deskpulse.functions.numbers import is_finite
 from deskpulse.models.cut_trees import FlatTrees, flatten, grow_tree, score_batches
 from deskpulse.operators.keyed import top_per_key
 from deskpulse.operators.quantiles import weighted_quantile
-from deskpulse.operators.rows import evaluate_once
+from deskpulse.operators.rows import evaluate_once, spread
 from deskpulse.sinks.tables import Table
-from deskpulse.workspace import cached, is_small
+from deskpulse.workspace import cached
 
 TREES = 50
 SAMPLE_SIZE = 256
@@ -99,8 +99,7 @@ def calibrate(forest: Forest, rows: DataFrame, level: float = CALIBRATION_LEVEL)
 
 def score_rows(rows: DataFrame, forest: Forest) -> DataFrame:
     """Add ``score``, null where a feature is null or not finite. A forest that saw no rows scores everything 0."""
-    if not rows.isStreaming and is_small(rows):
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *forest.features)
+    rows = spread(rows, forest.features, costly=True)
     trees, raw_threshold = forest.shipped, forest.raw_threshold
 
     @F.arrow_udf("double")

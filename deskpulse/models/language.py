@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.text import sentences, shared_word_count, words
+from deskpulse.operators.joins import restrict
 from deskpulse.operators.rows import evaluate_once
+from deskpulse.operators.skew import hot_keys, salt
 
 # Takes the system prompt (or None), the prompt and the temperature, and returns the answer.
 LanguageModel = Callable[[str | None, str, float], str]
@@ -30,6 +36,53 @@ def quote_best_sentence(rows: DataFrame, text: str, question: Column, fallback:
     return counted.select(*rows.columns, most.alias("shared_words"), answer.alias("answer"))
 
 
+def quote_answers(questions: DataFrame, texts: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """`quote_best_sentence` for many questions per text: ``answer`` quotes the ``text`` with the question's ``key``.
+
+    It is null if no sentence shares a word with the ``question``. Each text is sorted in ahead of its questions and
+    indexed once, or once per piece of a hot key, so a question costs only the look-up of its own words.
+    """
+    asked, copies = salt(questions, restrict(texts, questions, [key]), [key], spread_by, hot_keys(questions, [key]))
+    asked = asked.select(key, "_salt", F.struct(*questions.columns).alias("row"))
+    in_order = (
+        copies.select(key, "_salt", "text")
+        .unionByName(asked, allowMissingColumns=True)
+        .repartition(key, "_salt")
+        .sortWithinPartitions(key, "_salt", F.isnotnull("row"))
+    )
+    split = evaluate_once(in_order, sentences=sentences("text")).select(
+        "row", words("row.question").alias("asked"), "sentences", F.transform("sentences", words).alias("words")
+    )
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = []
+            for asked_words, quotable, sentence_words in zip(*batch.columns[1:]):
+                if quotable.is_valid:
+                    index = _SentenceIndex(quotable.as_py(), sentence_words.values)
+                else:
+                    answers.append(index.best(asked_words.as_py()))
+            yield pa.record_batch({"row": batch["row"].drop_null(), "answer": pa.array(answers, pa.string())})
+
+    schema = split.select("row", F.lit(None).cast("string").alias("answer")).schema
+    return split.mapInArrow(answer, schema).select("row.*", "answer")
+
+
+class _SentenceIndex:
+    """The sentences of one text, by the words in them."""
+
+    def __init__(self, quotable: list[str], sentence_words: pa.ListArray):
+        self._sentences, self._numbers = quotable, defaultdict(set)
+        flat = sentence_words.flatten().to_numpy(zero_copy_only=False)
+        for word, number in zip(flat, sentence_words.value_parent_indices().to_numpy().tolist()):
+            self._numbers[word].add(number)
+        self._sentences_with = cache(lambda word: np.fromiter(self._numbers[word], np.intp))
+
+    def best(self, asked: list[str]) -> str | None:
+        found = [self._sentences_with(word) for word in set(asked) if word in self._numbers]
+        return self._sentences[np.bincount(np.concatenate(found)).argmax()] if found else None
+
+
 def call_model(prompts: DataFrame, load_model: ModelLoader) -> DataFrame:
     """Add ``answer`` and ``failure`` to rows with ``system_prompt``, ``prompt`` and ``temperature``.
 

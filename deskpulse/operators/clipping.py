@@ -2,99 +2,63 @@
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.numbers import is_finite
-from deskpulse.operators.joins import lookup_join
-from deskpulse.workspace import materialize, reusable
+from deskpulse.operators.skew import hot_keys, salt
+from deskpulse.workspace import materialize, scratch_folder, scratch_scope
 
-SUMMARY = "total bigint, kept bigint, passes int, mean double, stddev double, low double, high double"
-SUMMARY_COLUMNS = [field.split()[0] for field in SUMMARY.split(", ")]
-# A histogram of this many distinct values takes 320 KB, which one row holds easily.
-MAX_HISTOGRAM_VALUES = 20_000
 # A value that lies exactly on the limit stays, whichever way floating-point error falls.
 ERROR_MARGIN = 1 + 1e-12
 
 
-def sigma_clip(
-    rows: DataFrame, key: str, value: str, deviations: float, max_histogram_values: int = MAX_HISTOGRAM_VALUES
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, key: str, value: str, deviations: float) -> DataFrame:
     """Per key, drop finite values over ``deviations`` standard deviations from the mean until none is dropped.
 
     Gives ``total`` and ``kept`` counts, the ``passes`` that dropped something, and ``mean``, ``stddev``, ``low`` and
-    ``high`` of the kept values. A key with few distinct values, however many rows it has, is settled from its
-    histogram in one step. The other keys are clipped by repeated distributed aggregation.
+    ``high`` of the kept values. Each pass aggregates the distinct values of the keys that are not settled yet.
     """
     if deviations < 1:
         raise ValueError("Below one deviation, clipping can drop every value.")
-    limit = deviations * ERROR_MARGIN
-    values = rows.select(key, F.col(value).alias("value"))
-    counts = materialize(values.groupBy(key, "value").agg(F.count("*").alias("weight")))
-    wide_keys = (
-        counts.groupBy(key)
-        .agg(F.count("*").alias("distinct"), F.sum("weight").alias("total"))
-        .where(F.col("distinct") > max_histogram_values)
-        .drop("distinct")
-    )
-    if wide_keys.isEmpty():
-        return _clip_histograms(counts, key, limit)
-    wide_keys = materialize(wide_keys)
-    narrow = lookup_join(counts, wide_keys, [key], "value").where(F.isnull("total"))
-    wide = materialize(lookup_join(reusable(values), wide_keys, [key], "value", how="inner"))
-    return _clip_histograms(narrow, key, limit).unionByName(_clip_in_passes(wide, key, limit))
-
-
-def _clip_histogram(values: np.ndarray, weights: np.ndarray, limit: float) -> tuple:
-    order = np.argsort(values)
-    values, weights = values[order], weights[order]
-    total, passes = weights.sum(), 0
-    while True:
-        # Measured from the middle in units of half the range, values neither cancel out nor overflow when squared.
-        middle, unit = values[0] / 2 + values[-1] / 2, (values[-1] / 2 - values[0] / 2) or 1.0
-        scaled = (values - middle) / unit
-        kept = weights.sum()
-        mean = (scaled * weights).sum() / kept
-        stddev = math.sqrt(((scaled - mean) ** 2 * weights).sum() / kept)
-        stays = np.abs(scaled - mean) <= limit * stddev
-        if stays.all():
-            return total, kept, passes, middle + mean * unit, stddev * unit, values[0], values[-1]
-        values, weights, passes = values[stays], weights[stays], passes + 1
-
-
-def _clip_histograms(counts: DataFrame, key: str, limit: float) -> DataFrame:
-    @F.pandas_udf(SUMMARY)
-    def clip(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip_histogram(*pair, limit) for pair in zip(values, weights)], columns=SUMMARY_COLUMNS)
-
-    histograms = counts.groupBy(key).agg(F.collect_list(F.struct("value", "weight")).alias("bars"))
-    return histograms.select(key, clip("bars.value", "bars.weight").alias("summary")).select(key, "summary.*")
-
-
-def _clip_in_passes(values: DataFrame, key: str, limit: float) -> DataFrame:
-    """What a key keeps is always an interval, so only its bounds are rewritten from pass to pass."""
-    reach = F.col("stddev") * limit
-    floor, ceiling = F.greatest("low", F.col("mean") - reach), F.least("high", F.col("mean") + reach)
-    drops = is_finite(reach) & ((floor > F.col("low")) | (ceiling < F.col("high")))
-    kept, settled = values, []
-    while True:
-        summary = materialize(
-            kept.groupBy(key, "total").agg(
-                F.count("*").alias("kept"),
-                F.lit(len(settled)).alias("passes"),
-                F.avg("value").alias("mean"),
-                F.stddev_pop("value").alias("stddev"),
-                F.min("value").alias("low"),
-                F.max("value").alias("high"),
-            )
-        )
-        settled.append(summary.where(~drops))
-        bounds = summary.where(drops).select(key, floor.alias("floor"), ceiling.alias("ceiling"))
-        if bounds.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        kept = lookup_join(values, bounds, [key], "value", how="inner").where("value BETWEEN floor AND ceiling")
+
+    def stays(column: str) -> Column:
+        return F.abs(_scaled(column) - F.col("centre")) <= deviations * ERROR_MARGIN * F.col("spread")
+
+    def beside(bars: DataFrame, per_key: DataFrame) -> DataFrame:
+        salted, copied = salt(bars, per_key, [key], "value", hot)
+        return salted.join(copied, [key, "_salt"], "left")
+
+    folder, settled = scratch_folder(rows.sparkSession), []
+    with scratch_scope(rows.sparkSession):
+        bars = materialize(rows.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("weight")))
+        totals, hot = bars.groupBy(key).agg(F.sum("weight").alias("total")), hot_keys(bars, [key])
+        while not (settled and bars.isEmpty()):
+            ranges = bars.groupBy(key).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+            moments = materialize(_moments(beside(bars, ranges), key))
+            is_settled = stays("low") & stays("high")
+            settled.append(moments.where(is_settled).withColumn("passes", F.lit(len(settled))))
+            bars = materialize(beside(bars, moments).where(~is_settled & stays("value")).select(*bars.columns))
+        mean = (1 - F.col("centre")) * F.col("low") + F.col("centre") * F.col("high")
+        stddev = 2 * F.col("spread") * _half_range()
+        summary = totals.join(reduce(DataFrame.unionByName, settled), key).withColumns({"mean": mean, "stddev": stddev})
+        summary = summary.select(key, "total", "kept", "passes", "mean", "stddev", "low", "high")
+        return materialize(summary, folder=folder)
+
+
+def _half_range() -> Column:
+    return F.col("high") / 2 - F.col("low") / 2
+
+
+def _scaled(column: str) -> Column:
+    """From 0 at ``low`` to 1 at ``high``, so that values neither cancel out nor overflow when they are squared."""
+    return F.coalesce(F.try_divide(F.col(column) / 2 - F.col("low") / 2, _half_range()), F.lit(0.0))
+
+
+def _moments(bars: DataFrame, key: str) -> DataFrame:
+    """The count, mean and standard deviation of each key's scaled values."""
+    scaled, kept = _scaled("value"), F.sum("weight")
+    centre, mean_square = (F.sum(term * F.col("weight")) / kept for term in (scaled, scaled * scaled))
+    spread = F.sqrt(F.greatest(mean_square - centre * centre, F.lit(0.0)))
+    return bars.groupBy(key, "low", "high").agg(kept.alias("kept"), centre.alias("centre"), spread.alias("spread"))

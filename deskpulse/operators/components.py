@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.operators.joins import lookup_join
-from deskpulse.workspace import materialize, reusable
+from deskpulse.workspace import materialize, scratch_folder, scratch_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,10 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
-    links = materialize(links.distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(reusable(_large_star(links))))
-    return links
+    folder = scratch_folder(edges.sparkSession)
+    with scratch_scope(edges.sparkSession):
+        links = materialize(links.distinct())
+        while not _only_stars(links):
+            links = materialize(_small_star(materialize(_large_star(links))))
+        return materialize(links, folder=folder)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

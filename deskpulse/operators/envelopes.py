@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.payloads import Json
+from deskpulse.functions.payloads import Json, unparsed_reason
 from deskpulse.operators.rows import evaluate_once, spread, with_json
 
 # What identifies a record, and orders records by arrival.
@@ -18,7 +18,8 @@ def with_records(envelopes: DataFrame) -> DataFrame:
     """Add ``records``, an array of variants, and ``envelope_error``, which says why it is null."""
     rows, payload = with_json(spread(envelopes, costly=True), "payload")
     rows = evaluate_once(rows, records=payload["Records"].elements())
-    error = F.when(F.isnull("records"), F.when(payload.is_absent(), "malformed_batch").otherwise("no_records"))
+    reason = F.when(payload.is_absent(), unparsed_reason("payload", "malformed_batch")).otherwise("no_records")
+    error = F.when(F.isnull("records"), reason)
     return rows.select(*envelopes.columns, "records", error.alias("envelope_error"))
 
 

@@ -3,36 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import epoch_micros, seconds, time_slot
 from deskpulse.operators.ordered import quantile_slices, running
 from deskpulse.operators.rows import evaluate_once
-from deskpulse.session import shuffle_partitions
-from deskpulse.workspace import is_small, materialize, sample_for_statistics
-
-# Any key outside the 500 commonest has at most 0.2% of the rows.
-HOT_KEY_CANDIDATES = 500
-# A hot key is cut into pieces of a quarter of an average shuffle partition, so that hashing spreads them evenly.
-PIECES_PER_PARTITION = 4
-# Key hashes take 8 bytes each, so broadcasting this many takes a few megabytes.
-MAX_BROADCAST_KEYS = 500_000
-MIN_SLICE_SECONDS = 600
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key too common for one task, its hash and the number of pieces to cut it into.
+from deskpulse.operators.skew import hot_keys, salt
+from deskpulse.workspace import materialize
 
-    A frequent-items sketch of fixed size finds them, so no rows are shuffled.
-    """
-    top = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(HOT_KEY_CANDIDATES))
-    candidates, total = sample_for_statistics(rows).agg(top, F.count("*")).first()
-    piece_rows = math.ceil(total / (shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION))
-    return {key_hash: math.ceil(count / piece_rows) for key_hash, count in candidates if count > piece_rows}
+# A Bloom filter with one hash function. It takes 16 MiB, and lets 7% of other keys pass at ten million wanted ones.
+FILTER_BITS = 2**27
+MIN_SLICE_SECONDS = 600
 
 
 def lookup_join(
@@ -41,20 +28,17 @@ def lookup_join(
     """Fetch for each probe the row of ``table`` with its key.
 
     Probes of a hot key, the null key included, are salted by their column ``spread_by``, and only the table rows of
-    those keys are copied. Finding them reads large ``probes`` once more, so pass them through `reusable` if they
+    those keys are copied. Finding them reads ``probes`` once more, so pass them through `reusable` if they
     are costly. Whether ``table`` is small enough to broadcast is left to Spark's own size check.
     """
     if how == "inner":
         # In a real inner join Spark may broadcast the probes, and the task with the hot table row then gets them all.
         joined = lookup_join(probes, table.withColumn("_stored", F.lit(True)), keys, spread_by)
         return evaluate_once(joined, _found=F.col("_stored")).where("_found").drop("_stored", "_found")
-    hot = {} if is_small(probes) else hot_keys(probes, keys)
+    hot = hot_keys(probes, keys)
     if not hot:
         return probes.join(table, list(keys), "left")
-    pieces_by_hash = F.expr("map({})".format(", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in hot.items())))
-    pieces = F.coalesce(F.try_element_at(pieces_by_hash, F.xxhash64(*keys)), F.lit(1))
-    salted = probes.withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salted, copied = salt(probes, table, keys, spread_by, hot)
     return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
@@ -63,15 +47,24 @@ def restrict(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return table.join(wanted.select(*keys).distinct(), list(keys), "left_semi").select(*table.columns)
 
 
-def prune(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, rows of a large ``table`` that cannot match a small ``wanted``, such as a micro-batch.
+def prefilter(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows of ``table`` whose key is not in ``wanted``, without a shuffle, by a Bloom filter of fixed size.
 
-    This only saves work for a later join: if ``wanted`` has too many rows to broadcast, all of ``table`` is returned.
+    For rows that are too wide to shuffle and too costly to process in vain. An exact join has to follow.
     """
-    if is_small(table) or wanted.count() > MAX_BROADCAST_KEYS:
-        return table
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    bit = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    in_word = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
+    filled = wanted.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(in_word)).toArrow()
+    shipped = table.sparkSession.sparkContext.broadcast([column.to_numpy() for column in filled.columns])
+
+    @F.arrow_udf("boolean")
+    def is_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = np.zeros(FILTER_BITS // 64, np.int64)
+        np.put(words, *shipped.value)
+        for bits in map(np.asarray, batches):
+            yield pa.array(words[bits // 64] >> (bits % 64) & 1 == 1)
+
+    return table.where(is_set(bit))
 
 
 def asof_join(

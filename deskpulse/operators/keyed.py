@@ -36,10 +36,18 @@ def keyed_upsert(stored: DataFrame, writes: DataFrame, keys: Sequence[str], vers
     return latest_per_key(stored.unionByName(writes, allowMissingColumns=True), keys, version)
 
 
-def first_writes(stored: DataFrame, writes: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
+def first_writes(stored: DataFrame, writes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The first of the ``writes`` to each key that ``stored`` does not hold."""
     known_first = writes.unionByName(stored.select(*keys), allowMissingColumns=True)
-    return earliest_per_key(known_first, keys, [seq]).where(F.isnotnull(seq))
+    return earliest_per_key(known_first, keys, version).where(F.isnotnull(version[0]))
+
+
+def earliest_and_latest(rows: DataFrame, keys: Sequence[str], counter: str) -> DataFrame:
+    """The other columns of each key's ``earliest`` and ``latest`` row, as two structs, from a single shuffle."""
+    values = [name for name in rows.columns if name not in keys]
+    order = F.coalesce(counter, F.lit(_LOWEST_VERSION))
+    ends = (F.struct(*(pick(name, order).alias(name) for name in values)) for pick in (F.min_by, F.max_by))
+    return rows.groupBy(*keys).agg(*ends).toDF(*keys, "earliest", "latest")
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str], latest: bool) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import seconds, time_slot
+from deskpulse.operators.skew import hot_keys
 from deskpulse.session import shuffle_partitions
-from deskpulse.workspace import sample_for_statistics
+from deskpulse.workspace import reusable, sample_for_statistics
 
 Aggregate = Callable[[str], Column]
 
@@ -31,6 +32,7 @@ def quantile_slices(rows: DataFrame, *order: Column | str) -> Column:
     slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     position = F.array(*order).cast("array<bigint>")
     candidates = sample_for_statistics(rows).select(position.alias("position"))
+    candidates = candidates.where(F.forall("position", F.isnotnull))
     drawn = candidates.orderBy(F.xxhash64("position")).take(slices * SAMPLED_ROWS_PER_SLICE)
     quantiles = sorted(row.position for row in drawn)[::SAMPLED_ROWS_PER_SLICE]
     bounds = F.parse_json(F.lit(json.dumps(quantiles))).cast("array<array<bigint>>")
@@ -125,16 +127,29 @@ def sessionize(
 
 
 def change_feed(
-    stored: DataFrame, writes: DataFrame, keys: Sequence[str], values: Sequence[str], seq: str, slice_by: Column
+    stored: DataFrame, writes: DataFrame, keys: Sequence[str], values: Sequence[str], seq: str
 ) -> DataFrame:
     """The writes that change a keyed table, in ``event_name`` ``INSERT`` for a new key and else ``MODIFY``.
 
-    A write that repeats the key's values gives no row. ``slice_by`` must put a null ``seq`` into the first slice.
+    A write that repeats the key's values gives no row. Each write is compared with the one before it, and the first
+    with the stored row. Only hot keys are sliced; all others are shuffled once, for both comparisons.
     """
-    log = writes.select(seq, *keys, *values).unionByName(stored.select(*keys, *values), allowMissingColumns=True)
-    image, before = F.struct(*values), F.col("_before")
-    return (
-        over_previous(log, keys, slice_by, [seq], 1, _before=F.last(image))
-        .where(F.isnotnull(seq) & ~image.eqNullSafe(before))
-        .select(seq, F.when(before.isNull(), "INSERT").otherwise("MODIFY").alias("event_name"), *keys, *values)
-    )
+    image, writes = F.struct(*values), reusable(writes.select(seq, *keys, *values))
+    images = stored.select(*keys, image.alias("_stored"))
+
+    def changes(paired: DataFrame) -> DataFrame:
+        before = F.coalesce("_before", "_stored")
+        event = F.when(before.isNull(), "INSERT").otherwise("MODIFY")
+        return paired.where(~image.eqNullSafe(before)).select(seq, event.alias("event_name"), *keys, *values)
+
+    hot = list(hot_keys(writes, keys))
+    is_hot = F.xxhash64(*keys).isin(hot)
+    usual = writes.where(~is_hot).withColumn("_before", F.lag(image).over(Window.partitionBy(*keys).orderBy(seq)))
+    paired = usual.join(images, list(keys), "left")
+    if not hot:
+        return changes(paired)
+    busy = writes.where(is_hot)
+    sliced = reusable(over_previous(busy, keys, quantile_slices(busy, seq), [seq], 1, _before=F.last(image)))
+    firsts = sliced.where(F.isnull("_before")).join(images.where(is_hot), list(keys), "left")
+    later = sliced.where(F.isnotnull("_before"))
+    return changes(paired.unionByName(firsts).unionByName(later, allowMissingColumns=True))

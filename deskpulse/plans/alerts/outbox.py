@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ids import stable_uuid
+from deskpulse.functions.payloads import unparsed_reason
 from deskpulse.operators.ordered import sessionize
 from deskpulse.operators.rows import accepted, if_accepted, with_error
 from deskpulse.plans.gateway.requests import (
@@ -19,6 +20,7 @@ from deskpulse.plans.gateway.requests import (
     status_code,
     store_requests,
 )
+from deskpulse.sinks.partitions import by_week
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import read_table
 from deskpulse.workspace import scratch_folder
@@ -42,14 +44,16 @@ def topic_folder(topic: str) -> str:
 
 def outbox_table(spark: SparkSession, output: str, topic: str) -> Table:
     """The alerts published to ``topic``. Rows are only ever added."""
-    return Table(spark, f"{output}/outbox/{topic_folder(topic)}", _SCHEMA, keys=["request_id"])
+    path = f"{output}/outbox/{topic_folder(topic)}"
+    return Table(spark, path, _SCHEMA, keys=["request_id"], partition=by_week("received_at"))
 
 
 def compose_alerts(requests: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Each alert request, copies included, with either its alert or its ``error``. No body means all defaults."""
     rows, body = parse_requests(requests, [ALERT], F.coalesce("body", F.lit("{}")))
     subject = body["subject"]
-    error = F.when(body.is_absent(), "malformed").when(~(subject.is_string() | subject.is_absent()), "bad_subject")
+    has_usable_subject = subject.is_string() | subject.is_absent()
+    error = F.when(body.is_absent(), unparsed_reason("body")).when(~has_usable_subject, "bad_subject")
     alert = if_accepted(
         topic=F.lit(topic),
         subject=F.substring(subject.text(DEFAULT_SUBJECT), 1, MAX_SUBJECT_LENGTH),

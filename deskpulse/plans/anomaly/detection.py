@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from deskpulse.models.forest import SAMPLE_SIZE, TREES, Forest, ForestStore, calibrate, fit_forest, score_rows
 from deskpulse.operators.envelopes import RECORD_KEYS
-from deskpulse.operators.keyed import first_writes
+from deskpulse.operators.keyed import earliest_and_latest, first_writes
 from deskpulse.operators.rows import accepted, refused
 from deskpulse.plans.anomaly.alerts import with_alerts
 from deskpulse.plans.telemetry.changes import INSERT, SKIPPED_SCHEMA, change_features, change_records
 from deskpulse.plans.telemetry.history import READING_KEYS, READING_VALUES, vitals_table, vitals_writes
 from deskpulse.plans.telemetry.intake import VITALS, check_deliveries, quarantine_table
-from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import SCHEMAS, read_table
 from deskpulse.workspace import materialize, scratch_folder, side_by_side
@@ -60,7 +59,7 @@ def current_forest(store: ForestStore, stored: DataFrame) -> Forest:
 
 def new_readings(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """The first write of each key that ``stored`` lacks."""
-    return first_writes(stored, writes.select(*READING_KEYS, "seq", "sent_at", *READING_VALUES), READING_KEYS, "seq")
+    return first_writes(stored, writes.select(*READING_KEYS, "seq", "sent_at", *READING_VALUES), READING_KEYS, ["seq"])
 
 
 def score_readings(readings: DataFrame, forest: Forest) -> DataFrame:
@@ -138,17 +137,29 @@ def vitals_anomaly_detection(
     output = output or scratch_folder(spark)
     stored = read_table(spark, source, "vitals_history")
     deliveries = check_deliveries(read_table(spark, source, "telemetry_messages"), VITALS)
-    checked, forest = side_by_side(
-        spark, lambda: materialize(deliveries), lambda: current_forest(forest_store(spark, output, model), stored)
-    )
+    history, quarantine = vitals_table(spark, source, output), quarantine_table(spark, output)
     scores = Table(spark, f"{output}/reading_scores", f"{SCORED_READING}, model_version int", keys=READING_KEYS)
 
+    def merge() -> DataFrame:
+        checked = materialize(deliveries)
+        quarantine.insert_new(refused(checked))
+        log = accepted(checked).select(*stored.columns, "seq").unionByName(stored, allowMissingColumns=True)
+        return materialize(earliest_and_latest(log, READING_KEYS, "seq"))
+
     def detect() -> None:
-        scores.insert_new(score_readings(new_readings(stored, accepted(checked)), forest))
+        new = merged.select(*READING_KEYS, "earliest.*").where(F.isnotnull("seq"))
+        scores.insert_new(score_readings(new, forest))
         alert_log(spark, output).insert_new(with_alerts(scores.read()).where("alert"))
 
-    history, quarantine = vitals_table(spark, source, output), quarantine_table(spark, output)
-    side_by_side(spark, detect, lambda: write_checked(checked, history.upsert, quarantine.insert_new))
+    def store() -> None:
+        latest = merged.select(*READING_KEYS, "latest.*")
+        if history.is_written():
+            history.upsert(latest.where(F.isnotnull("seq")))
+        else:
+            history.replace(latest)
+
+    merged, forest = side_by_side(spark, merge, lambda: current_forest(forest_store(spark, output, model), stored))
+    side_by_side(spark, detect, store)
     return with_alerts(scores.read()).drop("alert_text", "model_version")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.text import SENTENCE_BREAK
 from deskpulse.models.language import LanguageModel, ModelLoader, call_model
 from deskpulse.operators.joins import lookup_join
+from deskpulse.plans.documents.parsing import document_store
 from deskpulse.plans.documents.prompts import ASSISTANTS, with_prompts
 from deskpulse.plans.documents.questions import PROMPT_KEYS, read_questions, with_documents
 from deskpulse.sinks.tables import Table
@@ -67,15 +68,17 @@ def generated_answers(
     source: str,
     output: str | None = None,
     *,
+    store: str | None = None,
     model: ModelLoader = load_quoting_model,
     calls_per_commit: int = 1_000_000,
 ) -> DataFrame:
     """Run a language model over all staff and customer prompts, resuming where an earlier run in ``output`` stopped.
 
-    Returns each question that has a document, with its answer or the failure of its call.
+    Returns each question that has a document in ``store``, by default ``output``, with its answer or its failure.
     """
     questions = reusable(read_questions(read_table(spark, source, "api_requests")))
-    calls = call_log(spark, output or scratch_folder(spark))
-    generate_missing(questions, read_table(spark, source, "parsed_documents"), calls, model, calls_per_commit)
+    output = output or scratch_folder(spark)
+    calls, documents = call_log(spark, output), document_store(spark, source, store or output).read()
+    generate_missing(questions, documents, calls, model, calls_per_commit)
     answered = lookup_join(questions, calls.read(), PROMPT_KEYS, spread_by="request_id", how="inner")
     return answered.select("request_id", "route", "document_id", "answer", "failure")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from deskpulse.functions.ids import stable_uuid
 from deskpulse.functions.numbers import floor_div, is_finite
 from deskpulse.functions.text import form_decode, strip
-from deskpulse.operators.joins import lookup_join, prune
-from deskpulse.operators.rows import accepted, if_accepted, refused
+from deskpulse.operators.joins import lookup_join
+from deskpulse.operators.rows import accepted, if_accepted
 from deskpulse.plans.uploads.events import announced_files
+from deskpulse.sinks.partitions import by_hash, gathered
+from deskpulse.sinks.routing import track_failures
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import SCHEMAS, read_table
 from deskpulse.workspace import materialize, reusable, scratch_folder, side_by_side
@@ -27,7 +29,8 @@ def document_store(spark: SparkSession, source: str, output: str) -> Table:
     """All documents: the earlier ones in ``source``, and new ones with the ``envelope_id`` that announced them."""
     schema = f"{SCHEMAS['parsed_documents']}, envelope_id bigint"
     earlier = read_table(spark, source, "parsed_documents")
-    return Table(spark, f"{output}/documents", schema, keys=["document_id"], initial=earlier)
+    store = Table(spark, f"{output}/documents", schema, keys=["document_id"], initial=earlier)
+    return by_hash(store, store.keys, expected=earlier)
 
 
 def stored_id() -> Column:
@@ -36,7 +39,7 @@ def stored_id() -> Column:
 
 
 def failed_uploads(spark: SparkSession, output: str) -> Table:
-    """Notifications that have failed to give a document, with the latest reason."""
+    """Notifications that have not given a document yet, with the latest reason."""
     schema = "envelope_id bigint, bucket_name string, filename string, error string, payload string"
     return Table(spark, f"{output}/failed_uploads", schema, keys=["envelope_id"])
 
@@ -78,7 +81,7 @@ def parse_uploads(scans: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     scans = reusable(scans)
     return (
-        lookup_join(scans, stitch_lines(prune(blocks, scans, FILE_KEYS)), FILE_KEYS, spread_by="envelope_id")
+        lookup_join(scans, stitch_lines(blocks), FILE_KEYS, spread_by="envelope_id")
         .withColumn("error", error)
         .select("envelope_id", *FILE_KEYS, "payload", "error", *document)
     )
@@ -88,11 +91,17 @@ def store_uploads(scans: DataFrame, blocks: DataFrame, source: str, output: str,
     """Parse ``scans`` into `document_store` and `failed_uploads`. Returns the outcome of each."""
     spark = scans.sparkSession
     parsed = materialize(parse_uploads(scans, blocks))
-    side_by_side(
-        spark,
-        lambda: document_store(spark, source, output).upsert(accepted(parsed), label),
-        lambda: failed_uploads(spark, output).upsert(refused(parsed), label),
-    )
+    store = document_store(spark, source, output)
+
+    def add_documents() -> None:
+        documents = accepted(parsed).select(*store.read().columns)
+        if store.is_written():
+            store.upsert(gathered(documents, store), label)
+        else:
+            earlier = store.read().join(documents, "document_id", "left_anti")
+            store.replace(gathered(earlier.unionByName(documents), store), label)
+
+    side_by_side(spark, add_documents, lambda: track_failures(failed_uploads(spark, output), parsed, label))
     return parsed
 
 

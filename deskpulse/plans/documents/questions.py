@@ -1,4 +1,8 @@
-"""Answers questions from the one stored document that each names."""
+"""Answers questions from the one stored document that each names.
+
+Documents come from the store that parsing keeps in the folder ``store``, by default the job's own ``output``. Until
+something has been parsed into it, that is the input table ``parsed_documents``.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.models.language import ModelLoader, call_model, quote_best_sentence
-from deskpulse.operators.joins import lookup_join, prune
-from deskpulse.operators.rows import accepted, spread
+from deskpulse.models.language import ModelLoader, call_model, quote_answers, quote_best_sentence
+from deskpulse.operators.joins import lookup_join
+from deskpulse.operators.rows import accepted, refused, spread
 from deskpulse.plans.documents.parsing import document_parse, document_store, stored_id
 from deskpulse.plans.documents.prompts import (
     ASSISTANTS,
@@ -31,7 +35,7 @@ from deskpulse.plans.gateway.requests import (
 )
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import read_table
-from deskpulse.workspace import reusable, scratch_folder
+from deskpulse.workspace import materialize, reusable, scratch_folder
 
 # What stands in a prompt for a question that is absent or null.
 NO_QUESTION = "None"
@@ -79,36 +83,53 @@ def check_questions(questions: DataFrame, documents: DataFrame) -> DataFrame:
 def answer_questions(questions: DataFrame, documents: DataFrame, model: ModelLoader | None = None) -> DataFrame:
     """Add ``answer`` or ``error``. Without a ``model``, the answer is a sentence quoted from the document.
 
-    Each distinct question about a document is answered once, however many people ask it.
+    A model gets each distinct question about a document once, however many people ask it.
     """
-    questions = reusable(questions)
-    documents = prune(documents, questions, ["document_id"])
-    checked = reusable(check_questions(questions, documents))
-    asked = reusable(accepted(checked).select(*PROMPT_KEYS).distinct())
-    prompts = with_prompts(with_documents(spread(asked, PROMPT_KEYS, costly=True), documents, spread_by="question"))
+    checked = materialize(check_questions(questions, documents))
     if model is None:
+        texts = documents.select("document_id", F.col("extracted_text").alias("text"))
         fallback = per_assistant(lambda assistant: F.lit(assistant.fallback))
-        answered = quote_best_sentence(prompts, "extracted_text", F.col("question"), fallback)
-    else:
-        answered = call_model(prompts, model)
-    replied = lookup_join(checked, answered.select(*PROMPT_KEYS, "answer"), PROMPT_KEYS, spread_by="request_id")
+        quoted = quote_answers(accepted(checked), texts, "document_id", spread_by="request_id")
+        answered = quoted.withColumn("answer", F.coalesce("answer", fallback))
+        return answered.unionByName(refused(checked), allowMissingColumns=True)
+    asked = materialize(accepted(checked).select(*PROMPT_KEYS).distinct())
+    prompts = with_prompts(with_documents(spread(asked, PROMPT_KEYS, costly=True), documents, spread_by="question"))
+    answers = call_model(prompts, model).select(*PROMPT_KEYS, "answer")
+    replied = lookup_join(checked, answers, PROMPT_KEYS, spread_by="request_id")
     error = F.coalesce("error", F.when(F.isnull("answer"), "model_failed"))
     return replied.select(*questions.columns, error.alias("error"), "answer")
 
 
+def store_answers(requests: DataFrame, documents: DataFrame, output: str, model: ModelLoader | None) -> DataFrame:
+    """Answer the questions among ``requests`` into `answer_table`. Returns that table."""
+    answers = answer_table(requests.sparkSession, output)
+    answers.upsert(answer_questions(read_questions(requests), documents, model).select("*", status_code()))
+    return answers.read()
+
+
 def copilot_answers(
-    spark: SparkSession, source: str, output: str | None = None, *, model: ModelLoader | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    store: str | None = None,
+    model: ModelLoader | None = None,
 ) -> DataFrame:
     """Answer staff questions into ``answers``, by a supplied ``model`` or else by quoting the document.
 
     One row per question: 200 with an answer, 404 for an unknown document, and 500 if the request names no document, the
     document has no text or the model fails.
     """
-    return _store_answers(spark, source, output, COPILOT, model).drop("route", "error")
+    return _answer_route(spark, source, output, store, COPILOT, model).drop("route", "error")
 
 
 def customer_bot_answers(
-    spark: SparkSession, source: str, output: str | None = None, *, model: ModelLoader | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    store: str | None = None,
+    model: ModelLoader | None = None,
 ) -> DataFrame:
     """Answer customer questions into ``answers``.
 
@@ -117,7 +138,7 @@ def customer_bot_answers(
     """
     status = F.col("status_code")
     reply = F.when(status == OK, F.col("answer")).when(status == NOT_FOUND, CUSTOMER_NOT_FOUND).otherwise(OPAQUE_ERROR)
-    return _store_answers(spark, source, output, BOT, model).select("request_id", status, reply.alias("reply"))
+    return _answer_route(spark, source, output, store, BOT, model).select("request_id", status, reply.alias("reply"))
 
 
 def copilot_prompt_build(spark: SparkSession, source: str) -> DataFrame:
@@ -136,17 +157,45 @@ def guarded_prompt_build(spark: SparkSession, source: str) -> DataFrame:
     return _prompts(spark, source, BOT)
 
 
+def document_parse_and_answer(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    questions: str | None = None,
+    store: str | None = None,
+    model: ModelLoader | None = None,
+) -> DataFrame:
+    """Bring the document store up to date, then answer staff and customer questions from it, new uploads included.
+
+    Requests are read from the folder ``questions``, by default ``source``. Returns ``answers``.
+    """
+    output = output or scratch_folder(spark)
+    document_parse(spark, source, store or output)
+    documents = document_store(spark, source, store or output).read()
+    return store_answers(read_table(spark, questions or source, "api_requests"), documents, output, model)
+
+
 def document_parse_and_ask(
-    spark: SparkSession, source: str, output: str | None = None, *, question: str = "How long is the refund period?"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    question: str = "How long is the refund period?",
+    model: ModelLoader | None = None,
 ) -> DataFrame:
     """Bring the document store up to date, then answer one question from every document into ``document_answers``.
 
-    One row per document with text: earlier ones by ``stored_id``, newly parsed ones by ``envelope_id``.
+    One row per document with text: earlier ones by ``stored_id``, newly parsed ones by ``envelope_id``. A supplied
+    ``model`` gets the staff prompt, and where it fails the answer is null.
     """
     output = output or scratch_folder(spark)
     document_parse(spark, source, output)
     documents = spread(document_store(spark, source, output).read().where(F.isnotnull("extracted_text")), costly=True)
     answered = quote_best_sentence(documents, "extracted_text", F.lit(question), F.lit(STAFF_FALLBACK))
+    if model is not None:
+        asked = answered.drop("answer").withColumns({"route": F.lit(COPILOT), "question": F.lit(question)})
+        answered = call_model(with_prompts(asked), model)
     schema = "stored_id string, envelope_id bigint, filename string, shared_words int, answer string"
     answers = Table(spark, f"{output}/document_answers", schema)
     answers.replace(answered.select("*", stored_id()))
@@ -159,11 +208,10 @@ def _prompts(spark: SparkSession, source: str, route: str) -> DataFrame:
     return prompts.select("request_id", "document_id", "system_prompt", "prompt", "temperature")
 
 
-def _store_answers(
-    spark: SparkSession, source: str, output: str | None, route: str, model: ModelLoader | None
+def _answer_route(
+    spark: SparkSession, source: str, output: str | None, store: str | None, route: str, model: ModelLoader | None
 ) -> DataFrame:
-    questions = read_questions(read_table(spark, source, "api_requests"), [route])
-    answered = answer_questions(questions, read_table(spark, source, "parsed_documents"), model)
-    answers = answer_table(spark, output or scratch_folder(spark))
-    answers.upsert(answered.select("*", status_code()))
-    return on_routes(answers.read(), [route])
+    output = output or scratch_folder(spark)
+    requests = on_routes(read_table(spark, source, "api_requests"), [route])
+    documents = document_store(spark, source, store or output).read()
+    return on_routes(store_answers(requests, documents, output, model), [route])

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.text import fill_template
-from deskpulse.operators.joins import lookup_join, prune
+from deskpulse.functions.text import fill_template, strict_utf8
+from deskpulse.operators.joins import lookup_join, restrict
 from deskpulse.operators.keyed import latest_per_key
 from deskpulse.operators.rows import accepted, if_accepted, refused
 from deskpulse.plans.feedback.classifiers import CONFIDENCES, Classifier, choose_classifier, classify_files
 from deskpulse.plans.uploads.events import announced_files
+from deskpulse.sinks.routing import track_failures
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import read_table
-from deskpulse.workspace import materialize, reusable, scratch_folder, side_by_side
+from deskpulse.workspace import materialize, scratch_folder, side_by_side
 
 CONSUMER = "feedback"
 OBJECT_KEYS = ["bucket_name", "object_key"]
+UPLOAD_ORDER = ["created_at", "object_id"]
 RESULT_NAME = "result-{key}.json"
 RESULT_SCHEMA = """
     result_key string, original_file string, sentiment string,
@@ -34,26 +38,42 @@ def with_nested_scores(results: DataFrame) -> DataFrame:
     return results.withColumn("scores", F.struct(*(F.col(name).alias(name.title()) for name in CONFIDENCES)))
 
 
+def flat_scores(names: Sequence[str] = CONFIDENCES) -> list[Column]:
+    """The confidences of a JSON result as columns of their own."""
+    return [F.col("scores")[name.title()].alias(name) for name in names]
+
+
+def file_results(classified: DataFrame) -> DataFrame:
+    """Add the fields of a JSON result to the readable ones of some classified files."""
+    key = F.col("object_key")
+    named = classified.withColumns({"original_file": key, "result_key": result_key(key)})
+    return with_nested_scores(named.where(F.isnotnull("sentiment")))
+
+
 def result_table(spark: SparkSession, output: str) -> Table:
-    """JSON results, one record per ``result_key``; the later event wins."""
-    schema = f"{RESULT_SCHEMA}, envelope_id bigint"
+    """JSON results, one record per ``result_key``; the later event wins. Backfilled results have no event."""
+    schema = f"{RESULT_SCHEMA}, envelope_id bigint, object_id bigint"
     return Table(spark, f"{output}/feedback_results", schema, ["result_key"], ["envelope_id"], format="json")
 
 
 def failed_events(spark: SparkSession, output: str) -> Table:
-    """Notifications that have failed to give a result, with the latest reason."""
+    """Notifications that have not given a result yet, with the latest reason."""
     schema = "envelope_id bigint, bucket_name string, original_file string, error string, payload string"
     return Table(spark, f"{output}/failed_feedback", schema, keys=["envelope_id"])
 
 
-def analyse_events(events: DataFrame, objects: DataFrame, classifier: Classifier) -> DataFrame:
-    """Each feedback event with either its file's sentiment or its ``error``.
+def announced_feedback(events: DataFrame) -> DataFrame:
+    """One row per notification of a feedback file. Its ``object_key`` is taken as sent, without decoding."""
+    return announced_files(events, CONSUMER).withColumnRenamed("raw_key", "object_key")
 
-    Keys are looked up as sent, without decoding. Files are classified where they lie, so no content is shuffled.
+
+def analyse_events(announced: DataFrame, objects: DataFrame, classifier: Classifier) -> DataFrame:
+    """Each of the `announced_feedback` with either its file's sentiment or its ``error``.
+
+    The classifier sees only announced files, each once however often it is announced.
     """
-    announced = reusable(announced_files(events, CONSUMER).withColumnRenamed("raw_key", "object_key"))
-    classified = classify_files(prune(objects.drop("label"), announced, OBJECT_KEYS), classifier)
-    newest = latest_per_key(classified, OBJECT_KEYS, ["created_at", "object_id"])
+    classified = classify_files(restrict(objects.drop("label"), announced, OBJECT_KEYS), classifier)
+    newest = latest_per_key(classified, OBJECT_KEYS, UPLOAD_ORDER)
     error = (
         F.when(F.isnull("object_key"), "bad_event")
         .when(F.isnull("object_id"), "not_found")
@@ -66,6 +86,7 @@ def analyse_events(events: DataFrame, objects: DataFrame, classifier: Classifier
             "envelope_id",
             "bucket_name",
             "payload",
+            "object_id",
             F.col("object_key").alias("original_file"),
             "error",
             *if_accepted(result_key=result_key(F.col("object_key"))),
@@ -74,6 +95,17 @@ def analyse_events(events: DataFrame, objects: DataFrame, classifier: Classifier
     )
 
 
+def store_results(analysed: DataFrame, output: str, label: str = "") -> DataFrame:
+    """Put the outcomes of `analyse_events` into `result_table` and `failed_events`, and return them."""
+    spark, outcomes = analysed.sparkSession, materialize(analysed)
+    side_by_side(
+        spark,
+        lambda: result_table(spark, output).upsert(with_nested_scores(accepted(outcomes)), label),
+        lambda: track_failures(failed_events(spark, output), outcomes, label),
+    )
+    return outcomes
+
+
 def feedback_sentiment(
     spark: SparkSession, source: str, output: str | None = None, *, model: str | Classifier | None = None
 ) -> DataFrame:
@@ -81,12 +113,34 @@ def feedback_sentiment(
 
     Keeps ``feedback_results`` and ``failed_feedback``. Returns each event's outcome.
     """
+    announced = materialize(announced_feedback(read_table(spark, source, "object_events")))
+    analysed = analyse_events(announced, read_table(spark, source, "feedback_objects"), choose_classifier(spark, model))
+    return store_results(analysed, output or scratch_folder(spark)).drop("bucket_name", "payload", "object_id")
+
+
+def feedback_backfill(
+    spark: SparkSession, source: str, output: str | None = None, *, model: str | Classifier | None = None
+) -> DataFrame:
+    """Add a result to ``feedback_results`` for every key with a readable file that no notification has brought one.
+
+    Existing results stay as they are; a store that does not exist yet is first filled from the notifications. Of
+    several files under one key the newest readable one counts. Unreadable files without a result are listed in
+    ``unreadable_feedback``. Returns the store, with each result's ``origin``.
+    """
     output = output or scratch_folder(spark)
-    events, objects = read_table(spark, source, "object_events"), read_table(spark, source, "feedback_objects")
-    analysed = materialize(analyse_events(events, objects, choose_classifier(spark, model)))
+    results = result_table(spark, output)
+    if not results.is_written():
+        feedback_sentiment(spark, source, output, model=model)
+    files = read_table(spark, source, "feedback_objects").drop("label")
+    error = F.when(F.isnull("content"), "no_content").when(F.isnull(strict_utf8(F.col("content"))), "invalid_utf8")
+    checked = files.withColumns({"result_key": result_key(F.col("object_key")), "error": error})
+    missed = materialize(results.missing(checked))
+    newest = latest_per_key(accepted(missed), ["result_key"], UPLOAD_ORDER).withColumn("envelope_id", F.lit(None))
+    schema = "object_id bigint, bucket_name string, object_key string, error string"
     side_by_side(
         spark,
-        lambda: result_table(spark, output).upsert(with_nested_scores(accepted(analysed))),
-        lambda: failed_events(spark, output).upsert(refused(analysed)),
+        lambda: results.upsert(file_results(classify_files(newest, choose_classifier(spark, model)))),
+        lambda: Table(spark, f"{output}/unreadable_feedback", schema, ["object_id"]).insert_new(refused(missed)),
     )
-    return analysed.drop("bucket_name", "payload")
+    origin = F.when(F.isnull("envelope_id"), "backfill").otherwise("event").alias("origin")
+    return results.read().select("result_key", "original_file", "object_id", origin, "sentiment", *flat_scores())

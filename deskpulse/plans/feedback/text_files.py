@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.text import strict_utf8
-from deskpulse.sources.files import list_files, read_files
+from deskpulse.sources.files import scan_folder
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -18,6 +18,9 @@ def decode_files(files: DataFrame) -> DataFrame:
     ).withColumn("error", error)
 
 
-def text_folder_scan(spark: SparkSession, source: str) -> DataFrame:
-    """Read every file below ``source``, whose subfolders are buckets, as strict UTF-8. No file fails the scan."""
-    return decode_files(read_files(list_files(spark, source), source))
+def text_folder_scan(spark: SparkSession, source: str, *, exclude: str | None = None) -> DataFrame:
+    """Read every file below ``source``, whose subfolders are buckets, as strict UTF-8. No bad file fails the scan.
+
+    No name is special. To leave some out, such as checksum files, give a regular expression for paths to ``exclude``.
+    """
+    return decode_files(scan_folder(spark, source, exclude))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.payloads import json_object
 from deskpulse.functions.times import start_of_hour
 from deskpulse.plans.alerts.outbox import compose_alerts
 from deskpulse.plans.documents.prompts import per_assistant
@@ -38,7 +39,7 @@ def outcomes(requests: DataFrame, questions: DataFrame) -> DataFrame:
     """One row per request of a known route. ``questions`` are the checked questions, with their ``answer``."""
 
     def replying(checked: DataFrame, **members: Column) -> DataFrame:
-        return checked.select("request_id", "route", "received_at", "error", _json_object(**members).alias("reply"))
+        return checked.select("request_id", "route", "received_at", "error", json_object(**members).alias("reply"))
 
     tickets, alerts, searches = (once(check(requests)) for check in (check_tickets, compose_alerts, check_searches))
     parts = [
@@ -48,7 +49,7 @@ def outcomes(requests: DataFrame, questions: DataFrame) -> DataFrame:
         replying(questions, answer=F.col("answer")),
     ]
     route, status = F.col("route"), F.col("status_code")
-    failure = _json_object(error=F.when(route.isin(*PUBLIC_ROUTES), OPAQUE_ERROR).otherwise(F.col("error")))
+    failure = json_object(error=F.when(route.isin(*PUBLIC_ROUTES), OPAQUE_ERROR).otherwise(F.col("error")))
     not_found = per_assistant(lambda assistant: F.lit(json.dumps(assistant.not_found)))
     body = F.when(status == OK, F.col("reply")).when(status == NOT_FOUND, not_found).otherwise(failure)
     gateway_code = F.when((route == PORTAL) & (status != OK), BAD_REQUEST).otherwise(status)
@@ -89,7 +90,3 @@ def request_error_rates(spark: SparkSession, source: str) -> DataFrame:
             (F.count_if(status != OK) / F.count("*")).alias("error_rate"),
         )
     )
-
-
-def _json_object(**members: Column) -> Column:
-    return F.to_json(F.struct(*(value.alias(name) for name, value in members.items())), {"ignoreNullFields": "false"})

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.numbers import is_finite, percentiles
-from deskpulse.functions.times import time_slot
+from deskpulse.functions.times import epoch_micros
 from deskpulse.models.kmeans import fit_kmeans
 from deskpulse.operators.clipping import sigma_clip
 from deskpulse.operators.joins import asof_join
 from deskpulse.operators.keyed import top_per_key
-from deskpulse.operators.ordered import over_previous, sessionize
+from deskpulse.operators.ordered import over_previous, quantile_slices, sessionize
 from deskpulse.operators.rows import literal_rows
 from deskpulse.plans.telemetry.history import (
     READING_KEYS,
@@ -23,7 +23,7 @@ from deskpulse.plans.telemetry.history import (
 )
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import read_table
-from deskpulse.workspace import scratch_folder
+from deskpulse.workspace import reusable, scratch_folder
 
 _ZONES_SCHEMA = "zone int, centre_hr double, centre_pace double, scale_hr double, scale_pace double"
 
@@ -43,10 +43,11 @@ def workouts(readings: DataFrame, gap_seconds: int) -> DataFrame:
 
 def rolling_deviation(readings: DataFrame, baseline_size: int) -> DataFrame:
     """Each timed reading's heart rate against the mean of the athlete's ``baseline_size`` readings before it."""
+    readings = reusable(readings)
     compared = over_previous(
         readings,
         keys=["athlete_id"],
-        slice_by=time_slot(F.col("reading_time"), 600),
+        slice_by=quantile_slices(readings, epoch_micros(F.col("reading_time"))),
         order=["reading_time", "reading_ts"],
         count=baseline_size,
         baseline_count=F.count("hr"),

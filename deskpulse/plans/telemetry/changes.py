@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.logic import any_of
 from deskpulse.functions.numbers import parse_decimal
 from deskpulse.operators.envelopes import RECORD_KEYS, unnest_records
-from deskpulse.operators.ordered import change_feed, quantile_slices
+from deskpulse.operators.ordered import change_feed
 from deskpulse.operators.rows import evaluate_once, if_accepted
 from deskpulse.plans.telemetry.history import READING_KEYS, READING_VALUES, vitals_writes
 from deskpulse.sinks.routing import write_checked
@@ -58,8 +58,7 @@ def vitals_change_feed(spark: SparkSession, source: str) -> DataFrame:
     One row per write that changes a value, with the new values. Replaying them gives the merged history.
     """
     messages, stored = read_table(spark, source, "telemetry_messages"), read_table(spark, source, "vitals_history")
-    slice_by = quantile_slices(messages, "seq")
-    return change_feed(stored, vitals_writes(messages), READING_KEYS, READING_VALUES, "seq", slice_by)
+    return change_feed(stored, vitals_writes(messages), READING_KEYS, READING_VALUES, "seq")
 
 
 def change_feed_replica(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from deskpulse.plans.telemetry.intake import (
     quarantine_table,
     refused_records,
 )
+from deskpulse.sinks.partitions import by_week
 from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import SCHEMAS, read_table
@@ -24,6 +25,7 @@ from deskpulse.workspace import scratch_folder
 
 READING_KEYS = ["athlete_id", "reading_ts"]
 READING_VALUES = ["hr", "pace"]
+READING_WEEK = by_week("left(reading_ts, 10)")
 TRAINING_KEYS = ["athlete_id", "training_ts"]
 
 # Single deliveries and batches are separate traffic with separate orders, so each feeds tables of its own.
@@ -34,15 +36,14 @@ _TRAINING = "athlete_id string, training_ts string, activity string, status stri
 def vitals_table(spark: SparkSession, source: str, output: str) -> Table:
     """The stored readings in ``source``, updated by single deliveries."""
     schema, stored = f"{SCHEMAS['vitals_history']}, seq bigint", read_table(spark, source, "vitals_history")
-    spelled_date = "hash(left(reading_ts, 10))"
-    return Table(spark, f"{output}/vitals", schema, READING_KEYS, _DELIVERY_ORDER, stored, locality=spelled_date)
+    return Table(spark, f"{output}/vitals", schema, READING_KEYS, _DELIVERY_ORDER, stored, READING_WEEK)
 
 
 def batched_vitals_table(spark: SparkSession, source: str, output: str) -> Table:
     """The stored readings in ``source``, updated by queue batches."""
     schema = f"{SCHEMAS['vitals_history']}, envelope_id bigint, pos int"
     stored = read_table(spark, source, "vitals_history")
-    return Table(spark, f"{output}/vitals_from_batches", schema, READING_KEYS, _BATCH_ORDER, initial=stored)
+    return Table(spark, f"{output}/vitals_from_batches", schema, READING_KEYS, _BATCH_ORDER, stored, READING_WEEK)
 
 
 def training_table(spark: SparkSession, output: str) -> Table:

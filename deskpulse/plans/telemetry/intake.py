@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.logic import all_of, any_of
-from deskpulse.functions.payloads import Json, parse_object
+from deskpulse.functions.payloads import Json, parse_object, unparsed_reason
 from deskpulse.operators.envelopes import RECORD_KEYS, unnest_records, with_records
 from deskpulse.operators.rows import evaluate_once, refused, spread, with_json
 from deskpulse.sinks.routing import write_checked
@@ -68,7 +68,7 @@ def check_bodies(messages: DataFrame, queue: str) -> DataFrame:
     field_name = F.when(~body.is_absent(), first_bad)
     member = Json(F.try_element_at(body.members(), F.col("field_name")))
     reason = (
-        F.when(body.is_absent(), "malformed")
+        F.when(body.is_absent(), unparsed_reason("body"))
         .when(member.is_absent(), "missing")
         .when(member.is_null(), "null")
         .when(member.is_string() & F.col("field_name").isin(*_KEY_MEMBERS), "empty")

@@ -43,19 +43,34 @@ def lateness(messages: DataFrame) -> DataFrame:
     )
 
 
-def daily_athlete_sketches(messages: DataFrame) -> DataFrame:
-    """Per day of sending, the deliveries that name an athlete and a mergeable ``sketch`` of those athletes."""
+def daily_athlete_sketches(messages: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per day of sending, a mergeable ``sketch`` of the athletes that deliveries name, and those ``deliveries``.
+
+    A load is taken to be a stretch of the log, from ``first_seq`` to ``last_seq``. Deliveries inside a stretch that one
+    of the ``earlier`` summaries covers are not counted again.
+    """
     rows, body = with_json(spread(messages), "body")
+    counted = earlier.groupBy("sent_date").agg(F.collect_list(F.struct("first_seq", "last_seq")).alias("stretches"))
+    is_counted = F.exists("stretches", lambda stretch: F.col("seq").between(stretch.first_seq, stretch.last_seq))
     return (
-        evaluate_once(rows, athlete=body["athlete"].key())
+        evaluate_once(rows, athlete=body["athlete"].key(), sent_date=F.to_date("sent_at"))
         .where(F.isnotnull("athlete"))
-        .groupBy(F.to_date("sent_at").alias("sent_date"))
-        .agg(F.count("*").alias("deliveries"), F.theta_sketch_agg("athlete", SKETCH_SIZE_LOG2).alias("sketch"))
+        .join(counted, "sent_date", "left")
+        .groupBy("sent_date")
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.count_if(~is_counted.eqNullSafe(True)).alias("deliveries"),
+            F.theta_sketch_agg("athlete", SKETCH_SIZE_LOG2).alias("sketch"),
+        )
     )
 
 
-def active_athletes(sketches: DataFrame) -> DataFrame:
+def active_athletes(summaries: DataFrame) -> DataFrame:
     """Distinct athletes of each day and of the week that ends with it, from `daily_athlete_sketches` alone."""
+    sketches = summaries.groupBy("sent_date").agg(
+        F.sum("deliveries").alias("deliveries"), F.theta_union_agg("sketch", SKETCH_SIZE_LOG2).alias("sketch")
+    )
     week_ends = F.explode(F.sequence(F.lit(0), F.lit(WEEK_DAYS - 1)))
     weeks = (
         sketches.withColumn("days_later", week_ends)
@@ -104,12 +119,13 @@ def telemetry_lateness(spark: SparkSession, source: str) -> DataFrame:
 def approx_active_athletes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Estimate daily and weekly active athletes.
 
-    Each day in ``source`` replaces its summary in ``athlete_sketches``. So a load must hold whole days, but need not
-    hold the earlier ones again.
+    Each load adds a summary of each of its days to ``athlete_sketches``, so late deliveries add to their day. A load
+    may repeat or extend earlier ones.
     """
-    schema = "sent_date date, deliveries bigint, sketch binary"
-    sketches = Table(spark, f"{output or scratch_folder(spark)}/athlete_sketches", schema, keys=["sent_date"])
-    sketches.upsert(daily_athlete_sketches(read_table(spark, source, "telemetry_messages")))
+    schema = "sent_date date, first_seq bigint, last_seq bigint, deliveries bigint, sketch binary"
+    path = f"{output or scratch_folder(spark)}/athlete_sketches"
+    sketches = Table(spark, path, schema, keys=["sent_date", "first_seq", "last_seq"])
+    sketches.insert_new(daily_athlete_sketches(read_table(spark, source, "telemetry_messages"), sketches.read()))
     return active_athletes(sketches.read())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ids import stable_uuid
-from deskpulse.functions.payloads import Json
+from deskpulse.functions.payloads import Json, unparsed_reason
 from deskpulse.operators.rows import accepted, if_accepted, with_error
 from deskpulse.plans.gateway.requests import (
     PORTAL,
@@ -49,7 +49,7 @@ def ticket_table(spark: SparkSession, output: str) -> Table:
 def portal_error(body: Json) -> Column:
     """Why the portal refuses ``body``, or null. JSON null counts as present."""
     incomplete = body["customer_name"].is_absent() | body["issue"].is_absent()
-    return F.when(body.is_absent(), "malformed").when(incomplete, "missing_field")
+    return F.when(body.is_absent(), unparsed_reason("body")).when(incomplete, "missing_field")
 
 
 def portal_fields(body: Json) -> dict[str, Column]:
@@ -73,7 +73,7 @@ def api_fields(body: Json) -> dict[str, Column]:
 def validate_tickets(requests: DataFrame, routes: Collection[str] = TICKET_ROUTES) -> tuple[DataFrame, Json]:
     """Ticket requests with their ``error``, and the root of their body."""
     rows, body = parse_requests(requests, routes)
-    error = F.when(F.col("route") == PORTAL, portal_error(body)).when(body.is_absent(), "malformed")
+    error = F.when(F.col("route") == PORTAL, portal_error(body)).when(body.is_absent(), unparsed_reason("body"))
     return with_error(rows, error), body
 
 

@@ -6,14 +6,16 @@ import logging
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-from dataclasses import dataclass
+from contextlib import closing, contextmanager, suppress
+from dataclasses import dataclass, replace
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.operators.ordered import quantile_slices, running
 from deskpulse.session import runs_in_one_process
 from deskpulse.workspace import materialize
 
@@ -59,14 +61,18 @@ class JdbcTable:
     connections: int = 8
 
     def create_if_missing(self) -> None:
-        """Create the table with the column types of the database's own dialect."""
+        """Create the table with the column types of the database's own dialect, and its primary key."""
         try:
             self.spark.createDataFrame([], self.schema).limit(0).write.jdbc(self.url, self.name, "errorifexists")
         except AnalysisException as error:
             if "already exists" not in str(error):
                 raise
-        else:
-            self._add_primary_key()
+        self._add_missing_primary_key()
+
+    def highest_key(self) -> int:
+        """The highest key stored, or 0 in an empty table."""
+        query = f"SELECT MAX({self._dialect().quoteIdentifier(self.key)}) AS highest FROM {self.name}"
+        return self.spark.read.load(format="jdbc", url=self.url, query=query).collect()[0][0] or 0
 
     def read(self, low: int, high: int) -> DataFrame:
         """The rows with a key from ``low`` to ``high``, read in parallel by key range."""
@@ -96,8 +102,41 @@ class JdbcTable:
                     raise
                 _log.warning("Append to %s failed in attempt %d; retrying with the missing rows.", self.name, attempt)
 
-    def _add_primary_key(self) -> None:
-        """Spark's writer cannot declare constraints, but its reader can run a statement when it connects."""
-        key = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(self.key)
-        options = {"sessionInitStatement": f"ALTER TABLE {self.name} ADD PRIMARY KEY ({key})"}
-        self.spark.read.jdbc(self.url, self.name, properties=options).count()
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _add_missing_primary_key(self) -> None:
+        """Spark's writer cannot declare constraints, so a job that stopped may have left the table without its key."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": self.name})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+            catalog = connection.getMetaData()
+            name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name
+            schema, _, table = (name.lower() if catalog.storesLowerCaseIdentifiers() else name).rpartition(".")
+            with closing(catalog.getPrimaryKeys(None, schema or None, table)) as key_columns:
+                has_key = key_columns.next()
+            if not has_key:
+                key = self._dialect().quoteIdentifier(self.key)
+                connection.createStatement().execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({key})")
+
+
+def reserve_ids(table: JdbcTable, owners: DataFrame, owner: str, count: int) -> DataFrame:
+    """Pair each distinct integer in the column ``owner`` with the ``last_id`` of ``count`` keys of ``table``.
+
+    New owners get keys above all that are stored or reserved. Reservations are saved in the same database before they
+    are used, so that every rerun gives an owner the same keys.
+    """
+    schema = f"last_id bigint not null, {owner} bigint"
+    ledger = replace(table, name=f"{table.name}_ids", schema=schema, key="last_id")
+    for needed in (table, ledger):
+        needed.create_if_missing()
+    highest = max(table.highest_key(), ledger.highest_key())
+    owners = materialize(owners.select(owner).distinct())
+    low, high = owners.agg(F.min(owner), F.max(owner)).first()
+    known = materialize(ledger.read(0, highest).where(F.col(owner).between(low, high)))
+    new = materialize(owners.join(known, owner, "left_anti").withColumn("last_id", F.lit(count).cast("bigint")))
+    counted = running(new, [], quantile_slices(new, owner), [owner], "last_id", F.sum)
+    reserved = materialize(counted.withColumn("last_id", F.col("last_id") + highest))
+    ledger.insert_new(reserved)
+    return known.unionByName(reserved)

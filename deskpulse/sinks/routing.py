@@ -7,14 +7,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from deskpulse.operators.rows import accepted, refused
+from deskpulse.sinks.tables import Table
 from deskpulse.workspace import reusable, scratch_scope, side_by_side
 
 Write = Callable[[DataFrame], object]
 
 
 def write_checked(checked: DataFrame, write_accepted: Write, write_refused: Write) -> None:
-    """Do both writes at the same time. Large input is validated once, in a copy that is removed afterwards."""
+    """Do both writes at the same time. The input is validated once, in a copy that is removed afterwards."""
     spark = checked.sparkSession
     with scratch_scope(spark):
         rows = reusable(checked)
         side_by_side(spark, lambda: write_accepted(accepted(rows)), lambda: write_refused(refused(rows)))
+
+
+def track_failures(failures: Table, outcomes: DataFrame, label: str = "") -> None:
+    """Keep in ``failures`` the refused ``outcomes``, and drop from it those that have now succeeded."""
+    keys = list(failures.keys)
+    if failures.is_written() and not failures.read().join(accepted(outcomes), keys, "left_semi").isEmpty():
+        others = failures.read().join(outcomes, keys, "left_anti")
+        failures.replace(others.unionByName(refused(outcomes).select(*others.columns)), label)
+    else:
+        failures.upsert(refused(outcomes), label)

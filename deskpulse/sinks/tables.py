@@ -25,17 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskpulse import folders
-from deskpulse.functions.logic import any_of
-from deskpulse.operators.joins import prune
 from deskpulse.operators.keyed import latest_per_key
-from deskpulse.workspace import is_small
 
 DEFINITION_FILE = "_table.json"
-COMMIT = "commit"
+COMMIT, PART = "commit", "part"
 # In this order, so that a compaction sorts after the commit whose number it shares.
 APPEND, UPSERT, WHOLE = "append", "upsert", "whole"
-MAX_LISTED_VALUES = 64
-SKIPPABLE_PAGE_ROWS = 2_000
 
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
 
@@ -72,8 +67,7 @@ class Table:
         keys: The columns that identify a row.
         version: Among rows with equal keys, the highest version wins, and then the latest commit.
         initial: What the table holds before its first write. Columns that it lacks are null.
-        locality: An SQL expression of the keys that changes slowly as rows arrive, such as a day. Files are sorted
-            by it, which lets `read_around` skip most of their pages by the Parquet statistics.
+        partition: An integer SQL expression with few values, such as a week, that is the same for all rows of a key.
     """
 
     spark: SparkSession
@@ -82,7 +76,7 @@ class Table:
     keys: Sequence[str] = ()
     version: Sequence[str] = ()
     initial: DataFrame | None = None
-    locality: str | None = None
+    partition: str | None = None
     format: str = "parquet"
 
     @classmethod
@@ -90,18 +84,12 @@ class Table:
         """The table that some job has written to ``path``."""
         return cls(spark, path, **json.loads(folders.read_text(spark, f"{path}/{DEFINITION_FILE}")))
 
-    def read(self) -> DataFrame:
-        """The table as of now, unaffected by later writes."""
-        commits = self.commits()
-        return self._current(self._stored(commits), commits)
-
-    def read_around(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """Like `read`, but free to leave out rows whose ``keys``, by default all keys, do not occur in ``wanted``."""
-        commits = self.commits()
-        rows = self._stored(commits)
-        if commits and self.locality and not is_small(rows):
-            rows = rows.where(self._same_locality(wanted))
-        return self._current(prune(rows, wanted, keys or self.keys), commits)
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table as of now, unaffected by later writes; with ``around``, just the partitions of those rows."""
+        commits, parts = self.commits(), F.lit(True)
+        if around is not None and commits and self.partition:
+            parts = F.col(PART).isin([part for (part,) in around.selectExpr(self.partition).distinct().collect()])
+        return self._current(commits, parts)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -113,15 +101,15 @@ class Table:
             rows = self._conform(rows).unionByName(self.read())
         self._write(rows, APPEND, label)
 
-    def insert_new(self, rows: DataFrame) -> None:
+    def insert_new(self, rows: DataFrame, label: str = "") -> None:
         """Add those of ``rows``, one per key, whose key the table does not hold. Stored rows never change."""
-        self.append(self.missing(rows))
+        self.append(self.missing(rows), label)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold."""
         if self.initial is None and not self.is_written():
             return rows
-        return rows.join(self._stored(self.commits()).select(*self.keys), list(self.keys), "left_anti")
+        return rows.join(self.read(around=rows).select(*self.keys), list(self.keys), "left_anti")
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``, each replacing the stored row of its key unless that has a higher version.
@@ -143,10 +131,7 @@ class Table:
         """
         commits = self.commits()
         if len(commits) > 1:
-            rows = self._current(self._stored(commits), commits)
-            if self.locality:
-                rows = rows.repartitionByRange(F.expr(self.locality), *self.keys)
-            self._save(rows, Commit(commits[-1].number, WHOLE, uuid.uuid4().hex))
+            self._save(self._current(commits, F.lit(True)), Commit(commits[-1].number, WHOLE, uuid.uuid4().hex))
 
     def commits(self) -> list[Commit]:
         """The finished commits that make up the table, oldest first: the last whole one and what followed it."""
@@ -168,17 +153,6 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._fields.names).to(self._fields)
 
-    def _with_locality(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("locality", F.expr(self.locality))
-
-    def _same_locality(self, wanted: DataFrame) -> Column:
-        localities = wanted.select(F.expr(self.locality).alias("locality"))
-        listed = [value for (value,) in localities.distinct().take(MAX_LISTED_VALUES + 1)]
-        if len(listed) <= MAX_LISTED_VALUES:
-            # For a long IN list, Parquet would compare pages only with the list's least and greatest value.
-            return any_of(F.col("locality") == value for value in listed)
-        return F.col("locality").between(*localities.agg(F.min("locality"), F.max("locality")).first())
-
     def _begun(self) -> list[Commit]:
         names = folders.child_names(self.spark, self.path)
         return [Commit.from_folder(name) for name in names if name.startswith(f"{COMMIT}=")]
@@ -189,28 +163,34 @@ class Table:
     def _stored(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return (self.spark.range(0) if self.initial is None else self.initial).to(self._fields)
-        schema = self._with_locality(self._stored([])).schema.toDDL() if self.locality else self.schema
+        schema = f"{self.schema}, {PART} bigint" if self.partition else self.schema
         reader = self.spark.read.format(self.format).schema(f"{schema}, {COMMIT} string")
         return reader.load([f"{self.path}/{commit.folder}" for commit in commits], basePath=self.path)
 
-    def _current(self, stored: DataFrame, commits: Sequence[Commit]) -> DataFrame:
-        if any(commit.kind == UPSERT for commit in commits):
-            stored = latest_per_key(stored, self.keys, [*self.version, COMMIT])
-        return stored.select(*self._fields.names)
+    def _current(self, commits: Sequence[Commit], parts: Column) -> DataFrame:
+        """Only the keys written since the first upsert are merged, so a few upserts do not shuffle the table."""
+        cut = next((place for place, commit in enumerate(commits) if commit.kind == UPSERT), len(commits))
+        rows = self._stored(commits[:cut]).where(parts)
+        if commits[cut:]:
+            later, key = self._stored(commits[cut:]).where(parts), F.struct(*self.keys)
+            rewritten = later.select(key.alias("_key")).distinct(), key == F.col("_key")
+            contested = rows.join(*rewritten, "left_semi").unionByName(later)
+            merged = latest_per_key(contested, self.keys, [*self.version, COMMIT])
+            rows = rows.join(*rewritten, "left_anti").unionByName(merged)
+        return rows.select(*self._fields.names)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if label and self.is_written(label):
             return
         if not folders.exists(self.spark, f"{self.path}/{DEFINITION_FILE}"):
-            definition = {name: getattr(self, name) for name in ("schema", "keys", "version", "locality", "format")}
+            definition = {name: getattr(self, name) for name in ("schema", "keys", "version", "partition", "format")}
             folders.write_text(self.spark, f"{self.path}/{DEFINITION_FILE}", json.dumps(definition))
         number = 1 + max((commit.number for commit in self._begun()), default=0)
         self._save(rows, Commit(number, kind, label))
 
     def _save(self, rows: DataFrame, commit: Commit) -> None:
-        rows, options = self._conform(rows), _WRITE_OPTIONS
-        if self.locality:
-            rows = self._with_locality(rows).sortWithinPartitions("locality")
-            options = {**options, "parquet.page.row.count.limit": SKIPPABLE_PAGE_ROWS}
-        rows.write.format(self.format).options(**options).save(f"{self.path}/{commit.folder}")
+        writer = self._conform(rows).write
+        if self.partition:
+            writer = self._conform(rows).withColumn(PART, F.expr(self.partition)).write.partitionBy(PART)
+        writer.save(f"{self.path}/{commit.folder}", self.format, **_WRITE_OPTIONS)
         _log.info("Wrote %s/%s", self.path, commit.folder)

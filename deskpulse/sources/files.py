@@ -1,13 +1,14 @@
 """Folders of whole files, laid out as ``<root>/<bucket_name>/<object_key>``.
 
-Spark's file sources silently skip names that start with ``_`` or ``.``, which are ordinary object keys, keep the
-whole listing in one process, and either fail or drop a file they cannot open. So a folder at rest is listed and read
-by tasks, through Arrow's file systems (local and mounted paths, ``s3``, ``gs`` and ``hdfs``).
+Spark's file source silently skips empty files and names that start with ``_`` or ``.``, which are ordinary object
+keys, and its stream never notices that a file was overwritten. So folders are listed by tasks, through Arrow's file
+systems (local and mounted paths, ``s3``, ``gs`` and ``hdfs``), and so are those files read that Spark cannot read.
 """
 
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
@@ -16,59 +17,65 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from deskpulse import folders
 from deskpulse.session import shuffle_partitions
-from deskpulse.sources.tables import file_stream_reader
+from deskpulse.workspace import materialize
 
 # Folders are dealt out to tasks afresh at each of the top levels; below them, a task walks its whole subtree.
 SPREAD_LEVELS = 3
-# Checksum sidecars and unfinished uploads of Hadoop clients.
-BOOKKEEPING_FILE = r"(^|/)\.[^/]+\.crc$|\._COPYING_$"
-# Spark skips names that start with "_" or ".", and Hadoop cannot open a file with a colon in its name.
-HIDDEN_FROM_SPARK = r"(^|/)[_.]|:[^/]*\z"
+# Seconds to wait before each further attempt at a file. After the last, the task fails and Spark runs it again.
+RETRY_DELAYS = (0.2, 1.0, 5.0)
+# What tells one upload under a path from the next.
+FILE_VERSION = ["path", "size_bytes", "modified_nanos"]
 
-_ENTRIES = pa.schema([("path", pa.string()), ("is_folder", pa.bool_())])
-_STREAM_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES = pa.schema(zip([*FILE_VERSION, "is_folder"], [pa.string(), pa.int64(), pa.int64(), pa.bool_()]))
 _READ_BATCH_BYTES = 32 * 2**20
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``path`` (relative to ``root``), ``bucket_name`` and ``object_key`` of every file at any depth."""
-    uri = arrow_uri(spark, root)
-    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
+def list_files(spark: SparkSession, root: str, exclude: str | None = None) -> DataFrame:
+    """The `FILE_VERSION` of every file at any depth, but those whose relative ``path`` matches ``exclude``."""
+    uri, schema = arrow_uri(spark, root), from_arrow_schema(_ENTRIES)
+    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder")).to(schema)
     for level in range(SPREAD_LEVELS + 1):
-        expand = partial(_expand_folders, uri, level == SPREAD_LEVELS)
-        entries = entries.mapInArrow(expand, entries.schema)
+        entries = entries.mapInArrow(partial(_expand_folders, uri, level == SPREAD_LEVELS), schema)
         if level < SPREAD_LEVELS:
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-    return entries.where(~F.col("path").rlike(BOOKKEEPING_FILE)).select("path", *_location(F.col("path")))
+    return _without(entries, exclude).select(*FILE_VERSION)
 
 
 def read_files(listed: DataFrame, root: str) -> DataFrame:
-    """``bucket_name``, ``object_key`` and ``content`` of listed files; the content is null if it cannot be read."""
+    """``bucket_name``, ``object_key`` and ``content`` of listed files; the content is null if it is gone or denied."""
     spark = listed.sparkSession
     paths = listed.select("path").repartition(shuffle_partitions(spark), "path")
     files = paths.mapInArrow(partial(_read_contents, arrow_uri(spark, root)), "path string, content binary")
     return files.select(*_location(F.col("path")), "content")
 
 
-def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `read_files`, for each non-empty file as it appears. Paths `HIDDEN_FROM_SPARK` never do."""
-    reader = file_stream_reader(spark, _STREAM_SCHEMA, files_per_batch)
-    files = reader.load(root, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
-    # A filter on metadata is applied before a file is opened.
+def scan_folder(spark: SparkSession, root: str, exclude: str | None = None) -> DataFrame:
+    """Like `read_files` for all of `list_files`, but through Spark's own file source for every file that it gives."""
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+    # Hadoop cannot open a file with a colon in its name. A filter on metadata is applied before it tries.
     files = files.where(~F.col("_metadata.file_name").contains(":"))
-    prefix = F.lit(f"{folders.qualified(spark, root)}/")
-    return files.select(*_location(F.substr("path", F.length(prefix) + 1)), "content")
-
-
-def small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for `stream_files`. By default, Spark starts a task per file to list it and per 32 files to read."""
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "256k",
-    }
+    path = F.substr("path", F.lit(len(folders.qualified(spark, root)) + 2)).alias("path")
+    read = materialize(_without(files.select(path, "content"), exclude))
+    skipped = list_files(spark, root, exclude).join(read, "path", "left_anti")
+    return read.select(*_location(F.col("path")), "content").unionByName(read_files(skipped, root))
+
+
+def read_content(filesystem: fs.FileSystem, path: str) -> bytes | None:
+    """A file's bytes, or None if it is gone or denied. Other errors may pass, so they are retried and then raised."""
+    for delay in (*RETRY_DELAYS, None):
+        try:
+            with filesystem.open_input_file(path) as file:
+                return file.read()
+        except (FileNotFoundError, PermissionError):
+            return None
+        except OSError:
+            if delay is None:
+                raise
+            time.sleep(delay)
 
 
 def arrow_uri(spark: SparkSession, root: str) -> str:
@@ -76,6 +83,10 @@ def arrow_uri(spark: SparkSession, root: str) -> str:
     return quote(re.sub("^s3[an]:", "s3:", folders.qualified(spark, root)), safe=":/@")
 
 
+def _without(files: DataFrame, exclude: str | None) -> DataFrame:
+    return files.where(~F.col("path").rlike(exclude)) if exclude else files
+
+
 def _location(path: Column) -> list[Column]:
     return [
         F.regexp_extract(path, "^([^/]*)/", 1).alias("bucket_name"),
@@ -91,9 +102,12 @@ def _expand_folders(uri: str, to_any_depth: bool, batches: Iterator[pa.RecordBat
         for folder in batch["path"].filter(is_folder).to_pylist():
             found = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=to_any_depth))
             kinds = [fs.FileType.File] if to_any_depth else [fs.FileType.File, fs.FileType.Directory]
-            found = [info for info in found if info.type in kinds]
-            paths = [info.path[len(base) + 1 :] for info in found]
-            yield pa.record_batch([paths, [not info.is_file for info in found]], schema=_ENTRIES)
+            entries = [
+                dict(zip(_ENTRIES.names, (info.path[len(base) + 1 :], info.size, info.mtime_ns, not info.is_file)))
+                for info in found
+                if info.type in kinds
+            ]
+            yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
 
 
 def _read_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,12 +115,8 @@ def _read_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         paths, contents, size = batch["path"], [], 0
         for count, path in enumerate(paths.to_pylist(), 1):
-            try:
-                with filesystem.open_input_file(f"{base}/{path}") as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
-            except OSError:
-                contents.append(None)
+            contents.append(read_content(filesystem, f"{base}/{path}"))
+            size += len(contents[-1] or b"")
             if size >= _READ_BATCH_BYTES or count == len(paths):
                 done = paths[count - len(contents) : count]
                 yield pa.record_batch({"path": done, "content": pa.array(contents, pa.binary())})

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from deskpulse import folders
 
@@ -48,15 +47,12 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 
-def file_stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader for which no file is too late. Spark's default skips those dated a week before the newest one."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a table as files are added to it, the oldest file first."""
-    reader = file_stream_reader(spark, SCHEMAS[name], files_per_batch)
+    # No file is too late. By default, Spark skips those dated a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     location = f"{source}/{name}.parquet"
     # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
     return reader.parquet(f"{source}/{{{name}}}.parquet" if folders.is_file(spark, location) else location)

@@ -5,14 +5,16 @@ Each micro-batch is scored by the newest saved forest, so a version published by
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.times import EPOCH, at, time_slot
+from deskpulse.functions.times import EPOCH, time_slot
 from deskpulse.models.forest import SAMPLE_SIZE
-from deskpulse.operators.rows import accepted, refused
+from deskpulse.operators.joins import restrict
+from deskpulse.operators.keyed import top_per_key
+from deskpulse.operators.rows import accepted, literal_rows, refused
 from deskpulse.plans.anomaly.alerts import with_alerts
 from deskpulse.plans.anomaly.detection import (
     SCORED_READING,
@@ -26,6 +28,7 @@ from deskpulse.plans.anomaly.detection import (
     train_forest,
     unscored_inserts,
 )
+from deskpulse.plans.anomaly.queued import QueuedVitals
 from deskpulse.plans.telemetry.changes import CHANGES
 from deskpulse.plans.telemetry.history import vitals_table
 from deskpulse.plans.telemetry.intake import VITALS, check_deliveries, quarantine_table
@@ -85,6 +88,25 @@ def stream_vitals_anomaly_alerts(
     return alerts.read().drop("model_version")
 
 
+def stream_queued_vitals_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    trigger: Trigger = Trigger(),
+) -> DataFrame:
+    """Validate and store the readings of arriving queue batches, and log each anomalous new one in ``queued_alerts``.
+
+    Files must arrive in ``envelope_id`` order. Returns each new key's first write with its score and its stored values.
+    """
+    output = output or scratch_folder(spark)
+    vitals = QueuedVitals(spark, source, output, model)
+    batches = trigger.follow(spark, source, "record_batches").where(F.col("feed") == VITALS)
+    run_stream(batches, "queued_vitals", output, vitals.load, trigger, [vitals.history, vitals.scores, vitals.alerts])
+    return vitals.scored_readings()
+
+
 def stream_forest_refresh(
     spark: SparkSession,
     source: str,
@@ -97,55 +119,72 @@ def stream_forest_refresh(
 ) -> DataFrame:
     """Run the alert stream with a forest that is retrained every ``refresh_days`` on the readings of that period.
 
-    The first reading sent in a new period brings the change, also in the middle of a micro-batch, so a backfill gives
-    the scores that the live stream would. A period with fewer than ``min_readings`` leaves the forest as it is.
-    Returns ``recent_scores``: each new reading with its score and ``model_version``.
+    A period's forest is due once both it and the period before have ``min_readings``, so a few wrong clocks neither
+    bring the change early nor prevent it. The change comes with that very reading, also in the middle of a micro-batch,
+    so a backfill gives the scores that the live stream would. Returns ``recent_scores``: each new reading with its
+    score and ``model_version``.
     """
     output = output or scratch_folder(spark)
     store, alerts = forest_store(spark, output, model), alert_log(spark, output)
-    scores = Table(spark, f"{output}/recent_scores", f"{SCORED_READING}, sent_at timestamp_ntz, model_version int")
+    schema = f"{SCORED_READING}, sent_at timestamp_ntz, model_version int, period bigint"
+    scores = Table(spark, f"{output}/recent_scores", schema, partition="period")
     current_forest(store, read_table(spark, source, "vitals_history"))
-    seq, sent_at, period = F.col("seq"), F.col("sent_at"), timedelta(days=refresh_days)
+    seq, length = F.col("seq"), timedelta(days=refresh_days)
 
     def score(readings: DataFrame, label: str) -> None:
         scored = materialize(score_readings(readings, store.load()))
         side_by_side(spark, lambda: alerts.append(scored.where("alert"), label), lambda: scores.append(scored, label))
 
+    def version(period: int) -> str:
+        return f"from-{EPOCH + period * length:%Y-%m-%d}"
+
     def score_and_refresh(readings: DataFrame, label: str) -> None:
-        waiting = readings = materialize(readings)
-        openings = _period_openings(readings, period)
-        for first_seq, start in openings:
-            earlier_batches = scores.read().where(seq < openings[0][0]).select(*readings.columns)
-            arrived_before = earlier_batches.union(readings.where(seq < first_seq))
-            recent = arrived_before.where((sent_at >= at(start - period)) & (sent_at < at(start + period)))
-            count, in_period = recent.agg(F.count("*"), F.count_if(sent_at >= at(start))).first()
-            # If the period has readings already, an earlier batch has opened it.
-            if in_period == 0 and count >= max(min_readings, 1):
-                score(waiting.where(seq < first_seq), f"{label}-until-{start:%Y-%m-%d}")
-                store.save(train_forest(recent), f"from-{start:%Y-%m-%d}")
-                waiting = readings.where(seq >= first_seq)
+        period = time_slot(F.col("sent_at"), int(length.total_seconds()))
+        waiting = readings = materialize(readings.withColumn("period", period))
+        first_seqs = dict(readings.groupBy("period").agg(F.min("seq")).collect())
+        # A forest that this very batch saved before a stop is due again, so that the batch is cut as it was then.
+        unserved = [
+            number
+            for number in {touched + ahead for touched in first_seqs for ahead in (0, 1)}
+            if not store.table.is_written(version(number)) or scores.is_written(f"{label}-{version(number)}")
+        ]
+        needed = literal_rows(spark, ((number - back,) for number in unserved for back in (0, 1)), "period bigint")
+        earlier = scores.read(around=needed).where(seq < min(first_seqs.values(), default=0))
+        arrived = earlier.select(*readings.columns).union(readings)
+        for due_seq, number in _due_forests(arrived, unserved, max(min_readings, 1)):
+            score(waiting.where(seq <= due_seq), f"{label}-{version(number)}")
+            store.save(train_forest(arrived.where((seq <= due_seq) & (F.col("period") == number - 1))), version(number))
+            waiting = readings.where(seq > due_seq)
         score(waiting, label)
 
-    _follow_new_readings(spark, source, output, score_and_refresh, trigger)
-    return with_alerts(scores.read())
+    _follow_new_readings(spark, source, output, score_and_refresh, trigger, scores)
+    return with_alerts(scores.read().drop("period"))
+
+
+def _due_forests(readings: DataFrame, periods: list[int], min_readings: int) -> list[tuple[int, int]]:
+    """The ``seq`` and the number of those ``periods`` that, like the one before, have enough readings, in order."""
 
+    def filled_at(numbers: list[int]) -> dict[int, int]:
+        firsts = top_per_key(readings.where(F.col("period").isin(numbers)), ["period"], ["seq"], min_readings)
+        return dict(firsts.where(F.col("rank") == min_readings).select("period", "seq").collect())
 
-def _period_openings(readings: DataFrame, period: timedelta) -> list[tuple[int, datetime]]:
-    """For each period in which ``readings`` were sent, its first ``seq`` and its start, in order of arrival."""
-    firsts = readings.groupBy(time_slot(F.col("sent_at"), int(period.total_seconds()))).agg(F.min("seq")).collect()
-    return sorted((first_seq, EPOCH + number * period) for number, first_seq in firsts)
+    own = filled_at(periods)
+    before = filled_at([number - 1 for number in own])
+    return sorted((max(own[number + 1], seq), number + 1) for number, seq in before.items())
 
 
-def _follow_new_readings(spark: SparkSession, source: str, output: str, handle: BatchHandler, trigger: Trigger) -> None:
+def _follow_new_readings(
+    spark: SparkSession, source: str, output: str, handle: BatchHandler, trigger: Trigger, *compact: Table
+) -> None:
     history, quarantine = vitals_table(spark, source, output), quarantine_table(spark, output)
 
     def store(batch: DataFrame, label: str) -> None:
         checked = materialize(check_deliveries(batch, VITALS))
         writes = accepted(checked)
-        new = new_readings(history.read_around(writes), writes)
+        new = new_readings(restrict(history.read(around=writes), writes, history.keys), writes)
         side_by_side(spark, lambda: handle(new, label), lambda: quarantine.upsert(refused(checked), label))
         # Last, so that a batch that is replayed before its alerts are written still finds its readings new.
         history.upsert(writes, label)
 
     messages = trigger.follow(spark, source, "telemetry_messages").where(F.col("queue_name") == VITALS)
-    run_stream(messages, "anomaly_alerts", output, store, trigger)
+    run_stream(messages, "anomaly_alerts", output, store, trigger, [history, *compact])

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import prune, restrict
+from deskpulse.operators.joins import restrict
 from deskpulse.plans.queue.lifecycle import dead_letter_expiry
 from deskpulse.plans.queue.receives import DEAD, MAX_RECEIVES, decide, deciding_receives
+from deskpulse.sinks.partitions import by_hash, gathered
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import SCHEMAS, read_table
+from deskpulse.streaming.lookups import Lookup
 from deskpulse.streaming.runner import Trigger, run_stream
 from deskpulse.workspace import materialize, scratch_folder
 
@@ -34,17 +36,19 @@ def stream_dead_letter_route(
     """
     output = output or scratch_folder(spark)
     letters = Table(spark, f"{output}/dead_letters", _SCHEMA, keys=["message_id"])
-    counted = Table(spark, f"{output}/counted_receives", SCHEMAS["delivery_attempts"], locality="message_id")
+    counted = Table(spark, f"{output}/counted_receives", SCHEMAS["delivery_attempts"])
+    counted = by_hash(counted, ["message_id"], expected=read_table(spark, source, "delivery_attempts"))
+    bodies = Lookup(spark, source, "ticket_messages", f"{output}/lookups/dead_letters", ["message_id"])
 
     def route(attempts: DataFrame, label: str) -> None:
-        earlier = counted.read_around(attempts, ["message_id"])
+        earlier = restrict(counted.read(around=attempts), attempts, ["message_id"])
         logged = attempts.withColumn("known", F.lit(False)).unionByName(earlier.withColumn("known", F.lit(True)))
         distinct = logged.groupBy(*attempts.columns).agg(F.bool_or("known").alias("known"))
         receives = materialize(deciding_receives(distinct, max_receives))
         new = receives.where(~F.col("known"))
         completed = new.where(F.col("rank") == max_receives)
         dead = decide(restrict(receives, completed, ["message_id"]), max_receives).where(F.col("state") == DEAD)
-        messages = prune(read_table(spark, source, "ticket_messages"), completed, ["message_id"])
+        messages = bodies.rows_for(completed)
         letters.append(
             dead.join(messages.dropDuplicates(["message_id"]), "message_id", "left")
             .withColumnsRenamed({"decided_seq": "dead_seq", "decided_at": "dead_at"})
@@ -52,7 +56,7 @@ def stream_dead_letter_route(
             label,
         )
         # Last, so that a batch that is replayed before its letters are written finds the same earlier receives.
-        counted.append(new, label)
+        counted.append(gathered(new, counted), label)
 
-    run_stream(trigger.follow(spark, source, "delivery_attempts"), "dead_letters", output, route, trigger)
+    run_stream(trigger.follow(spark, source, "delivery_attempts"), "dead_letters", output, route, trigger, [counted])
     return letters.read()

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.payloads import json_object
 from deskpulse.models.language import ModelLoader
-from deskpulse.operators.joins import prune
+from deskpulse.operators.joins import restrict
 from deskpulse.operators.rows import accepted, refused
 from deskpulse.plans.alerts.outbox import DEFAULT_TOPIC, compose_alerts, outbox_table, topic_folder
+from deskpulse.plans.documents.parsing import document_store
 from deskpulse.plans.documents.prompts import ASSISTANTS
 from deskpulse.plans.documents.questions import answer_questions, answer_table, parse_questions
-from deskpulse.plans.gateway.requests import ALERT, ANALYZE, on_routes, refused_requests, status_code
+from deskpulse.plans.gateway.requests import ALERT, ANALYZE, on_routes, once, refused_requests, status_code
+from deskpulse.plans.headlines.pages import scored_pages
 from deskpulse.plans.headlines.searches import SEARCH_URL, check_searches, search_url
-from deskpulse.plans.headlines.sentiment import headline_reports
+from deskpulse.plans.headlines.sentiment import headline_reports, headline_rows
 from deskpulse.plans.tickets.intake import TICKET_ROUTES, check_tickets, ticket_table
+from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
-from deskpulse.sources.tables import read_table
-from deskpulse.streaming.runner import BatchHandler, Trigger, run_first_arrivals
+from deskpulse.streaming.lookups import Lookup
+from deskpulse.streaming.runner import BatchHandler, Trigger, run_first_arrivals, run_stream
 from deskpulse.streaming.totals import add_to_totals
 from deskpulse.workspace import materialize, scratch_folder, side_by_side
 
 _TOTALS_SCHEMA = "company string, requests bigint, headlines bigint, score_sum bigint, last_request_at timestamp_ntz"
+_REPLY_SCHEMA = """
+    request_id bigint, status_code int, company string, headline_count int,
+    results array<struct<headline: string, score: int>>, response_body string
+"""
+_HEADLINE_SCHEMA = "request_id bigint, slot int, company string, headline string, sentiment_score double"
 
 
 def stream_ticket_intake(
@@ -36,9 +45,8 @@ def stream_ticket_intake(
     """
     output = output or scratch_folder(spark)
     tickets = ticket_table(spark, output)
-    requests = _follow(spark, source, TICKET_ROUTES, trigger)
-    store = _keeping_refusals(spark, output, tickets.upsert)
-    run_first_arrivals(requests, "ticket_intake", output, store, trigger, key="request_id", parse=check_tickets)
+    store = _storing(check_tickets, output, tickets.upsert)
+    run_stream(_follow(spark, source, TICKET_ROUTES, trigger), "ticket_intake", output, store, trigger, [tickets])
     return tickets.read().drop("route", "received_at")
 
 
@@ -52,13 +60,13 @@ def stream_alert_outbox(
 ) -> DataFrame:
     """Publish each arriving alert request to the topic's outbox exactly once.
 
-    Published rows never change. Refused requests go to ``refused_requests``.
+    Published rows never change, and what the outbox holds, from a load or an earlier stream, is not published again.
+    Refused requests go to ``refused_requests``.
     """
     output = output or scratch_folder(spark)
     outbox = outbox_table(spark, output, topic)
-    requests, compose = _follow(spark, source, [ALERT], trigger), partial(compose_alerts, topic=topic)
-    publish = _keeping_refusals(spark, output, outbox.append)
-    run_first_arrivals(requests, topic_folder(topic), output, publish, trigger, key="request_id", parse=compose)
+    publish = _storing(partial(compose_alerts, topic=topic), output, outbox.insert_new)
+    run_stream(_follow(spark, source, [ALERT], trigger), topic_folder(topic), output, publish, trigger, [outbox])
     return outbox.read()
 
 
@@ -67,18 +75,28 @@ def stream_question_answers(
     source: str,
     output: str | None = None,
     *,
+    store: str | None = None,
     model: ModelLoader | None = None,
     trigger: Trigger = Trigger(),
 ) -> DataFrame:
     """Answer staff and customer questions as they arrive, from the documents stored at that moment.
 
+    These are in the store that parsing keeps in ``store``, by default ``output``, or else in ``parsed_documents``.
     Appends one outcome per question to ``answers``.
     """
     output = output or scratch_folder(spark)
     answers = answer_table(spark, output)
+    earlier_documents = Lookup(spark, source, "parsed_documents", f"{output}/lookups/answers", ["document_id"])
+
+    def documents_for(questions: DataFrame) -> DataFrame:
+        parsed = document_store(spark, source, store or output)
+        if parsed.is_written():
+            return restrict(parsed.read(around=questions), questions, parsed.keys)
+        return earlier_documents.rows_for(questions)
 
     def answer(batch: DataFrame, label: str) -> None:
-        answered = answer_questions(materialize(batch), read_table(spark, source, "parsed_documents"), model)
+        questions = materialize(batch)
+        answered = answer_questions(questions, documents_for(questions), model)
         answers.append(answered.select("*", status_code()), label)
 
     requests = _follow(spark, source, ASSISTANTS, trigger)
@@ -97,34 +115,83 @@ def stream_company_sentiment(
     """Keep each company's running totals of requests, headlines and scores in ``company_totals``."""
     output = output or scratch_folder(spark)
     totals = Table(spark, f"{output}/company_totals", _TOTALS_SCHEMA, keys=["company"])
+    report = _reporter(spark, source, f"{output}/lookups/company_sentiment", url_template)
 
-    def count(searches: DataFrame, label: str) -> None:
-        searches = materialize(searches.where(F.isnotnull("company")))
-        pages = prune(read_table(spark, source, "news_pages"), searches.select(search_url(url_template)), ["url"])
+    def count(batch: DataFrame, label: str) -> None:
+        searches = materialize(batch)
+        refused_requests(spark, output).upsert(refused(searches), label)
         measures = {
             "requests": (F.count("*"), F.sum),
             "headlines": (F.sum("headline_count"), F.sum),
             "score_sum": (F.sum("score_sum"), F.sum),
             "last_request_at": (F.max("received_at"), F.max),
         }
-        add_to_totals(totals, headline_reports(searches, pages, url_template), measures, label)
+        add_to_totals(totals, report(searches.where(F.isnotnull("company"))), measures, label)
 
-    requests, store = _follow(spark, source, [ANALYZE], trigger), _keeping_refusals(spark, output, count)
-    run_first_arrivals(requests, "company_sentiment", output, store, trigger, key="request_id", parse=check_searches)
+    requests = _follow(spark, source, [ANALYZE], trigger)
+    run_first_arrivals(
+        requests, "company_sentiment", output, count, trigger, key="request_id", parse=check_searches, compact=[totals]
+    )
     mean_score = F.try_divide("score_sum", "headlines").alias("mean_score")
     return totals.read().select("company", "requests", "headlines", "score_sum", mean_score, "last_request_at")
 
 
-def _follow(spark: SparkSession, source: str, routes: Collection[str], trigger: Trigger) -> DataFrame:
-    return on_routes(trigger.follow(spark, source, "api_requests"), routes)
-
+def stream_headline_reports(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    url_template: str = SEARCH_URL,
+    trigger: Trigger = Trigger(),
+) -> DataFrame:
+    """Answer each arriving company request with its scored headlines, as columns and as the JSON that the caller gets.
 
-def _keeping_refusals(spark: SparkSession, output: str, handle_accepted: BatchHandler) -> BatchHandler:
-    def handle(checked: DataFrame, label: str) -> None:
+    Appends to ``headline_replies``, which it returns, and to ``scored_headlines``. A malformed request gets status 500
+    and is kept in ``refused_requests``.
+    """
+    output = output or scratch_folder(spark)
+    replies = Table(spark, f"{output}/headline_replies", _REPLY_SCHEMA, keys=["request_id"])
+    headlines = Table(spark, f"{output}/scored_headlines", _HEADLINE_SCHEMA, keys=["request_id", "slot"])
+    report = _reporter(spark, source, f"{output}/lookups/headline_reports", url_template)
+    body = json_object(
+        status=F.col("status"), count=F.col("headline_count"), company=F.col("company"), results=F.col("results")
+    )
+
+    def reply(batch: DataFrame, label: str) -> None:
+        searches = materialize(batch)
+        reports = materialize(report(accepted(searches)))
+        outcomes = reports.withColumn("response_body", body).unionByName(refused(searches), allowMissingColumns=True)
         side_by_side(
             spark,
-            lambda: handle_accepted(accepted(checked), label),
-            lambda: refused_requests(spark, output).upsert(refused(checked), label),
+            lambda: replies.append(outcomes.select("*", status_code()), label),
+            lambda: headlines.append(headline_rows(reports), label),
+            lambda: refused_requests(spark, output).upsert(refused(searches), label),
         )
 
-    return handle
+    requests = _follow(spark, source, [ANALYZE], trigger)
+    run_first_arrivals(requests, "headline_reports", output, reply, trigger, key="request_id", parse=check_searches)
+    return replies.read()
+
+
+def _reporter(spark: SparkSession, source: str, folder: str, url_template: str) -> Callable[[DataFrame], DataFrame]:
+    """Gives searches their `headline_reports`. Each page is parsed once, however many batches ask for it."""
+    pages = Lookup(spark, source, "news_pages", folder, ["url"], prepare=scored_pages)
+
+    def report(searches: DataFrame) -> DataFrame:
+        return headline_reports(searches, pages.rows_for(searches.select(search_url(url_template))), url_template)
+
+    return report
+
+
+def _follow(spark: SparkSession, source: str, routes: Collection[str], trigger: Trigger) -> DataFrame:
+    return on_routes(trigger.follow(spark, source, "api_requests"), routes)
+
+
+def _storing(check: Callable[[DataFrame], DataFrame], output: str, write_accepted: BatchHandler) -> BatchHandler:
+    """For a table whose own keys absorb the copies of a request, so that the stream needs no state."""
+
+    def store(batch: DataFrame, label: str) -> None:
+        refusals = refused_requests(batch.sparkSession, output)
+        write_checked(once(check(batch)), partial(write_accepted, label=label), partial(refusals.upsert, label=label))
+
+    return store

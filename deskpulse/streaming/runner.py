@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators.joins import lookup_join
 from deskpulse.session import default_settings, runs_in_one_process
+from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import stream_table
-from deskpulse.workspace import is_small, materialize, scratch_scope
+from deskpulse.workspace import materialize, scratch_scope
 
 # Takes a micro-batch and the label to give its writes. A batch that is replayed after a stop has the same label.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -28,18 +29,24 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Trigger:
-    """How a stream takes its input: at most ``files_per_batch`` at a time, and every ``interval_seconds`` for ever."""
+    """How a stream takes its input: at most ``files_per_batch`` at a time, and every ``interval_seconds`` for ever.
+
+    The tables that the stream reads or upserts into are compacted once they have ``max_commits`` commits.
+    """
 
     files_per_batch: int | None = None
     interval_seconds: int | None = None
+    max_commits: int = 20
 
     def follow(self, spark: SparkSession, source: str, table: str) -> DataFrame:
         """An input table as a stream."""
         return stream_table(spark, source, table, self.files_per_batch)
 
 
-def run_stream(stream: DataFrame, name: str, output: str, handle: BatchHandler, trigger: Trigger) -> None:
-    """Pass each micro-batch of ``stream`` to ``handle``, and return when the stream ends."""
+def run_stream(
+    stream: DataFrame, name: str, output: str, handle: BatchHandler, trigger: Trigger, compact: Sequence[Table] = ()
+) -> None:
+    """Pass each micro-batch of ``stream`` to ``handle``, keep the tables in ``compact`` so, and return at the end."""
     spark = stream.sparkSession
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -47,6 +54,9 @@ def run_stream(stream: DataFrame, name: str, output: str, handle: BatchHandler,
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(spark):
             handle(batch, f"{query_id or name}-{batch_id}")
+        for table in compact:
+            if len(table.commits()) >= trigger.max_commits:
+                table.compact()
 
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode("update")
     if trigger.interval_seconds is None:
@@ -75,6 +85,7 @@ def run_first_arrivals(
     key: str,
     seq: str | None = None,
     parse: Callable[[DataFrame], DataFrame] | None = None,
+    compact: Sequence[Table] = (),
 ) -> None:
     """Like `run_stream`, passing on one row per key, from the first batch that has the key.
 
@@ -92,9 +103,8 @@ def run_first_arrivals(
         # It is read back in the job's own session, because the stream's has adaptive execution switched off.
         batch = materialize(batch, read_in=stream.sparkSession)
         counts = batch.where(F.isnotnull("_ever")).select(key, "_ever")
-        if not is_small(batch):
-            # On their own the few counts have a known size, and Spark can join them without shuffling the rows.
-            counts = materialize(counts)
+        # On their own the few counts have a known size, and Spark can join them without shuffling the rows.
+        counts = materialize(counts)
         counted = lookup_join(batch.where(F.isnull("_ever")).drop("_ever"), counts, [key], spread_by="_order")
         repeated_but_new = (
             counted.where(F.isnotnull("_ever"))
@@ -105,4 +115,4 @@ def run_first_arrivals(
         single = counted.where(F.isnull("_ever")).select(*parsed.columns)
         handle(single.union(repeated_but_new.select("first.*")), label)
 
-    run_stream(rows.unionByName(repeats, allowMissingColumns=True), name, output, keep_first, trigger)
+    run_stream(rows.unionByName(repeats, allowMissingColumns=True), name, output, keep_first, trigger, compact)

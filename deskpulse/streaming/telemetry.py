@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import at, start_of_hour
-from deskpulse.operators.ordered import change_feed, quantile_slices
+from deskpulse.operators.ordered import change_feed
 from deskpulse.plans.telemetry.history import (
     READING_KEYS,
     READING_VALUES,
@@ -29,9 +29,10 @@ from deskpulse.plans.telemetry.intake import (
     quarantine_table,
     refused_records,
 )
+from deskpulse.sinks.partitions import by_week
 from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
-from deskpulse.sources.tables import SCHEMAS, read_table
+from deskpulse.sources.tables import SCHEMAS
 from deskpulse.streaming.runner import BatchHandler, Trigger, run_first_arrivals, run_stream
 from deskpulse.streaming.totals import add_to_totals
 from deskpulse.workspace import materialize, scratch_folder
@@ -49,7 +50,7 @@ def stream_training_history(
     history = training_table(spark, output)
     store = _storing(lambda batch: check_deliveries(batch, TRAINING), history, quarantine_table(spark, output))
     messages = trigger.follow(spark, source, "telemetry_messages").where(F.col("queue_name") == TRAINING)
-    run_stream(messages, "training_history", output, store, trigger)
+    run_stream(messages, "training_history", output, store, trigger, compact=[history])
     entries = with_training_time(history.read())
     return entries.select(*TRAINING_KEYS, "training_time", "activity", "status", F.col("seq").alias("last_seq"))
 
@@ -62,7 +63,7 @@ def stream_vitals_history(
     history = batched_vitals_table(spark, source, output)
     store = _storing(lambda batch: check_batches(batch, VITALS), history, refused_records(spark, output))
     batches = trigger.follow(spark, source, "record_batches").where(F.col("feed") == VITALS)
-    run_stream(batches, "vitals_history", output, store, trigger)
+    run_stream(batches, "vitals_history", output, store, trigger, compact=[history])
     return history.read().drop("pos")
 
 
@@ -76,29 +77,31 @@ def stream_vitals_change_feed(
 ) -> DataFrame:
     """Append inserts and modifications to ``vitals_changes``, for a consumer that joins at ``joins_at``.
 
-    At its first start, the consumer is placed after the last delivery that was sent before that time. Earlier writes
-    give no event but still count, so a key written before is not taken for new. Files must arrive in ``seq`` order.
+    The consumer's position is the last delivery of any queue that was sent before that time, so a late one moves it on.
+    Earlier writes give no event but still count, so a key written before is not taken for new. Files must arrive in
+    ``seq`` order. Returns the events after the position.
     """
     output = output or scratch_folder(spark)
     feed = Table(spark, f"{output}/vitals_changes", f"seq bigint, event_name string, {SCHEMAS['vitals_history']}")
     values = vitals_table(spark, source, f"{output}/change_feed_state")
     position = Table(spark, f"{output}/change_feed_state/position", "seq bigint")
-    if not position.is_written():
-        missed = read_table(spark, source, "telemetry_messages").where(F.col("sent_at") < at(joins_at))
-        position.replace(missed.agg(F.max("seq").alias("seq")))
-    start_after = position.read().first().seq
+
+    def after_position(events: DataFrame) -> DataFrame:
+        ((start_after,),) = position.read().agg(F.max("seq")).collect()
+        return events if start_after is None else events.where(F.col("seq") > start_after)
 
     def capture(batch: DataFrame, label: str) -> None:
+        missed = batch.where(F.col("sent_at") < at(joins_at)).select("seq").unionByName(position.read())
+        position.replace(missed.agg(F.max("seq").alias("seq")), label)
         writes = materialize(vitals_writes(batch))
-        slice_by = quantile_slices(writes, "seq")
-        events = change_feed(values.read_around(writes), writes, READING_KEYS, READING_VALUES, "seq", slice_by)
-        feed.append(events if start_after is None else events.where(F.col("seq") > start_after), label)
+        events = change_feed(values.read(around=writes), writes, READING_KEYS, READING_VALUES, "seq")
+        feed.append(after_position(events), label)
         # Last, so that a batch that is replayed before its events are written is compared with the same values.
         values.upsert(writes, label)
 
-    messages = trigger.follow(spark, source, "telemetry_messages").where(F.col("queue_name") == VITALS)
-    run_stream(messages, "vitals_change_feed", output, capture, trigger)
-    return feed.read()
+    messages = trigger.follow(spark, source, "telemetry_messages")
+    run_stream(messages, "vitals_change_feed", output, capture, trigger, compact=[values])
+    return after_position(feed.read())
 
 
 def stream_message_dedup(
@@ -121,7 +124,7 @@ def stream_vitals_hourly(
     """
     output = output or scratch_folder(spark)
     keys = ["athlete_id", "hour_start"]
-    hours = Table(spark, f"{output}/hourly_vitals", _HOURLY_SCHEMA, keys, locality="date(hour_start)")
+    hours = Table(spark, f"{output}/hourly_vitals", _HOURLY_SCHEMA, keys, partition=by_week("hour_start"))
     measures = {
         "messages": (F.count("*"), F.sum),
         "hr_sum": (F.sum("hr"), F.sum),
@@ -134,7 +137,7 @@ def stream_vitals_hourly(
         add_to_totals(hours, writes, measures, label)
 
     messages = trigger.follow(spark, source, "telemetry_messages").drop("sender_id")
-    run_first_arrivals(messages, "vitals_hourly", output, count, trigger, key="message_id", seq="seq")
+    run_first_arrivals(messages, "vitals_hourly", output, count, trigger, key="message_id", seq="seq", compact=[hours])
     mean_hr, mean_pace = ((F.col(f"{name}_sum") / F.col("messages")).alias(f"mean_{name}") for name in READING_VALUES)
     return hours.read().select(*keys, "messages", mean_hr, "max_hr", mean_pace)
 

@@ -20,6 +20,6 @@ def add_to_totals(totals: Table, rows: DataFrame, measures: Mapping[str, tuple[C
     changed = rows.groupBy(*totals.keys).agg(*(partial.alias(name) for name, (partial, _) in measures.items()))
     if totals.is_written():
         added = materialize(changed)
-        both = added.unionByName(restrict(totals.read_around(added), added, totals.keys)).groupBy(*totals.keys)
+        both = added.unionByName(restrict(totals.read(around=added), added, totals.keys)).groupBy(*totals.keys)
         changed = both.agg(*(combine(name).alias(name) for name, (_, combine) in measures.items()))
     totals.upsert(changed, label)

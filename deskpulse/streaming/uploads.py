@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
-import time
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.plans.documents.parsing import announced_scans, document_store, store_uploads, stored_id
+from deskpulse.functions.times import epoch_micros
+from deskpulse.plans.documents.parsing import (
+    FILE_KEYS,
+    announced_scans,
+    document_store,
+    failed_uploads,
+    store_uploads,
+    stored_id,
+)
 from deskpulse.plans.feedback.classifiers import Classifier, choose_classifier, classify_files
-from deskpulse.plans.feedback.sentiment import RESULT_SCHEMA, result_key, with_nested_scores
-from deskpulse.session import default_settings
+from deskpulse.plans.feedback.sentiment import (
+    OBJECT_KEYS,
+    RESULT_SCHEMA,
+    analyse_events,
+    announced_feedback,
+    failed_events,
+    file_results,
+    flat_scores,
+    result_table,
+    store_results,
+)
 from deskpulse.sinks.tables import Table
-from deskpulse.sources.files import HIDDEN_FROM_SPARK, list_files, read_files, small_file_settings, stream_files
-from deskpulse.sources.tables import read_table
+from deskpulse.sources.files import FILE_VERSION, list_files, read_files
+from deskpulse.streaming.lookups import Lookup
 from deskpulse.streaming.runner import Trigger, run_stream
-from deskpulse.workspace import materialize, scratch_folder, scratch_scope, side_by_side
+from deskpulse.workspace import materialize, scratch_folder, side_by_side
 
 
 def stream_document_parse(
@@ -27,14 +41,69 @@ def stream_document_parse(
     Keeps ``documents``, which starts as the stored documents, and ``failed_uploads``.
     """
     output = output or scratch_folder(spark)
+    store = document_store(spark, source, output)
+    blocks = Lookup(spark, source, "ocr_blocks", f"{output}/lookups/document_parse", FILE_KEYS)
 
-    def parse(scans: DataFrame, label: str) -> None:
-        store_uploads(scans, read_table(spark, source, "ocr_blocks"), source, output, label)
+    def parse(batch: DataFrame, label: str) -> None:
+        scans = materialize(batch, read_in=spark)
+        store_uploads(scans, blocks.rows_for(scans), source, output, label)
 
     scans = announced_scans(trigger.follow(spark, source, "object_events"))
-    run_stream(scans, "document_parse", output, parse, trigger)
-    documents = document_store(spark, source, output).read()
-    return documents.select("document_id", stored_id(), "envelope_id", "filename", "extracted_text", "status")
+    run_stream(scans, "document_parse", output, parse, trigger, compact=[store, failed_uploads(spark, output)])
+    return store.read().select("document_id", stored_id(), "envelope_id", "filename", "extracted_text", "status")
+
+
+def stream_feedback_events(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    model: str | Classifier | None = None,
+    trigger: Trigger = Trigger(),
+) -> DataFrame:
+    """Label each feedback file as its notification arrives. For buckets that are too large to list again and again.
+
+    Keeps ``feedback_results``, which it returns, and ``failed_feedback``, as the batch job does.
+    """
+    output = output or scratch_folder(spark)
+    classifier, results = choose_classifier(spark, model), result_table(spark, output)
+    objects = Lookup(spark, source, "feedback_objects", f"{output}/lookups/feedback_events", OBJECT_KEYS)
+
+    def classify(batch: DataFrame, label: str) -> None:
+        announced = materialize(batch, read_in=spark)
+        store_results(analyse_events(announced, objects.rows_for(announced), classifier), output, label)
+
+    events = announced_feedback(trigger.follow(spark, source, "object_events"))
+    run_stream(events, "feedback_events", output, classify, trigger, compact=[results, failed_events(spark, output)])
+    return results.read().select("result_key", "original_file", "envelope_id", "sentiment", *flat_scores())
+
+
+def stream_feedback_reuploads(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    model: str | Classifier | None = None,
+    trigger: Trigger = Trigger(),
+) -> DataFrame:
+    """Follow the log of uploads to one bucket, and keep in ``upload_results`` the result of each key's latest upload.
+
+    Uploads may arrive in any order. An empty one is ignored; one that is not UTF-8 goes to ``unreadable_uploads`` and
+    leaves the earlier result standing.
+    """
+    output = output or scratch_folder(spark)
+    classifier, order = choose_classifier(spark, model), ["created_micros", "object_id"]
+    schema = f"{RESULT_SCHEMA}, created_micros bigint, object_id bigint"
+    results = Table(spark, f"{output}/upload_results", schema, ["result_key"], order, format="json")
+    unreadable = Table(spark, f"{output}/unreadable_uploads", "object_id bigint, original_file string", ["object_id"])
+
+    def classify(uploads: DataFrame, label: str) -> None:
+        dated = uploads.withColumn("created_micros", epoch_micros(F.col("created_at")))
+        _store_classified(dated, classifier, results, unreadable, label)
+
+    uploads = trigger.follow(spark, source, "feedback_objects").where(F.octet_length("content") > 0).drop("label")
+    run_stream(uploads, "feedback_reuploads", output, classify, trigger, compact=[results, unreadable])
+    return results.read().select("original_file", "result_key", "sentiment", *flat_scores())
 
 
 def stream_feedback_folder(
@@ -43,42 +112,40 @@ def stream_feedback_folder(
     output: str | None = None,
     *,
     model: str | Classifier | None = None,
+    exclude: str | None = None,
     trigger: Trigger = Trigger(),
 ) -> DataFrame:
-    """Watch ``source``, whose subfolders are buckets, and write a JSON sentiment result for each new file.
+    """Watch ``source``, whose subfolders are buckets, and write a JSON sentiment result for each new or changed file.
 
-    Keeps ``folder_results`` and, for files that are not UTF-8, ``unreadable_files``. Spark's file stream cannot
-    read names such as ``_note`` or ``12:30``, so each pass over the folder ends by fetching those that are not done.
+    Each micro-batch lists the folder once and takes all non-empty files, but paths that match ``exclude``, whose size
+    and time are not in ``handled_files``. Keeps ``folder_results`` and ``unreadable_files``; an upload that is not
+    UTF-8 leaves the earlier result standing.
     """
     output = output or scratch_folder(spark)
     classifier, keys = choose_classifier(spark, model), ["bucket_name", "original_file"]
     results = Table(spark, f"{output}/folder_results", f"bucket_name string, {RESULT_SCHEMA}", keys, format="json")
     unreadable = Table(spark, f"{output}/unreadable_files", "bucket_name string, original_file string", keys)
+    handled = Table(spark, f"{output}/handled_files", "path string, size_bytes bigint, modified_nanos bigint", ["path"])
+
+    def classify_changed(tick: DataFrame, label: str) -> None:
+        listed = list_files(spark, source, exclude).where("size_bytes > 0")
+        changed = materialize(listed.join(handled.read(), FILE_VERSION, "left_anti"))
+        if not changed.isEmpty():
+            # No labels: a replayed batch may find more files than before, and repeating an upsert does no harm.
+            _store_classified(read_files(changed, source), classifier, results, unreadable, label="")
+            handled.upsert(changed)
 
-    def classify(files: DataFrame, label: str) -> None:
-        files = classify_files(files.where(F.octet_length("content") > 0), classifier)
-        files = materialize(files.withColumnRenamed("object_key", "original_file").hint("rebalance"))
-        if files.isEmpty():
-            return
-        scored = with_nested_scores(files).withColumn("result_key", result_key(F.col("original_file")))
-        side_by_side(
-            spark,
-            lambda: results.upsert(scored.where(F.isnotnull("sentiment")), label),
-            lambda: unreadable.upsert(files.where(F.isnull("sentiment")), label),
-        )
-
-    def classify_hidden() -> None:
-        hidden = list_files(spark, source).where(F.col("path").rlike(HIDDEN_FROM_SPARK))
-        waiting = unreadable.missing(results.missing(hidden.withColumnRenamed("object_key", "original_file")))
-        classify(read_files(waiting, source), "")
-
-    one_pass = replace(trigger, interval_seconds=None)
-    while True:
-        with default_settings(spark, small_file_settings(spark)), scratch_scope(spark):
-            run_stream(stream_files(spark, source, trigger.files_per_batch), "feedback", output, classify, one_pass)
-            classify_hidden()
-        if trigger.interval_seconds is None:
-            break
-        time.sleep(trigger.interval_seconds)
-    scores = (F.col("scores")[name.title()].alias(name) for name in ("positive", "negative", "mixed", "neutral"))
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    run_stream(ticks, "feedback_folder", output, classify_changed, trigger, compact=[results, unreadable, handled])
+    scores = flat_scores(["positive", "negative", "mixed", "neutral"])
     return results.read().select(*keys, "result_key", "sentiment", *scores)
+
+
+def _store_classified(files: DataFrame, classifier: Classifier, results: Table, unreadable: Table, label: str) -> None:
+    classified = materialize(classify_files(files, classifier).hint("rebalance"))
+    refused = classified.where(F.isnull("sentiment")).withColumnRenamed("object_key", "original_file")
+    side_by_side(
+        files.sparkSession,
+        lambda: results.upsert(file_results(classified), label),
+        lambda: unreadable.upsert(refused, label),
+    )

@@ -1,4 +1,4 @@
-"""Intermediate results: where they are kept, and when keeping them pays.
+"""Intermediate results: where they are kept, and for how long.
 
 Everything is written below the shared folder named by ``spark.checkpoint.dir``, so it outlives any executor.
 """
@@ -19,9 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse import folders
 from deskpulse.session import shuffle_partitions
 
-# Input up to this size fits one task comfortably: no key in it can be hot, and reading it twice beats writing it.
-SMALL_INPUT_SETTING = "spark.deskpulse.smallInputBytes"
-SMALL_INPUT_BYTES = 4 * 2**20
 # The finer a cluster cuts its data, the more of it is sampled to choose the cuts.
 MIN_STATISTICS_BYTES = 16 * 2**20
 STATISTICS_BYTES_PER_PARTITION = 2**20
@@ -72,32 +69,32 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether ``frame`` reads so little that precautions for large data would only slow it down."""
-    return input_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-
-
 def sample_for_statistics(frame: DataFrame) -> DataFrame:
     """Enough of ``frame`` to see how its values are distributed. For choosing partitions only, never for results."""
     wanted = max(MIN_STATISTICS_BYTES, STATISTICS_BYTES_PER_PARTITION * shuffle_partitions(frame.sparkSession))
     return frame.sample(min(wanted / max(input_bytes(frame), 1), 1.0), seed=0)
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None, read_in: SparkSession | None = None) -> DataFrame:
-    """Write ``frame`` to scratch space and read it back, which cuts its lineage and gives it a known size."""
+def materialize(
+    frame: DataFrame, partition_by: str | None = None, read_in: SparkSession | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write ``frame`` to scratch space and read it back, which cuts its lineage and gives it a known size.
+
+    A result that has to outlast the current `scratch_scope` goes into a `scratch_folder` made before, ``folder``.
+    """
     spark = read_in or frame.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
+    location = f"{folder or scratch_folder(spark)}/rows"
     # Dictionary encoding adds half to the time of a write, which files that are read once or twice do not repay.
     frame.write.option("parquet.enable.dictionary", False).parquet(location, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(location)
 
 
 def reusable(frame: DataFrame) -> DataFrame:
-    """Prepare ``frame`` for being read several times: `materialize` it, unless it is small or just a filtered scan."""
+    """Prepare ``frame`` for being read several times: `materialize` it, unless it is just a filtered scan."""
     plan = frame._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter", "RepartitionByExpression"):
         plan = plan.child()
-    return frame if plan.nodeName() == "LogicalRelation" or is_small(frame) else materialize(frame)
+    return frame if plan.nodeName() == "LogicalRelation" else materialize(frame)
 
 
 @contextmanager

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 from functools import cache
@@ -16,15 +17,15 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.sinks.tables import DEFINITION_FILE, Table
 from deskpulse.sources.tables import SCHEMAS
-from deskpulse.workspace import SMALL_INPUT_SETTING
 
 START = datetime(2024, 1, 10)
-# Makes jobs take the paths meant for large inputs: salted joins, written intermediate results, no automatic broadcasts.
-LARGE_INPUT_SETTINGS = {SMALL_INPUT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes Spark plan as it would for large inputs, with no automatic broadcasts.
+LARGE_INPUT_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -38,6 +39,8 @@ _ARROW_TYPES = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -88,6 +91,13 @@ def all_tables(spark: SparkSession, output: str) -> dict[str, list[str]]:
     return {name: list(map(repr, stored(spark, output, name))) for name in names}
 
 
+def run_for_selected_tests(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """``run`` for the ``name`` of each selected test of a fixture. Tiny jobs leave cores idle, so four run at once."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def stop_at_write(table_name: str, written: bool = True) -> AbstractContextManager:
     """Make a job fail just after, or just before, it writes to the table of that name."""
     write = Table._write

@@ -11,9 +11,15 @@ from deskpulse.plans.anomaly.detection import (
     athlete_alert_digest,
     vitals_anomaly_detection,
 )
-from deskpulse.streaming.anomaly import stream_anomaly_scout, stream_forest_refresh, stream_vitals_anomaly_alerts
+from deskpulse.plans.anomaly.queued import queued_vitals_alerts
+from deskpulse.streaming.anomaly import (
+    stream_anomaly_scout,
+    stream_forest_refresh,
+    stream_queued_vitals_alerts,
+    stream_vitals_anomaly_alerts,
+)
 from deskpulse.streaming.runner import Trigger
-from tests.edge_tables import vitals
+from tests.edge_tables import records, vitals
 from tests.support import (
     add_file,
     after,
@@ -130,13 +136,15 @@ def test_a_refreshed_forest_takes_over_and_accepts_the_new_normal(spark, tmp_pat
         return [(seq, seq, "vitals", None, after(86_400 * day), text) for seq, text in zip(seqs, bodies)]
 
     history = pq.read_table(f"{source}/vitals_history.parquet")
-    arriving = make_source(tmp_path / "source", telemetry_messages=sprints(1), vitals_history=history)
+    fast_clock = (0, 0, "vitals", None, after(86_400 * 10), vitals("bob", "early", 140))
+    arriving = make_source(tmp_path / "source", telemetry_messages=[fast_clock, *sprints(1)], vitals_history=history)
     add_file(arriving, "telemetry_messages", sprints(10) + sprints(11))
     live = stream_forest_refresh(spark, arriving, output, trigger=Trigger(files_per_batch=1))
     scored = live.toPandas()
-    days = scored.groupby(scored.seq // 1_000)
-    assert list(days.size()) == [400] * 3 and list(map(list, days.model_version.unique())) == [[1], [2], [2]]
-    assert days.alert.mean()[1] == 1 and days.alert.mean()[[10, 11]].max() < 0.05
+    # The second period is opened by its 256th reading, not by the one that was sent with a fast clock.
+    assert len(scored) == 1_201 and (scored.model_version == 1 + (scored.seq > 10_254)).all()
+    alert_rates = scored[scored.athlete_id == "ann"].groupby("model_version").alert.mean()
+    assert alert_rates[1] == 1 and alert_rates[2] < 0.05
     assert len(stored(spark, output, "reading_alerts")) == scored.alert.sum()
 
     backfill = str(tmp_path / "backfill")
@@ -149,3 +157,26 @@ def test_a_refreshed_forest_takes_over_and_accepts_the_new_normal(spark, tmp_pat
 def test_the_streaming_scout_logs_the_alerts_of_the_batch_scout(spark, source, model):
     alerts = anomaly_scout(spark, source, model=model).where("alert").drop("alert")
     assert tuples(stream_anomaly_scout(spark, source, model=model), *alerts.columns) == tuples(alerts) != []
+
+
+def test_queued_readings_alert_once_in_bulk_and_in_a_stopped_stream(spark, tmp_path, output, model):
+    def batch(envelope_id, *bodies):
+        return [(envelope_id, "vitals", after(envelope_id), records(*({"body": text} for text in bodies)))]
+
+    first = batch(1, vitals("ann", "t", 400), "{x", vitals("old", "t", 400), vitals("ann", "t", 150))
+    source = make_source(tmp_path / "source", record_batches=first, vitals_history=[("old", "t", 1.0, 1.0)])
+    add_file(source, "record_batches", batch(2, vitals("bob", "t", 140), vitals("ann", "t", 141)))
+
+    def run():
+        return stream_queued_vitals_alerts(spark, source, output, model=model, trigger=Trigger(files_per_batch=1))
+
+    with stop_at_write("queued_alerts"), pytest.raises(StreamingQueryException, match="InterruptedError"):
+        run()
+    for result in (run(), queued_vitals_alerts(spark, source, output, model=model)):
+        assert tuples(result, "athlete_id", "envelope_id", "pos", "hr", "stored_hr", "alert") == [
+            ("ann", 1, 0, 400.0, 141.0, True),
+            ("bob", 2, 0, 140.0, 140.0, False),
+        ]
+    assert tuples(queued_vitals_alerts(spark, source, model=model)) == tuples(result)
+    assert stored(spark, output, "queued_alerts", "athlete_id") == [("ann",)]
+    assert stored(spark, output, "refused_records", "envelope_id", "pos", "error") == [(1, 1, "malformed")]

@@ -1,13 +1,11 @@
 """Every job whose result SQL can state is compared with DuckDB, on the sample tables and on the edge cases."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from deskpulse.catalog import all_jobs
 from deskpulse.crosscheck import equivalent_sql, has_sql
 from deskpulse.session import default_settings
-from tests.support import LARGE_INPUT_SETTINGS, assert_matches_sql, connect, data_folder
+from tests.support import LARGE_INPUT_SETTINGS, assert_matches_sql, connect, data_folder, run_for_selected_tests
 
 JOBS = {name: job for name, job in all_jobs().items() if has_sql(name)}
 # The streams meet the edge cases in test_streams.py, cut into several batches.
@@ -15,10 +13,7 @@ BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
 
 
 def run_selected_jobs(request, spark, source):
-    """The future result of each job that a selected test needs. Tiny jobs leave cores idle, so four run at once."""
-    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda job: job(spark, source).toArrow(), JOBS[name]) for name in names}
+    return run_for_selected_tests(request, lambda name: JOBS[name](spark, source).toArrow())
 
 
 @pytest.fixture(scope="module")

@@ -1,17 +1,22 @@
 """Folders of whole files. The contents, invalid bytes too, are made up."""
 
+import io
 import json
 import os
 from pathlib import Path
+from unittest.mock import Mock
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from deskpulse.plans.feedback.text_files import decode_files, text_folder_scan
-from deskpulse.sources.files import list_files, read_files
+from deskpulse.sources.files import list_files, read_content, read_files
 from deskpulse.streaming.uploads import stream_feedback_folder
 from deskpulse.workspace import materialize
-from tests.support import stored, tuples
+from tests.support import stop_at_write, stored, tuples
 
 ODD_KEYS = ["a b+c.txt", "100%", "x%20y.TXT", "é/控え.md", "_first", "_dir/.dot", "a/b/c/d/e/f", "[a]{b}*", "k=v/_k=v"]
-ODD_KEYS += ["12:30.gz", "12:30/note", "_metadata", "two\nlines"]
+ODD_KEYS += ["12:30.gz", "12:30/note", "_metadata", "two\nlines", ".notes.crc", "report._COPYING_"]
 
 
 def put(root, files):
@@ -24,10 +29,10 @@ def put(root, files):
 def test_every_file_is_scanned_under_its_own_name(spark, tmp_path):
     texts = {**{key: f"\ufeff {key}\r\n" for key in ODD_KEYS}, "empty": ""}
     files = {f"web/{key}": text.encode() for key, text in texts.items()}
-    root = put(tmp_path / "in box 100%", {**files, "mail/bad": b"a\xff", "mail/.bad.crc": b"sidecar", "loose": b"x"})
+    root = put(tmp_path / "in box 100%", {**files, "mail/bad": b"a\xff", "mail/skip.tmp": b"x", "loose": b"x"})
     expected = [("web", key, len(text.encode()), text, None) for key, text in texts.items()]
     expected += [("mail", "bad", 2, None, "invalid_utf8"), ("", "loose", 1, "x", None)]
-    assert tuples(text_folder_scan(spark, root)) == sorted(expected)
+    assert tuples(text_folder_scan(spark, root, exclude=r"\.tmp$")) == sorted(expected)
 
 
 def test_a_file_that_vanishes_after_listing_is_reported(spark, tmp_path):
@@ -53,3 +58,23 @@ def test_the_watcher_writes_one_result_per_file_across_restarts(spark, tmp_path,
     lines = [json.loads(line) for file in Path(output, "folder_results").rglob("part-*.json") for line in file.open()]
     assert len(lines) == len(expected)
     assert all(set(line["scores"]) == {"Positive", "Negative", "Neutral", "Mixed"} for line in lines)
+
+
+def test_a_file_uploaded_again_replaces_its_result_also_after_a_stop(spark, tmp_path, output):
+    inbox = tmp_path / "in"
+    root = put(inbox, {"web/a": b"profit", "web/b": b"profit"})
+    with stop_at_write("folder_results"), pytest.raises(StreamingQueryException, match="InterruptedError"):
+        stream_feedback_folder(spark, root, output)
+    put(inbox, {"web/c": b"profit"})
+    stream_feedback_folder(spark, root, output)
+    put(inbox, {"web/a": b"layoff", "web/b": b"\xff"})
+    results = stream_feedback_folder(spark, root, output)
+    assert tuples(results, "original_file", "sentiment") == [("a", "NEGATIVE"), ("b", "POSITIVE"), ("c", "POSITIVE")]
+
+
+def test_a_passing_read_error_is_retried_and_a_lasting_one_raised(monkeypatch):
+    monkeypatch.setattr("deskpulse.sources.files.RETRY_DELAYS", (0, 0))
+    throttled = OSError("slow down")
+    assert read_content(Mock(open_input_file=Mock(side_effect=[throttled, throttled, io.BytesIO(b"x")])), "f") == b"x"
+    with pytest.raises(OSError, match="slow down"):
+        read_content(Mock(open_input_file=Mock(side_effect=throttled)), "f")

@@ -6,14 +6,17 @@ from pathlib import Path
 import pytest
 
 from deskpulse.catalog import all_jobs
+from deskpulse.functions.payloads import MAX_STRING_CHARS
 from deskpulse.plans.alerts.outbox import alert_publish, outbox_table
 from deskpulse.plans.documents.parsing import document_parse
-from deskpulse.plans.feedback.sentiment import feedback_sentiment
+from deskpulse.plans.feedback.classifiers import word_rule
+from deskpulse.plans.feedback.sentiment import feedback_backfill, feedback_sentiment
 from deskpulse.plans.headlines.sentiment import headline_results_append, headline_sentiment_report
 from deskpulse.plans.queue.lifecycle import ticket_queue_lifecycle
 from deskpulse.plans.telemetry.changes import change_feed_replica
 from deskpulse.plans.telemetry.history import training_history_load, vitals_history_merge
 from deskpulse.plans.telemetry.intake import TRAINING, VITALS, check_deliveries, telemetry_quarantine
+from deskpulse.plans.telemetry.traffic import approx_active_athletes
 from deskpulse.plans.tickets.intake import ticket_intake_lenient, ticket_intake_strict, ticket_table_load
 from deskpulse.sources.tables import read_table
 from tests.edge_tables import URL, change, page, records, upload, vitals
@@ -22,6 +25,7 @@ from tests.support import START, all_tables, body, make_source, stored, tuples
 RERUN_JOBS = """
     ticket_table_load alert_publish ticket_queue_lifecycle document_parse_and_ask feedback_sentiment
     training_history_load vitals_history_merge change_feed_replica anomaly_threshold_alerts dead_letter_redrive
+    feedback_backfill document_parse_and_answer approx_active_athletes
 """.split()
 
 
@@ -106,6 +110,7 @@ def test_the_later_event_supplies_the_json_result_of_a_key(spark, tmp_path, outp
             "sentiment": "NEUTRAL",
             "scores": {"Positive": 0.0, "Negative": 0.0, "Neutral": 1.0, "Mixed": 0.0},
             "envelope_id": 2,
+            "object_id": 2,
         }
     ]
     assert stored(spark, output, "failed_feedback", "envelope_id", "error") == [(3, "not_found")]
@@ -127,14 +132,20 @@ def test_short_and_repeated_headlines_take_no_slot(spark, tmp_path, output):
 
 
 def test_overlapping_loads_append_each_headline_of_a_request_once(spark, tmp_path, jdbc_url):
-    pages = [(1, URL + "None", START, page("Profit surge despite lawsuit"))]
-    for load in ([1], [1, 2, 2]):
+    pages = [(1, URL + "None", START, page("Profit surge despite lawsuit", "Another quiet day at the mill"))]
+    far = 1_000 + 2**64 // 5
+    for load in ([1_000], [1_000, far, far], [far, 1_000]):
         requests = [(number, "analyze", START, body(company=None)) for number in load]
         source = make_source(tmp_path / str(len(load)), api_requests=requests, news_pages=pages)
         headline_results_append(spark, source, jdbc_url=jdbc_url)
     table = spark.read.jdbc(jdbc_url, "sentiment_results")
     assert table.columns == ["id", "company", "headline", "sentiment_score"]
-    assert tuples(table) == [(number, None, "Profit surge despite lawsuit", 1.0) for number in (6, 11)]
+    assert tuples(table) == [
+        (1, None, "Profit surge despite lawsuit", 1.0),
+        (2, None, "Another quiet day at the mill", 0.0),
+        (6, None, "Profit surge despite lawsuit", 1.0),
+        (7, None, "Another quiet day at the mill", 0.0),
+    ]
 
 
 def test_a_bad_record_or_batch_does_not_affect_the_others(spark, tmp_path, output):
@@ -171,3 +182,49 @@ def test_every_delivery_is_either_accepted_or_quarantined(spark, edge_source):
     for queue in (VITALS, TRAINING):
         seen += tuples(check_deliveries(messages, queue).where("error IS NULL"), "seq")
     assert sorted(seen) == tuples(messages.where("queue_name <> 'other'"), "seq")
+
+
+def test_a_late_delivery_adds_to_its_day_and_an_overlapping_load_counts_nothing_twice(spark, tmp_path, output):
+    messages = [(seq, seq, "vitals", None, START, vitals(f"athlete {seq}", "t")) for seq in range(102)]
+    loads = {"day": (messages[:100], 100), "late": (messages[100:101], 101), "everything": (messages, 102)}
+    for name, (load, count) in loads.items():
+        estimates = approx_active_athletes(spark, make_source(tmp_path / name, telemetry_messages=load), output)
+        assert tuples(estimates) == [(START.date(), count, count, count)]
+
+
+def test_an_event_that_later_succeeds_leaves_the_failure_table(spark, tmp_path, output):
+    sent = [("documents", "late"), ("documents", "never"), ("feedback", "late"), ("feedback", "never")]
+    events = [(number, consumer, START, records(upload(key))) for number, (consumer, key) in enumerate(sent)]
+    arrived = {
+        "ocr_blocks": [("main", "late", 0, 1, "LINE", "a", 90.0)],
+        "feedback_objects": [(1, "main", "late", START, b"a", None)],
+    }
+    for name, files in {"before": {}, "after": arrived}.items():
+        source = make_source(tmp_path / name, object_events=events, **files)
+        document_parse(spark, source, output)
+        feedback_sentiment(spark, source, output)
+    assert stored(spark, output, "failed_uploads", "envelope_id") == [(1,)]
+    assert stored(spark, output, "failed_feedback", "envelope_id") == [(3,)]
+
+
+def test_a_classifier_sees_only_announced_files_and_then_only_those_without_a_result(spark, tmp_path, output):
+    files = [(number, "main", key, START, key.encode(), None) for number, key in enumerate("abc")]
+    events = [(1, "feedback", START, records(upload("b")))]
+    source = make_source(tmp_path, object_events=events, feedback_objects=[*files, (9, "main", "z", START, None, None)])
+    seen = []
+
+    def watched(rows):
+        seen.append(tuples(rows, "text"))
+        return word_rule(rows)
+
+    for job in (feedback_sentiment, feedback_backfill, feedback_backfill):
+        job(spark, source, output, model=watched)
+    assert seen == [[("b",)], [("a",), ("c",)], []]
+    assert stored(spark, output, "unreadable_feedback", "object_key", "error") == [("z", "no_content")]
+
+
+def test_a_body_beyond_the_json_parser_is_refused_with_its_own_reason(spark, tmp_path, output):
+    requests = [(extra, "ticket", START, body(log="x" * (MAX_STRING_CHARS + extra))) for extra in (0, 1)]
+    tickets = ticket_table_load(spark, make_source(tmp_path, api_requests=requests), output)
+    assert tuples(tickets, "request_id") == [(0,)]
+    assert stored(spark, output, "refused_requests", "request_id", "error") == [(1, "too_large")]

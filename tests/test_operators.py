@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators.clipping import sigma_clip
 from deskpulse.operators.components import connected_components
-from deskpulse.operators.joins import asof_join, hot_keys, lookup_join
+from deskpulse.operators.joins import asof_join, lookup_join, prefilter
 from deskpulse.operators.keyed import earliest_per_key, first_writes, keyed_upsert, latest_per_key
 from deskpulse.operators.ordered import change_feed, over_previous, quantile_slices, running, sessionize
 from deskpulse.operators.quantiles import weighted_quantile
 from deskpulse.operators.rows import literal_rows
+from deskpulse.operators.skew import hot_keys
 from tests.support import after, assert_same_rows, tuples
 
 
@@ -61,7 +62,7 @@ def test_stored_rows_come_before_any_write(frame):
     stored = frame([("a", 1), ("b", 2)], "key string, value bigint")
     writes = frame([("a", -5, None), ("c", 2, 8), ("c", 1, 7)], LOG)
     assert tuples(keyed_upsert(stored, writes, ["key"], ["seq"])) == [("a", None, -5), ("b", 2, None), ("c", 8, 2)]
-    assert tuples(first_writes(stored, writes, ["key"], "seq")) == [("c", 1, 7)]
+    assert tuples(first_writes(stored, writes, ["key"], ["seq"])) == [("c", 1, 7)]
 
 
 @pytest.mark.parametrize(("count", "width"), [(1, 50), (4, 1), (4, 30), (4, 150)])
@@ -123,7 +124,7 @@ def test_change_feed_matches_a_replay(frame, log):
         if key not in table or table[key] != value:
             expected.append((seq, "MODIFY" if key in table else "INSERT", key, value))
         table[key] = value
-    feed = change_feed(stored, writes, ["key"], ["value"], "seq", quantile_slices(writes, "seq"))
+    feed = change_feed(stored, writes, ["key"], ["value"], "seq")
     assert tuples(feed) == expected
 
 
@@ -173,6 +174,11 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large):
     assert max(sizes)[0] < 30_000 / 4
 
 
+def test_prefilter_keeps_every_wanted_key_and_few_others(spark):
+    passed = {key for (key,) in prefilter(spark.range(50_000), spark.range(0, 60_000, 10), ["id"]).collect()}
+    assert passed >= set(range(0, 50_000, 10)) and len(passed) < 5_050
+
+
 @pytest.mark.parametrize("level", [0.01, 0.5, 0.99])
 def test_weighted_quantile_is_exact(frame, rng, level):
     weighted = [(0.5 + rng.random() ** 9 / 2, rng.randrange(1, 9)) for _ in range(300)]
@@ -201,15 +207,15 @@ def clip_exactly(values):
         kept, passes = staying, passes + 1
 
 
-@pytest.mark.parametrize("max_histogram_values", [1_000, 20, 0])
-def test_sigma_clip_matches_exact_arithmetic_on_both_paths(frame, rng, max_histogram_values):
+def test_sigma_clip_matches_exact_arithmetic(frame, rng):
     groups = {
         "faulty": [rng.gauss(140, 5) for _ in range(200)] + [0.0, 190.0, 1e6, 1e15],
+        "many distinct": [100 + number / 1_000 for number in range(20_000)] + [1e200],
         "on the limit": [100.1] * 9 + [100.3],
         "beyond the limit": [100.1] * 10 + [100.3],
         "equal": [0.1] * 7,
         "single": [-3.0],
     }
     rows = frame([(key, value) for key, values in groups.items() for value in values], "key string, rate double")
-    clipped = sigma_clip(rows, "key", "rate", 3.0, max_histogram_values)
+    clipped = sigma_clip(rows, "key", "rate", 3.0)
     assert_same_rows(tuples(clipped), [(key, *clip_exactly(values)) for key, values in groups.items()])

@@ -1,8 +1,14 @@
 """Properties of query plans on which running at scale depends."""
 
+import re
+
 import pytest
 
 from deskpulse.catalog import all_jobs
+from deskpulse.plans.documents.questions import answer_questions, read_questions
+from deskpulse.plans.headlines.searches import read_searches
+from deskpulse.plans.headlines.sentiment import searched_pages
+from deskpulse.sources.tables import read_table
 from tests.support import data_folder
 
 
@@ -37,3 +43,19 @@ def test_filters_and_column_choices_reach_the_scan(plan):
 @pytest.mark.parametrize("name", ["athlete_recent_history", "dead_letter_route"])
 def test_top_rows_are_chosen_before_the_shuffle(plan, name):
     assert "Partial" in plan(name)
+
+
+def test_the_change_feed_shuffles_writes_and_history_once_each(plan, as_if_large):
+    assert plan("vitals_change_feed").count(") Exchange") == 2
+
+
+def test_markup_is_parsed_before_any_shuffle(spark, as_if_large, edge_source, capsys):
+    searches = read_searches(read_table(spark, edge_source, "api_requests"))
+    searched_pages(searches, read_table(spark, edge_source, "news_pages")).explain("formatted")
+    assert ") Exchange" not in capsys.readouterr().out
+
+
+def test_no_document_text_is_joined_to_its_questions(spark, as_if_large, edge_source, capsys):
+    questions = read_questions(read_table(spark, edge_source, "api_requests"))
+    answer_questions(questions, read_table(spark, edge_source, "parsed_documents")).explain("formatted")
+    assert re.findall(r"Join type: (\w+)", capsys.readouterr().out) == ["LeftSemi"]

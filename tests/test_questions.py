@@ -1,13 +1,21 @@
-"""Supplied language models. The questions and replies are made up."""
+"""The document store and supplied language models. The questions and replies are made up."""
 
 import uuid
 
 import pytest
 
 from deskpulse.plans.documents.generation import generated_answers
+from deskpulse.plans.documents.parsing import document_parse
 from deskpulse.plans.documents.prompts import CUSTOMER_FALLBACK, CUSTOMER_RULES
-from deskpulse.plans.documents.questions import customer_bot_answers
+from deskpulse.plans.documents.questions import (
+    copilot_answers,
+    customer_bot_answers,
+    document_parse_and_answer,
+    document_parse_and_ask,
+)
 from deskpulse.sinks.tables import Table
+from deskpulse.streaming.requests import stream_question_answers
+from tests.edge_tables import records, upload
 from tests.support import START, body, make_source, tuples
 
 DOCUMENTS = [("doc", "doc.pdf", "Text {0} %s.", "Processed"), ("textless", None, None, None)]
@@ -78,3 +86,28 @@ def test_bulk_generation_resumes_after_a_stop(spark, tmp_path, output, monkeypat
     assert 0 < len(calls(tmp_path / "calls")) < 12
     assert generated_answers(spark, source, output, model=model, calls_per_commit=6).count() == 12
     assert calls(tmp_path / "calls") == questions
+
+
+def test_both_assistants_answer_about_a_new_upload_in_batch_and_stream(spark, tmp_path):
+    store = str(tmp_path / "store")
+    uploads = make_source(
+        tmp_path / "uploads",
+        object_events=[(1, "documents", START, records(upload("scan")))],
+        ocr_blocks=[("main", "scan", 0, 1, "LINE", "Hello. Refunds take a week.", 90.0)],
+    )
+    asked = body(document_id=document_parse(spark, uploads, store).first().document_id, question="refunds?")
+    source = make_source(tmp_path / "source", api_requests=[(1, "copilot", START, asked), (2, "bot", START, asked)])
+    staff, customer = (1, 200, "Refunds take a week."), (2, 200, "Refunds take a week.")
+
+    assert tuples(copilot_answers(spark, source, store).drop("document_id")) == [staff]
+    assert tuples(customer_bot_answers(spark, source, store=store)) == [customer]
+    assert tuples(stream_question_answers(spark, source, store=store).drop("route")) == [staff, customer]
+    in_one_job = document_parse_and_answer(spark, uploads, questions=source)
+    assert tuples(in_one_job, "request_id", "status_code", "answer") == [staff, customer]
+
+
+def test_a_supplied_model_answers_the_question_put_to_every_document(spark, tmp_path):
+    model = recording_model(tmp_path / "calls", fails_on=None)
+    (answer,) = document_parse_and_ask(spark, source_with(tmp_path, []), question="why", model=model).collect()
+    assert "Text {0} %s." in answer.answer and answer.answer.endswith("|0.1")
+    assert calls(tmp_path / "calls") == ["why"]

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -27,21 +28,29 @@ def test_highest_version_wins_in_any_order_of_loads(spark, output, rows, file_fo
     assert tuples(table.read()) == [("a", "new", 5), ("b", None, 4), ("c", "new", 6)]
 
 
-@pytest.mark.parametrize(
-    ("wanted", "pushed"), [(range(1_200, 1_203), "EqualTo"), (range(900, 1_700), "LessThanOrEqual")]
-)
-def test_reading_around_keys_pushes_their_locality_to_the_scan(spark, as_if_large, output, capsys, wanted, pushed):
-    table = Table(spark, output, "id bigint, load int", ["id"], locality="id * 2")
+def test_reading_around_rows_scans_only_their_partitions(spark, output, capsys):
+    table = Table(spark, output, "id bigint, load int", ["id"], partition="id div 500")
     for load in range(3):
         table.upsert(spark.range(1_000 * load, 1_000 * load + 1_500).withColumn("load", F.lit(load)))
-    around = table.read_around(spark.range(wanted.start, wanted.stop))
+    around = Table.open(spark, output).read(around=spark.range(1_200, 1_203))
     around.explain("formatted")
-    assert f"{pushed}(locality" in capsys.readouterr().out
-    assert tuples(around) == [(key, key // 1_000) for key in wanted]
+    scans = re.findall(r"PartitionFilters: .*", capsys.readouterr().out)
+    assert scans and all(re.search(r"part#\w+ = 2", scan) for scan in scans)
+    assert tuples(around) == [(key, 1) for key in range(1_000, 1_500)]
+
+
+def test_a_small_upsert_does_not_make_reads_shuffle_the_table(spark, output, capsys):
+    table = Table(spark, output, "id bigint, load int", ["id"])
+    for load, size in enumerate([10_000, 3]):
+        table.upsert(spark.range(size).withColumn("load", F.lit(load)))
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"BroadcastHashJoin.*LeftAnti", plan[: plan.index("Exchange")])
+    assert tuples(table.read().groupBy("load").count()) == [(0, 9_997), (1, 3)]
 
 
 def test_a_write_during_compaction_is_not_lost(spark, output, rows, monkeypatch):
-    table, save = Table(spark, output, SCHEMA, ["key"], locality="key"), Table._save
+    table, save = Table(spark, output, SCHEMA, ["key"], partition="ascii(key)"), Table._save
     for value in ("first", "second"):
         table.upsert(rows(("a", value, 1), ("b", value, 1)))
 
@@ -130,3 +139,10 @@ def test_database_append_survives_a_task_that_had_already_committed(database, ro
     monkeypatch.setattr(jdbc, "materialize", materialize_then_commit_behind_its_back)
     database.insert_new(rows(("a", "x", 1), ("b", "y", 2)))
     assert tuples(database.read(1, 2)) == [("a", "x", 1), ("b", "y", 2)]
+
+
+def test_a_table_left_without_its_primary_key_gets_it(database, rows):
+    database.spark.createDataFrame([], database.schema).write.jdbc(database.url, database.name)
+    database.insert_new(rows(("a", "x", 1)))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        rows(("b", "y", 1)).write.jdbc(database.url, database.name, "append")

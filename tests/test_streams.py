@@ -1,18 +1,23 @@
 """Streams give the result of one pass over everything, however the input is cut and wherever they are stopped."""
 
+import re
 import threading
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from deskpulse.catalog import all_jobs
 from deskpulse.crosscheck import equivalent_sql
-from deskpulse.plans.alerts.outbox import outbox_table
-from deskpulse.streaming.requests import stream_alert_outbox, stream_ticket_intake
+from deskpulse.plans.alerts.outbox import alert_publish, outbox_table
+from deskpulse.sinks.tables import Table
+from deskpulse.streaming.lookups import Lookup
+from deskpulse.streaming.requests import stream_alert_outbox, stream_headline_reports, stream_ticket_intake
 from deskpulse.streaming.runner import Trigger
-from tests.edge_tables import EDGE_TABLES
-from tests.support import START, add_file, assert_matches_sql, connect, make_source, stop_at_write, stored
+from deskpulse.streaming.telemetry import stream_vitals_change_feed
+from tests.edge_tables import EDGE_TABLES, page, vitals
+from tests.support import START, add_file, assert_matches_sql, connect, make_source, stop_at_write, stored, tuples
 
 # The table that each stream follows, whether it takes files in any order, and the table at whose write it is stopped.
 STREAMS = {
@@ -21,6 +26,8 @@ STREAMS = {
     "stream_question_answers": ("api_requests", True, "answers"),
     "stream_company_sentiment": ("api_requests", True, "company_totals"),
     "stream_document_parse": ("object_events", True, "documents"),
+    "stream_feedback_events": ("object_events", True, "feedback_results"),
+    "stream_feedback_reuploads": ("feedback_objects", True, "upload_results"),
     "stream_training_history": ("telemetry_messages", True, "training"),
     "stream_vitals_history": ("record_batches", True, "vitals_from_batches"),
     "stream_dead_letter_route": ("delivery_attempts", False, "dead_letters"),
@@ -95,3 +102,50 @@ def test_with_an_interval_a_stream_keeps_running(spark, tmp_path, output):
         for query in spark.streams.active:
             query.stop()
         stream.join()
+
+
+@pytest.mark.parametrize("queue", ["vitals", "training"])
+def test_a_late_delivery_from_before_the_consumer_joined_moves_its_position(spark, tmp_path, queue):
+    source = make_source(tmp_path)
+    for seq, queue_name, day in [(1, "vitals", 3), (2, queue, 1), (3, "vitals", 3)]:
+        message = (seq, seq, queue_name, None, datetime(2024, 1, day), vitals("ann", str(seq)))
+        add_file(source, "telemetry_messages", [message])
+    events = stream_vitals_change_feed(spark, source, trigger=Trigger(files_per_batch=2))
+    assert tuples(events) == [(3, "INSERT", "ann", "3", 150.0, 6.5)]
+
+
+def test_the_stream_does_not_publish_what_a_load_has_published(spark, tmp_path, output):
+    source = make_source(tmp_path / "source", api_requests=[(1, "alert", START, None)])
+    alert_publish(spark, source, output)
+    add_file(source, "api_requests", [(2, "alert", START, None)])
+    assert tuples(stream_alert_outbox(spark, source, output), "request_id") == [(1,), (2,)]
+
+
+def test_replies_and_headlines_are_appended_once_despite_copies_and_a_stop(spark, tmp_path, output):
+    requests, headline = [(1, "analyze", START, "{}"), (2, "analyze", START, "{")], "A profit surge at the mill"
+    source = make_source(tmp_path / "source", api_requests=requests, news_pages=[(1, "/Amazon", START, page(headline))])
+    with stop_at_write("scored_headlines"), pytest.raises(StreamingQueryException, match="InterruptedError"):
+        stream_headline_reports(spark, source, output, url_template="/{company}")
+    add_file(source, "api_requests", requests)
+    replies = stream_headline_reports(spark, source, output, url_template="/{company}")
+    assert tuples(replies, "request_id", "status_code", "headline_count") == [(1, 200, 1), (2, 500, None)]
+    assert stored(spark, output, "scored_headlines") == [(1, 1, "Amazon", headline, 2.0)]
+    assert stored(spark, output, "refused_requests", "request_id", "error") == [(2, "malformed")]
+
+
+def test_a_stream_keeps_its_table_compact(spark, tmp_path, output):
+    source = make_source(tmp_path / "source")
+    for number in range(5):
+        add_file(source, "api_requests", [(number, "ticket", START, "{}"), (0, "ticket", START, "{}")])
+    assert stream_ticket_intake(spark, source, output, trigger=Trigger(files_per_batch=1, max_commits=3)).count() == 5
+    assert len(Table.open(spark, f"{output}/tickets").commits()) < 3
+
+
+def test_a_lookup_scans_only_the_wanted_buckets_and_sees_new_files(spark, tmp_path, output, capsys):
+    source = make_source(tmp_path / "source", ticket_messages=[(number, START, "old") for number in range(100)])
+    lookup = Lookup(spark, source, "ticket_messages", output, ["message_id"])
+    wanted = spark.range(99, 101).toDF("message_id")
+    lookup.rows_for(wanted).explain("formatted")
+    assert re.search(r"PartitionFilters: .*part#\w+ (=|IN)", capsys.readouterr().out)
+    add_file(source, "ticket_messages", [(100, START, "new")])
+    assert tuples(lookup.rows_for(wanted), "message_id", "body") == [(99, "old"), (100, "new")]
