@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.batches import concatenated, list_slices, text_slices
 from deskpulse.llm.corpus import new_folder, or_empty, written
-from deskpulse.llm.vocabulary import Encoder, Vocabulary, word_pattern
+from deskpulse.llm.vocabulary import Vocabulary
 from deskpulse.workspace import scratch_scope
 
 # The broadcast table has at most this many words of at most this many bytes.
 COMMON_WORDS = 2**19
 COMMON_WORD_BYTES = 32
 
-_WORD = word_pattern(r"\p{L}", r"\p{IsWhite_Space}")
+# Cuts only where the tokenizer is sure to: before white space, between letters and punctuation, and after a lone line
+# break. The tokenizer does the finer splitting, so it and the JVM need not agree on a version of Unicode.
+_SPACE = r"\p{IsWhite_Space}"
+_WORD = rf"\n(?!{_SPACE})|{_SPACE}*+(?:\p{{L}}++(?=[{_SPACE}\p{{Punct}}])|[^{_SPACE}]++)|{_SPACE}++"
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -30,9 +33,8 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
         for words in text_slices(columns):
-            yield pa.array(encoder.encode_words(words), pa.binary())
+            yield pa.array(vocabulary.encoder().encode_words(words), pa.binary())
 
     words = docs.select(F.explode(_words(or_empty("text"))).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("occurrences")).withColumn("packed", encode("word"))

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from deskpulse.llm.chat_template import parse_turns, render_turn, unescape
 from deskpulse.llm.corpus import or_empty, written
-from deskpulse.llm.vocabulary import Encoder, Vocabulary
+from deskpulse.llm.vocabulary import Vocabulary
 from deskpulse.operators.joins import lookup_join
 
 MAX_TOKENS = 16_384
@@ -78,7 +78,7 @@ def format_conversations(
     )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = _grow_trees(_rows(batches), Encoder(vocabulary), vocabulary.id_type, trained_roles, max_tokens)
+        trees = _grow_trees(_rows(batches), vocabulary, trained_roles, max_tokens)
         return _batches((tree.sequence() for tree in trees), SEQUENCE)
 
     # In sorted order, conversations visit their tree depth-first, so a task holds only one sequence at a time.
@@ -167,10 +167,11 @@ class _Tree:
 
 
 def _grow_trees(
-    conversations: Iterable[dict], encoder: Encoder, id_type: np.dtype, trained_roles: Sequence[str], max_tokens: int
+    conversations: Iterable[dict], vocabulary: Vocabulary, trained_roles: Sequence[str], max_tokens: int
 ) -> Iterator[_Tree]:
     def encode(role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
-        parts = [np.frombuffer(packed, id_type) for packed in encoder.encode_texts(render_turn(role, text))]
+        packed = vocabulary.encoder().encode_texts([part.encode() for part in render_turn(role, text)])
+        parts = [np.frombuffer(ids, vocabulary.id_type) for ids in packed]
         mask = np.repeat([False, role in trained_roles, False], [len(part) for part in parts])
         return np.concatenate(parts).astype(np.int32), mask
 

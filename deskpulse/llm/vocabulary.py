@@ -17,32 +17,27 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from deskpulse.llm.batches import offsets_of, text_slices
+from deskpulse.llm.batches import concatenated, offsets_of, text_slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 CACHED_WORDS = 500_000
 CACHED_WORD_CHARS = 32
-WORDS_PER_CALL = 4_096
+WORDS_PER_CALL = 1_024
+BYTES_PER_CALL = 4 * 2**20
 
-# Unicode's White_Space property and ASCII punctuation, as the insides of character classes.
-_SPACE = r" \n\t\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PUNCTUATION = r"!-/:-@\[-`{-~"
-
-
-def word_pattern(letter: str, space: str = _SPACE) -> str:
-    """A pattern whose matches cover a text, given how the regex engine spells a letter and white space.
-
-    It cuts only where the tokenizer is sure to: before white space, between letters and punctuation, and after a
-    lone line break. The tokenizer does the finer splitting, so the two need not agree on a version of Unicode.
-    """
-    return rf"\n(?![{space}])|[{space}]*+(?:{letter}++(?=[{space}{_PUNCTUATION}])|[^{space}]++)|[{space}]++"
+_STOPS = ".,;:!?"
+_OTHER, _LETTER, _STOP, _BLANK = range(4)
+_KIND_OF_BYTE = bytes(
+    _LETTER if byte.isalnum() else _BLANK if byte.isspace() else _STOP if byte in _STOPS.encode() else _OTHER
+    for byte in (bytes([value]) for value in range(256))
+)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file of the ``tokenizers`` library, sent to the executors once."""
 
-    definition: Broadcast
+    shipped: Broadcast
     id_type: np.dtype
 
     @classmethod
@@ -56,11 +51,17 @@ class Vocabulary:
             raise ValueError("Only byte-level BPE with the standard splitting and no normaliser is supported.")
         highest = max(chain(definition["model"]["vocab"].values(), (t["id"] for t in definition["added_tokens"])))
         plain = json.dumps({**definition, "truncation": None, "padding": None})
-        return cls(spark.sparkContext.broadcast(plain), np.dtype("<u2" if highest < 2**16 else "<u4"))
+        return cls(spark.sparkContext.broadcast({"json": plain}), np.dtype("<u2" if highest < 2**16 else "<u4"))
+
+    def encoder(self) -> Encoder:
+        """This process's encoder. It is kept with the broadcast value, so its cache lasts from task to task."""
+        if "encoder" not in self.shipped.value:
+            self.shipped.value["encoder"] = Encoder(self)
+        return self.shipped.value["encoder"]
 
     def pieces(self) -> list[bytes]:
         """The bytes that each id stands for."""
-        definition = json.loads(self.definition.value)
+        definition = json.loads(self.shipped.value["json"])
         # Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others from U+0100 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         to_latin1 = dict(enumerate(sorted(set(range(256)).difference(printable)), start=0x100))
@@ -85,7 +86,7 @@ def _works_word_by_word(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(
-            re.fullmatch(rf"[{_PUNCTUATION}][^{_SPACE}]*", token["content"])
+            re.fullmatch(rf"[<\[][^\s{_STOPS}]*", token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
@@ -93,13 +94,12 @@ def _works_word_by_word(definition: dict) -> bool:
 
 
 class Encoder:
-    """Encodes inside one task. Ids are packed as bytes, in the vocabulary's ``id_type``."""
+    """Encodes inside a task. Ids are packed as bytes, in the vocabulary's ``id_type``."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition.value)
+        self._tokenizer = Tokenizer.from_str(vocabulary.shipped.value["json"])
         self._id_type = vocabulary.id_type
         self._piece_bytes = np.array([len(piece) for piece in vocabulary.pieces()])
-        self._split = re.compile(word_pattern(r"[^\W\d_]")).findall
         self._known: dict[str, bytes] = {}
 
     def encode_words(self, words: Sequence[str]) -> Iterator[bytes]:
@@ -113,17 +113,37 @@ class Encoder:
             packed = ids.tobytes()
             yield from (packed[begin:end] for begin, end in pairwise(cuts.tolist()))
 
-    def encode_texts(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text. A bounded cache spares the library the words that it has already seen."""
-        known, split = self._known, [self._split(text) for text in texts]
-        has_room = len(known) < CACHED_WORDS
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
-        known.update(zip(new, self.encode_words(new)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if not has_room or len(word) > CACHED_WORD_CHARS:
-                del known[word]
-        return encoded
+    def encode_texts(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text. A bounded cache spares the library the words that it has already seen."""
+        words, first_words = split_words(texts)
+        coded, known = words.dictionary_encode(), self._known
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(known.get, distinct))
+        missing = [number for number, ids in enumerate(packed) if ids is None]
+        for number, ids in zip(missing, self.encode_words([distinct[number] for number in missing])):
+            packed[number] = ids
+            if len(known) < CACHED_WORDS and len(distinct[number]) <= CACHED_WORD_CHARS:
+                known[distinct[number]] = ids
+        return concatenated(pa.array(packed, pa.binary()).take(coded.indices), first_words)
+
+
+def split_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of UTF-8 texts, and the offsets of each text's words among them.
+
+    Texts are cut only where the tokenizer is sure to cut: between a letter, a stop and white space, in this order,
+    and after a lone line break. The tokenizer does the finer splitting.
+    """
+    data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
+    codes, kinds = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8).copy()
+    # The characters from U+00C0 to U+00FF are letters, but for the signs of multiplication and division.
+    kinds[1:][(codes[:-1] == 0xC3) & (codes[1:] | 0x20 != 0xB7)] = _LETTER
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = (kinds[:-1] != _OTHER) & (kinds[1:] > kinds[:-1])
+    cuts[1:-1] |= cuts[:-2] & (codes[:-1] == ord("\n")) & (kinds[1:] == _LETTER)
+    cuts[text_offsets] = True
+    offsets = np.flatnonzero(cuts)
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return words, np.searchsorted(offsets, text_offsets)
 
 
 def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
@@ -131,8 +151,7 @@ def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in text_slices(columns):
-            yield vocabulary.id_lists(encoder.encode_texts(texts))
+        for texts in text_slices(columns, BYTES_PER_CALL):
+            yield vocabulary.id_lists(vocabulary.encoder().encode_texts(texts))
 
-    return encode(F.coalesce(text, F.lit("")))
+    return encode(F.coalesce(text, F.lit("")).cast("binary"))
