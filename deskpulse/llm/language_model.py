@@ -19,7 +19,7 @@ MAX_LANGUAGES = 256
 SAMPLE_PER_LANGUAGE = 2_000
 BUCKETS = 2**16
 # The share of each language's probability that is spread evenly, for names, numbers and foreign words.
-SMOOTHING = 0.05
+SMOOTHING = 0.2
 # Every byte is part of three trigrams, so the raw likelihood counts its evidence three times.
 OVERLAP = 3
 
