@@ -17,7 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse import folders
-from deskpulse.session import shuffle_partitions
+from deskpulse.session import runs_in_one_process, shuffle_partitions
 
 # The finer a cluster cuts its data, the more of it is sampled to choose the cuts.
 MIN_STATISTICS_BYTES = 16 * 2**20
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return f"file:{tempfile.gettempdir()}"
 
