@@ -33,8 +33,12 @@ def quantile_slices(rows: DataFrame, *order: Column | str) -> Column:
     position = F.array(*order).cast("array<bigint>")
     candidates = sample_for_statistics(rows).select(position.alias("position"))
     candidates = candidates.where(F.forall("position", F.isnotnull))
-    drawn = candidates.orderBy(F.xxhash64("position")).take(slices * SAMPLED_ROWS_PER_SLICE)
-    quantiles = sorted(row.position for row in drawn)[::SAMPLED_ROWS_PER_SLICE]
+    # One position from each of as many hash buckets as are wanted, so that no more than these leave the executors.
+    lot = F.xxhash64("position")
+    drawn = candidates.groupBy(F.pmod(lot, F.lit(slices * SAMPLED_ROWS_PER_SLICE))).agg(
+        *(F.min_by(F.get("position", place), lot) for place in range(len(order)))
+    )
+    quantiles = sorted(row[1:] for row in drawn.collect())[::SAMPLED_ROWS_PER_SLICE]
     bounds = F.parse_json(F.lit(json.dumps(quantiles))).cast("array<array<bigint>>")
 
     def step_if_above(passed: Column, step: Column) -> Column:

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A micro-batch repeats the plans of the one before, and they need more than the 100 classes that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from deskpulse.session import build_session, default_settings
 from deskpulse.sinks.jdbc import database_address
+from deskpulse.sinks.tables import Table
 from tests.edge_tables import EDGE_TABLES
-from tests.support import LARGE_INPUT_SETTINGS, make_source
+from tests.support import LARGE_INPUT_SETTINGS, make_source, write_unless_stopped
 
 
 @pytest.fixture(scope="session")
@@ -21,12 +23,20 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "4g",
         # Hundreds of tiny queries are over before the optimising compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Generated code is then compiled once for all tests and streams.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
     return build_session("local[*]", settings)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes() -> Iterator[None]:
+    with patch.object(Table, "_write", write_unless_stopped):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     with default_settings(spark, LARGE_INPUT_SETTINGS):

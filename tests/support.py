@@ -5,14 +5,13 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
 from html.parser import HTMLParser
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -98,18 +97,28 @@ def run_for_selected_tests(request: pytest.FixtureRequest, run: Callable[[str],
         return {name: pool.submit(run, name) for name in names}
 
 
-def stop_at_write(table_name: str, written: bool = True) -> AbstractContextManager:
-    """Make a job fail just after, or just before, it writes to the table of that name."""
-    write = Table._write
+_stops: dict[str, bool] = {}
+_plain_write = Table._write
 
-    def write_or_stop(table: Table, *arguments: object) -> None:
-        is_chosen = table.path.endswith(f"/{table_name}")
-        if written or not is_chosen:
-            write(table, *arguments)
-        if is_chosen:
-            raise InterruptedError
 
-    return patch.object(Table, "_write", write_or_stop)
+def write_unless_stopped(table: Table, *arguments: object) -> None:
+    """Stands in for `Table._write`, for `stop_at_write`."""
+    chosen = [written for ending, written in _stops.copy().items() if table.path.endswith(ending)]
+    if all(chosen):
+        _plain_write(table, *arguments)
+    if chosen:
+        raise InterruptedError
+
+
+@contextmanager
+def stop_at_write(table: str, written: bool = True) -> Iterator[None]:
+    """Make a job fail just after, or just before, it writes to the table with that name or whole path."""
+    ending = f"/{table.lstrip('/')}"
+    _stops[ending] = written
+    try:
+        yield
+    finally:
+        del _stops[ending]
 
 
 class _TreeBuilder(HTMLParser):

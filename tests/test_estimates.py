@@ -80,14 +80,16 @@ def test_small_numbers_of_athletes_are_exact(spark, source):
 def test_large_numbers_of_athletes_are_close_and_unmoved_by_repeats(spark):
     # 50,000 athletes a day, of whom 10,000 were active the day before too.
     messages = spark.range(150_000).selectExpr(
+        "id AS seq",
         "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(id div 50000) AS sent_at",
         "to_json(named_struct('athlete', string(id - id div 50000 * 10000))) AS body",
     )
-    estimates = tuples(active_athletes(daily_athlete_sketches(messages)).drop("deliveries"))
+    nothing = spark.createDataFrame([], "sent_date date, first_seq bigint, last_seq bigint").limit(0)
+    estimates = tuples(active_athletes(daily_athlete_sketches(messages, nothing)).drop("deliveries"))
     assert [row[1] for row in estimates] == pytest.approx([50_000] * 3, rel=0.03)
     assert [row[2] for row in estimates] == pytest.approx([50_000, 90_000, 130_000], rel=0.03)
     repeated = messages.union(messages.limit(999)).repartition(3)
-    assert tuples(active_athletes(daily_athlete_sketches(repeated)).drop("deliveries")) == estimates
+    assert tuples(active_athletes(daily_athlete_sketches(repeated, nothing)).drop("deliveries")) == estimates
 
 
 def test_few_senders_are_counted_exactly(spark, source):

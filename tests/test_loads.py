@@ -20,7 +20,7 @@ from deskpulse.plans.telemetry.traffic import approx_active_athletes
 from deskpulse.plans.tickets.intake import ticket_intake_lenient, ticket_intake_strict, ticket_table_load
 from deskpulse.sources.tables import read_table
 from tests.edge_tables import URL, change, page, records, upload, vitals
-from tests.support import START, all_tables, body, make_source, stored, tuples
+from tests.support import START, all_tables, body, make_source, run_for_selected_tests, stored, tuples
 
 RERUN_JOBS = """
     ticket_table_load alert_publish ticket_queue_lifecycle document_parse_and_ask feedback_sentiment
@@ -29,13 +29,21 @@ RERUN_JOBS = """
 """.split()
 
 
+@pytest.fixture(scope="module")
+def tables_after_two_runs(request, spark, edge_source, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("reruns")
+
+    def tables_after_a_run(name):
+        all_jobs()[name](spark, edge_source, f"{folder}/{name}")
+        return all_tables(spark, f"{folder}/{name}")
+
+    return run_for_selected_tests(request, lambda name: [tables_after_a_run(name) for _ in range(2)])
+
+
 @pytest.mark.parametrize("name", RERUN_JOBS)
-def test_a_rerun_changes_no_table(spark, edge_source, output, name):
-    job = all_jobs()[name]
-    job(spark, edge_source, output)
-    before = all_tables(spark, output)
-    job(spark, edge_source, output)
-    assert all(before.values()) and all_tables(spark, output) == before
+def test_a_rerun_changes_no_table(tables_after_two_runs, name):
+    first, second = tables_after_two_runs[name].result()
+    assert all(first.values()) and second == first
 
 
 def test_both_routes_and_overlapping_loads_share_one_ticket_table(spark, tmp_path, output):

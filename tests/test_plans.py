@@ -59,3 +59,11 @@ def test_no_document_text_is_joined_to_its_questions(spark, as_if_large, edge_so
     questions = read_questions(read_table(spark, edge_source, "api_requests"))
     answer_questions(questions, read_table(spark, edge_source, "parsed_documents")).explain("formatted")
     assert re.findall(r"Join type: (\w+)", capsys.readouterr().out) == ["LeftSemi"]
+
+
+def test_the_receive_log_is_scanned_and_deduplicated_once(spark, edge_source, capsys):
+    states = all_jobs()["dead_letter_route"](spark, edge_source)
+    states.collect()
+    states.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 1 and "ReusedExchange" in executed

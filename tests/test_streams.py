@@ -4,6 +4,7 @@ import re
 import threading
 import time
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,18 +12,30 @@ from pyspark.errors import StreamingQueryException
 from deskpulse.catalog import all_jobs
 from deskpulse.crosscheck import equivalent_sql
 from deskpulse.plans.alerts.outbox import alert_publish, outbox_table
+from deskpulse.session import default_settings
 from deskpulse.sinks.tables import Table
 from deskpulse.streaming.lookups import Lookup
 from deskpulse.streaming.requests import stream_alert_outbox, stream_headline_reports, stream_ticket_intake
 from deskpulse.streaming.runner import Trigger
 from deskpulse.streaming.telemetry import stream_vitals_change_feed
 from tests.edge_tables import EDGE_TABLES, page, vitals
-from tests.support import START, add_file, assert_matches_sql, connect, make_source, stop_at_write, stored, tuples
+from tests.support import (
+    LARGE_INPUT_SETTINGS,
+    START,
+    add_file,
+    assert_matches_sql,
+    connect,
+    make_source,
+    run_for_selected_tests,
+    stop_at_write,
+    stored,
+    tuples,
+)
 
 # The table that each stream follows, whether it takes files in any order, and the table at whose write it is stopped.
 STREAMS = {
     "stream_ticket_intake": ("api_requests", True, "tickets"),
-    "stream_alert_outbox": ("api_requests", True, "topic-alerts"),
+    "stream_alert_outbox": ("api_requests", True, "outbox/topic-alerts"),
     "stream_question_answers": ("api_requests", True, "answers"),
     "stream_company_sentiment": ("api_requests", True, "company_totals"),
     "stream_document_parse": ("object_events", True, "documents"),
@@ -46,30 +59,49 @@ def cut_into_files(table, any_order):
     return rows[:18], rows[18:] + late_copies
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_stream_survives_a_restart_and_a_stop_between_write_and_checkpoint(spark, tmp_path, edge_source, output, name):
+def stopped_after_writing(spark, folder, name):
     job, (table, any_order, stopped_table) = all_jobs()[name], STREAMS[name]
     first, second = cut_into_files(table, any_order)
-    source = make_source(tmp_path / "source", **{**EDGE_TABLES, table: first})
+    source, output = make_source(folder / name, **{**EDGE_TABLES, table: first}), f"{folder}/{name}/output"
     job(spark, source, output)
     # Two files, so that the batches differ in their number of tasks.
     add_file(source, table, second[:5])
     add_file(source, table, second[5:])
-    with stop_at_write(stopped_table), pytest.raises(StreamingQueryException, match="InterruptedError"):
+    with stop_at_write(f"{output}/{stopped_table}"), pytest.raises(StreamingQueryException, match="InterruptedError"):
         job(spark, source, output)
-    assert_matches_sql(job(spark, source, output), connect(edge_source), equivalent_sql(name))
+    return job(spark, source, output).toArrow()
 
 
-@pytest.mark.parametrize("name", ["stream_dead_letter_route", "stream_vitals_change_feed", "stream_message_dedup"])
-def test_stream_loses_nothing_when_stopped_before_its_write(spark, as_if_large, tmp_path, edge_source, output, name):
+def stopped_before_writing(spark, folder, name):
     job, (table, any_order, stopped_table) = all_jobs()[name], STREAMS[name]
     first, second = cut_into_files(table, any_order)
-    source = make_source(tmp_path / "source", **{**EDGE_TABLES, table: first})
+    source, output = make_source(folder / name, **{**EDGE_TABLES, table: first}), f"{folder}/{name}/output"
     add_file(source, table, second)
-    with stop_at_write(stopped_table, written=False), pytest.raises(StreamingQueryException, match="InterruptedError"):
+    stop = stop_at_write(f"{output}/{stopped_table}", written=False)
+    with stop, pytest.raises(StreamingQueryException, match="InterruptedError"):
         job(spark, source, output, trigger=Trigger(files_per_batch=1))
-    result = job(spark, source, output, trigger=Trigger(files_per_batch=1))
-    assert_matches_sql(result, connect(edge_source), equivalent_sql(name))
+    return job(spark, source, output, trigger=Trigger(files_per_batch=1)).toArrow()
+
+
+@pytest.fixture(scope="module")
+def after_late_stop(request, spark, tmp_path_factory):
+    return run_for_selected_tests(request, partial(stopped_after_writing, spark, tmp_path_factory.mktemp("late")))
+
+
+@pytest.fixture(scope="module")
+def after_early_stop(request, spark, tmp_path_factory):
+    with default_settings(spark, LARGE_INPUT_SETTINGS):
+        return run_for_selected_tests(request, partial(stopped_before_writing, spark, tmp_path_factory.mktemp("early")))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_survives_a_restart_and_a_stop_between_write_and_checkpoint(after_late_stop, edge_source, name):
+    assert_matches_sql(after_late_stop[name].result(), connect(edge_source), equivalent_sql(name))
+
+
+@pytest.mark.parametrize("name", ["stream_dead_letter_route", "stream_vitals_change_feed", "stream_message_dedup"])
+def test_stream_loses_nothing_when_stopped_before_its_write(after_early_stop, edge_source, name):
+    assert_matches_sql(after_early_stop[name].result(), connect(edge_source), equivalent_sql(name))
 
 
 def test_refused_requests_are_kept_once(spark, tmp_path, output):
