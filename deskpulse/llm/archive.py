@@ -1,6 +1,7 @@
 """A content-addressed web archive: each payload is stored once, and WARC records are put together again by a join.
 
-    <folder>/payloads/   Parquet: ``digest`` (SHA-256) and ``payload``
+    <folder>/payloads/   Parquet: ``digest`` (SHA-256) and ``payload``, bucketed so that no join has to move them
+    <folder>/buckets     the number of buckets
     <folder>/heads/      Parquet: each record's exact ``head`` and its payload's ``digest``; written last
 
 Digests are verified both ways: when storing, that no two different payloads share one, and when reading, that the
@@ -9,15 +10,19 @@ stored bytes still have theirs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse import folders
 from deskpulse.functions.ids import stable_uuid
-from deskpulse.llm.corpus import or_empty, written
+from deskpulse.llm.corpus import or_empty, releasing_shuffles, written
 from deskpulse.llm.warc import header_field
 from deskpulse.operators.joins import lookup_join
+from deskpulse.operators.skew import hot_keys
 from deskpulse.workspace import scratch_scope
 
 # Below this size a revisit record, with its extra header fields, would save next to nothing.
@@ -60,11 +65,16 @@ def archive_pages(
 
 def restore_records(spark: SparkSession, folder: str) -> DataFrame:
     """The archived records, byte for byte. A payload that is missing or has changed raises."""
-    heads, payloads = spark.read.parquet(f"{folder}/heads"), spark.read.parquet(f"{folder}/payloads")
+    heads, payloads = spark.read.parquet(f"{folder}/heads"), _read_payloads(spark, folder)
+    hot = list(hot_keys(heads, ["digest"]))
+    is_hot = F.xxhash64("digest").isin(hot)
+    joined = heads.where(~is_hot).join(payloads, "digest", "left")
+    if hot:
+        joined = joined.unionByName(lookup_join(heads.where(is_hot), payloads.where(is_hot), ["digest"], "head"))
     payload = F.coalesce("payload", F.lit(b""))
     damage = F.raise_error(F.concat(F.lit("The archive has lost the payload "), F.hex("digest")))
     verified = F.when(_address(payload).eqNullSafe(F.col("digest")), payload).otherwise(damage)
-    return lookup_join(heads, payloads, ["digest"], spread_by="head").select("head", verified.alias("payload"))
+    return joined.select("head", verified.alias("payload"))
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -97,11 +107,39 @@ def _address(payload: Column) -> Column:
 
 
 def _store_payloads(payloads: DataFrame, folder: str) -> None:
-    filled = payloads.where(F.octet_length("payload") > 0)
-    distinct = filled.select(_address(F.col("payload")).alias("digest"), "payload").distinct()
-    stored = written(distinct, f"{folder}/payloads")
-    if collisions := stored.groupBy("digest").count().where("count > 1").take(1):
-        raise ValueError(f"Different payloads have the digest {collisions[0].digest.hex()}.")
+    spark = payloads.sparkSession
+    collision = F.raise_error(F.concat(F.lit("Different payloads have the digest "), F.hex("digest")))
+    distinct = (
+        payloads.where(F.octet_length("payload") > 0)
+        .withColumn("digest", _address(F.col("payload")))
+        .groupBy("digest")
+        .agg(F.collect_set("payload").alias("different"))
+        .select("digest", F.when(F.size("different") == 1, F.get("different", 0)).otherwise(collision).alias("payload"))
+    )
+    # With a bucket per shuffle partition, each is written by one task.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with _external_table(spark) as name, releasing_shuffles(spark):
+        location = folders.qualified(spark, f"{folder}/payloads")
+        distinct.write.bucketBy(buckets, "digest").saveAsTable(name, "parquet", path=location, compression="zstd")
+    folders.write_text(spark, f"{folder}/buckets", str(buckets))
+
+
+def _read_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    layout = f"CLUSTERED BY (digest) INTO {int(folders.read_text(spark, f'{folder}/buckets'))} BUCKETS"
+    with _external_table(spark) as name:
+        statement = f"CREATE TABLE {name} (digest binary, payload binary) USING parquet {layout} LOCATION :location"
+        spark.sql(statement, {"location": folders.qualified(spark, f"{folder}/payloads")})
+        return spark.table(name)
+
+
+@contextmanager
+def _external_table(spark: SparkSession) -> Iterator[str]:
+    """A name for a passing catalog entry, since Spark knows buckets only from there. Dropping it leaves the files."""
+    name = f"payloads_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def _page_facts(pages: DataFrame) -> DataFrame:

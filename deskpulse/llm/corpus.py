@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ SCHEMAS = {
 # Space, tab, line feed, vertical tab, form feed and carriage return, as the inside of a character class.
 BLANKS = r"\x20\x09-\x0D"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def read_corpus(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read the table ``<source>/<name>.parquet``."""
@@ -31,14 +31,16 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``frame`` to the new ``folder``, by default one in shared scratch space, and read it back.
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """For a block that writes a table. That outlives any executor, so the shuffle files behind it can go at once."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
-    The table outlives any executor, so the shuffle files that led to it are released at once.
-    """
+
+def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``frame`` to the new ``folder``, by default one in shared scratch space, and read it back."""
     spark = frame.sparkSession
     folder = folder or new_folder(spark)
-    with default_settings(spark, _RELEASE_SHUFFLES):
+    with releasing_shuffles(spark):
         frame.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 

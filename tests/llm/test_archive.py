@@ -1,8 +1,10 @@
 import gzip
 import hashlib
 import io
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from deskpulse.llm.archive import archive_pages, archive_records, page_index, re
 from deskpulse.llm.corpus import read_corpus
 from deskpulse.llm.queries import web_archive_report
 from deskpulse.llm.warc import parse_records, read_warc, write_warc
-from tests.llm.support import table
+from tests.llm.support import plan_of, table
 from tests.support import tuples
 
 PAGES = "page_id bigint, url string, html string"
@@ -78,17 +80,25 @@ def test_a_damaged_file_raises(content):
 def test_digests_are_verified_when_storing_and_when_reading(spark, tmp_path, monkeypatch):
     pages = table(spark, [(1, "u", "one"), (2, "u", "two")], PAGES)
     archive_pages(pages, f"{tmp_path}/sound")
-    spark.read.parquet(f"{tmp_path}/sound/heads").write.parquet(f"{tmp_path}/damaged/heads")
-    payloads = spark.read.parquet(f"{tmp_path}/sound/payloads")
-    payloads.withColumn("payload", F.lit(b"one")).write.parquet(f"{tmp_path}/damaged/payloads")
+    shutil.copytree(tmp_path / "sound", tmp_path / "damaged", ignore=shutil.ignore_patterns("*.crc"))
+    for file in (tmp_path / "damaged/payloads").glob("*.parquet"):
+        payloads = pq.read_table(file)
+        pq.write_table(payloads.set_column(1, "payload", [[b"one"] * len(payloads)]), file)
     with pytest.raises(Exception, match="has lost the payload"):
         restore_records(spark, f"{tmp_path}/damaged").collect()
 
     monkeypatch.setattr(archive, "_address", lambda payload: F.lit(b"same"))
-    with pytest.raises(ValueError, match="Different payloads"):
+    with pytest.raises(Exception, match="Different payloads"):
         archive_pages(pages, f"{tmp_path}/colliding")
 
 
+def test_restoring_moves_heads_but_no_payloads(spark, tmp_path, as_if_large):
+    archive_pages(table(spark, [(number, "u", f"page {number}") for number in range(50)], PAGES), f"{tmp_path}/it's 1%")
+    records = restore_records(spark, f"{tmp_path}/it's 1%")
+    assert plan_of(records).count("Exchange") == 1 and "Bucketed: true" in plan_of(records)
+    assert len(set(tuples(records, "payload"))) == 50
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     archive_pages(table(spark, [], PAGES), f"{tmp_path}/archive")
     write_warc(restore_records(spark, f"{tmp_path}/archive"), f"{tmp_path}/files")
