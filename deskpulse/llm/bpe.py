@@ -6,10 +6,12 @@ occurrences of the others are shuffled to their ids, so a frequent word is never
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,15 +51,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, common_words: int
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    common_folder, rare_folder = new_folder(spark), new_folder(spark)
+    folder = new_folder(spark)
     with scratch_scope(spark):
         table = written(word_table(texts, vocabulary))
         is_common = _is_common(table, common_words)
-        common = written(table.where(is_common).select("word", "packed"), common_folder)
-        rare = written(_rare_ids(texts, common, table.where(~is_common)), rare_folder)
-
+        common = table.where(is_common).select("word", "packed")
+        rare = written(_rare_ids(texts, common, table.where(~is_common)), folder)
+        ids = _join_by_position(_words(texts.text), rare.rare, common, vocabulary)
     same_row = texts.doc_id.eqNullSafe(rare.doc_id) & (texts.text_hash == rare.text_hash)
-    ids = _join_by_position(_words(texts.text), rare.rare, common, vocabulary)
     return texts.join(rare, same_row, "left").select(texts.doc_id, ids.alias("ids"))
 
 
@@ -116,11 +117,14 @@ def _join_by_position(words: Column, rare: Column, common: DataFrame, vocabulary
 
     The join runs on whole arrays, so a text is never taken apart into rows that a shuffle would have to regroup.
     """
-    shipped = common.sparkSession.sparkContext.broadcast(common.toArrow())
+    compressed = io.BytesIO()
+    pq.write_table(common.toArrow().sort_by("word"), compressed, compression="zstd", use_dictionary=False)
+    shipped = common.sparkSession.sparkContext.broadcast(compressed.getvalue())
 
     @F.arrow_udf("array<int>")
     def join(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known_words, known_ids = (column.combine_chunks() for column in shipped.value.columns)
+        known = pq.ParquetFile(pa.BufferReader(shipped.value)).read(use_threads=False)
+        known_words, known_ids = (column.combine_chunks() for column in known.columns)
         for word_lists, rare_lists in batches:
             for span, offsets in list_slices(word_lists):
                 packed = known_ids.take(pc.index_in(word_lists[span].flatten(), known_words))
