@@ -7,12 +7,24 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 SLICE_BYTES = 2**20
 SLICE_ELEMENTS = 2**20
 GROUP_ROWS = 2**17
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make small batches the session's default, unless it has chosen a size. This changes no result.
+
+    Spark's own limit is 64 MB, of which the JVM and each worker hold several copies. The setting is read when a plan
+    runs, so it has to stay after the function that built the plan has returned.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose ``sizes`` add up to ``limit`` at most. A larger item is a run of its own."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -27,6 +39,7 @@ def text_slices(columns: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterat
     for column in columns:
         for span in spans(pc.binary_length(column).to_numpy(), limit):
             yield column[span].to_pylist()
+        pa.default_memory_pool().release_unused()
 
 
 def list_slices(lists: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -34,6 +47,7 @@ def list_slices(lists: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     for span in spans(lengths, SLICE_ELEMENTS):
         yield span, offsets_of(lengths[span])
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(

@@ -90,7 +90,7 @@ def token_store_report(spark: SparkSession, source: str, *, tokenizer: str | Non
     @F.arrow_udf("bigint")
     def crc32(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in columns:
-            values, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
+            values, offsets = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
             yield pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(offsets)], pa.int64())
 
     return read_tokens(spark, folder).select(

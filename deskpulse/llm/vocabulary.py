@@ -7,7 +7,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, filterfalse, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,13 +17,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from deskpulse.llm.batches import concatenated, offsets_of, text_slices
+from deskpulse.llm.batches import concatenated, limit_batches, offsets_of, text_slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 CACHED_WORDS = 500_000
 CACHED_WORD_CHARS = 32
 WORDS_PER_CALL = 1_024
-BYTES_PER_CALL = 4 * 2**20
+BYTES_PER_CALL = 5 * 2**20
 
 _STOPS = ".,;:!?"
 _OTHER, _LETTER, _STOP, _BLANK = range(4)
@@ -44,11 +44,13 @@ class Vocabulary:
     def load(cls, spark: SparkSession, path: str | None = None) -> Vocabulary:
         """Read the file at ``path``, by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
 
-        Its truncation and padding are switched off. A tokenizer whose tokens may span words is refused.
+        Its truncation and padding are switched off. A tokenizer whose tokens may span words is refused. Words and
+        ids take several times the memory of their text, so the session is also given `limit_batches`.
         """
         definition = json.loads(Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_FILE}").read_bytes())
         if not _works_word_by_word(definition):
             raise ValueError("Only byte-level BPE with the standard splitting and no normaliser is supported.")
+        limit_batches(spark)
         highest = max(chain(definition["model"]["vocab"].values(), (t["id"] for t in definition["added_tokens"])))
         plain = json.dumps({**definition, "truncation": None, "padding": None})
         return cls(spark.sparkContext.broadcast({"json": plain}), np.dtype("<u2" if highest < 2**16 else "<u4"))
