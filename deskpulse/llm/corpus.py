@@ -61,6 +61,7 @@ def document_key() -> Column:
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``key`` that ``verdicts`` mark as ``kept``."""
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(verdicts.where("kept").select("key"), "key", "left_semi")
+    # If the join had to cast the key to nullable fields, its partitioning could not serve the window too.
+    keyed = docs.select(document_key().cast(verdicts.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
+    kept = keyed.join(verdicts.where("kept").select("key").distinct(), "key")
     return top_per_key(kept, ["key"], ["key"], 1).select("row.*")

@@ -6,10 +6,10 @@ import duckdb
 import pytest
 
 from deskpulse.llm import exact_dedup
-from deskpulse.llm.corpus import kept_documents
+from deskpulse.llm.corpus import document_key, kept_documents, written
 from deskpulse.llm.exact_dedup import exact_duplicates
 from deskpulse.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicate_report
-from tests.llm.support import ODD_TEXTS, documents, prose, sha256
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, sha256
 from tests.support import assert_matches_sql, tuples
 
 COLUMNS = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
@@ -60,6 +60,12 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     assert tuples(kept_documents(docs, verdicts), "doc_id", "text") == [(None, "e f"), (4, "ab"), (4, "cd")]
 
 
+def test_keeping_documents_shuffles_them_once(spark, sample, as_if_large):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    verdicts = written(docs.select(document_key().alias("key"), (docs.doc_id < 9).alias("kept")))
+    assert plan_of(kept_documents(docs, verdicts)).count("Exchange") == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
 
