@@ -78,7 +78,7 @@ def format_conversations(
     )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = _grow_trees(_rows(batches), vocabulary, trained_roles, max_tokens)
+        trees = _grow_trees(_tokenised(batches, vocabulary, trained_roles), max_tokens)
         return _batches((tree.sequence() for tree in trees), SEQUENCE)
 
     # In sorted order, conversations visit their tree depth-first, so a task holds only one sequence at a time.
@@ -166,34 +166,38 @@ class _Tree:
         return [*intervals, {"start": start, "end": node["end"]}]
 
 
-def _grow_trees(
-    conversations: Iterable[dict], vocabulary: Vocabulary, trained_roles: Sequence[str], max_tokens: int
-) -> Iterator[_Tree]:
-    def encode(role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
-        packed = vocabulary.encoder().encode_texts([part.encode() for part in render_turn(role, text)])
-        parts = [np.frombuffer(ids, vocabulary.id_type) for ids in packed]
-        mask = np.repeat([False, role in trained_roles, False], [len(part) for part in parts])
-        return np.concatenate(parts).astype(np.int32), mask
-
-    tree, group, turns, encoded = _Tree(), None, [], []
+def _grow_trees(conversations: Iterable[dict], max_tokens: int) -> Iterator[_Tree]:
+    tree, group, turns = _Tree(), None, []
     for conversation in conversations:
         pairs = zip(turns, conversation["turns"]) if conversation["group"] == group else ()
         shared = sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], pairs))
-        group, turns = conversation["group"], conversation["turns"]
-        encoded[shared:] = [encode(**turn) for turn in turns[shared:]]
-        growth = sum(len(ids) for ids, _ in encoded[shared:])
+        group, turns, tokens = conversation["group"], conversation["turns"], conversation["tokens"]
+        growth = sum(len(ids) for ids, _ in tokens[shared:])
         if tree.members and (shared == 0 or (growth > 0 and tree.size + growth > max_tokens)):
             yield tree
             tree, shared = _Tree(), 0
-        tree.add(conversation["conv_id"], shared, encoded[shared:])
+        tree.add(conversation["conv_id"], shared, tokens[shared:])
     if tree.members:
         yield tree
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def _tokenised(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, trained: Sequence[str]) -> Iterator[dict]:
+    """Each conversation with its ``tokens``: per turn, the ids and the loss mask.
+
+    A turn's header, text and end are encoded apart, so that no token straddles the edge of the mask.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_PER_BATCH):
-            yield from batch.slice(start, ROWS_PER_BATCH).to_pylist()
+            rows = batch.slice(start, ROWS_PER_BATCH).to_pylist()
+            tokens = dict.fromkeys((turn["role"], turn["text"]) for row in rows for turn in row["turns"])
+            texts = [part.encode() for turn in tokens for part in render_turn(*turn)]
+            encoded = iter(vocabulary.encoder().encode_texts(texts))
+            for role, text in tokens:
+                parts = [np.frombuffer(packed, vocabulary.id_type) for packed in islice(encoded, 3)]
+                mask = np.repeat([False, role in trained, False], [len(part) for part in parts])
+                tokens[role, text] = np.concatenate(parts).astype(np.int32), mask
+            for row in rows:
+                yield {**row, "tokens": [tokens[turn["role"], turn["text"]] for turn in row["turns"]]}
 
 
 def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

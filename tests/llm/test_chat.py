@@ -68,7 +68,8 @@ def test_every_conversation_is_read_back_however_trees_are_split(spark, vocabula
 def test_odd_rows(spark, vocabulary):
     long = prose(1, 100_000)
     rows = [(1, number, "assistant", text) for number, text in enumerate([*ODD_TEXTS, long])]
-    rows += [(2, None, "user", "last"), (2, 5, "user", "b"), (2, 5, "user", "b"), (2, 5, None, "a"), (None, 0, "X:", "")]
+    rows += [(2, None, "user", "last"), (2, 5, "user", "b"), (2, 5, "user", "b"), (2, 5, None, "a")]
+    rows += [(None, 0, "X:", "")]
     sequences = format_conversations(table(spark, rows, TURNS), vocabulary)
     texts = [text or "" for text in [*ODD_TEXTS, long]]
     assert tuples(read_conversations(sequences, vocabulary), "conv_id", "turns", "loss_text") == [
