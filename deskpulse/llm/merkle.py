@@ -2,10 +2,12 @@
 
 A paragraph is a line. A section ends with an empty line, or with a paragraph whose digest begins with 0 or 1: so text
 without empty lines has sections too, of eight paragraphs on average, and an insertion does not shift later ones.
+Below a paragraph hang its clauses, so that an edit inside a long paragraph leaves the rest of it recognisable.
 
 A tree is a struct of ``root``, ``sections`` (``digest``, ``first`` paragraph, ``size``) and ``paragraphs`` (``digest``,
-``chars``). Digests are SHA-256 in hex, with a prefix per level so that no text can pose as an inner node. Trees are
-compared without their texts. See Merkle, "A Digital Signature Based on a Conventional Encryption Function" (1987).
+``chars``, and ``clauses`` with the same two fields). Digests are SHA-256 in hex, with a prefix per level so that no
+text can pose as an inner node. Trees are compared without their texts. See Merkle, "A Digital Signature Based on a
+Conventional Encryption Function" (1987).
 """
 
 from __future__ import annotations
@@ -16,11 +18,13 @@ from pyspark.sql import functions as F
 from deskpulse.functions.logic import let
 from deskpulse.llm.corpus import or_empty
 
+# After a punctuation mark and a space, or after a full-width mark, which no space follows.
+_CLAUSE_END = "(?<=[.,;:!?] |[。、，；：！？])"
+
 
 def merkle_tree(text: Column) -> Column:
     """The tree of a text. Roots are equal exactly if the texts are; null counts as empty, which is one paragraph."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    paragraphs = F.transform(lines, lambda line: F.struct(_digest("P", line), F.length(line).alias("chars")))
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
 
     def tree(leaves: Column, sections: Column) -> Column:
         root = _digest("D", F.array_join(sections.digest, ""))
@@ -35,10 +39,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of two trees' distinct paragraphs, by length, that occurs in both. Equal roots give 1."""
+    """From 0 to 1: the share of two trees' distinct clauses, by length, that occurs in both. Equal roots give 1."""
 
     def labels(side: Column) -> Column:
-        return F.array_distinct(F.transform(side.paragraphs, lambda leaf: F.concat_ws(":", leaf.chars, leaf.digest)))
+        clauses = F.flatten(side.paragraphs.clauses)
+        return F.array_distinct(F.transform(clauses, lambda clause: F.concat_ws(":", clause.chars, clause.digest)))
 
     def weight(some: Column) -> Column:
         return _total(F.transform(some, lambda label: F.substring_index(label, ":", 1).cast("bigint") + 1))
@@ -82,7 +87,7 @@ def changed_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
     sections = _unmatched(trees.select("doc_id", "change", F.inline(branches)), "first")
     leaves = sections.select("doc_id", "change", "first", F.posexplode("leaves").alias("offset", "leaf"))
     paragraphs = leaves.select("doc_id", "change", (F.col("first") + F.col("offset")).alias("paragraph"), "leaf.*")
-    return _unmatched(paragraphs, "paragraph").drop("digest")
+    return _unmatched(paragraphs.drop("clauses"), "paragraph").drop("digest")
 
 
 def _unmatched(nodes: DataFrame, order: str) -> DataFrame:
@@ -95,6 +100,17 @@ def _unmatched(nodes: DataFrame, order: str) -> DataFrame:
     return nodes.withColumn("is_left", is_left).where("is_left").drop("is_left")
 
 
+def _paragraph(line: Column) -> Column:
+    def clause(text: Column) -> Column:
+        return F.struct(_digest("C", text), F.length(text).alias("chars"))
+
+    def above(clauses: Column) -> Column:
+        digest = _digest("P", F.array_join(clauses.digest, ""))
+        return F.struct(digest, F.length(line).alias("chars"), clauses.alias("clauses"))
+
+    return let(F.transform(F.split(line, _CLAUSE_END), clause), above)
+
+
 def _sections(leaves: Column) -> Column:
     def end_after(leaf: Column, index: Column) -> Column:
         return F.when((leaf.chars == 0) | (leaf.digest < "2") | (index + 1 == F.size(leaves)), index + 1)

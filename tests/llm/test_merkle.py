@@ -1,3 +1,4 @@
+import re
 from itertools import product, zip_longest
 
 import pytest
@@ -11,10 +12,14 @@ from tests.support import tuples
 LINES = [f"Paragraph number {number}." for number in range(60)]
 
 
+def clauses(text):
+    return re.split("\n|(?<=[.,;:!?] )|(?<=[。、，；：！？])", text)
+
+
 def plain_root(text):
     sections = [""]
     for line in (text or "").split("\n"):
-        leaf = sha256(f"P{line}")
+        leaf = sha256("P" + "".join(sha256(f"C{clause}") for clause in clauses(line)))
         sections[-1] += leaf
         if not line or leaf[0] in "01":
             sections.append("")
@@ -22,7 +27,8 @@ def plain_root(text):
 
 
 def test_roots_follow_the_definition_for_odd_rows(spark):
-    rows = [*enumerate([*ODD_TEXTS, "\n", "\n\n", prose(1, 400_000)]), (None, "x"), (20, "y"), (20, "y")]
+    rows = [*enumerate([*ODD_TEXTS, "\n", "\n\n", "a, 😀. \n日。本。", prose(1, 400_000)])]
+    rows += [(None, "x"), (20, "y"), (20, "y")]
     trees = fingerprint_documents(documents(spark, rows))
     found = sorted(map(tuple, trees.select("doc_id", "tree.root").collect()), key=str)
     assert found == sorted(((doc_id, plain_root(text)) for doc_id, text in rows), key=str)
@@ -32,7 +38,7 @@ def test_roots_follow_the_definition_for_odd_rows(spark):
 
 def test_comparisons_of_trees_match_comparisons_of_texts(spark):
     edits = [LINES, LINES[::-1], *(LINES[:cut] for cut in range(0, 24, 2)), [*LINES[:33], "new", *LINES[33:]]]
-    texts = [*map("\n".join, edits), "a\nb", "a\n\nb", "a\nb\n", "ab", "a\n"]
+    texts = [*map("\n".join, edits), "a\nb", "a\n\nb", "a\nb\n", "ab", "a\n", "a, b", "a, c. b"]
     pairs = literal_rows(spark, product(texts, texts), "one string, other string")
     trees = evaluate_once(pairs, a=merkle_tree(F.col("one")), b=merkle_tree(F.col("other")))
     a, b = trees.a, trees.b
@@ -41,10 +47,19 @@ def test_comparisons_of_trees_match_comparisons_of_texts(spark):
         ours, theirs = one.split("\n"), other.split("\n")
         assert is_equal == (one == other)
         assert edit == next((at for at, (x, y) in enumerate(zip_longest(ours, theirs)) if x != y), None)
-        shared, *sides = (sum(len(line) + 1 for line in some) for some in ({*ours} & {*theirs}, {*ours}, {*theirs}))
+        ours, theirs = set(clauses(one)), set(clauses(other))
+        shared, *sides = (sum(len(clause) + 1 for clause in some) for some in (ours & theirs, ours, theirs))
         assert near == pytest.approx(2 * shared / sum(sides))
 
 
+def test_a_single_paragraph_stays_like_a_small_edit_of_it(spark):
+    texts = [" ".join(LINES), " ".join([*LINES[:30], "Changed.", *LINES[31:]]), "Something else, entirely."]
+    original, edited, unrelated = (merkle_tree(F.lit(text)) for text in texts)
+    trees = evaluate_once(spark.range(1), original=original, edited=edited, unrelated=unrelated)
+    near, far = trees.select(likeness(trees.original, trees.edited), likeness(trees.original, trees.unrelated)).first()
+    assert 0.95 < near < 1 and far == 0
+
+
 def test_differing_branches_locate_each_edit(spark):
     edited = [*LINES[:5], "inserted", *LINES[5:30], *LINES[31:50], "changed", *LINES[51:]]
     old = documents(spark, [(1, "\n".join(LINES)), (2, "same"), (3, "a"), (4, "gone"), (None, "no id")])
