@@ -7,11 +7,12 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from tokenizers import Tokenizer
 from deskpulse.llm.batches import concatenated, limit_batches, offsets_of, text_slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 500_000
-CACHED_WORD_CHARS = 32
+CACHED_WORDS = 2**20
+CACHED_WORD_BYTES = 32
 WORDS_PER_CALL = 1_024
 BYTES_PER_CALL = 5 * 2**20
 
@@ -102,31 +103,45 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.shipped.value["json"])
         self._id_type = vocabulary.id_type
         self._piece_bytes = np.array([len(piece) for piece in vocabulary.pieces()])
-        self._known: dict[str, bytes] = {}
+        self._cached_words, self._cached_ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
 
-    def encode_words(self, words: Sequence[str]) -> Iterator[bytes]:
+    def encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Many words go through the library at once, and their ids are told apart by length."""
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, self._id_type)
-            word_offsets = offsets_of([len(word.encode()) for word in some])
-            cuts = np.searchsorted(offsets_of(self._piece_bytes[ids]), word_offsets) * ids.itemsize
-            packed = ids.tobytes()
-            yield from (packed[begin:end] for begin, end in pairwise(cuts.tolist()))
+        calls = (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, calls)), self._id_type)
+        word_offsets = offsets_of(pc.binary_length(words).to_numpy())
+        cuts = np.searchsorted(offsets_of(self._piece_bytes[ids]), word_offsets) * ids.itemsize
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers).cast(pa.binary())
 
     def encode_texts(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text. A bounded cache spares the library the words that it has already seen."""
         words, first_words = split_words(texts)
-        coded, known = words.dictionary_encode(), self._known
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(known.get, distinct))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(missing, self.encode_words([distinct[number] for number in missing])):
-            packed[number] = ids
-            if len(known) < CACHED_WORDS and len(distinct[number]) <= CACHED_WORD_CHARS:
-                known[distinct[number]] = ids
-        return concatenated(pa.array(packed, pa.binary()).take(coded.indices), first_words)
+        coded = words.dictionary_encode()
+        return concatenated(self._encode_distinct(coded.dictionary).take(coded.indices), first_words)
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        # The cache is looked up among the words, not the other way round, as their hash table is much the smaller.
+        places = pc.index_in(self._cached_words, words).fill_null(-1).to_numpy()
+        hits, entries = np.flatnonzero(places >= 0), np.full(len(words), -1)
+        entries[places[hits]] = hits
+        is_new = entries < 0
+        new_words = words.filter(is_new)
+        new_ids = self.encode_words(new_words)
+        ids = pc.replace_with_mask(self._cached_ids.take(pa.array(entries, mask=is_new)), is_new, new_ids)
+        self._remember(new_words, new_ids)
+        return ids
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        room = CACHED_WORDS - len(self._cached_words)
+        chosen = np.flatnonzero(pc.binary_length(words).to_numpy() <= CACHED_WORD_BYTES)[:room]
+        if len(chosen):
+            self._cached_words = pa.concat_arrays([self._cached_words, words.take(chosen)])
+            self._cached_ids = pa.concat_arrays([self._cached_ids, ids.take(chosen)])
+
+    def _ids_of(self, words: pa.Array) -> list[int]:
+        spelled = words.to_numpy(zero_copy_only=False).tolist()
+        return self._tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)[0].ids
 
 
 def split_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from deskpulse.llm import batches
 from deskpulse.llm.bpe import decoded_text, encode_documents, word_table
 from deskpulse.llm.queries import bpe_round_trip, bpe_round_trip_report
-from deskpulse.llm.vocabulary import Vocabulary
+from deskpulse.llm.vocabulary import Encoder, Vocabulary
 from tests.llm.support import ODD_TEXTS, documents, prose, sha256, table
 from tests.support import tuples
 
@@ -27,6 +27,15 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, vocabulary
     assert encoded.to_pylist() == [tokenizer.encode(text).ids for text in texts]
 
 
+@pytest.mark.parametrize("cached_words", [0, 150, 10**6])
+def test_ids_do_not_depend_on_what_the_word_cache_holds(monkeypatch, tokenizer, vocabulary, cached_words):
+    monkeypatch.setattr("deskpulse.llm.vocabulary.CACHED_WORDS", cached_words)
+    encoder = Encoder(vocabulary)
+    for texts in ([prose(1, 100)], [], [prose(1, 300), "", "é" * 40], [prose(1, 300)], ["é" * 40, prose(2, 300)]):
+        encoded = vocabulary.id_lists(encoder.encode_texts([text.encode() for text in texts]))
+        assert encoded.to_pylist() == [tokenizer.encode(text).ids for text in texts]
+
+
 @pytest.mark.parametrize("common_words", [0, 40, 10**6])
 def test_ids_are_the_tokenizers_however_many_words_are_broadcast(spark, vocabulary, tokenizer, common_words):
     rows = [*enumerate([*ODD_TEXTS, EVERY_TRIPLE, "x" * 5_000]), (None, "no id"), (None, "none either")]
