@@ -2,10 +2,10 @@
 
 A paragraph is a line. A section ends with an empty line, or with a paragraph whose digest begins with 0 or 1: so text
 without empty lines has sections too, of eight paragraphs on average, and an insertion does not shift later ones.
-Below a paragraph hang its clauses, so that an edit inside a long paragraph leaves the rest of it recognisable.
+Below a paragraph hang its sentences, cut at full stops, so that an edit leaves the rest of a long one recognisable.
 
 A tree is a struct of ``root``, ``sections`` (``digest``, ``first`` paragraph, ``size``) and ``paragraphs`` (``digest``,
-``chars``, and ``clauses`` with the same two fields). Digests are SHA-256 in hex, with a prefix per level so that no
+``chars``, and ``sentences`` with the same two fields). Digests are SHA-256 in hex, with a prefix per level so that no
 text can pose as an inner node. Trees are compared without their texts. See Merkle, "A Digital Signature Based on a
 Conventional Encryption Function" (1987).
 """
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from deskpulse.functions.logic import let
 from deskpulse.llm.corpus import or_empty
 
-# After a punctuation mark and a space, or after a full-width mark, which no space follows.
-_CLAUSE_END = "(?<=[.,;:!?] |[。、，；：！？])"
-
 
 def merkle_tree(text: Column) -> Column:
     """The tree of a text. Roots are equal exactly if the texts are; null counts as empty, which is one paragraph."""
@@ -39,17 +36,20 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of two trees' distinct clauses, by length, that occurs in both. Equal roots give 1."""
+    """From 0 to 1: the share of two trees' distinct sentences, by length, that occurs in both.
+
+    Equal roots give 1. Empty sentences do not count, so different texts that have no others give 0.
+    """
 
     def labels(side: Column) -> Column:
-        clauses = F.flatten(side.paragraphs.clauses)
-        return F.array_distinct(F.transform(clauses, lambda clause: F.concat_ws(":", clause.chars, clause.digest)))
+        sentences = F.filter(F.flatten(side.paragraphs.sentences), lambda node: node.chars > 0)
+        return F.array_distinct(F.transform(sentences, lambda node: F.concat_ws(":", node.chars, node.digest)))
 
     def weight(some: Column) -> Column:
         return _total(F.transform(some, lambda label: F.substring_index(label, ":", 1).cast("bigint") + 1))
 
     def overlap(ours: Column, theirs: Column) -> Column:
-        return 2 * weight(F.array_intersect(ours, theirs)) / (weight(ours) + weight(theirs))
+        return 2 * weight(F.array_intersect(ours, theirs)) / F.greatest(weight(ours) + weight(theirs), F.lit(1))
 
     shared = let(labels(tree), lambda ours: let(labels(other), lambda theirs: overlap(ours, theirs)))
     return F.when(tree.root == other.root, 1.0).otherwise(shared)
@@ -87,7 +87,7 @@ def changed_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
     sections = _unmatched(trees.select("doc_id", "change", F.inline(branches)), "first")
     leaves = sections.select("doc_id", "change", "first", F.posexplode("leaves").alias("offset", "leaf"))
     paragraphs = leaves.select("doc_id", "change", (F.col("first") + F.col("offset")).alias("paragraph"), "leaf.*")
-    return _unmatched(paragraphs.drop("clauses"), "paragraph").drop("digest")
+    return _unmatched(paragraphs.drop("sentences"), "paragraph").drop("digest")
 
 
 def _unmatched(nodes: DataFrame, order: str) -> DataFrame:
@@ -101,14 +101,16 @@ def _unmatched(nodes: DataFrame, order: str) -> DataFrame:
 
 
 def _paragraph(line: Column) -> Column:
-    def clause(text: Column) -> Column:
-        return F.struct(_digest("C", text), F.length(text).alias("chars"))
+    def sentence(text: Column) -> Column:
+        return F.struct(_digest("T", text), F.length(text).alias("chars"))
 
-    def above(clauses: Column) -> Column:
-        digest = _digest("P", F.array_join(clauses.digest, ""))
-        return F.struct(digest, F.length(line).alias("chars"), clauses.alias("clauses"))
+    def above(sentences: Column) -> Column:
+        digest = _digest("P", F.array_join(sentences.digest, ""))
+        return F.struct(digest, F.length(line).alias("chars"), sentences.alias("sentences"))
 
-    return let(F.transform(F.split(line, _CLAUSE_END), clause), above)
+    # A split at one literal character needs no regular expression, which Spark would compile for every line.
+    stopped = F.replace(line, F.lit("。"), F.lit("。."))
+    return let(F.transform(F.split(stopped, r"\."), sentence), above)
 
 
 def _sections(leaves: Column) -> Column:

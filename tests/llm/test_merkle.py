@@ -12,14 +12,14 @@ from tests.support import tuples
 LINES = [f"Paragraph number {number}." for number in range(60)]
 
 
-def clauses(text):
-    return re.split("\n|(?<=[.,;:!?] )|(?<=[。、，；：！？])", text)
+def sentences(text):
+    return re.split("(?<=。)|[\n.]", text)
 
 
 def plain_root(text):
     sections = [""]
     for line in (text or "").split("\n"):
-        leaf = sha256("P" + "".join(sha256(f"C{clause}") for clause in clauses(line)))
+        leaf = sha256("P" + "".join(sha256(f"T{sentence}") for sentence in sentences(line)))
         sections[-1] += leaf
         if not line or leaf[0] in "01":
             sections.append("")
@@ -38,7 +38,8 @@ def test_roots_follow_the_definition_for_odd_rows(spark):
 
 def test_comparisons_of_trees_match_comparisons_of_texts(spark):
     edits = [LINES, LINES[::-1], *(LINES[:cut] for cut in range(0, 24, 2)), [*LINES[:33], "new", *LINES[33:]]]
-    texts = [*map("\n".join, edits), "a\nb", "a\n\nb", "a\nb\n", "ab", "a\n", "a, b", "a, c. b"]
+    texts = [*map("\n".join, edits), "a\nb", "a\n\nb", "a\nb\n", "ab", "a\n"]
+    texts += ["a.b", "a.c.b", "a。b", "a。.b", "", "."]
     pairs = literal_rows(spark, product(texts, texts), "one string, other string")
     trees = evaluate_once(pairs, a=merkle_tree(F.col("one")), b=merkle_tree(F.col("other")))
     a, b = trees.a, trees.b
@@ -47,9 +48,9 @@ def test_comparisons_of_trees_match_comparisons_of_texts(spark):
         ours, theirs = one.split("\n"), other.split("\n")
         assert is_equal == (one == other)
         assert edit == next((at for at, (x, y) in enumerate(zip_longest(ours, theirs)) if x != y), None)
-        ours, theirs = set(clauses(one)), set(clauses(other))
-        shared, *sides = (sum(len(clause) + 1 for clause in some) for some in (ours & theirs, ours, theirs))
-        assert near == pytest.approx(2 * shared / sum(sides))
+        ours, theirs = set(sentences(one)) - {""}, set(sentences(other)) - {""}
+        shared, *sides = (sum(len(sentence) + 1 for sentence in some) for some in (ours & theirs, ours, theirs))
+        assert near == pytest.approx(2 * shared / sum(sides) if any(sides) else float(is_equal))
 
 
 def test_a_single_paragraph_stays_like_a_small_edit_of_it(spark):
