@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from deskpulse.functions.logic import any_of
 from deskpulse.functions.numbers import parse_decimal
 from deskpulse.operators.envelopes import RECORD_KEYS, unnest_records
+from deskpulse.operators.joins import prefilter
 from deskpulse.operators.ordered import change_feed
 from deskpulse.operators.rows import evaluate_once, if_accepted
 from deskpulse.plans.telemetry.history import READING_KEYS, READING_VALUES, vitals_writes
 from deskpulse.sinks.routing import write_checked
 from deskpulse.sinks.tables import Table
 from deskpulse.sources.tables import SCHEMAS, read_table
-from deskpulse.workspace import scratch_folder
+from deskpulse.workspace import materialize, scratch_folder
 
 CHANGES = "changes"
 INSERT, MODIFY, REMOVE = "INSERT", "MODIFY", "REMOVE"
@@ -55,10 +56,12 @@ def change_record_scan(spark: SparkSession, source: str) -> DataFrame:
 def vitals_change_feed(spark: SparkSession, source: str) -> DataFrame:
     """Derive the inserts and modifications that the deliveries make to the stored readings.
 
-    One row per write that changes a value, with the new values. Replaying them gives the merged history.
+    One row per write that changes a value, with the new values. Replaying them gives the merged history. Of the
+    stored readings, little more than those of the written keys are shuffled.
     """
     messages, stored = read_table(spark, source, "telemetry_messages"), read_table(spark, source, "vitals_history")
-    return change_feed(stored, vitals_writes(messages), READING_KEYS, READING_VALUES, "seq")
+    writes = materialize(vitals_writes(messages).select("seq", *READING_KEYS, *READING_VALUES))
+    return change_feed(prefilter(stored, writes, READING_KEYS), writes, READING_KEYS, READING_VALUES, "seq")
 
 
 def change_feed_replica(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -49,6 +49,11 @@ def test_the_change_feed_shuffles_writes_and_history_once_each(plan, as_if_large
     assert plan("vitals_change_feed").count(") Exchange") == 2
 
 
+def test_the_change_feed_drops_unwritten_keys_before_it_shuffles_the_history(plan, as_if_large):
+    steps = " ".join(re.findall(r"(?m)^\(\d+\) (\w+)", plan("vitals_change_feed")))
+    assert re.search(r"Scan (Filter )?ArrowEvalPython Filter (Project )*Exchange", steps)
+
+
 def test_markup_is_parsed_before_any_shuffle(spark, as_if_large, edge_source, capsys):
     searches = read_searches(read_table(spark, edge_source, "api_requests"))
     searched_pages(searches, read_table(spark, edge_source, "news_pages")).explain("formatted")
