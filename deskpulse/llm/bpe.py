@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.batches import concatenated, list_slices
+from deskpulse.llm.batches import concatenated, list_slices, text_slices
 from deskpulse.llm.corpus import new_folder, or_empty, written
 from deskpulse.llm.vocabulary import Encoder, Vocabulary
 from deskpulse.workspace import scratch_scope
@@ -35,7 +35,9 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Encoder(vocabulary).encode_words, columns)
+        encoder = Encoder(vocabulary)
+        for words in text_slices(columns):
+            yield encoder.encode_words(pa.array(words, pa.string()))
 
     words = docs.select(F.explode(_words(or_empty("text"))).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("occurrences")).withColumn("packed", encode("word"))
